@@ -132,13 +132,14 @@ def with_nearest(points: str, targets: str, key: str, metres: int) -> str:
         sites AS (
             SELECT DISTINCT longitude, latitude FROM everything
             WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
-        best AS (
+        measured AS (
             SELECT s.*, t.{key}, {distance("s", "t")} AS distance_m
             FROM sites s JOIN {targets} t
-              ON t.latitude BETWEEN s.latitude - {metres} / 1e5 AND s.latitude + {metres} / 1e5
-            WHERE distance_m <= {metres}
+              ON t.latitude BETWEEN s.latitude - {metres} / 1e5 AND s.latitude + {metres} / 1e5),
+        best AS (
+            FROM measured WHERE distance_m <= {metres}
             QUALIFY row_number() OVER (
-                PARTITION BY s.longitude, s.latitude ORDER BY distance_m, t.{key}) = 1)
+                PARTITION BY longitude, latitude ORDER BY distance_m, {key}) = 1)
         SELECT everything.*, {key}, distance_m
         FROM everything LEFT JOIN best USING (longitude, latitude))"""
 

@@ -23,9 +23,9 @@ CLEAN_STATION_WIND = f"""
     WHERE len(own) = 2"""
 
 LOAD_WIND_READINGS = f"""
-    SELECT upper(trim(header[i], ' ')) AS station, date_time,
-           numbers[i] AS wind_dir_deg, numbers[i + 1] AS wind_speed_m_sec
-    FROM (SELECT *, unnest(range(2, len(header) + 1, 2)) AS i FROM {_TIMED_ROWS})
+    SELECT station, date_time, numbers[i] AS wind_dir_deg, numbers[i + 1] AS wind_speed_m_sec
+    FROM (SELECT *, upper(trim(header[i], ' ')) AS station
+          FROM (SELECT *, unnest(range(2, len(header) + 1, 2)) AS i FROM {_TIMED_ROWS}))
     WHERE station != ''
     QUALIFY row_number() OVER (
         PARTITION BY station, date_time ORDER BY sheet_name DESC, row_no DESC, i DESC) = 1"""
