@@ -27,8 +27,11 @@ def finite(value: Column | str) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Text such as `` -2.50 `` as a double; null for ``NaN``, ``3,4``, ``<0.3`` and the like."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    """Text such as `` -2.50 `` as a double; null for ``NaN``, ``3,4``, ``<0.3`` and the like.
+
+    A number too large for a double becomes infinite.
+    """
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def nearest_multiple(value: Column, step: int) -> Column:

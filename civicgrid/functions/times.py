@@ -52,22 +52,21 @@ def whole_hours_between(start: Column | str, end: Column | str) -> Column:
     return F.rint(hours_between(start, end)).cast("bigint")
 
 
-def parse_day_first(text: Column, zone: str = "UTC") -> Column:
-    """``31/1/2024 7:00`` on the clocks of ``zone`` as an instant; null unless it is a real time.
+def day_first_parts(text: Column) -> Column:
+    """``31/1/2024 7:00`` as the array ``[31, 1, 2024, 7, 0]``; null for text of any other form."""
+    numbers = F.regexp_extract_all(text, F.lit(r"\d+"), 0).cast("array<int>")
+    return F.when(text.rlike(DAY_FIRST_PATTERN), numbers)
 
-    ``24:00`` is the midnight that ends the day.
-    """
-    padded = F.regexp_replace(F.trim(text), r"(?<!\d)(\d)(?!\d)", "0$1")
-    day, month, year = padded.substr(1, 2), padded.substr(4, 2), padded.substr(7, 4)
-    clock = padded.substr(-5, 5)
 
-    def at(time_of_day: Column) -> Column:
-        date = F.concat_ws("-", year, month, day)
-        return F.concat(date, F.lit(" "), time_of_day, F.lit(f":00 {zone}")).try_cast("timestamp")
+def instant_from_parts(parts: Column, zone: str = "UTC") -> Column:
+    """The instant that :func:`day_first_parts` stand for in ``zone``; null unless it exists.
 
-    end_of_day = at(F.lit("23:59")) + F.expr("INTERVAL 1 MINUTE")
-    parsed = F.when(clock == "24:00", end_of_day).otherwise(at(clock))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), parsed)
+    ``24:00`` is the midnight that ends the day, which Spark knows as 23:59:60.
+    """
+    day, month, year, hour, minute = (F.get(parts, position) for position in range(5))
+    ends_day = ((hour == 24) & (minute == 0)).cast("int")
+    clock = (hour - ends_day, minute + 59 * ends_day, 60 * ends_day)
+    return F.try_make_timestamp_ltz(year, month, day, *clock, F.lit(zone))
 
 
 def parse_iso(text: Column) -> Column:

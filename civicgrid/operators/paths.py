@@ -50,9 +50,7 @@ def shortest_paths(
         keys = ["node"] if nearest_only else ["source", "node"]
         return top_rows(paths, keys, [F.col(c) for c in ("cost", "source", "fresh", "found_in")], 1)
 
-    best = materialise(
-        cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in", "true fresh"))
-    )
+    best = cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in", "true fresh"))
     while True:
         crossing = best.where("fresh").join(entrances, "node").where("block != found_in")
         seeds, count = materialise_measured(crossing.select("block", "source", "node", "cost"))

@@ -143,10 +143,11 @@ def nearest_to_sites(sites: DataFrame, targets: DataFrame, key: str, radius_m: f
     """The sites that have a target within ``radius_m``, with its ``key`` and ``distance_m``.
 
     Sites must all be different rows. Ties go to the lowest key. Where targets are crowded, small
-    radii are tried first and settle most sites after a few comparisons.
+    radii are tried first and settle most sites after a few comparisons. The targets are read more
+    than once, so materialise them if they are costly to compute.
     """
     spots = targets.where(GLOBE.contains(*TARGET_POSITION)).groupBy(*TARGET_POSITION)
-    spots = materialise(spots.agg(F.min(key).alias(key)))
+    spots = spots.agg(F.min(key).alias(key))
     radii = [radius_m]
     while True:
         crowd, target_bytes = _measure(spots, key, radii[-1])

@@ -8,9 +8,9 @@ and speed. Every sheet has its own layout, so headers are joined to their rows a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.numbers import parse_decimal
+from civicgrid.functions.numbers import finite, parse_decimal
 from civicgrid.functions.text import canonical_name, snake_case
-from civicgrid.functions.times import parse_day_first
+from civicgrid.functions.times import day_first_parts, instant_from_parts
 from civicgrid.operators.relational import compute_once, latest_rows
 
 HEADER_ROW = 3
@@ -66,20 +66,21 @@ def sheet_readings(sheets: DataFrame, layouts: DataFrame, zone: str = "UTC") ->
     Cells that are not decimal numbers become null. ``zone`` is that of the sheets' clocks.
     """
     rows = sheets.where(F.col("row_no") > HEADER_ROW).join(layouts, "sheet_name")
-    timed = compute_once(rows, date_time=parse_day_first(F.get("cells", 0), zone))
+    split = compute_once(rows, parts=day_first_parts(F.get("cells", 0)))
+    timed = compute_once(split, date_time=instant_from_parts(F.col("parts"), zone))
     cells = timed.where("date_time IS NOT NULL").select("*", F.inline("layout"))
-    return cells.select(
-        *SHEET_ORDER,
-        "station",
-        "date_time",
-        parse_decimal(F.try_element_at("cells", "column_no")).alias("wind_dir_deg"),
-        parse_decimal(F.try_element_at("cells", "speed_column_no")).alias("wind_speed_m_sec"),
+    typed = compute_once(
+        cells,
+        wind_dir_deg=parse_decimal(F.try_element_at("cells", "column_no")),
+        wind_speed_m_sec=parse_decimal(F.try_element_at("cells", "speed_column_no")),
     )
+    values = (finite(name).alias(name) for name in WIND_COLUMNS)
+    return typed.select(*SHEET_ORDER, "station", "date_time", *values)
 
 
 def corrected(readings: DataFrame) -> DataFrame:
     """One reading per station and time: the last in the sheets, even if its values are null."""
-    return latest_rows(readings, ["station", "date_time"], SHEET_ORDER)
+    return latest_rows(readings, ["date_time", "station"], SHEET_ORDER)
 
 
 def _headers(sheets: DataFrame) -> DataFrame:

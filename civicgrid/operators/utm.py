@@ -89,10 +89,10 @@ def from_utm(
     staged = with_formulas(staged, _xi=f"_xi - ({along})", _eta=f"_eta - ({across})")
     staged = with_formulas(staged, _chi="asin(sin(_xi) / cosh(_eta))")
     result = {
-        lon: f"{meridian} + degrees(atan2(sinh(_eta), cos(_xi)))",
-        lat: f"degrees(_chi + {_series(_LATITUDE, 'sin({k} * _chi)')})",
+        lon: F.expr(f"{meridian} + degrees(atan2(sinh(_eta), cos(_xi)))"),
+        lat: F.expr(f"degrees(_chi + {_series(_LATITUDE, 'sin({k} * _chi)')})"),
     }
-    return with_formulas(staged, **result).drop("_xi", "_eta", "_chi")
+    return compute_once(staged.drop(lon, lat), **result).drop("_xi", "_eta", "_chi")
 
 
 def _zone(srid: int) -> tuple[int, int]:

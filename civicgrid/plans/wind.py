@@ -39,7 +39,8 @@ def with_nearest_station(points: DataFrame, wind: DataFrame, centroids: DataFram
     """
     named = centroids.dropna(subset=["longitude"]).withColumnRenamed("suburb_name", "station")
     hosts = named.join(wind.select("station").distinct(), "station", "left_semi")
-    stations = proximity.as_targets(top_rows(hosts, ["station"], [F.asc("suburb_id")], 1), "station")
+    first = top_rows(hosts, ["station"], [F.asc("suburb_id")], 1)
+    stations = store.materialise(proximity.as_targets(first, "station"))
     return proximity.nearest(points, stations, "station", STATION_RANGE_METRES)
 
 

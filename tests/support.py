@@ -4,24 +4,46 @@ import datetime
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicgrid.sources.tables import SCHEMAS
+from civicgrid.functions.shapes import SHAPE_TYPE
+from civicgrid.sources.tables import REQUEST_COLUMNS, SCHEMAS
+
+CSV_HEADER = ",".join(["", *REQUEST_COLUMNS])
 
 
 def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def records(table: str, scale: str = "sf0.01") -> list[dict]:
+    return pq.read_table(f"{data_dir(scale)}/{table}.parquet").to_pylist()
+
+
 def utc(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 
 
+def request(number: str, created: str | None = None, **columns) -> dict:
+    return {"notification_number": number, "creation_timestamp": created and utc(created), **columns}
+
+
+def version(update_id: int, number: str, day: int, **columns) -> dict:
+    return request(number, update_id=update_id, changed_at=utc(f"2025-02-{day:02}"), **columns)
+
+
+def csv_line(**fields: str) -> str:
+    fields = {"notification_number": "1", **fields}
+    return ",".join(["0", *(fields.get(name, "") for name in REQUEST_COLUMNS)])
+
+
 def ring(*corners: tuple[float, float]) -> list[dict]:
     return [{"x": x, "y": y} for x, y in corners]
 
@@ -31,16 +53,28 @@ def box(west: float, south: float, east: float, north: float) -> list[dict]:
     return ring((west, south), (east, south), (east, north), (west, north), (west, south))
 
 
-def arrow_table(records: Iterable[dict | Sequence], schema: str) -> pa.Table:
+def arrow_table(items: Iterable[dict | Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    named = [r if isinstance(r, dict) else dict(zip(arrow_schema.names, r)) for r in records]
+    named = [r if isinstance(r, dict) else dict(zip(arrow_schema.names, r)) for r in items]
     return pa.Table.from_pylist(named, arrow_schema)
 
 
-def frame(spark: SparkSession, records: Iterable[dict | Sequence], schema: str) -> DataFrame:
+def frame(spark: SparkSession, items: Iterable[dict | Sequence], schema: str) -> DataFrame:
     """A DataFrame from tuples or dicts; times without a zone are UTC and missing keys null."""
     schema = SCHEMAS.get(schema, schema)
-    return spark.createDataFrame(arrow_table(records, schema), StructType.fromDDL(schema))
+    return spark.createDataFrame(arrow_table(items, schema), StructType.fromDDL(schema))
+
+
+def layer(spark: SparkSession, shapes: Iterable[list | None], key: str = "id") -> DataFrame:
+    """Shapes keyed by their position, from 0."""
+    return frame(spark, enumerate(shapes), f"{key} bigint, shape {SHAPE_TYPE}")
+
+
+def write_tables(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
+    """A data folder with the given tables; all the others are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
