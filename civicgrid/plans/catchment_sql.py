@@ -1,7 +1,7 @@
 """The catchment jobs, restated for DuckDB."""
 
 from civicgrid.plans.geography_sql import SUBURB_CENTROIDS
-from civicgrid.plans.shared_sql import LOCATED, REQUESTS, distance, inside
+from civicgrid.plans.shared_sql import LOCATED, REQUESTS, STORED_REQUESTS, distance, inside
 from civicgrid.plans.wind_sql import CLEAN_STATION_WIND
 
 _AREAS = """(
@@ -9,7 +9,8 @@ _AREAS = """(
     AND suburb_id IN (SELECT suburb_id FROM suburbs WHERE suburb_name = 'VELMORA SOUTH'))"""
 
 CATCHMENT_SUBSAMPLE = f"""
-    FROM {REQUESTS} SEMI JOIN {inside(REQUESTS, _AREAS, "area_id")} USING (longitude, latitude)"""
+    FROM {STORED_REQUESTS}
+    SEMI JOIN {inside(REQUESTS, _AREAS, "area_id")} USING (longitude, latitude)"""
 
 CATCHMENT_HOURLY_WIND = f"""
     SELECT *

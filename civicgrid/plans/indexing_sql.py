@@ -4,6 +4,7 @@ from civicgrid.plans.shared_sql import (
     IN_REGION,
     LOCATED,
     REQUESTS,
+    STORED_REQUESTS,
     h3_cells,
     inside,
     with_hexagon,
@@ -12,8 +13,8 @@ from civicgrid.plans.shared_sql import (
 
 REQUESTS_WITH_HEXAGON = with_hexagon(REQUESTS)
 
-INDEX_SERVICE_REQUESTS = f"""
-    SELECT r.* EXCLUDE (hex_index),
+REQUEST_CELLS = f"""
+    SELECT notification_number,
            if(coalesce(latitude, longitude) IS NULL, '0', coalesce(hex_index, cell))
                AS h3_level8_index,
            CASE WHEN latitude IS NULL AND longitude IS NULL THEN 'no_location'
@@ -21,7 +22,10 @@ INDEX_SERVICE_REQUESTS = f"""
                 WHEN hex_index IS NOT NULL THEN 'polygon'
                 WHEN {IN_REGION} THEN 'computed'
                 ELSE 'outside_region' END AS match_kind
-    FROM {REQUESTS_WITH_HEXAGON} r LEFT JOIN {h3_cells(8)} USING (longitude, latitude)"""
+    FROM {REQUESTS_WITH_HEXAGON} LEFT JOIN {h3_cells(8)} USING (longitude, latitude)"""
+
+INDEX_SERVICE_REQUESTS = f"""
+    FROM {STORED_REQUESTS} JOIN ({REQUEST_CELLS}) USING (notification_number)"""
 
 HEX_POINT_PAIRS = f"""
     SELECT hex_index AS h3_level8_index, notification_number

@@ -1,6 +1,6 @@
 """The loading jobs, restated for DuckDB."""
 
-from civicgrid.plans.shared_sql import REQUESTS, cleaned
+from civicgrid.plans.shared_sql import REQUESTS, STORED_REQUESTS, as_stored, cleaned
 
 # Each data line with its trimmed fields ``f``, its two ``times`` and the ``reason`` to reject it.
 CHECKED_LINES = r"""(
@@ -23,15 +23,15 @@ REQUEST_CSV_REJECTS = f"""
     SELECT file_name, line_no, reason, line_text FROM {CHECKED_LINES} WHERE reason IS NOT NULL"""
 
 NEWEST_UPDATES = f"""(
-    FROM {cleaned("request_updates")}
+    FROM {as_stored("request_updates")}
     QUALIFY row_number() OVER (
         PARTITION BY notification_number ORDER BY changed_at DESC, update_id DESC) = 1)"""
 
 UPSERT_REQUEST_UPDATES = f"""
     WITH newest AS (SELECT * EXCLUDE (update_id, changed_at) FROM {NEWEST_UPDATES}),
-    changed AS (FROM newest EXCEPT FROM {REQUESTS})
+    changed AS (FROM {cleaned("newest")} EXCEPT FROM {REQUESTS})
     SELECT *, if(notification_number IN (SELECT notification_number FROM service_requests),
                  'updated', 'inserted') AS outcome
-    FROM changed
+    FROM newest SEMI JOIN changed USING (notification_number)
     UNION ALL
-    SELECT *, 'unchanged' FROM {REQUESTS} ANTI JOIN changed USING (notification_number)"""
+    SELECT *, 'unchanged' FROM {STORED_REQUESTS} ANTI JOIN changed USING (notification_number)"""

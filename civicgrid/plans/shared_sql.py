@@ -8,17 +8,23 @@ LOCATED = "longitude IS NOT NULL AND latitude IS NOT NULL"
 WHOLE_HOURS = "round_even(epoch(completion_timestamp - creation_timestamp) / 3600, 0)::BIGINT"
 
 
-def cleaned(table: str) -> str:
-    """A table of requests with NaN and infinities as null, and times as plain UTC."""
+def as_stored(table: str) -> str:
+    """A table of requests with its times as plain UTC."""
     return f"""(SELECT * REPLACE (
-        if(isfinite(reference_number), reference_number, NULL) AS reference_number,
-        if(isfinite(latitude), latitude, NULL) AS latitude,
-        if(isfinite(longitude), longitude, NULL) AS longitude,
         make_timestamp(epoch_us(creation_timestamp)) AS creation_timestamp,
         make_timestamp(epoch_us(completion_timestamp)) AS completion_timestamp) FROM {table})"""
 
 
-REQUESTS = cleaned("service_requests")
+def cleaned(requests: str) -> str:
+    """Requests with NaN and infinities as null."""
+    return f"""(SELECT * REPLACE (
+        if(isfinite(reference_number), reference_number, NULL) AS reference_number,
+        if(isfinite(latitude), latitude, NULL) AS latitude,
+        if(isfinite(longitude), longitude, NULL) AS longitude) FROM {requests})"""
+
+
+STORED_REQUESTS = as_stored("service_requests")
+REQUESTS = cleaned(STORED_REQUESTS)
 
 
 def six_hours(time: str) -> str:

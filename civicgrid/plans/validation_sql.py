@@ -1,11 +1,20 @@
 """The checks of the request table, restated for DuckDB."""
 
-from civicgrid.plans.shared_sql import IN_REGION, LOCATED, REQUESTS, cleaned
+from civicgrid.plans.shared_sql import (
+    IN_REGION,
+    LOCATED,
+    REQUESTS,
+    STORED_REQUESTS,
+    as_stored,
+    cleaned,
+)
 from civicgrid.sources.tables import REQUEST_COLUMNS, REQUEST_TYPES
 
-_COPY = cleaned("request_copy")
+_COPY = cleaned(as_stored("request_copy"))
 
-RECONCILE_REQUEST_ROWS = f"FROM {REQUESTS} EXCEPT FROM {_COPY}"
+RECONCILE_REQUEST_ROWS = f"""
+    FROM {STORED_REQUESTS}
+    SEMI JOIN (FROM {REQUESTS} EXCEPT FROM {_COPY}) USING (notification_number)"""
 
 RECONCILE_REQUESTS_STRICT = f"""
     SELECT * EXCLUDE (side),

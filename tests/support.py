@@ -121,3 +121,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
     assert_rows(result, rows(expected), tolerance=2e-6)
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
