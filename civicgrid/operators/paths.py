@@ -2,18 +2,18 @@
 
 Moving one edge per Spark job would take as many jobs as the longest path has edges. Instead the
 edges are sorted by place and cut into blocks of bounded size. Each pass settles all paths inside
-every block, and only costs that improved on a block's border are shuffled to its neighbours. The
-result does not depend on how the edges are cut; good places only save passes.
+the blocks and exchanges only the costs on their borders. Once those stop improving, a last pass
+lists every node. The result does not depend on the cut; good places only save passes.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.operators.relational import top_rows
+from civicgrid.operators.relational import cut_into_blocks, top_rows
 from civicgrid.session import ship_with_tasks
-from civicgrid.sources.store import materialise, materialise_measured
+from civicgrid.sources.store import materialise_measured
 
 ship_with_tasks(__name__)
 
@@ -37,40 +37,55 @@ def shortest_paths(
     which connected edges tend to be close. ``starts`` has each ``source`` and its ``node``. With
     ``nearest_only``, a node keeps just its cheapest source, the lowest of equals.
     """
-    order = ["place", "src", "dst", "cost"]
-    ordered = edges.repartitionByRange(*order).sortWithinPartitions(*order)
-    block = F.expr(f"monotonically_increasing_id() div {block_edges}").alias("block")
-    blocks = materialise(ordered.select(block, "src", "dst", F.col("cost").cast("bigint")))
-    entrances = blocks.select(F.col("src").alias("node"), "block").distinct()
-
-    def settle(seeds: pa.Table, block_of_edges: pa.Table) -> pa.Table:
-        return _settle_block(seeds, block_of_edges, budget, nearest_only)
+    edges = edges.selectExpr("place", "src", "dst", "bigint(cost) AS cost")
+    blocks = cut_into_blocks(edges, edges.columns, block_edges).drop("place")
+    gates, unsettled = materialise_measured(_gates(blocks, starts), F.count_if("on_border"))
+    # A block learns its border from loops that have no cost.
+    loops = gates.where("on_border").selectExpr("node src", "node dst", "NULL cost", "gate_block")
+
+    def extend(paths: DataFrame, border_only: bool) -> DataFrame:
+        def settle(seeds: pa.Table, block: pa.Table) -> pa.Table:
+            return _settle_block(seeds, block, budget, nearest_only, border_only)
+
+        seeds = paths.join(gates, "node").where("gate_block != found_in")
+        seeds = seeds.selectExpr("gate_block AS block", "source", "node", "cost")
+        active = blocks.union(loops).join(seeds.select("block").distinct(), "block", "left_semi")
+        both = seeds.groupBy("block").cogroup(active.groupBy("block"))
+        return both.applyInArrow(settle, _FOUND_SCHEMA).withColumn("fresh", F.lit(True))
 
     def cheapest(paths: DataFrame) -> DataFrame:
-        keys = ["node"] if nearest_only else ["source", "node"]
+        keys = ["node"] if nearest_only else ["node", "source"]
         return top_rows(paths, keys, [F.col(c) for c in ("cost", "source", "fresh", "found_in")], 1)
 
     best = cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in", "true fresh"))
-    while True:
-        crossing = best.where("fresh").join(entrances, "node").where("block != found_in")
-        seeds, count = materialise_measured(crossing.select("block", "source", "node", "cost"))
-        if count == 0:
-            return best.select("source", "node", "cost")
-        active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        found = seeds.groupBy("block").cogroup(active.groupBy("block"))
-        found = found.applyInArrow(settle, _FOUND_SCHEMA).withColumn("fresh", F.lit(True))
-        best = materialise(cheapest(best.withColumn("fresh", F.lit(False)).unionByName(found)))
+    while unsettled:
+        found = extend(best.where("fresh"), border_only=True)
+        merged = cheapest(best.withColumn("fresh", F.lit(False)).union(found))
+        best, unsettled = materialise_measured(merged, F.count_if("fresh"))
+    found = extend(best.withColumn("found_in", F.lit(-1)), border_only=False)
+    return cheapest(best.union(found)).select("source", "node", "cost")
+
+
+def _gates(blocks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Where paths enter each block: at nodes that it shares with another, and at starts."""
+    members = blocks.selectExpr("block AS gate_block", "explode(array(src, dst)) AS node").distinct()
+    return (
+        members.withColumn("on_border", F.count("*").over(Window.partitionBy("node")) > 1)
+        .join(starts.selectExpr("node", "true AS is_start").distinct(), "node", "left")
+        .where("on_border OR is_start")
+    )
 
 
 def _settle_block(
-    seeds: pa.Table, edges: pa.Table, budget: int | None, nearest_only: bool
+    seeds: pa.Table, block: pa.Table, budget: int | None, nearest_only: bool, border_only: bool
 ) -> pa.Table:
     """Extend the seeds' paths as far as one block's edges allow."""
-    edges = edges.sort_by("src")
+    edges = block.drop_null().sort_by("src")
     src, dst, cost = (edges[name].to_numpy() for name in ("src", "dst", "cost"))
     nodes = np.union1d(src, dst)
     first_edge = np.append(np.searchsorted(src, nodes), len(src))
     heads = np.searchsorted(nodes, dst)
+    wanted = np.isin(nodes, block["src"].filter(block["cost"].is_null())) | (not border_only)
 
     # A label holds the cost and, below it, the source's rank, so one comparison breaks ties too.
     sources, rank = np.unique(seeds["source"].to_numpy(), return_inverse=True)
@@ -86,10 +101,10 @@ def _settle_block(
         labels = np.full(lanes_at_once * len(nodes), unreached)
         slots = lanes[chosen] % lanes_at_once * len(nodes) + seed_nodes[chosen]
         _relax(labels, slots, seed_labels[chosen], first_edge, heads, cost * len(sources))
-        reached = np.flatnonzero(labels < unreached)
+        reached = np.flatnonzero((labels < unreached).reshape(lanes_at_once, -1) & wanted)
         total, source = np.divmod(labels[reached], len(sources))
-        block = np.full(len(reached), seeds["block"][0].as_py())
-        columns = [sources[source], nodes[reached % len(nodes)], total, block]
+        found_in = np.full(len(reached), seeds["block"][0].as_py())
+        columns = [sources[source], nodes[reached % len(nodes)], total, found_in]
         parts.append(pa.table(columns, names=["source", "node", "cost", "found_in"]))
     return pa.concat_tables(parts)
 

@@ -22,7 +22,7 @@ POSITION = ("longitude", "latitude")
 TARGET_POSITION = ("target_lon", "target_lat")
 
 # With more targets than this in one cell, a nearest search first tries a quarter of the radius.
-CROWDED_CELL = 64
+SPARSE_CELL = 4
 SMALLEST_CELL_M = 0.05
 
 # A generous size for all copies of one target in a hash table, not counting its key.
@@ -50,16 +50,15 @@ class SphereGrid:
             F.expr(f"greatest(-90D, least(90D, ({self._row(lat)} + 0.5D) * {self._step}))"),
         )
 
-    def cover(self, targets: DataFrame, radius_m: float) -> DataFrame:
-        """One row per target and ``_cell`` that may hold a point within ``radius_m`` of it."""
-        radians = radius_m / MEAN_EARTH_RADIUS_M + 1e-12
-        reach = sql_double(math.degrees(radians))
+    def cover(self, targets: DataFrame) -> DataFrame:
+        """One row per target and ``_cell`` that may hold a point within ``side_m`` of it."""
+        reach = sql_double(_degrees(self.side_m))
         lowest = self._row(f"greatest(target_lat - {reach}, -90D)")
         highest = self._row(f"least(target_lat + {reach}, 90D)")
         rows = with_formulas(
             targets,
             _spread=f"""IF(abs(target_lat) + {reach} >= 90, 180D,
-                degrees(asin({sql_double(math.sin(radians))} / cos(radians(target_lat)))))""",
+                degrees(asin(sin(radians({reach})) / cos(radians(target_lat)))))""",
         ).selectExpr("*", f"explode(sequence({lowest}, {highest})) AS _row")
         first, last = (f"floor((target_lon {sign} _spread) / 360 * _count)" for sign in "-+")
         columns = f"sequence({first}, least({last}, {first} + _count - 1))"
@@ -93,7 +92,7 @@ def surroundings(targets: DataFrame, radius_m: float) -> Region:
     bounds = [pick(axis) for axis in TARGET_POSITION for pick in (F.min, F.max)]
     box = targets.where(GLOBE.contains(*TARGET_POSITION)).agg(*bounds).first()
     west, east, south, north = (bound or 0.0 for bound in box)
-    reach = math.degrees(radius_m / MEAN_EARTH_RADIUS_M + 1e-12)
+    reach = _degrees(radius_m)
     poleward = min(90.0, max(-south, north) + reach)
     spread = reach / math.cos(math.radians(poleward))
     if west - spread < GLOBE.west or east + spread > GLOBE.east:
@@ -118,14 +117,13 @@ def pairs_within(
     Adds ``distance_m``. The targets are only broadcast if ``target_bytes`` bounds all their copies.
     """
     grid = SphereGrid(radius_m)
-    copies = grid.cover(targets.where(GLOBE.contains(*TARGET_POSITION)), radius_m)
-    distance = great_circle_m(*POSITION, *TARGET_POSITION)
+    copies = grid.cover(targets.where(GLOBE.contains(*TARGET_POSITION)))
     return (
         points.where(GLOBE.contains())
         .withColumn("_cell", grid.cell(*POSITION))
         .join(sized(copies, target_bytes), ["_cell", *on])
-        .where(_may_be_within(radius_m) & (distance <= radius_m))
-        .withColumn("distance_m", distance)
+        .where(_is_within(radius_m))
+        .withColumn("distance_m", _distance())
         .drop("_cell")
     )
 
@@ -142,38 +140,54 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, radius_m: float) ->
 def nearest_to_sites(sites: DataFrame, targets: DataFrame, key: str, radius_m: float) -> DataFrame:
     """The sites that have a target within ``radius_m``, with its ``key`` and ``distance_m``.
 
-    Sites must all be different rows. Ties go to the lowest key. Where targets are crowded, small
+    Sites must all be different rows. Ties go to the lowest key. Where targets are dense, smaller
     radii are tried first and settle most sites after a few comparisons. The targets are read more
     than once, so materialise them if they are costly to compute.
     """
     spots = targets.where(GLOBE.contains(*TARGET_POSITION)).groupBy(*TARGET_POSITION)
     spots = spots.agg(F.min(key).alias(key))
-    radii = [radius_m]
-    while True:
-        crowd, target_bytes = _measure(spots, key, radii[-1])
-        if crowd <= CROWDED_CELL or radii[-1] <= SMALLEST_CELL_M:
-            break
-        radii.append(radii[-1] / 4)
-
-    settled = []
-    for radius in reversed(radii):
-        best = (
-            pairs_within(sites, spots, radius, target_bytes=target_bytes)
+    radii, target_bytes = _search_radii(spots, key, radius_m)
+
+    candidate = F.when(F.col("_cell").isNotNull(), F.struct(_distance().alias("distance_m"), key))
+    searched = sites.where(GLOBE.contains()).withColumn("_best", F.lit(None))
+    for radius in radii:
+        grid = SphereGrid(radius)
+        # Settled sites pass through under scattered keys, so that they do not pile up in one task.
+        cell = F.when(F.isnull("_best"), grid.cell(*POSITION)).otherwise(F.xxhash64(*POSITION))
+        copies = sized(grid.cover(spots), target_bytes)
+        searched = (
+            searched.join(copies, (cell == F.col("_cell")) & _is_within(radius), "left")
             .groupBy(*sites.columns)
-            .agg(F.min(F.struct("distance_m", key)).alias("_best"))
-            .select(*sites.columns, f"_best.{key}", "_best.distance_m")
+            .agg(F.min(F.coalesce("_best", candidate)).alias("_best"))
         )
-        if radius < radius_m:
-            best = materialise(best)
-            sites = materialise(lookup(sites, best, sites.columns, "left_anti"))
-        settled.append(best)
-    return reduce(DataFrame.unionByName, settled)
+    found = searched.where("_best IS NOT NULL")
+    return found.select(*sites.columns, f"_best.{key}", "_best.distance_m")
+
+
+def _distance() -> Column:
+    return great_circle_m(*POSITION, *TARGET_POSITION)
+
 
+def _is_within(radius_m: float) -> Column:
+    """Latitude alone rules out a third of the candidates, without any trigonometry."""
+    close = F.expr(f"abs(latitude - target_lat) <= {sql_double(_degrees(radius_m))}")
+    return close & (_distance() <= radius_m)
 
-def _may_be_within(radius_m: float) -> Column:
-    """A test without trigonometry that already rules out a third of the candidates."""
-    reach = math.degrees(radius_m / MEAN_EARTH_RADIUS_M + 1e-12)
-    return F.expr(f"abs(latitude - target_lat) <= {sql_double(reach)}")
+
+def _degrees(metres: float) -> float:
+    """The angle of an arc, with a little to spare for rounding."""
+    return math.degrees(metres / MEAN_EARTH_RADIUS_M + 1e-12)
+
+
+def _search_radii(spots: DataFrame, key: str, radius_m: float) -> tuple[list[float], int]:
+    """Radii that grow fourfold up to ``radius_m``, and a bound on the bytes of one set of copies."""
+    radii, crowd = [radius_m], math.inf
+    while crowd > 16 * SPARSE_CELL:
+        crowd, target_bytes = _measure(spots, key, radii[0])
+        if crowd <= SPARSE_CELL or radii[0] <= SMALLEST_CELL_M:
+            break
+        radii.insert(0, radii[0] / 4)
+    return radii, target_bytes
 
 
 def _measure(spots: DataFrame, key: str, side_m: float) -> tuple[int, int]:

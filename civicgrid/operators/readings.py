@@ -5,13 +5,16 @@ Readings have a ``date_time``. Where a function names ``by`` columns, they ident
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civicgrid.functions.numbers import finite
 from civicgrid.functions.times import HOUR_SECONDS, floor_hours, on_the_hour, period_number
 from civicgrid.operators.relational import lookup, with_formulas
 
+# Work that needs a sensor's readings in order takes them in blocks of this many hours.
+BLOCK_HOURS = 4096
+
 
 def resample(
     readings: DataFrame,
@@ -49,53 +52,70 @@ def attach_latest(
     """Give each event its sensor's last reading at or before ``time``, if not too old, or nulls.
 
     Each reading is valid until the next one or until it expires, and is copied to the hours of
-    that span. Events then equi-join on their hour and are never sorted.
+    that span. Events then equi-join on their hour and are never sorted. There must be at most one
+    reading per sensor and time.
     """
-    following = F.lead("date_time").over(Window.partitionBy(*by).orderBy("date_time"))
-    spans = readings.withColumn(
-        "_until",
-        F.least(
-            following - F.expr("INTERVAL 1 MICROSECOND"),
-            F.col("date_time") + F.expr(f"INTERVAL {max_age_hours} HOURS"),
-        ),
-    )
-    hours = F.sequence(*(period_number(end, HOUR_SECONDS) for end in ("date_time", "_until")))
-    spans = spans.withColumn("_hour", F.explode(hours)).withColumnsRenamed({c: f"_{c}" for c in by})
+    hour, block = HOUR_SECONDS * 10**6, BLOCK_HOURS * HOUR_SECONDS * 10**6
+    lives = with_formulas(
+        readings.withColumnsRenamed({name: f"_{name}" for name in by}),
+        _from="unix_micros(date_time)",
+        _until=f"unix_micros(date_time) + {max_age_hours * hour}",
+    ).selectExpr("*", f"explode(sequence(floor(_from / {block}), floor(_until / {block}))) _block")
+    sensor = [f"_{name}" for name in by]
+    following = F.lead("_from").over(Window.partitionBy("_block", *sensor).orderBy("_from"))
+    spans = with_formulas(
+        lives.withColumn("_until", F.least("_until", following - 1)),
+        _from=f"greatest(_from, _block * {block})",
+        _until=f"least(_until, (_block + 1) * {block} - 1)",
+    ).where("_from <= _until")
+    hours = f"explode(sequence(floor(_from / {hour}), floor(_until / {hour}))) AS _hour"
     valid = [
-        *(F.col(name) == F.col(f"_{name}") for name in by),
         period_number(time, HOUR_SECONDS) == F.col("_hour"),
-        F.col(time).between(F.col("date_time"), F.col("_until")),
+        *(F.col(name) == F.col(f"_{name}") for name in by),
+        F.unix_micros(time).between(F.col("_from"), F.col("_until")),
     ]
-    return events.join(spans, valid, "left").drop("_hour", "_until", *(f"_{name}" for name in by))
+    joined = events.join(spans.selectExpr("*", hours), valid, "left")
+    return joined.drop("_from", "_until", "_block", "_hour", *sensor)
 
 
 def outages(readings: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each run of hours, between a sensor's first and last, that lacks a row or one of ``values``.
 
     Gives ``first_hour``, ``last_hour``, ``hours`` and the ``absent_hours`` that have no row at all.
-    There must be at most one reading per sensor and time, so the calendar bounds a sensor's rows.
+    There must be at most one reading per sensor and time.
     """
-    in_order = Window.partitionBy(*by).orderBy("hour")
     hourly = readings.where(on_the_hour("date_time")).select(
         *by,
         period_number("date_time", HOUR_SECONDS).alias("hour"),
-        F.expr(" AND ".join(f"{name} IS NOT NULL" for name in values)).cast("int").alias("sound"),
-    )
-    # A row accounts for the hours since the previous row, and for its own unless it is sound.
-    steps = hourly.withColumns(
-        {
-            "since": F.coalesce(F.lag("hour").over(in_order) + 1, "hour"),
-            "run": F.sum("sound").over(in_order) - F.col("sound"),
-        }
+        period_number("date_time", BLOCK_HOURS * HOUR_SECONDS).alias("block"),
+        F.expr(" AND ".join(f"{name} IS NOT NULL" for name in values)).alias("sound"),
     )
-    runs = steps.groupBy(*by, "run").agg(
-        F.min("since").alias("first_hour"),
-        F.expr("max(hour - sound)").alias("last_hour"),
-        F.expr("sum(hour - since + 1 - sound)").alias("hours"),
-        F.expr("sum(hour - since)").alias("absent_hours"),
+
+    # A run is known by the last sound hour before it, in its own block or else in an earlier one.
+    def before(order: str, *group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    last_sound = F.max(F.when(F.col("sound"), F.col("hour")))
+    blocks = hourly.groupBy("block", *by).agg(last_sound.alias("carried"))
+    blocks = blocks.withColumn("carried", F.max("carried").over(before("block", *by)))
+    anchored = hourly.withColumn("anchor", last_sound.over(before("hour", "block", *by)))
+    return (
+        lookup(anchored.where("NOT (sound AND anchor <=> hour - 1)"), blocks, ["block", *by])
+        .groupBy(*by, F.coalesce("anchor", "carried").alias("anchor"))
+        .agg(
+            F.coalesce(F.coalesce("anchor", "carried") + 1, F.min("hour")).alias("first"),
+            F.expr("max(hour - int(sound))").alias("last"),
+            F.count_if(~F.col("sound")).alias("incomplete"),
+        )
+        .where("first <= last")
+        .selectExpr(
+            *by,
+            f"timestamp_seconds(first * {HOUR_SECONDS}) AS first_hour",
+            f"timestamp_seconds(last * {HOUR_SECONDS}) AS last_hour",
+            "last - first + 1 AS hours",
+            "last - first + 1 - incomplete AS absent_hours",
+        )
     )
-    ends = {end: f"timestamp_seconds({end} * {HOUR_SECONDS})" for end in ("first_hour", "last_hour")}
-    return with_formulas(runs.where("hours > 0").drop("run"), **ends)
 
 
 def fingerprint_counts(

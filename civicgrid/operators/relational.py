@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicgrid.sources.store import materialise
+
+# Spark applies its broadcast limit to compressed files, which grow about this much when loaded.
+MEMORY_PER_FILE_BYTE = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on the columns named ``on``, with null matching null; they appear once in the result.
@@ -32,14 +37,23 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def sized(table: DataFrame, max_bytes: float) -> DataFrame:
-    """Mark a join input of known size: broadcast within the session's limit, else shuffled.
+    """Mark a join input by a bound on its size in memory: broadcast if small, else shuffled.
 
     For exploded tables, which the planner takes to be no larger than their source.
     """
-    small = max_bytes <= broadcast_limit(table.sparkSession)
+    small = max_bytes <= MEMORY_PER_FILE_BYTE * broadcast_limit(table.sparkSession)
     return table.hint("broadcast" if small else "merge")
 
 
+def cut_into_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Add ``block``: a number shared by at most ``size`` rows that are consecutive in ``order``.
+
+    The result is materialised, so every reader and every retry sees the same cut.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(with_formulas(ordered, block=f"monotonically_increasing_id() div {size}"))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key in ``order``.
 

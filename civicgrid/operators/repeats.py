@@ -4,6 +4,8 @@ The ground is cut into cells so small that any two reports in one cell are near
 report's match is then never older than the previous report in its own cell. So each report only
 needs to be offered to the *next* report in each cell around it, which bounds the comparisons at a
 few dozen per report, however many come from one address.
+
+A *slot* is one kind, cell and period, a period being as long as the longest gap.
 """
 
 import math
@@ -11,56 +13,97 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.functions.sphere import great_circle_m
+from civicgrid.functions.sphere import GLOBE, great_circle_m
 from civicgrid.functions.times import period_number
 from civicgrid.operators.proximity import POSITION, TARGET_POSITION, SphereGrid, pairs_within
+from civicgrid.operators.relational import cut_into_blocks, lookup
+from civicgrid.sources.store import materialise, materialise_measured
+
+BLOCK_ROWS = 50_000
 
 
 def latest_nearby(
-    reports: DataFrame, key: str, kind: str, time: str, radius_m: float, max_gap_seconds: int
+    reports: DataFrame,
+    key: str,
+    kind: str,
+    time: str,
+    radius_m: float,
+    max_gap_seconds: int,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each report with a match: its ``key``, ``earlier_key``, ``gap_seconds``, ``distance_m``.
 
     Reports are ordered by ``time``, then by the unique ``key``. A match is the last earlier report
     of the same ``kind`` within both limits. Reports without a kind, time or position are ignored.
+
+    If a slot holds more than ``block_rows`` reports, those of its kind and period are first cut
+    into blocks and matched there. Only the few that matter beyond their block go on with the rest.
     """
     cell_diagonal_m = 0.99 * radius_m
     centre = SphereGrid(cell_diagonal_m / math.sqrt(2)).centre(*POSITION)
-    events = reports.dropna(subset=[kind, time]).select(
+    events = reports.dropna(subset=[kind, time]).where(GLOBE.contains())
+    events = events.select(
         F.col(key).alias("key"),
         F.col(kind).alias("kind"),
         F.unix_micros(time).alias("micros"),
         period_number(time, max_gap_seconds).alias("period"),
         F.struct(*(c.alias(name) for c, name in zip(centre, TARGET_POSITION))).alias("home"),
         *POSITION,
+        F.lit(True).alias("unmatched"),
     )
+    slot_sizes = events.groupBy("kind", "home", "period").count()
+    slots, largest = materialise_measured(slot_sizes, F.max("count"))
 
-    # A slot is one kind, cell and period. It hears of the reports of its own and the last period.
-    slots = (
-        events.select("kind", "home.*", F.col("period").alias("slot_period"))
-        .distinct()
-        .selectExpr("*", "explode(array(slot_period - 1, slot_period)) AS period")
+    if largest <= block_rows:
+        matches = _match(events, slots, ["kind"], radius_m, max_gap_seconds)
+    else:
+        hot = slots.where(F.col("count") > block_rows).select("kind", "period").distinct()
+        busy, quiet = (lookup(events, hot, hot.columns, how) for how in ("left_semi", "left_anti"))
+        busy = cut_into_blocks(busy, ["kind", "micros", "key"], block_rows)
+        block_slots = busy.select("kind", "block", "home", "period").distinct()
+        inner = materialise(_match(busy, block_slots, ["kind", "block"], radius_m, max_gap_seconds))
+        rest = quiet.union(_open_ends(busy, inner).select(*events.columns))
+        matches = inner.union(_match(rest, slots, ["kind"], radius_m, max_gap_seconds))
+    return matches.withColumnRenamed("key", key)
+
+
+def _match(
+    events: DataFrame, slots: DataFrame, on: list[str], radius_m: float, max_gap_seconds: int
+) -> DataFrame:
+    """Match the ``unmatched`` events among all events that agree with them in ``on``."""
+    listening = slots.selectExpr(
+        *on, "home.*", "period AS slot_period", "explode(array(period - 1, period)) AS period"
     )
-    offers = pairs_within(events, slots, 1.5 * radius_m, on=["kind", "period"])
+    offers = pairs_within(events, listening, 1.5 * radius_m, on=[*on, "period"])
 
-    slot = ["kind", *TARGET_POSITION, "slot_period"]
+    slot = [*TARGET_POSITION, "slot_period", *on]
     later = Window.partitionBy(*slot).orderBy(F.desc("micros"), F.desc("key"))
-    at_home = F.expr("period = slot_period AND home = struct(target_lon, target_lat)")
-    resident = F.when(at_home, F.struct("key", "micros", *POSITION))
-    next_resident = F.last(resident, ignorenulls=True).over(
-        later.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    asks = F.expr("unmatched AND period = slot_period AND home = struct(target_lon, target_lat)")
+    next_asker = F.last(F.when(asks, F.struct("key", "micros", *POSITION)), ignorenulls=True)
     return (
-        offers.withColumn("next", next_resident)
+        offers.withColumn("next", next_asker.over(later.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("gap_micros", F.col("next.micros") - F.col("micros"))
         .withColumn("distance_m", great_circle_m(*POSITION, "next.longitude", "next.latitude"))
         .where((F.col("gap_micros") <= max_gap_seconds * 10**6) & (F.col("distance_m") <= radius_m))
         .groupBy(*slot, F.col("next.key").alias("next_key"))
-        .agg(F.max(F.struct("micros", "key", "gap_micros", "distance_m")).alias("match"))
-        .select(
-            F.col("next_key").alias(key),
-            F.col("match.key").alias("earlier_key"),
-            F.expr("match.gap_micros div 1000000").alias("gap_seconds"),
-            "match.distance_m",
+        .agg(F.max(F.struct("micros", "key", "gap_micros", "distance_m")).alias("last"))
+        .selectExpr(
+            "next_key AS key",
+            "last.key AS earlier_key",
+            "last.gap_micros div 1000000 AS gap_seconds",
+            "last.distance_m",
         )
     )
+
+
+def _open_ends(blocks: DataFrame, matches: DataFrame) -> DataFrame:
+    """The events that found no match in their block, and the block's last at each position."""
+    latest_first = Window.partitionBy("block", "kind", "period", *POSITION).orderBy(
+        F.desc("micros"), F.desc("key")
+    )
+    return (
+        blocks.withColumn("is_last", F.row_number().over(latest_first) == 1)
+        .join(matches, "key", "left")
+        .withColumn("unmatched", F.col("earlier_key").isNull())
+        .where("unmatched OR is_last")
+    )

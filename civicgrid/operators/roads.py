@@ -56,7 +56,8 @@ class RoadNetwork:
 
         Only points around the reached junctions are read and snapped.
         """
-        reached = self._paths_from(origins, seconds).selectExpr("node AS node_id").distinct()
+        paths = self._paths_from(origins, seconds)
+        reached = materialise(paths.selectExpr("node AS node_id").distinct())
         junctions = self._junctions.join(reached, "node_id", "left_semi")
         nearby = points.where(proximity.surroundings(junctions, self.snap_m).contains())
         return lookup(self.snap(nearby), reached, ["node_id"], "left_semi").select(*points.columns)

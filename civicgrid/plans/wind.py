@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicgrid.functions.times import on_the_hour
 from civicgrid.municipality import CATCHMENT_STATION, RELEASE_PERIOD_HOURS, STATION_RANGE_METRES
 from civicgrid.operators import proximity, readings, sheets
-from civicgrid.operators.relational import lookup, top_rows
+from civicgrid.operators.relational import expand_to_groups, lookup, top_rows
 from civicgrid.operators.sheets import WIND_COLUMNS
 from civicgrid.plans.geography import suburb_centroids
 from civicgrid.session import output_folder
@@ -38,7 +38,7 @@ def with_nearest_station(points: DataFrame, wind: DataFrame, centroids: DataFram
     A station of ``wind`` stands at the centroid of the first suburb that bears its name.
     """
     named = centroids.dropna(subset=["longitude"]).withColumnRenamed("suburb_name", "station")
-    hosts = named.join(wind.select("station").distinct(), "station", "left_semi")
+    hosts = expand_to_groups(named, wind, "station")
     first = top_rows(hosts, ["station"], [F.asc("suburb_id")], 1)
     stations = store.materialise(proximity.as_targets(first, "station"))
     return proximity.nearest(points, stations, "station", STATION_RANGE_METRES)

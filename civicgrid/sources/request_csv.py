@@ -12,6 +12,7 @@ from civicgrid.functions.numbers import DECIMAL_PATTERN, finite
 from civicgrid.functions.times import parse_iso
 from civicgrid.operators.relational import compute_once, lookup
 from civicgrid.sources.files import file_name
+from civicgrid.sources.store import materialise
 from civicgrid.sources.tables import REQUEST_COLUMNS, REQUEST_TYPES
 
 QUOTING = {"quote": '"', "escape": '"'}
@@ -33,14 +34,15 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text``, spread evenly whatever the files' sizes.
 
-    Lines of one file split get consecutive ids, the same on every read. One offset per split turns
-    those into line numbers, so no file has to be sorted in a task.
+    The files are read once, and the lines of each split get consecutive ids. One offset per split
+    turns those into line numbers, so no file has to be sorted, or parsed, in a single task.
     """
-    lines = lines.withColumn("_id", F.monotonically_increasing_id())
-    splits = lines.groupBy("_path", "_split").agg(F.count("*").alias("n"), F.max("_id").alias("end"))
-    lines_so_far = F.sum("n").over(Window.partitionBy("_path").orderBy("_split"))
-    offsets = splits.select("_path", "_split", (lines_so_far - F.col("end")).alias("_offset"))
-    numbered = lookup(lines.hint("rebalance", "_id"), offsets, ["_path", "_split"])
+    split = ["_path", "_split"]
+    lines = materialise(lines.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
+    offsets = sizes.select(*split, (lines_so_far - F.col("last_id")).alias("_offset"))
+    numbered = lookup(lines, offsets, split).hint("rebalance", "_id")
     return numbered.selectExpr("file_name", "_id + _offset AS line_no", "line_text")
 
 
@@ -94,12 +96,8 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def write_export(rows: DataFrame, folder: str, partition_by: str) -> None:
-    """Write gzipped UTF-8 CSV with a header, UTC times and text exactly as it is.
-
-    A gzipped file cannot be split by its readers, so rows are rebalanced into files of even size.
-    """
-    balanced = rows.hint("rebalance", partition_by)
-    balanced.write.partitionBy(partition_by).options(**QUOTING, timeZone="UTC").csv(
+    """Write gzipped UTF-8 CSV with a header, UTC times and text exactly as it is."""
+    rows.write.partitionBy(partition_by).options(**QUOTING, timeZone="UTC").csv(
         folder,
         header=True,
         compression="gzip",

@@ -9,6 +9,7 @@ one has replaced is left to the storage's retention rules.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from civicgrid.session import scratch_folder
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
+
 
 def versions(spark: SparkSession, path: str) -> dict[int, str]:
     """The folders of the table's complete versions by number, oldest first."""
@@ -89,13 +92,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, which cuts their lineage.
 
-    The copy outlives lost executors and gives the planner a true size. It is removed when the
-    application ends.
+    The copy outlives lost executors and gives the planner a true size. It is removed at the end of
+    the enclosing :func:`temporary_stages`, or else of the application.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
     stored = write_parquet(rows, folder)
     filesystem, made_here = _resolve(rows.sparkSession, folder)
     filesystem.deleteOnExit(made_here)
+    _stages_in_scope.get([]).append(folder)
     return stored
 
 
@@ -107,6 +111,20 @@ def materialise_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, seen.get["value"] or 0
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`materialise` makes inside the block, once it ends."""
+    made_here: list[str] = []
+    token = _stages_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _stages_in_scope.reset(token)
+        for filesystem, stage in (_resolve(spark, folder) for folder in made_here):
+            filesystem.delete(stage, True)
+            filesystem.cancelDeleteOnExit(stage)
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, so that any storage that Spark can use will do."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

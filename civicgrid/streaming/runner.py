@@ -28,8 +28,13 @@ def run_stream(
     every: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Hand each batch of ``rows`` to ``on_batch``, keeping progress beside the table at ``path``."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    """Hand each batch of ``rows`` to ``on_batch``; progress is kept in ``<path>_progress``."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        with store.temporary_stages(batch.sparkSession):
+            on_batch(batch, batch_no)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_settings(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{path}_progress")

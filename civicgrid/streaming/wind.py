@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civicgrid.functions.text import canonical_name
 from civicgrid.functions.times import floor_hours, on_the_hour
 from civicgrid.operators import sheets
+from civicgrid.operators.relational import expand_to_groups
 from civicgrid.sources import store
 from civicgrid.sources.keyed_table import KeyedTable
 from civicgrid.streaming.runner import run_stream
@@ -34,14 +35,14 @@ def enrich_with_wind(
     """
     spark = requests.sparkSession
     layouts = store.materialise(sheets.all_stations(headers))
-    stations = layouts.select(F.explode("layout.station").alias("station")).distinct()
+    stations = layouts.select(F.explode("layout.station").alias("station"))
     new_readings = sheets.sheet_readings(sheet_rows, layouts).where(on_the_hour("date_time"))
     new_requests = requests.dropna(subset=["creation_timestamp"]).select(
         canonical_name("official_suburb").alias("station"),
         floor_hours("creation_timestamp").alias("date_time"),
         "notification_number",
     )
-    new_requests = new_requests.join(stations, "station", "left_semi")
+    new_requests = expand_to_groups(new_requests, stations, "station")
 
     waiting_path = f"{output_dir}/station_requests"
     wind = KeyedTable(spark, f"{output_dir}/station_hours", HOUR_KEY, new_readings.schema)

@@ -74,7 +74,8 @@ def test_nearest_without_targets(spark):
     assert_rows(found.select("n", "id"), [(0, None)])
 
 
-def test_repeats_equal_the_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [100_000, 7], ids=["plain", "hot days cut into blocks"])
+def test_repeats_equal_the_comparison_of_all_pairs(spark, block_rows):
     rng = random.Random(4)
     addresses = scatter(rng, 120, 20, -27, 0.0012, 0.0012)
     reports = sorted(
@@ -96,4 +97,4 @@ def test_repeats_equal_the_comparison_of_all_pairs(spark):
     reports += [(None, "no time", "leak", *addresses[0]), (time, "no place", "leak", None, 1e300)]
     table = frame(spark, reports, "t timestamp, k string, c string, longitude double, latitude double")
     assert {0, 86400} <= {gap for _, _, gap, _ in expected.values()}
-    assert_rows(latest_nearby(table, "k", "c", "t", 50, 86400), expected.values())
+    assert_rows(latest_nearby(table, "k", "c", "t", 50, 86400, block_rows), expected.values())

@@ -1,3 +1,6 @@
+import os
+from urllib.parse import urlparse
+
 import pytest
 
 from civicgrid.plans.ingest import RequestRegister
@@ -29,6 +32,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_temporary_stages_remove_only_what_was_made_inside(spark):
+    kept = store.materialise(spark.range(3))
+    with store.temporary_stages(spark):
+        files = store.materialise(kept).inputFiles()
+    assert kept.count() == 3
+    assert not any(os.path.exists(urlparse(name).path) for name in files)
+
+
 def test_later_versions_replace_rows_across_snapshots(spark, tmp_path):
     schema = "k string, v int"
     table = KeyedTable(spark, str(tmp_path), ["k"], schema, snapshot_every=3)

@@ -67,7 +67,12 @@ def test_arithmetic_and_circular_means(spark):
     assert_rows(means, expected)
 
 
-def test_the_latest_reading_is_never_later_or_too_old(spark):
+@pytest.fixture(params=[1, 3, readings.BLOCK_HOURS])
+def any_block_length(request, monkeypatch):
+    monkeypatch.setattr(readings, "BLOCK_HOURS", request.param)
+
+
+def test_the_latest_reading_is_never_later_or_too_old(spark, any_block_length):
     series = [("s", at("01:00"), 1.0, 1.0), ("s", at("01:30"), 2.0, 2.0), ("t", at("00:00"), 9.0, 9.0)]
     speeds = {"00:59:59": None, "01:00": 1.0, "01:29:59": 1.0, "07:30": 2.0, "07:30:01": None}
     expected = [("s", at(clock), speed) for clock, speed in speeds.items()]
@@ -77,7 +82,7 @@ def test_the_latest_reading_is_never_later_or_too_old(spark):
     assert_rows(joined.select("station", "t", "speed"), expected)
 
 
-def test_outages_join_absent_and_incomplete_hours(spark):
+def test_outages_join_absent_and_incomplete_hours(spark, any_block_length):
     speeds = {"00:00": None, "01:00": 1.0, "03:00": None, "04:30": 1.0, "05:00": 1.0, "06:00": 1.0}
     series = [("s", at(clock), 1.0, speed) for clock, speed in (speeds | {"08:00": None}).items()]
     runs = readings.outages(frame(spark, series, SERIES), ["direction", "speed"], ["station"])
