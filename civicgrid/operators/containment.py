@@ -28,6 +28,9 @@ MAX_CELL_SIDES = 6
 CELL_ENTRY_BYTES = 320
 EDGE_ENTRY_BYTES = 112
 
+_TILE = "xxhash64(tile_size, tile_column, tile_row)"
+_CORNER_SIDE = shapes.side_sql("e", "v.x", "v.y")
+
 
 @dataclass(frozen=True)
 class PolygonIndex(ABC):
@@ -161,7 +164,7 @@ def index_polygons(polygons: DataFrame, key: str, known_disjoint: bool = False)
     )
 
     if len(levels.sizes) == 1 and all(row.all_cells for row in octaves):
-        cells = tiling.cover(with_formulas(outlines, sides=_INWARD_SIDES))
+        cells = tiling.cover(_with_sides(outlines))
         max_bytes = sum(
             row.polygons * levels.max_span(row.octave) ** 2 * (CELL_ENTRY_BYTES + row.key_bytes)
             for row in octaves
@@ -181,14 +184,6 @@ def index_polygons(polygons: DataFrame, key: str, known_disjoint: bool = False)
     return EdgeIndex(key, _edge_entries(flat), max_bytes, extent, outlines, heights)
 
 
-_TILE = "xxhash64(tile_size, tile_column, tile_row)"
-
-# Each edge as its lower end and a direction that has the ring's inside on its left.
-_TURN = f"sign(aggregate(shape[0][0], 0D, (total, v) -> total + {shapes.side_sql('e', 'v.x', 'v.y')}))"
-_INWARD_SIDES = f"""zip_with(edges, transform(edges, e -> {_TURN}), (e, turn) ->
-    array(e.x1, e.y1, turn * (e.x2 - e.x1), turn * (e.y2 - e.y1)))"""
-
-
 def _tile_of(x: str, y: str, width: float, height: float) -> str:
     width, height = sql_double(width), sql_double(height)
     return f"xxhash64({width}, floor({x} / {width}), floor({y} / {height}))"
@@ -197,8 +192,8 @@ def _tile_of(x: str, y: str, width: float, height: float) -> str:
 def _measure(outlines: DataFrame) -> list[Row]:
     """One row per octave of extent, so never more than a few thousand."""
     rise = "aggregate(edges, 0D, (total, e) -> total + (e.y2 - e.y1))"
-    sides = f"transform(shape[0][0], v -> int(sign({shapes.side_sql('e', 'v.x', 'v.y')})))"
-    # A convex ring has no corners on both sides of an edge; going round once, it rises only once.
+    sides = f"transform(shape[0][0], v -> int(sign({_CORNER_SIDE})))"
+    # A convex ring has no corners on both sides of an edge; with one lap, it rises only once.
     is_cell = f"""CASE
         WHEN size(shape) != 1 OR size(shape[0]) != 1 OR size(edges) > {MAX_CELL_SIDES} THEN false
         ELSE {rise} < 3 * (max_y - min_y)
@@ -217,6 +212,14 @@ def _measure(outlines: DataFrame) -> list[Row]:
     )
 
 
+def _with_sides(cells: DataFrame) -> DataFrame:
+    """Add ``sides``: each edge as its lower end and a direction with the inside on its left."""
+    turn = f"sign(aggregate(shape[0][0], 0D, (total, v) -> total + {_CORNER_SIDE}))"
+    sides = f"""zip_with(edges, transform(edges, e -> {turn}), (e, turn) ->
+        array(e.x1, e.y1, turn * (e.x2 - e.x1), turn * (e.y2 - e.y1)))"""
+    return with_formulas(cells, sides=sides)
+
+
 def _proven_disjoint(cells: DataFrame) -> bool:
     """Whether all cells whose boxes overlap lie on opposite sides of an edge that they share.
 

@@ -26,7 +26,7 @@ def getis_ord(cells: DataFrame, key: str, count: str) -> DataFrame:
     outlines = (
         cells.where("size(corners) > 0")
         .groupBy("corners")
-        .agg(F.struct(F.min(key).alias("id"), F.count("*").alias("cells"), F.sum(count).alias("total")).alias("other"))
+        .agg(F.expr(f"struct(min({key}) AS id, count(*) AS cells, sum({count}) AS total) AS other"))
         .withColumn("corner", F.explode("corners"))
     )
     local = (
@@ -40,12 +40,13 @@ def getis_ord(cells: DataFrame, key: str, count: str) -> DataFrame:
 
     weight, total = F.coalesce("weight", F.lit(1)), F.coalesce("total", count)
     variance = F.try_divide(weight.cast("double") * (size - weight), F.lit(size - 1))
+    score = F.try_divide(total - weight * (mean or 0.0), F.sqrt(variance) * (spread or 0.0))
     return lookup(cells, local, ["corners"]).select(
         key,
         count,
         (weight - 1).cast("int").alias("neighbours"),
         total.alias(f"local_{count}"),
-        F.try_divide(total - weight * (mean or 0.0), F.sqrt(variance) * (spread or 0.0)).alias("score"),
+        score.alias("score"),
     )
 
 

@@ -31,13 +31,14 @@ def predict_positive(
     count, lowest, highest = training.agg(F.count("*"), F.min(log), F.max(log)).first()
     if lowest == highest:
         return rows.withColumn(output, F.exp(F.lit(lowest).cast("double")))
-    hasher = FeatureHasher(inputCols=list(labels), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=[*labels], outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LinearRegression(
         regParam=PRIOR_ROWS / count, standardization=False, solver="l-bfgs", maxIter=20, tol=1e-4
     )
     model = regression.fit(hasher.transform(training).select("features", log.alias("label")))
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(hasher.transform(rows)).select(*rows.columns, F.exp(bounded).alias(output))
+    scored = model.transform(hasher.transform(rows))
+    return scored.select(*rows.columns, F.exp(bounded).alias(output))
 
 
 def predict_category(
@@ -115,7 +116,9 @@ def impute_from_peers(
     scaled = lookup(readings, means, [sensor], "inner").withColumn(
         "_own", F.when(ratio.between(0, 100), (ratio * 1e6).cast("bigint"))
     )
-    moments = scaled.groupBy("date_time").agg(F.expr("sum(_own) _sum"), F.expr("count(_own) _count"))
+    moments = scaled.groupBy("date_time").agg(
+        F.sum("_own").alias("_sum"), F.count("_own").alias("_count")
+    )
     others = F.expr("try_divide(_sum - coalesce(_own, 0), _count - int(_own IS NOT NULL)) / 1e6")
     estimate = F.greatest(F.col("_mean") * F.coalesce(others, F.lit(1.0)), F.lit(0.0))
     held_out = lookup(scaled.where(~is_training), moments, ["date_time"])

@@ -52,10 +52,11 @@ def overlap_areas(left: DataFrame, left_key: str, right: DataFrame, right_key: s
 def _borders(layer: DataFrame, key: str) -> DataFrame:
     """Each shape's box, area and edges; ``sign`` is 1 on eastern borders and -1 on western ones."""
     following = "ring[(i + 1) % size(ring)]"
-    turns = f"transform(p, (ring, n) -> sign({shapes.signed_area_sql('ring')}) * IF(n = 0, 1, -1))"
-    edge = f"struct({shapes.edge_fields_sql('v', following)}, turn * sign({following}.y - v.y) sign)"
-    edges = f"transform(shape, p -> zip_with(p, {turns}, (ring, turn) -> transform(ring, (v, i) -> {edge})))"
+    weights = f"""transform(polygon, (ring, ring_no) ->
+        sign({shapes.signed_area_sql("ring")}) * IF(ring_no = 0, 1, -1))"""
+    edges = f"""transform(shape, polygon -> zip_with(polygon, {weights}, (ring, weight) ->
+        transform(ring, (v, i) -> struct({shapes.edge_fields_sql("v", following)},
+                                         weight * sign({following}.y - v.y) AS sign))))"""
     measured = with_centroid(with_bounds(layer.select(F.col(key).alias("key"), "shape")))
-    return materialise(
-        measured.selectExpr("key", "area", *tiling.BOX_COLUMNS, f"flatten(flatten({edges})) edges")
-    )
+    bordered = with_formulas(measured, edges=f"flatten(flatten({edges}))")
+    return materialise(bordered.select("key", "area", "edges", *tiling.BOX_COLUMNS))

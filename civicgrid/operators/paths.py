@@ -68,9 +68,10 @@ def shortest_paths(
 
 def _gates(blocks: DataFrame, starts: DataFrame) -> DataFrame:
     """Where paths enter each block: at nodes that it shares with another, and at starts."""
-    members = blocks.selectExpr("block AS gate_block", "explode(array(src, dst)) AS node").distinct()
+    ends = blocks.selectExpr("block AS gate_block", "explode(array(src, dst)) AS node")
     return (
-        members.withColumn("on_border", F.count("*").over(Window.partitionBy("node")) > 1)
+        ends.distinct()
+        .withColumn("on_border", F.count("*").over(Window.partitionBy("node")) > 1)
         .join(starts.selectExpr("node", "true AS is_start").distinct(), "node", "left")
         .where("on_border OR is_start")
     )

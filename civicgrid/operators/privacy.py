@@ -129,7 +129,8 @@ def group_sizes(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
     running = F.sum("members").over(Window.partitionBy("band").orderBy("group_size"))
     share = (F.col("below") + running) / F.col("total")
-    return lookup(banded, bands, ["band"]).select(*histogram.columns, share.alias("cumulative_share"))
+    shares = lookup(banded, bands, ["band"]).withColumn("cumulative_share", share)
+    return shares.select(*histogram.columns, "cumulative_share")
 
 
 def lump_rare(

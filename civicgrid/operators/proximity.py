@@ -8,7 +8,6 @@ cell. Rows with missing or impossible coordinates are near nothing.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from civicgrid.functions.numbers import sql_double
 from civicgrid.functions.sphere import GLOBE, MEAN_EARTH_RADIUS_M, Region, great_circle_m
 from civicgrid.operators.relational import lookup, sized, with_formulas
-from civicgrid.sources.store import materialise
 
 POSITION = ("longitude", "latitude")
 TARGET_POSITION = ("target_lon", "target_lat")
@@ -100,11 +98,6 @@ def surroundings(targets: DataFrame, radius_m: float) -> Region:
     return Region(west - spread, east + spread, south - reach, north + reach)
 
 
-def copied_bytes(positions: DataFrame) -> int:
-    """A bound on the size of all copies of targets that have no columns but their position."""
-    return positions.count() * COPIES_PER_TARGET * BYTES_PER_COPY
-
-
 def pairs_within(
     points: DataFrame,
     targets: DataFrame,
@@ -128,6 +121,13 @@ def pairs_within(
     )
 
 
+def pairs_with_positions(points: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """:func:`pairs_within` for the targets' distinct positions, which are broadcast if few."""
+    positions = targets.select(*TARGET_POSITION).distinct()
+    max_bytes = targets.count() * COPIES_PER_TARGET * BYTES_PER_COPY
+    return pairs_within(points, positions, radius_m, target_bytes=max_bytes)
+
+
 def nearest(points: DataFrame, targets: DataFrame, key: str, radius_m: float) -> DataFrame:
     """Every point once, with the ``key`` and ``distance_m`` of its nearest target, or nulls.
 
@@ -180,7 +180,7 @@ def _degrees(metres: float) -> float:
 
 
 def _search_radii(spots: DataFrame, key: str, radius_m: float) -> tuple[list[float], int]:
-    """Radii that grow fourfold up to ``radius_m``, and a bound on the bytes of one set of copies."""
+    """Radii that grow fourfold up to ``radius_m``, and a bound on the bytes of a set of copies."""
     radii, crowd = [radius_m], math.inf
     while crowd > 16 * SPARSE_CELL:
         crowd, target_bytes = _measure(spots, key, radii[0])

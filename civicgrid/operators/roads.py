@@ -1,22 +1,19 @@
 """Travel times and travel areas on a road network."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid import municipality
-from civicgrid.functions.numbers import sql_double
-from civicgrid.functions.sphere import GLOBE, MEAN_EARTH_RADIUS_M, z_order
+from civicgrid.functions.sphere import GLOBE, z_order
 from civicgrid.operators import proximity
 from civicgrid.operators.components import with_component
+from civicgrid.operators.outlines import star_outlines
 from civicgrid.operators.paths import shortest_paths
-from civicgrid.operators.relational import lookup, with_formulas
+from civicgrid.operators.relational import lookup
 from civicgrid.sources.store import materialise
 
-_METRES_PER_DEGREE = sql_double(math.radians(MEAN_EARTH_RADIUS_M))
-
 
 @dataclass(frozen=True)
 class RoadNetwork:
@@ -63,7 +60,7 @@ class RoadNetwork:
         return lookup(self.snap(nearby), reached, ["node_id"], "left_semi").select(*points.columns)
 
     def nearest_origin(self, origins: DataFrame, key: str) -> DataFrame:
-        """Every junction with the integer ``key`` of the origin that reaches it soonest, or null."""
+        """Every junction with the integer ``key`` of the origin that reaches it first, or null."""
         starts = origins.selectExpr(f"{key} AS source", "node_id AS node")
         found = shortest_paths(self._graph("left"), starts, nearest_only=True)
         found = found.selectExpr("node AS node_id", f"source AS {key}", "cost AS travel_seconds")
@@ -79,37 +76,14 @@ class RoadNetwork:
         )
         return lookup(members, totals, ["component"]).drop("component")
 
-    def travel_areas(
-        self, origins: DataFrame, key: str, seconds: int, rays: int = 36, margin_m: float = 25.0
-    ) -> DataFrame:
-        """Each origin's ``key`` and a ``shape`` around all the road that it reaches in time.
+    def travel_areas(self, origins: DataFrame, key: str, seconds: int) -> DataFrame:
+        """Each origin's ``key`` and a valid ``shape`` around all the road that it reaches in time.
 
-        The outline has one corner on each of ``rays`` directions from the origin's junction, so it
-        is always a valid polygon. Each corner is pushed out until the road on both sides of its ray
-        is inside, with ``margin_m`` to spare. Edges that can be driven only partly count that far.
+        An edge that can be driven only partly counts that far.
         """
-        spokes = sql_double(2 * math.pi / rays)
         road = self._driven_points(self._paths_from(origins, seconds), seconds)
-        centres = self._positions("source", "lon0", "lat0")
-        offsets = with_formulas(
-            road.join(centres, "source"),
-            east=f"(pmod(lon - lon0 + 180, 360) - 180) * cos(radians(lat0)) * {_METRES_PER_DEGREE}",
-            north=f"(lat - lat0) * {_METRES_PER_DEGREE}",
-        )
-        sector = f"floor(atan2(north, east) / {spokes})"
-        lengths = (
-            offsets.selectExpr("*", f"explode(array({sector}, {sector} + 1)) AS ray")
-            .groupBy("source", "lon0", "lat0", F.expr(f"int(pmod(ray, {rays})) AS ray"))
-            .agg(F.max(F.hypot("east", "north")).alias("metres"))
-            .groupBy("source", "lon0", "lat0")
-            .agg(F.map_from_entries(F.collect_list(F.struct("ray", "metres"))).alias("lengths"))
-        )
-        metres = f"(coalesce(lengths[ray], 0D) + {sql_double(margin_m)}) / cos({spokes} / 2)"
-        degrees = f"{metres} / {_METRES_PER_DEGREE}"
-        ring = f"""transform(array_append(sequence(0, {rays - 1}), 0), ray -> struct(
-            lon0 + {degrees} * cos(ray * {spokes}) / cos(radians(lat0)) AS x,
-            lat0 + {degrees} * sin(ray * {spokes}) AS y))"""
-        outlines = lengths.selectExpr("source AS node_id", f"array(array({ring})) AS shape")
+        centred = road.join(self._positions("source", "centre_lon", "centre_lat"), "source")
+        outlines = star_outlines(centred, "source").withColumnRenamed("source", "node_id")
         return lookup(origins, outlines, ["node_id"], "inner").select(key, "shape")
 
     @property

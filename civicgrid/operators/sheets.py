@@ -50,7 +50,7 @@ def all_stations(sheets: DataFrame) -> DataFrame:
 
 
 def one_station(sheets: DataFrame, fragment: str) -> DataFrame:
-    """The ``layout`` of the sheets in which exactly two headers contain ``fragment``, in any case."""
+    """The ``layout`` of the sheets where exactly two headers contain ``fragment``, in any case."""
 
     def position(cell: Column, at: Column) -> Column:
         return F.when((at > 0) & F.lower(cell).contains(fragment.lower()), at + 1)

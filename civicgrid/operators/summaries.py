@@ -69,18 +69,22 @@ def duration_rollup(rows: DataFrame, levels: Sequence[str], hours: str) -> DataF
 
     ``depth`` says how many of the levels a row is grouped by.
     """
-    histogram = rows.groupBy(*levels, hours).count()
+    # One weightless row gives an empty table its grand total too.
+    nothing = rows.sparkSession.range(1, numPartitions=1).toDF("count")
+    histogram = rows.groupBy(*levels, hours).count().unionByName(nothing, allowMissingColumns=True)
     completed = _total(F.col(hours).isNotNull())
+    total_hours = F.sum(F.col(hours).cast("double") * F.col("count"))
     quantiles = F.percentile(hours, [0.5, 0.9], F.col("count"))
     totals = histogram.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("count").alias("requests"),
         completed.alias("completed"),
-        F.try_divide(F.sum(F.col(hours).cast("double") * F.col("count")), completed).alias("mean_hours"),
+        F.try_divide(total_hours, completed).alias("mean_hours"),
         F.get(quantiles, 0).alias("median_hours"),
         F.get(quantiles, 1).alias("p90_hours"),
     )
-    return totals.select("depth", *(name for name in totals.columns if name != "depth"))
+    others = (name for name in totals.columns if name != "depth")
+    return totals.where("requests > 0 OR depth = 0").select("depth", *others)
 
 
 def daily_backlog(rows: DataFrame, category: str, start: str, end: str) -> DataFrame:
@@ -106,7 +110,7 @@ def daily_backlog(rows: DataFrame, category: str, start: str, end: str) -> DataF
 
 
 def every_day(daily: DataFrame, category: str, first: Column, last: Column) -> DataFrame:
-    """Each category of ``daily`` on each ``calendar_date`` of a range; nulls where it has no row."""
+    """Each category of ``daily`` on each ``calendar_date`` of a range; nulls on quiet days."""
     days = F.explode(F.sequence(first, last)).alias("calendar_date")
     calendar = daily.select(category).distinct().select(category, days)
     return lookup(calendar, daily, [category, "calendar_date"])

@@ -54,7 +54,7 @@ def catchment_hourly_wind(
 def expand_to_touched_suburbs(
     spark: SparkSession, data_dir: str, suburb: str = CATCHMENT_SUBURB
 ) -> DataFrame:
-    """All located requests of the suburbs that the subsample touches, marked ``in_sample`` or not."""
+    """All located requests of the suburbs that the subsample touches, marked if ``in_sample``."""
     columns = ("notification_number", "official_suburb", "latitude", "longitude")
     sample = materialise(catchment_subsample(spark, data_dir, suburb).select(*columns[:2]))
     requests = read_table(spark, data_dir, "service_requests").where(is_located())
@@ -91,9 +91,8 @@ def arc_minute_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = suburb_centroids(spark, data_dir).dropna(subset=["longitude"])
     centres = materialise(proximity.as_targets(centres, "suburb_id"))
     sites = read_table(spark, data_dir, "service_requests").groupBy(*proximity.POSITION).count()
-    spots = centres.select(*proximity.TARGET_POSITION).distinct()
     totals = (
-        proximity.pairs_within(sites, spots, ARC_MINUTE_M, target_bytes=proximity.copied_bytes(spots))
+        proximity.pairs_with_positions(sites, centres, ARC_MINUTE_M)
         .groupBy(*proximity.TARGET_POSITION)
         .agg(
             F.sum("count").alias("requests"),

@@ -43,7 +43,9 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_sites(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
+def approx_frequent_sites(
+    spark: SparkSession, data_dir: str, min_share: float = 0.0015
+) -> DataFrame:
     """The coordinates that hold about ``min_share`` of all requests or more, such as defaults."""
     # Doubles survive the trip through text exactly; adding 0 makes -0.0 the same site as 0.0.
     site = "concat_ws(' ', latitude + 0D, longitude + 0D)"

@@ -17,7 +17,12 @@ from civicgrid.session import output_folder
 from civicgrid.sources import geojson, store
 from civicgrid.sources.tables import read_table
 
-LAYER_SRIDS = {"hex_polygons": 4326, "suburbs": 3857, "travel_areas": 4326, "service_requests": 4326}
+LAYER_SRIDS = {
+    "hex_polygons": 4326,
+    "suburbs": 3857,
+    "travel_areas": 4326,
+    "service_requests": 4326,
+}
 
 
 def layer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +53,8 @@ def export_suburbs_lonlat(
 ) -> DataFrame:
     """Publish the suburbs in degrees as line-delimited GeoJSON; returns the vertices as written."""
     suburbs = read_table(spark, data_dir, "suburbs")
-    in_degrees = suburbs.withColumn("shape", shapes.reproject(shapes.usable("shape"), from_mercator))
+    shape = shapes.reproject(shapes.usable("shape"), from_mercator)
+    in_degrees = suburbs.withColumn("shape", shape)
     features = in_degrees.withColumn("geometry", geojson.multipolygon("shape"))
     with store.new_version(spark, f"{output_folder(spark, output_dir)}/suburbs_lonlat") as folder:
         geojson.write_feature_lines(features, ["suburb_id", "suburb_name", "district"], folder)
@@ -98,7 +104,9 @@ def suburb_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hex_suburb_overlay(spark: SparkSession, data_dir: str, min_overlap_m2: float = 1.0) -> DataFrame:
+def hex_suburb_overlay(
+    spark: SparkSession, data_dir: str, min_overlap_m2: float = 1.0
+) -> DataFrame:
     """The area that each hexagon and suburb share, to report figures per hexagon by suburb."""
     hexagons = read_table(spark, data_dir, "hex_polygons")
     hexagons = hexagons.withColumn("shape", shapes.reproject(F.col("shape"), to_mercator))

@@ -96,7 +96,8 @@ def reconcile_hex_geometry(
     spark: SparkSession, data_dir: str, tolerance_deg: float = 1e-6
 ) -> DataFrame:
     """The extracted hexagons that have a trusted key but no outline, or another one."""
-    trusted = read_table(spark, data_dir, "hex_polygons").withColumn("shape", shapes.usable("shape"))
+    trusted = read_table(spark, data_dir, "hex_polygons")
+    trusted = trusted.withColumn("shape", shapes.usable("shape"))
     extracted = _extracted(spark, data_dir).withColumn("shape", geojson.geometry_shape())
     pairs = extracted.select("file_name", "hex_index", shapes.vertices("shape").alias("own")).join(
         trusted.select("hex_index", shapes.vertices("shape").alias("trusted")), "hex_index"

@@ -62,7 +62,7 @@ def load_suburb_archives(spark: SparkSession, folder: str, output_dir: str) -> D
 def load_wind_workbooks(
     spark: SparkSession, folder: str, output_dir: str, zone: str = "UTC"
 ) -> DataFrame:
-    """Add the readings of a folder's new ODS workbooks to ``workbook_readings``; returns them all."""
+    """Add the readings of a folder's new ODS workbooks to ``workbook_readings``, and return it."""
 
     def readings(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("file_name", "sheet_name")

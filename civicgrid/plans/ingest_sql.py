@@ -8,8 +8,9 @@ CHECKED_LINES = r"""(
            [nullif(nullif(trim(if(raw LIKE '"%",', replace(raw[2:-3], '""', '"'), raw[:-2]), ' '),
                           ''), 'NA')
             FOR raw IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^,]*),')] AS f,
-           [if(regexp_full_match(t, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?'),
-               make_timestamp(epoch_us(try_cast(if(len(t) = 19, t || 'Z', t) AS TIMESTAMPTZ))), NULL)
+           [if(t SIMILAR TO '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?',
+               make_timestamp(epoch_us(try_cast(if(len(t) = 19, t || 'Z', t) AS TIMESTAMPTZ))),
+               NULL)
             FOR t IN [f[4], f[5]]] AS times,
            CASE WHEN len(f) != 16 THEN 'field_count'
                 WHEN f[2] IS NULL THEN 'missing_key'

@@ -1,4 +1,4 @@
-"""Learned estimates. Each job keeps some known rows out of training, so its error can be read off."""
+"""Learned estimates. Some known rows are kept out of training, so the error can be read off."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

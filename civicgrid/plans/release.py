@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 DEMO_SECRET = "demo-secret"
 
 ADAPTIVE_GRID_METRES = (500, 1000, 2000, 4000, 8000)
-LUMPED_COLUMNS = ("directorate", "department", "branch", "section", "code_group", "code", "cause_code")
+LUMPED_COLUMNS = tuple(name for name in privacy.RELEASED_LABELS if name != "official_suburb")
 
 
 def station_mean_wind(
@@ -136,7 +136,8 @@ def adaptive_location_grid(spark: SparkSession, data_dir: str, min_group: int =
 
 def release_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per suburb, how far a release moves its requests in space and in time."""
-    snapped = _projected_requests(spark, data_dir).withColumns(privacy.grid_node(RELEASE_GRID_METRES))
+    node = privacy.grid_node(RELEASE_GRID_METRES)
+    snapped = _projected_requests(spark, data_dir).withColumns(node)
     shift = F.expr("sqrt(pow(easting - grid_easting, 2) + pow(northing - grid_northing, 2))")
     delay = F.pmod(F.unix_seconds("creation_timestamp"), RELEASE_PERIOD_HOURS * HOUR_SECONDS)
     return snapped.groupBy("official_suburb").agg(
@@ -149,10 +150,11 @@ def release_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many released requests are alone, or nearly so, in their place, period and directorate."""
+    """How many released requests are alone, or nearly so, in place, period and directorate."""
     place = privacy.grid_node(RELEASE_GRID_METRES).values()
     period = floor_hours("creation_timestamp", RELEASE_PERIOD_HOURS)
-    sizes = privacy.group_sizes(_projected_requests(spark, data_dir), [*place, period, "directorate"])
+    requests = _projected_requests(spark, data_dir)
+    sizes = privacy.group_sizes(requests, [*place, period, "directorate"])
     return sizes.withColumnRenamed("members", "requests")
 
 

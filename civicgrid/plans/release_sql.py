@@ -1,7 +1,7 @@
 """The releases and their audits, restated for DuckDB."""
 
 from civicgrid.plans.catchment_sql import CATCHMENT_SUBSAMPLE
-from civicgrid.plans.roads_sql import ROAD_CATCHMENT_REQUESTS
+from civicgrid.plans.roads_sql import ROAD_SUBSAMPLE
 from civicgrid.plans.shared_sql import (
     GRID_NODES_IN_DEGREES,
     PROJECTED_REQUESTS,
@@ -18,8 +18,8 @@ PSEUDONYMISE_COMPATIBLE = """
     FROM (SELECT notification_number,
                  try_cast(regexp_extract(notification_number, '^[0-9]{1,12}$') AS DOUBLE) AS v,
                  '_*' || printf('%.0f', v * v) || '*_' AS s,
-                 sha256(unhex('000000100000000100040009' || printf('%08x', len(s))) || encode(s))[:8]
-                     AS hash_id
+                 unhex('000000100000000100040009' || printf('%08x', len(s))) AS header,
+                 sha256(header || encode(s))[:8] AS hash_id
           FROM service_requests)"""
 
 GENERALISE_LOCATIONS = f"""
@@ -43,16 +43,15 @@ def _catchment_release(chosen: str) -> str:
                wind_speed_m_sec, wind_dir_deg, longitude, latitude
         FROM {_COARSE} c
         LEFT JOIN (SELECT {six_hours("date_time")} AS creation_timestamp_6h,
-                          avg(wind_speed_m_sec) AS wind_speed_m_sec, avg(wind_dir_deg) AS wind_dir_deg
+                          avg(wind_speed_m_sec) AS wind_speed_m_sec,
+                          avg(wind_dir_deg) AS wind_dir_deg
                    FROM ({CLEAN_STATION_WIND}) GROUP BY 1) USING (creation_timestamp_6h)
         WHERE notification_number IN (SELECT notification_number FROM ({chosen}))"""
 
 
 RELEASE_CATCHMENT_REQUESTS = _catchment_release(CATCHMENT_SUBSAMPLE)
 
-RELEASE_ROAD_CATCHMENT = _catchment_release(f"""
-    FROM ({ROAD_CATCHMENT_REQUESTS}) JOIN suburbs USING (suburb_id)
-    WHERE suburb_name = 'VELMORA SOUTH'""")
+RELEASE_ROAD_CATCHMENT = _catchment_release(ROAD_SUBSAMPLE)
 
 RELEASE_ALL_REQUESTS = f"""
     SELECT c.* EXCLUDE (notification_number, longitude, latitude, station, distance_m),
@@ -97,5 +96,6 @@ RELEASE_GROUP_SIZES = f"""
     SELECT *, sum(requests) OVER (ORDER BY group_size) / sum(requests) OVER () AS cumulative_share
     FROM (SELECT group_size, count(*) AS group_count, sum(group_size)::BIGINT AS requests
           FROM (SELECT count(*) AS group_size FROM {PROJECTED_REQUESTS}
-                GROUP BY grid_easting, grid_northing, {six_hours("creation_timestamp")}, directorate)
+                GROUP BY grid_easting, grid_northing, directorate,
+                         {six_hours("creation_timestamp")})
           GROUP BY ALL)"""

@@ -7,17 +7,21 @@ from civicgrid.functions.cell_ids import cell_ancestor, cell_resolution, cell_te
 from civicgrid.functions.numbers import class_number
 from civicgrid.functions.text import abbreviate
 from civicgrid.functions.times import DAY_SECONDS, whole_hours_between
-from civicgrid.municipality import SERVICE_REGION
+from civicgrid.municipality import CATCHMENT_SUBURB, SERVICE_REGION
 from civicgrid.operators import hotspots, summaries
 from civicgrid.operators.h3 import with_h3_cell
 from civicgrid.operators.relational import lookup
 from civicgrid.operators.repeats import latest_nearby
+from civicgrid.plans.catchment import catchment_subsample
 from civicgrid.plans.indexing import indexed_requests, requests_in_hexagons
 from civicgrid.sources.tables import read_table
 
 # How directorates are shortened in the map's legend and on the box plot's axis, in this order.
 MAP_ABBREVIATIONS = (("AND", "&"), ("MANAGEMENT", "MAN"))
-CHART_ABBREVIATIONS = (("COMMUNITY SERVICES AND HEALTH", "COMM SERV & HEALTH"), ("MANAGEMENT", "MAN"))
+CHART_ABBREVIATIONS = (
+    ("COMMUNITY SERVICES AND HEALTH", "COMM SERV & HEALTH"),
+    ("MANAGEMENT", "MAN"),
+)
 
 # The map's classes of request counts, and the cells that a directorate must win to get a colour.
 MAP_COUNT_BREAKS = (0, 20, 100, 500, 2000, 4000)
@@ -57,13 +61,20 @@ def hex_directorate_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_time_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-scale box plot of the hours that each directorate takes to complete a request."""
-    return duration_boxplot(_timed_requests(spark, data_dir))
+    return duration_boxplot(_with_duration(read_table(spark, data_dir, "service_requests")))
+
+
+def catchment_completion_boxplot(
+    spark: SparkSession, data_dir: str, suburb: str = CATCHMENT_SUBURB
+) -> DataFrame:
+    """The same box plot for one suburb's one-minute catchment: the chart beside its release."""
+    return duration_boxplot(_with_duration(catchment_subsample(spark, data_dir, suburb)))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes and completion times at every level from the whole municipality down to branches."""
-    levels = ("directorate", "department", "branch")
-    return summaries.duration_rollup(_timed_requests(spark, data_dir), levels, DURATION)
+    requests = _with_duration(read_table(spark, data_dir, "service_requests"))
+    return summaries.duration_rollup(requests, ("directorate", "department", "branch"), DURATION)
 
 
 def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +86,7 @@ def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hex_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per H3 cell at resolutions 10, 9 and 8, with totals that agree across zoom levels."""
+    """Requests per H3 cell at resolutions 10, 9 and 8, with the same totals at each zoom level."""
     requests = read_table(spark, data_dir, "service_requests").where(SERVICE_REGION.contains())
     lineage = F.array(*(cell_ancestor(F.col("cell"), generations) for generations in range(3)))
     return (
@@ -113,15 +124,15 @@ def repeat_reports(
 
 
 def map_point_sample(spark: SparkSession, data_dir: str, points_per_hexagon: int = 20) -> DataFrame:
-    """A repeatable random sample of each hexagon's requests, weighted, to keep dot maps drawable."""
+    """A repeatable, weighted sample of each hexagon's requests, to keep dot maps drawable."""
     points = requests_in_hexagons(spark, data_dir)
     points = points.select("notification_number", "hex_index", "latitude", "longitude")
     return summaries.weighted_sample(points, "hex_index", "notification_number", points_per_hexagon)
 
 
-def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_duration(requests: DataFrame) -> DataFrame:
     hours = whole_hours_between("creation_timestamp", "completion_timestamp")
-    return read_table(spark, data_dir, "service_requests").withColumn(DURATION, hours)
+    return requests.withColumn(DURATION, hours)
 
 
 def _counted_hexagons(spark: SparkSession, data_dir: str) -> DataFrame:

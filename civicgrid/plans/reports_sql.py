@@ -1,5 +1,6 @@
 """The report tables, restated for DuckDB."""
 
+from civicgrid.plans.catchment_sql import CATCHMENT_SUBSAMPLE
 from civicgrid.plans.indexing_sql import INDEX_SERVICE_REQUESTS, REQUESTS_WITH_HEXAGON
 from civicgrid.plans.shared_sql import (
     IN_REGION,
@@ -10,8 +11,9 @@ from civicgrid.plans.shared_sql import (
     vertices,
 )
 
-CHART_LABEL = """replace(replace(directorate, 'COMMUNITY SERVICES AND HEALTH', 'COMM SERV & HEALTH'),
-                         'MANAGEMENT', 'MAN')"""
+CHART_LABEL = """replace(replace(directorate,
+    'COMMUNITY SERVICES AND HEALTH', 'COMM SERV & HEALTH'),
+    'MANAGEMENT', 'MAN')"""
 
 HEX_DIRECTORATE_MAP = f"""
     WITH counts AS (
@@ -31,21 +33,28 @@ HEX_DIRECTORATE_MAP = f"""
     LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY winner) AS prevalence FROM winners)
     USING (hex_index)"""
 
-COMPLETION_TIME_BOXPLOT = f"""
-    WITH timed AS (
-        SELECT {CHART_LABEL} AS directorate, if({WHOLE_HOURS} > 0, {WHOLE_HOURS}, NULL) AS hours
-        FROM {REQUESTS}),
-    boxed AS (
-        SELECT *, quantile_cont(ln(hours), [0.25, 0.5, 0.75]) OVER (PARTITION BY directorate) AS q
-        FROM timed)
-    SELECT directorate, count(hours) AS plotted, count(*) - count(hours) AS dropped,
-           exp(q[1]) AS q1_hours, exp(q[2]) AS median_hours, exp(q[3]) AS q3_hours,
-           min(hours) FILTER (fenced) AS lower_whisker_hours,
-           max(hours) FILTER (fenced) AS upper_whisker_hours,
-           count(*) FILTER (NOT fenced) AS outliers
-    FROM (SELECT *, ln(hours) BETWEEN 2.5 * q[1] - 1.5 * q[3] - 1e-9
-                                  AND 2.5 * q[3] - 1.5 * q[1] + 1e-9 AS fenced FROM boxed)
-    GROUP BY directorate, q"""
+
+def _boxplot(requests: str) -> str:
+    return f"""
+        WITH timed AS (
+            SELECT {CHART_LABEL} AS directorate, if({WHOLE_HOURS} > 0, {WHOLE_HOURS}, NULL) AS hours
+            FROM {requests}),
+        boxed AS (
+            SELECT *, quantile_cont(ln(hours), [0.25, 0.5, 0.75]) OVER (PARTITION BY directorate) q
+            FROM timed)
+        SELECT directorate, count(hours) AS plotted, count(*) - count(hours) AS dropped,
+               exp(q[1]) AS q1_hours, exp(q[2]) AS median_hours, exp(q[3]) AS q3_hours,
+               min(hours) FILTER (fenced) AS lower_whisker_hours,
+               max(hours) FILTER (fenced) AS upper_whisker_hours,
+               count(*) FILTER (NOT fenced) AS outliers
+        FROM (SELECT *, ln(hours) BETWEEN 2.5 * q[1] - 1.5 * q[3] - 1e-9
+                                      AND 2.5 * q[3] - 1.5 * q[1] + 1e-9 AS fenced FROM boxed)
+        GROUP BY directorate, q"""
+
+
+COMPLETION_TIME_BOXPLOT = _boxplot(REQUESTS)
+
+CATCHMENT_COMPLETION_BOXPLOT = _boxplot(f"({CATCHMENT_SUBSAMPLE})")
 
 CATEGORY_ROLLUP = f"""
     SELECT (3 - grouping(directorate) - grouping(department) - grouping(branch))::INT AS depth,
@@ -96,7 +105,8 @@ HEX_HOTSPOT_SCORES = f"""
         SELECT a.hex_index, count(*) AS w, sum(requests)::BIGINT AS local_requests
         FROM {_ADJOINING} a JOIN counts ON counts.hex_index = other GROUP BY ALL)
     SELECT hex_index, requests, (w - 1)::INT AS neighbours, local_requests,
-           (local_requests - m * w) / nullif(s * sqrt((n * w - w * w) / nullif(n - 1, 0)), 0) AS score
+           (local_requests - m * w) / nullif(s * sqrt((n * w - w * w) / nullif(n - 1, 0)), 0)
+               AS score
     FROM counts JOIN around USING (hex_index),
          (SELECT count(*) AS n, avg(requests) AS m, stddev_pop(requests) AS s FROM counts)"""
 

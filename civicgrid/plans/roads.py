@@ -16,7 +16,8 @@ ISOCHRONE_BREAKS_MINUTES = (0.0, 1.0, 2.0, 5.0)
 
 def road_network(spark: SparkSession, data_dir: str) -> RoadNetwork:
     """The network of the ``road_nodes`` and ``road_edges`` tables."""
-    return RoadNetwork(*(read_table(spark, data_dir, name) for name in ("road_nodes", "road_edges")))
+    nodes = read_table(spark, data_dir, "road_nodes")
+    return RoadNetwork(nodes, read_table(spark, data_dir, "road_edges"))
 
 
 def snap_requests_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:

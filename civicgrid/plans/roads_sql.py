@@ -1,7 +1,13 @@
 """The road jobs, restated for DuckDB."""
 
 from civicgrid.plans.geography_sql import SUBURB_CENTROIDS
-from civicgrid.plans.shared_sql import LOCATED, REQUESTS, with_hexagon, with_nearest
+from civicgrid.plans.shared_sql import (
+    LOCATED,
+    REQUESTS,
+    STORED_REQUESTS,
+    with_hexagon,
+    with_nearest,
+)
 
 SUBURB_ORIGINS = f"""
     SELECT suburb_id, node_id
@@ -30,6 +36,11 @@ ROAD_CATCHMENT_REQUESTS = f"""
     SELECT suburb_id, notification_number, travel_seconds
     FROM ({SNAP_REQUESTS_TO_ROADS}) JOIN ({ROAD_REACH}) USING (node_id)"""
 
+ROAD_SUBSAMPLE = f"""
+    FROM {STORED_REQUESTS}
+    SEMI JOIN (FROM ({ROAD_CATCHMENT_REQUESTS}) JOIN suburbs USING (suburb_id)
+               WHERE suburb_name = 'VELMORA SOUTH') USING (notification_number)"""
+
 ROAD_ISOCHRONE_CELLS = f"""
     SELECT *, if(travel_seconds <= 60, 0, if(travel_seconds <= 120, 1, 2))::DOUBLE AS isomin,
               if(travel_seconds <= 60, 1, if(travel_seconds <= 120, 2, 5))::DOUBLE AS isomax

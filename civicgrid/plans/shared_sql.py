@@ -166,8 +166,10 @@ PROJECTED_REQUESTS = f"""(
            atan(t / cos(radians(longitude - 21))) AS xi,
            asinh(sin(radians(longitude - 21)) / sqrt(t * t + cos(radians(longitude - 21)) ** 2))
                AS eta,
-           5e5 + {_RADIUS} * (eta + {_series(_ALPHA, "cos({0} * xi) * sinh({0} * eta)")}) AS easting,
-           1e7 + {_RADIUS} * (xi + {_series(_ALPHA, "sin({0} * xi) * cosh({0} * eta)")}) AS northing,
+           5e5 + {_RADIUS} * (eta + {_series(_ALPHA, "cos({0} * xi) * sinh({0} * eta)")})
+               AS easting,
+           1e7 + {_RADIUS} * (xi + {_series(_ALPHA, "sin({0} * xi) * cosh({0} * eta)")})
+               AS northing,
            round_even(easting / 500, 0)::BIGINT * 500 AS grid_easting,
            round_even(northing / 500, 0)::BIGINT * 500 AS grid_northing
     FROM {REQUESTS} WHERE {IN_REGION})"""

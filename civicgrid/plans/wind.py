@@ -70,7 +70,12 @@ def wind_six_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     circular = {"circular_dir_deg": "wind_dir_deg"}
     means = readings.resample(wind_readings(spark, data_dir), 6, ["station"], circular)
     return means.selectExpr(
-        "station", "date_time period_start", "readings", "wind_speed_m_sec", "wind_dir_deg", *circular
+        "station",
+        "date_time AS period_start",
+        "readings",
+        "wind_speed_m_sec",
+        "wind_dir_deg",
+        "circular_dir_deg",
     )
 
 

@@ -35,15 +35,15 @@ _COMPLETE = f"(FROM ({LOAD_WIND_READINGS}) WHERE wind_dir_deg + wind_speed_m_sec
 NORMALISE_SHEET_HEADERS = """
     WITH named AS (
         SELECT *,
-               trim(regexp_replace(translate(lower(strip_accents(coalesce(raw_name, ''))), '''’', ''),
-                                   '[^a-z0-9]+', '_', 'g'), '_') AS words,
+               translate(lower(strip_accents(coalesce(raw_name, ''))), $$'’$$, '') AS plain,
+               trim(regexp_replace(plain, '[^a-z0-9]+', '_', 'g'), '_') AS words,
                if(words = '' OR words[1] BETWEEN '0' AND '9', 'x', '') || words AS name
         FROM (SELECT sheet_name, generate_subscripts(cells, 1)::INT AS column_no,
                      unnest(cells) AS raw_name
               FROM wind_sheets WHERE row_no = 3))
     SELECT sheet_name, column_no, raw_name, name || coalesce(
-               '_' || nullif(count(*) OVER (PARTITION BY sheet_name, name ORDER BY column_no), 1), ''
-           ) AS clean_name
+               '_' || nullif(count(*) OVER (PARTITION BY sheet_name, name ORDER BY column_no), 1),
+               '') AS clean_name
     FROM named"""
 
 WIND_SIX_HOUR_MEANS = f"""

@@ -37,7 +37,8 @@ def document_features(documents: DataFrame, properties: Mapping[str, str]) -> Da
     """
     # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
     wrapped = F.concat(F.lit('{"document":'), F.col("geojson"), F.lit(',"whole":true}'))
-    schema = f"document struct<features: array<struct<{FEATURE_SCHEMA}>>>, whole boolean, malformed string"
+    collection = f"struct<features: array<struct<{FEATURE_SCHEMA}>>>"
+    schema = f"document {collection}, whole boolean, malformed string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
     parsed = compute_once(documents, _json=F.from_json(wrapped, schema, options))
     sound = "_json.whole AND _json.malformed IS NULL"

@@ -28,35 +28,39 @@ def read_records(archives: DataFrame) -> DataFrame:
 
     Gives ``record_no``, ``attributes`` (text by field name, blanks as null), ``srid`` (3857 or
     null), ``shape``, ``shell_count``, ``hole_count`` and the planar ``area``.
-
-    The format marks holes only by running counter-clockwise. Each goes under the smallest larger
-    shell that has one of its vertices inside; a hole in no shell is kept as a polygon of its own.
     """
     fields = "record_no int, attributes map<string,string>, srid int, parts array<array<double>>"
+    points = """transform(parts, xy -> transform(slice(xy, 1, size(xy) div 2), (_, i) ->
+        struct(xy[2 * i] AS x, xy[2 * i + 1] AS y)))"""
+    clockwise_area = f"-{shapes.signed_area_sql('ring')}"
+    rings = f"transform(points[0], (ring, n) -> struct({clockwise_area} AS area, n, ring))"
+
     records = decode_files(archives, _decode_archive, fields)
-    points = """transform(parts, xy ->
-        transform(slice(xy, 1, size(xy) div 2), (_, i) -> struct(xy[2 * i] x, xy[2 * i + 1] y)))"""
-    records = compute_once(records, rings=shapes.usable(f"array({points})")[0])
-    measured = f"transform(rings, (ring, n) -> struct(-{shapes.signed_area_sql('ring')} area, n, ring))"
-    records = compute_once(records, measured=F.expr(measured))
-
-    shell = f"struct(s.area, s.n, {shapes.ring_edges_sql('s.ring')} AS edges)"
-    records = compute_once(
-        records, shells=F.expr(f"transform(filter(measured, s -> s.area > 0), s -> {shell})")
-    )
-    inside = shapes.encloses_sql("s.edges", "v.x", "v.y")
-    around = f"filter(shells, s -> r.area < 0 AND s.area > -r.area AND exists(r.ring, v -> {inside}))"
-    records = compute_once(
-        records, owners=F.expr(f"transform(measured, r -> array_min({around}).n)")
-    )
+    records = compute_once(records, points=shapes.usable(f"array({points})"))
+    records = compute_once(records, rings=F.expr(rings))
     return with_formulas(
-        records,
-        shape="""transform(filter(measured, s -> owners[s.n] IS NULL), s ->
-                     array_prepend(filter(rings, (ring, n) -> owners[n] = s.n), s.ring))""",
-        shell_count="size(shells)",
-        hole_count="size(filter(measured, r -> r.area < 0))",
-        area="aggregate(measured, 0D, (total, r) -> total + r.area)",
-    ).drop("parts", "rings", "measured", "shells", "owners")
+        _with_shape(records),
+        shell_count="size(filter(rings, r -> r.area > 0))",
+        hole_count="size(filter(rings, r -> r.area < 0))",
+        area="aggregate(rings, 0D, (total, r) -> total + r.area)",
+    ).drop("parts", "points", "rings")
+
+
+def _with_shape(records: DataFrame) -> DataFrame:
+    """Nest the ``rings``, which the format tells apart only by direction: shells run clockwise.
+
+    A hole goes under the smallest larger shell that has one of its vertices inside. A hole in no
+    shell is kept as a polygon of its own.
+    """
+    shells = f"""transform(filter(rings, s -> s.area > 0), s ->
+        struct(s.area, s.n, {shapes.ring_edges_sql("s.ring")} AS edges))"""
+    owners = f"""transform(rings, hole -> array_min(filter(shells, s ->
+        hole.area < 0 AND s.area > -hole.area
+        AND exists(hole.ring, v -> {shapes.encloses_sql("s.edges", "v.x", "v.y")}))).n)"""
+    shape = """transform(filter(rings, s -> owners[s.n] IS NULL), s ->
+        array_prepend(filter(rings, hole -> owners[hole.n] = s.n).ring, s.ring))"""
+    records = compute_once(compute_once(records, shells=F.expr(shells)), owners=F.expr(owners))
+    return with_formulas(records, shape=shape).drop("shells", "owners")
 
 
 def _decode_archive(content: bytes) -> Iterator[dict]:

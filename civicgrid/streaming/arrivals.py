@@ -58,7 +58,7 @@ def watch_request_files(
 def index_requests(
     requests: DataFrame, hexagons: PolygonIndex, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Append requests with their hexagon to ``indexed_arrivals``, failures to ``failed_arrivals``."""
+    """Append requests with their hexagon to ``indexed_arrivals``; quarantine the failed joins."""
     path = f"{output_dir}/indexed_arrivals"
     indexed = assign_cells(requests, hexagons.stored())
 
@@ -95,7 +95,8 @@ def monitor_join_failures(
 
     def alert(changed: DataFrame) -> None:
         worst = F.max_by(F.col("creation_date").cast("string"), "failure_rate")
-        days, day, rate = changed.where("breached").agg(F.count("*"), worst, F.max("failure_rate")).first()
+        breached = changed.where("breached")
+        days, day, rate = breached.agg(F.count("*"), worst, F.max("failure_rate")).first()
         if days:
             log.error("Too many failed joins on %d day(s); worst is %s with %.5f", days, day, rate)
 

@@ -63,7 +63,8 @@ def refresh_counts(
         moves = store.materialise(moves.where("n != 0"))
         touched = lookup(counts.read(before=version), moves, group, "left_semi")
         updated = lookup(moves, touched, group).fillna(0, ["requests_before", "requests_now"])
-        counts.upsert(updated.withColumn("requests_now", F.expr("requests_now + n")).drop("n"), version)
+        now = F.col("requests_now") + F.col("n")
+        counts.upsert(updated.withColumn("requests_now", now).drop("n"), version)
 
     run_stream(updates, apply, counts.path, every)
     return counts.read().where("requests_before > 0 OR requests_now > 0")

@@ -32,7 +32,7 @@ def utc(text: str) -> datetime.datetime:
 
 
 def request(number: str, created: str | None = None, **columns) -> dict:
-    return {"notification_number": number, "creation_timestamp": created and utc(created), **columns}
+    return {"notification_number": number, "creation_timestamp": created and utc(created)} | columns
 
 
 def version(update_id: int, number: str, day: int, **columns) -> dict:

@@ -86,15 +86,17 @@ def test_the_forecast_beats_the_mean(spark, requests):
     training_days = (day.max() - day.min()).days - 27
     result = predictions.forecast_daily_requests(spark, data_dir(SCALE)).toPandas()
     assert len(result) == 28 * training.directorate.nunique(dropna=False)
-    means = {d: same(training.directorate, d).sum() / training_days for d in set(result.directorate)}
+    means = {d: same(training.directorate, d).sum() / training_days for d in {*result.directorate}}
     plain = (result.actual - [means[d] for d in result.directorate]).abs().sum()
-    assert (result.forecast >= 0).all() and (result.actual - result.forecast).abs().sum() <= 0.9 * plain
+    assert (result.forecast >= 0).all()
+    assert (result.actual - result.forecast).abs().sum() <= 0.9 * plain
 
 
 def test_the_forecast_does_not_see_the_days_that_it_forecasts(spark):
     def forecast(extra):
         days = [("a", utc(f"2024-01-0{day}")) for day in [1, 2, 2, 4, 6] + [5] * extra]
-        table = frame(spark, [*days, ("new", utc("2024-01-06")), ("a", None)], "k string, t timestamp")
+        days += [("new", utc("2024-01-06")), ("a", None)]
+        table = frame(spark, days, "k string, t timestamp")
         return rows(models.backtest_daily_forecast(table, "k", "t", days=2).drop("actual"))
 
     assert forecast(0) == forecast(9) and len(forecast(0)) == 2
@@ -157,4 +159,5 @@ def test_clusters_do_not_depend_on_how_rows_are_stored(spark):
     assert rows(cluster_by_mix(table, "g", "c", 3)) == rows(
         cluster_by_mix(table.repartition(5), "g", "c", 3)
     )
-    assert_rows(cluster_by_mix(table.where("g < 3"), "g", "c", 4), [(0, 3, 1), (1, 3, 1), (2, 3, 2)])
+    two_mixes = cluster_by_mix(table.where("g < 3"), "g", "c", 4)
+    assert_rows(two_mixes, [(0, 3, 1), (1, 3, 1), (2, 3, 2)])

@@ -61,7 +61,7 @@ def test_calendar_labels_are_utc(spark):
 
 def test_durations_go_half_to_even(spark):
     def hours(seconds):
-        return times.whole_hours_between(F.timestamp_seconds(F.lit(0)), F.timestamp_seconds(seconds))
+        return times.whole_hours_between(*map(F.timestamp_seconds, (F.lit(0), seconds)))
 
     check(spark, hours, "int", {1800: 0, 5400: 2, 9000: 2, 9001: 3, -600: 0, -5400: -2, None: None})
 
@@ -73,7 +73,7 @@ def test_day_first_times(spark):
         "31/12/2024 24:00": utc("2025-01-01 00:00"),
         "29/02/2024 00:00": utc("2024-02-29 00:00"),
     }
-    unreal = ["31/02/2024 00:00", "30/2/2024 24:00", "1/1/2024 24:01", "1/1/2024 9:60", "1/1/24 1:00"]
+    unreal = ["31/2/2024 0:00", "30/2/2024 24:00", "1/1/2024 24:01", "1/1/2024 9:60", "1/1/24 1:00"]
     cases = real | dict.fromkeys([*unreal, "1/1/2024", "Remarks", "", None])
     check(spark, lambda t: times.instant_from_parts(times.day_first_parts(t)), "string", cases)
 

@@ -21,7 +21,7 @@ JOBS = {name: job for name, job in batch_jobs().items() if restatement(job)}
 
 
 @pytest.fixture(scope="module")
-def folder(tmp_path_factory):
+def folder(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 

@@ -95,6 +95,7 @@ def test_repeats_equal_the_comparison_of_all_pairs(spark, block_rows):
                 expected[key] = (key, earlier_key, gap, distance)
 
     reports += [(None, "no time", "leak", *addresses[0]), (time, "no place", "leak", None, 1e300)]
-    table = frame(spark, reports, "t timestamp, k string, c string, longitude double, latitude double")
+    schema = "t timestamp, k string, c string, longitude double, latitude double"
+    table = frame(spark, reports, schema)
     assert {0, 86400} <= {gap for _, _, gap, _ in expected.values()}
     assert_rows(latest_nearby(table, "k", "c", "t", 50, 86400, block_rows), expected.values())

@@ -75,7 +75,7 @@ def test_closed_edges_and_unknown_junctions(spark):
     edges = frame(spark, [(n, a, b, None, s) for n, (a, b, s) in enumerate(edges)], "road_edges")
     network = RoadNetwork(nodes, edges)
     origins = frame(spark, [(7, 1), (8, 1)], "id bigint, node_id bigint")
-    reached = [(key, node, seconds) for key in (7, 8) for node, seconds in ((1, 0), (99, 5), (2, 5))]
+    reached = [(key, *arrival) for key in (7, 8) for arrival in ((1, 0), (99, 5), (2, 5))]
     assert_rows(network.reach(origins, "id", 5), reached)
     assert_rows(network.islands(), [(1, 1, 1), (2, 2, 1), (3, 3, 2), (4, 3, 2)])
 

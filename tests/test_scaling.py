@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicgrid.operators.containment import index_polygons
 from civicgrid.operators.relational import broadcast_limit, latest_rows, lookup
@@ -41,7 +40,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(large_cluster, sk
 
 
 @pytest.mark.parametrize("side", [1, 1.25], ids=["cells", "overlapping polygons"])
-def test_a_hot_place_is_split_and_a_large_layer_is_not_broadcast(spark, large_cluster, skewed, side):
+def test_a_hot_place_is_split_and_a_large_layer_not_broadcast(spark, large_cluster, skewed, side):
     squares = [[[box(x, y, x + side, y + side)]] for x in range(30) for y in range(30)]
     plan = final_plan(index_polygons(layer(spark, squares, "cell"), "cell").locate(skewed))
     assert "skew=true" in plan and "Broadcast" not in plan
@@ -73,7 +72,7 @@ def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, configu
     assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) < 8000
 
 
-@pytest.mark.parametrize("setting, limit", [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20)])
+@pytest.mark.parametrize("setting, limit", [("-1", -1), ("2048b", 2048), ("64MB", 64 << 20)])
 def test_the_broadcast_limit_follows_the_session(spark, configure, setting, limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": setting})
     assert broadcast_limit(spark) == limit

@@ -44,7 +44,8 @@ def workbook(*sheets: str) -> bytes:
 
 
 def row(*cells: str, times: int = 1) -> str:
-    return f'<table:table-row table:number-rows-repeated="{times}">{"".join(cells)}</table:table-row>'
+    attributes = f'table:number-rows-repeated="{times}"'
+    return f"<table:table-row {attributes}>{''.join(cells)}</table:table-row>"
 
 
 def cell(text: str = "", times: int = 1, value: str = "") -> str:
@@ -157,7 +158,7 @@ def test_geojson_files(spark, tmp_path):
     )
     unreadable = store.read_published(spark, f"{tmp_path}/unreadable_documents")
     assert {name for name, _ in rows(unreadable)} == set(damaged)
-    lines = [line for f in tmp_path.glob("hex_layer/*/*.json") for line in f.read_text().splitlines()]
+    lines = "".join(part.read_text() for part in tmp_path.glob("hex_layer/*/*.json")).splitlines()
     assert [list(json.loads(line)) for line in lines] == [["type", "properties", "geometry"]] * 3
 
 
@@ -184,7 +185,8 @@ def test_shapefile_holes_go_under_their_own_shell_and_archives_load_once(spark,
     stored = spark.read.parquet(store.versions(spark, f"{tmp_path}/suburb_boundaries")[0])
     shape = [[land, lake], [exclave], [island, pond]]
     assert_rows(stored.select("record_no", "shape"), [(1, shape), (2, [])])
-    unreadable = store.read_batches(spark, f"{tmp_path}/suburb_boundaries_unreadable", "file_name string")
+    report = f"{tmp_path}/suburb_boundaries_unreadable"
+    unreadable = store.read_batches(spark, report, "file_name string")
     assert_rows(unreadable, [("cut.zip",)])
 
 

@@ -1,5 +1,6 @@
 """Each job is stopped in the middle of a batch, started again and then fed more rows."""
 
+import functools
 import gzip
 import itertools
 import logging
@@ -49,7 +50,8 @@ class Landing:
 
 @pytest.fixture(scope="module")
 def cells(spark):
-    return index_polygons(layer(spark, [[[box(20, -27, 21, -26)]], [[box(21, -27, 22, -26)]]]), "id")
+    squares = [[[box(20, -27, 21, -26)]], [[box(21, -27, 22, -26)]]]
+    return index_polygons(layer(spark, squares), "id")
 
 
 @pytest.fixture
@@ -82,7 +84,8 @@ def feed_requests(spark, tmp_path, feed):
     landing = Landing(spark, tmp_path, "service_requests")
 
     def run(job, *static):
-        return feed(lambda: job(landing.stream, *static, str(tmp_path)), landing.add, FIRST, SECOND, LATE)
+        bound = functools.partial(job, landing.stream, *static, str(tmp_path))
+        return feed(bound, landing.add, FIRST, SECOND, LATE)
 
     return run
 
@@ -120,7 +123,8 @@ def test_release(spark, feed_requests):
     schema = "date_time timestamp, wind_dir_deg double, wind_speed_m_sec double"
     means = frame(spark, [(utc("2024-06-01 06:00"), 90.0, 2.0)], schema)
     released = feed_requests(arrivals.extend_release, areas, means)
-    expected = [(utc("2024-06-01 06:00"), 2.0)] * 2 + [(None, None), (utc("2020-01-01 18:00"), None)]
+    expected = [(utc("2024-06-01 06:00"), 2.0)] * 2
+    expected += [(None, None), (utc("2020-01-01 18:00"), None)]
     assert_rows(released.select("creation_timestamp_6h", "wind_speed_m_sec"), expected)
     assert "notification_number" not in released.columns
 
@@ -138,13 +142,15 @@ def test_request_files(spark, tmp_path, feed):
         return arrivals.watch_request_files(spark, f"{tmp_path}/in", str(tmp_path))
 
     report = feed(job, arrive, ["a", "too short"], ["b", good, "", good, "too short"], ["c"])
-    assert_rows(report, [("a", 0, 1, None, None), ("b", 2, 1, utc("2024-01-01"), utc("2024-01-01"))])
+    midnight = utc("2024-01-01")
+    assert_rows(report, [("a", 0, 1, None, None), ("b", 2, 1, midnight, midnight)])
     assert store.read_batches(spark, f"{tmp_path}/requests", "file_name string").count() == 2
 
 
 def test_latest_state(spark, tmp_path, feed):
     landing = Landing(spark, tmp_path, "request_updates")
-    newest, tied, old = version(3, "a", 5), version(2, "a", 5, code="x"), version(9, "a", 1, code="y")
+    newest, tied = version(3, "a", 5), version(2, "a", 5, code="x")
+    old = version(9, "a", 1, code="y")
 
     def job():
         return updates.track_latest_state(landing.stream, str(tmp_path))
@@ -168,7 +174,8 @@ def test_refreshed_counts(spark, tmp_path, feed, cells):
 
 
 def test_wind_enrichment(spark, tmp_path, feed):
-    requests, cells = (Landing(spark, tmp_path, name) for name in ("service_requests", "wind_sheets"))
+    requests = Landing(spark, tmp_path, "service_requests")
+    cells = Landing(spark, tmp_path, "wind_sheets")
     headers = frame(spark, [("s", 3, ["Date", "Hill", "Hill"])], "wind_sheets")
 
     def asks(number, hour):

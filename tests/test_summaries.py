@@ -23,6 +23,15 @@ def test_box_plot_on_a_logarithmic_axis(spark):
     assert_rows(boxes, expected)
 
 
+def test_a_rollup_has_a_grand_total_and_no_invented_groups(spark):
+    table = frame(spark, [("a", 1), ("a", 11), ("a", None)], "k string, h bigint")
+    totals = (3, 2, 6.0, 6.0, 10.0)
+    rollup = summaries.duration_rollup(table, ["k"], "h")
+    assert_rows(rollup, [(0, None, *totals), (1, "a", *totals)])
+    empty = summaries.duration_rollup(table.limit(0), ["k"], "h")
+    assert_rows(empty, [(0, None, 0, 0, None, None, None)])
+
+
 def test_copies_of_a_cell_and_corner_contacts_are_neighbours(spark):
     shapes = [[[box(0, 0, 1, 1)]], [[box(0, 0, 1, 1)[::-1]]], [[box(1, 1, 2, 2)]], [], []]
     cells = layer(spark, shapes).selectExpr("*", "id + 1 AS n")
@@ -53,7 +62,7 @@ def test_the_point_sample_is_full_fair_and_repeatable(spark, configure):
         weights = [row[-1] for row in sample if row[1] == cell]
         assert len(weights) == min(len(numbers), 20)
         assert math.isclose(sum(weights), len(numbers))
-    ranks = [(members[cell].index(number) + 0.5) / len(members[cell]) for number, cell, *_ in sample]
+    ranks = [(members[cell].index(key) + 0.5) / len(members[cell]) for key, cell, *_ in sample]
     assert abs(sum(ranks) / len(ranks) - 0.5) <= 2 / math.sqrt(len(ranks))
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"})

@@ -73,7 +73,7 @@ def any_block_length(request, monkeypatch):
 
 
 def test_the_latest_reading_is_never_later_or_too_old(spark, any_block_length):
-    series = [("s", at("01:00"), 1.0, 1.0), ("s", at("01:30"), 2.0, 2.0), ("t", at("00:00"), 9.0, 9.0)]
+    series = [("s", at("01:00"), 1, 1), ("s", at("01:30"), 2, 2), ("t", at("00:00"), 9, 9)]
     speeds = {"00:59:59": None, "01:00": 1.0, "01:29:59": 1.0, "07:30": 2.0, "07:30:01": None}
     expected = [("s", at(clock), speed) for clock, speed in speeds.items()]
     expected += [("s", None, None), (None, at("02:00"), None)]

@@ -8,7 +8,7 @@ from civicgrid.sources import store
 from tests.support import assert_matches_sql, data_dir, records
 
 
-def test_a_stopped_run_resumes_without_redoing_complete_outputs(spark, tmp_path, monkeypatch, caplog):
+def test_a_stopped_run_resumes_and_redoes_no_complete_output(spark, tmp_path, monkeypatch, caplog):
     folder, write_parquet = data_dir("sf0.001"), store.write_parquet
 
     def stop_in_the_map(rows, path, *options):
