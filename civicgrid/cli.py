@@ -15,6 +15,7 @@ from civicgrid.plans import (
     hex_layer,
     indexing,
     ingest,
+    inputs,
     predictions,
     release,
     reports,
@@ -82,6 +83,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         workflow.run_all_with_restart(
             _session(), args.data_dir, args.output_dir, jobs, args.strict
         ).show(truncate=False)
+    elif args.command == "import":
+        table = inputs.import_table(_session(), args.table, args.folder, args.data_dir)
+        print(f"{args.table} has {table.count()} rows")
     elif args.command == "load":
         loaded = LOADERS[args.kind](_session(), args.folder, args.output_dir)
         print(f"{loaded.count()} rows are stored under {args.output_dir}")
@@ -101,10 +105,12 @@ def _session() -> SparkSession:
 def _job_options(parser: argparse.ArgumentParser, job: Callable, args: argparse.Namespace) -> dict:
     kinds = job.__annotations__
     options = {"output_dir": args.output_dir} if "output_dir" in kinds else {}
-    if "secret" in kinds:
-        if not args.secret_file:
-            parser.error(f"{args.name} needs --secret-file")
+    if args.secret_file and "secret" in kinds:
         options["secret"] = args.secret_file.read_text().strip()
+    elif args.secret_file:
+        parser.error(f"{args.name} takes no secret")
+    elif kinds.get("secret") is str:
+        parser.error(f"{args.name} needs --secret-file")
     for name, _, value in (setting.partition("=") for setting in args.set):
         if name in ("data_dir", "secret") or kinds.get(name) not in (str, int, float, bool):
             parser.error(f"{args.name} has no parameter {name} to set")
@@ -117,13 +123,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the single jobs")
 
+    imports = commands.add_parser("import", help="build an input table from published files")
+    imports.add_argument("table", choices=inputs.READERS)
+    imports.add_argument("folder")
+    imports.add_argument("data_dir")
+
     run = commands.add_parser("run", help="extract, index and release; resumes after a stop")
     run.add_argument("data_dir")
     run.add_argument("output_dir")
     run.add_argument("--only", action="append", choices=workflow.JOB_OUTPUTS)
     run.add_argument("--strict", action="store_true", help="stop if too many joins fail")
 
-    load = commands.add_parser("load", help="load a folder of delivered files into tables")
+    load = commands.add_parser("load", help="load a folder of further deliveries into tables")
     load.add_argument("kind", choices=LOADERS)
     load.add_argument("folder")
     load.add_argument("output_dir")

@@ -18,6 +18,9 @@ MAX_JOIN_FAILURE_RATE = 0.001
 CATCHMENT_SUBURB = "VELMORA SOUTH"
 CATCHMENT_STATION = "velmora"
 
+# The zone of the clocks in the wind sheets, which do not state one.
+WIND_CLOCK_ZONE = "UTC"
+
 # A place further away than this belongs to no road junction, or to no wind station.
 ROAD_SNAP_METRES = 500.0
 STATION_RANGE_METRES = 10_000.0

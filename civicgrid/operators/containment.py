@@ -9,6 +9,7 @@ if its measured size allows; otherwise both sides are shuffled and busy tiles ar
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -49,9 +50,10 @@ class PolygonIndex(ABC):
     def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Every point once, with the lowest key of the polygons that contain it, or null."""
 
-    def site_pairs(self, sites: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """A cheaper :meth:`pairs` for rows that are all different, such as totals per position."""
-        return self.pairs(sites, x, y)
+    def count_inside(self, points: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        """Each key with points inside, and how many of them meet each named condition."""
+        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+        return self.pairs(points).groupBy(self.key).agg(*counts)
 
     def within(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         """Like :meth:`locate`, but only the points that some polygon contains."""
@@ -99,14 +101,34 @@ class EdgeIndex(PolygonIndex):
     """For any polygons: concave, detailed, overlapping or of very different sizes.
 
     Tiles are as flat as an average edge, and list the edges that a ray to the east could cross.
-    Each distinct position joins those few edges and counts its crossings per polygon, so neither a
-    hot address nor a long border adds work.
+    Each distinct position joins those few edges and counts its crossings per distinct shape, so
+    neither a hot address, nor a long border, nor a pile of copies adds work.
+
+    ``outlines`` has each distinct shape under its lowest key, which ``copies`` maps to all keys.
     """
 
     outlines: DataFrame
+    copies: DataFrame
     tile_heights: dict[float, float]
 
-    def site_pairs(self, sites: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    def pairs(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        found = self._for_each_copy(self._enclosing(points.select(x, y).distinct(), x, y))
+        return lookup(points.where(self.in_extent(x, y)), found, [x, y], "inner")
+
+    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
+        if points.isStreaming:
+            return self._locate_row_by_row(points, x, y)
+        found = self._enclosing(points.select(x, y).distinct(), x, y)
+        return lookup(points, found.groupBy(x, y).agg(F.min("_key").alias(self.key)), [x, y])
+
+    def count_inside(self, points: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+        sites = points.groupBy("longitude", "latitude").agg(*counts)
+        found = self._enclosing(sites, "longitude", "latitude").groupBy("_key")
+        return self._for_each_copy(found.agg(*(F.sum(name).alias(name) for name in conditions)))
+
+    def _enclosing(self, sites: DataFrame, x: str, y: str) -> DataFrame:
+        """Each of the distinct ``sites`` with the ``_key`` of each outline around it."""
         tiles = ", ".join(_tile_of(x, y, *size) for size in self.tile_heights.items())
         hit = F.expr(shapes.ray_hit_sql("_edge", x, y))
         return (
@@ -114,27 +136,19 @@ class EdgeIndex(PolygonIndex):
             .selectExpr("*", f"explode(array({tiles})) AS _tile")
             .join(sized(self.entries, self.max_bytes), "_tile")
             .where(f"{y} >= _edge.y1 AND {y} <= _edge.y2 AND {x} > _min_x")
-            .groupBy(*sites.columns, F.col("_key").alias(self.key))
+            .groupBy(*sites.columns, "_key")
             .agg(((F.sum(hit) % 2 == 1) & F.every(hit.isNotNull())).alias("_inside"))
             .where("_inside")
             .drop("_inside")
         )
 
-    def pairs(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        found = self.site_pairs(points.select(x, y).distinct(), x, y)
-        return lookup(points.where(self.in_extent(x, y)), found, [x, y], "inner")
-
-    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        if points.isStreaming:
-            return self._locate_row_by_row(points, x, y)
-        found = self.site_pairs(points.select(x, y).distinct(), x, y)
-        return lookup(points, found.groupBy(x, y).agg(F.min(self.key).alias(self.key)), [x, y])
+    def _for_each_copy(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.copies, ["_key"], "inner").drop("_key")
 
     def _locate_row_by_row(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """A stream cannot be regrouped, so each point gets its tile's distinct shapes in a row."""
-        distinct = self.outlines.groupBy("edges", "tile_size", *tiling.BOX_COLUMNS)
+        """A stream cannot be regrouped, so each point gets its tile's outlines in one row."""
         lists = (
-            tiling.cover(distinct.agg(F.min("_key").alias("_key")))
+            tiling.cover(self.outlines.withColumn("edges", shapes.edges("shape")))
             .groupBy(F.expr(_TILE).alias("_tile"))
             .agg(F.collect_list(F.struct("_key", "edges")).alias("_shapes"))
             .hint("merge")
@@ -154,34 +168,32 @@ def index_polygons(polygons: DataFrame, key: str, known_disjoint: bool = False)
     Reads the layer to measure it. Cells are also checked for overlap, unless ``known_disjoint``.
     """
     boxes = with_bounds(polygons.select(F.col(key).alias("_key"), "shape")).where(tiling.HAS_AREA)
-    outlines = compute_once(boxes, edges=shapes.edges("shape"))
-    octaves = _measure(outlines)
+    octaves = _measure(boxes)
     levels = tiling.Tiling.for_octaves({row.octave: row.polygons for row in octaves})
-    outlines = with_formulas(outlines, tile_size=levels.own_size)
     extent = tuple(
         pick((row[name] for row in octaves), default=0.0)
         for pick, name in zip((min, min, max, max), tiling.BOX_COLUMNS)
     )
 
     if len(levels.sizes) == 1 and all(row.all_cells for row in octaves):
-        cells = tiling.cover(_with_sides(outlines))
+        (tile_size,) = levels.sizes
+        cells = tiling.cover(_with_sides(boxes).withColumn("tile_size", F.lit(tile_size)))
         max_bytes = sum(
             row.polygons * levels.max_span(row.octave) ** 2 * (CELL_ENTRY_BYTES + row.key_bytes)
             for row in octaves
         )
         if known_disjoint or _proven_disjoint(cells):
-            return CellIndex(key, _cell_entries(cells), max_bytes, extent, levels.sizes[0])
-
-    heights, max_bytes = {}, 0
-    for size in levels.sizes:
-        level = [row for row in octaves if levels.size_by_octave[row.octave] == size]
-        heights[size] = min(size, sum(row.rise for row in level) / sum(row.edges for row in level))
-        for row in level:
-            tiles = (row.rise / heights[size] + 2 * row.edges) * levels.max_span(row.octave)
-            max_bytes += tiles * (EDGE_ENTRY_BYTES + row.key_bytes)
-    height = tiling.by_octave({o: heights[size] for o, size in levels.size_by_octave.items()})
-    flat = with_formulas(boxes, tile_size=levels.own_size, tile_height=height)
-    return EdgeIndex(key, _edge_entries(flat), max_bytes, extent, outlines, heights)
+            return CellIndex(key, _cell_entries(cells), max_bytes, extent, tile_size)
+
+    heights, max_bytes = _flat_tiles(octaves, levels)
+    same_shape = [*tiling.BOX_COLUMNS, "shape"]
+    outlines = with_formulas(
+        boxes.groupBy(*same_shape).agg(F.min("_key").alias("_key")),
+        tile_size=levels.own_size,
+        tile_height=tiling.by_octave({o: heights[s] for o, s in levels.size_by_octave.items()}),
+    )
+    copies = lookup(boxes.withColumnRenamed("_key", key), outlines, same_shape).select("_key", key)
+    return EdgeIndex(key, _edge_entries(outlines), max_bytes, extent, outlines, copies, heights)
 
 
 def _tile_of(x: str, y: str, width: float, height: float) -> str:
@@ -189,7 +201,7 @@ def _tile_of(x: str, y: str, width: float, height: float) -> str:
     return f"xxhash64({width}, floor({x} / {width}), floor({y} / {height}))"
 
 
-def _measure(outlines: DataFrame) -> list[Row]:
+def _measure(boxes: DataFrame) -> list[Row]:
     """One row per octave of extent, so never more than a few thousand."""
     rise = "aggregate(edges, 0D, (total, e) -> total + (e.y2 - e.y1))"
     sides = f"transform(shape[0][0], v -> int(sign({_CORNER_SIDE})))"
@@ -199,7 +211,8 @@ def _measure(outlines: DataFrame) -> list[Row]:
         ELSE {rise} < 3 * (max_y - min_y)
              AND forall(edges, e -> size(array_except({sides}, array(0))) = 1) END"""
     return (
-        outlines.groupBy(F.expr(tiling.OCTAVE).alias("octave"))
+        compute_once(boxes, edges=shapes.edges("shape"))
+        .groupBy(F.expr(tiling.OCTAVE).alias("octave"))
         .agg(
             F.count("*").alias("polygons"),
             F.expr("sum(size(edges)) AS edges"),
@@ -217,7 +230,7 @@ def _with_sides(cells: DataFrame) -> DataFrame:
     turn = f"sign(aggregate(shape[0][0], 0D, (total, v) -> total + {_CORNER_SIDE}))"
     sides = f"""zip_with(edges, transform(edges, e -> {turn}), (e, turn) ->
         array(e.x1, e.y1, turn * (e.x2 - e.x1), turn * (e.y2 - e.y1)))"""
-    return with_formulas(cells, sides=sides)
+    return with_formulas(cells.withColumn("edges", shapes.edges("shape")), sides=sides)
 
 
 def _proven_disjoint(cells: DataFrame) -> bool:
@@ -242,6 +255,18 @@ def _cell_entries(cells: DataFrame) -> DataFrame:
     )
 
 
+def _flat_tiles(octaves: list[Row], levels: tiling.Tiling) -> tuple[dict[float, float], float]:
+    """The tile height for each tile size, and a bound on the bytes of the resulting entries."""
+    heights, max_bytes = {}, 0.0
+    for size in levels.sizes:
+        level = [row for row in octaves if levels.size_by_octave[row.octave] == size]
+        heights[size] = min(size, sum(row.rise for row in level) / sum(row.edges for row in level))
+        for row in level:
+            tiles = (row.rise / heights[size] + 2 * row.edges) * levels.max_span(row.octave)
+            max_bytes += tiles * (EDGE_ENTRY_BYTES + row.key_bytes)
+    return heights, max_bytes
+
+
 def _edge_entries(boxes: DataFrame) -> DataFrame:
     """Each edge in the tiles level with it, from its polygon's western bound up to the edge."""
     rows = "sequence(floor(edge.y1 / tile_height), floor(edge.y2 / tile_height))"

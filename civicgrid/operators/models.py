@@ -1,6 +1,7 @@
 """Small models that fill gaps and look ahead. All are fitted by distributed aggregation."""
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
@@ -24,18 +25,19 @@ def predict_positive(
 ) -> DataFrame:
     """Add ``output``: a ridge regression of the logarithm of ``target`` on text ``labels``.
 
-    Labels are hashed, so the model has a fixed size and unseen values need no special care.
-    Without training rows the prediction is null.
+    The fit runs on the weighted mean of each combination of labels, which gives the same model as
+    the single rows. Labels are hashed, so the model has a fixed size and unseen values need no
+    special care. Without training rows the prediction is null.
     """
-    log = F.ln(target)
-    count, lowest, highest = training.agg(F.count("*"), F.min(log), F.max(log)).first()
-    if lowest == highest:
+    groups = training.groupBy(*labels)
+    means = materialise(groups.agg(F.avg(F.ln(target)).alias("label"), F.count("*").alias("n")))
+    count, lowest, highest = means.agg(F.sum("n"), F.min("label"), F.max("label")).first()
+    if not count or math.isclose(lowest, highest):
         return rows.withColumn(output, F.exp(F.lit(lowest).cast("double")))
     hasher = FeatureHasher(inputCols=[*labels], outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LinearRegression(
-        regParam=PRIOR_ROWS / count, standardization=False, solver="l-bfgs", maxIter=20, tol=1e-4
-    )
-    model = regression.fit(hasher.transform(training).select("features", log.alias("label")))
+    model = LinearRegression(
+        weightCol="n", regParam=PRIOR_ROWS / count, standardization=False, maxIter=20, tol=1e-4
+    ).fit(hasher.transform(means))
     bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, F.exp(bounded).alias(output))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from civicgrid import municipality
 from civicgrid.functions.numbers import nearest_multiple
-from civicgrid.functions.pseudonyms import compatible_pseudonym
+from civicgrid.functions.pseudonyms import compatible_pseudonym, keyed_pseudonym
 from civicgrid.functions.sphere import Region
 from civicgrid.functions.times import floor_hours, whole_hours_between
 from civicgrid.operators.readings import attach_by_period
 from civicgrid.operators.relational import lookup, sized
 from civicgrid.operators.utm import from_utm, to_utm
-from civicgrid.sources.store import materialise_measured
+from civicgrid.sources.store import materialise
 
 RELEASED_LABELS = (
     "official_suburb",
@@ -60,10 +60,13 @@ def generalise_location(
     return from_utm(snapped.drop("easting", "northing"), srid, ("grid_easting", "grid_northing"))
 
 
-def coarsen(requests: DataFrame, pseudonym: Column | None = None) -> DataFrame:
+def coarsen(requests: DataFrame, secret: str | None = None) -> DataFrame:
     """Requests with only a pseudonym, six-hour time, whole-hour duration, labels and grid place."""
-    if pseudonym is None:
-        pseudonym = compatible_pseudonym(F.col("notification_number"))
+    number = F.col("notification_number")
+    if secret is None:
+        pseudonym = compatible_pseudonym(number)
+    else:
+        pseudonym = keyed_pseudonym(requests.sparkSession, number, secret)
     created, completed = "creation_timestamp", "completion_timestamp"
     return generalise_location(requests).select(
         pseudonym.alias("hash_id"),
@@ -139,13 +142,15 @@ def lump_rare(
     """In each text column, replace values seen fewer than ``min_count`` times; null is a value."""
     values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
     frequent = values.groupBy("position", "value").count().where(F.col("count") >= min_count)
-    size = F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) * 2 + 96)
-    frequent, max_bytes = materialise_measured(frequent, size)
+    entry_bytes = F.coalesce(F.octet_length("value"), F.lit(0)) * 2 + 96
+    sizes = (F.sum(F.when(F.col("position") == n, entry_bytes)) for n in range(len(columns)))
+    frequent = materialise(frequent)
+    max_bytes = frequent.agg(*sizes).first()
     for position, name in enumerate(columns):
         kept = frequent.where(F.col("position") == position).selectExpr(
             f"value AS `{name}`", "true AS _frequent"
         )
-        rows = lookup(rows, sized(kept, max_bytes), [name])
+        rows = lookup(rows, sized(kept, max_bytes[position] or 0), [name])
         label = F.when(F.col("_frequent"), F.col(name)).otherwise(other)
         rows = rows.withColumn(name, label).drop("_frequent")
     return rows

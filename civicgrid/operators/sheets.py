@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicgrid.functions.numbers import finite, parse_decimal
 from civicgrid.functions.text import canonical_name, snake_case
 from civicgrid.functions.times import day_first_parts, instant_from_parts
+from civicgrid.municipality import WIND_CLOCK_ZONE
 from civicgrid.operators.relational import compute_once, latest_rows
 
 HEADER_ROW = 3
@@ -60,7 +61,7 @@ def one_station(sheets: DataFrame, fragment: str) -> DataFrame:
     return found.where("size(at) = 2").select("sheet_name", F.array(entry).alias("layout"))
 
 
-def sheet_readings(sheets: DataFrame, layouts: DataFrame, zone: str = "UTC") -> DataFrame:
+def sheet_readings(sheets: DataFrame, layouts: DataFrame, zone: str = WIND_CLOCK_ZONE) -> DataFrame:
     """One row per station of ``layouts`` and sheet row that starts with a real time.
 
     Cells that are not decimal numbers become null. ``zone`` is that of the sheets' clocks.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civicgrid.functions.times import utc_date
 from civicgrid.operators.relational import lookup, top_rows
+from civicgrid.sources.store import materialise
 
 # A logarithm this close to a fence counts as inside it, so that rounding cannot make an outlier.
 FENCE_TOLERANCE = 1e-9
@@ -94,16 +95,15 @@ def daily_backlog(rows: DataFrame, category: str, start: str, end: str) -> DataF
     before it starts, and stays open while ``end`` is null.
     """
     closing = F.when(F.col(end).isNotNull(), F.greatest(start, end))
-    started = rows.dropna(subset=[start])
-    first, last = started.agg(utc_date(F.min(start)), utc_date(F.max(start))).first()
-    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
-
-    moves = started.select(category, F.posexplode(F.array(utc_date(start), utc_date(closing))))
-    busy_days = (
-        moves.where(F.col("col") <= last)
-        .groupBy(category, F.col("col").alias("calendar_date"))
-        .agg(F.expr("count_if(pos = 0) AS opened"), F.expr("count_if(pos = 1) AS closed"))
+    moves = F.posexplode(F.array(utc_date(start), utc_date(closing))).alias("closes", "day")
+    busy_days = materialise(
+        rows.dropna(subset=[start])
+        .select(category, moves)
+        .groupBy(category, F.col("day").alias("calendar_date"))
+        .agg(F.expr("sum(1 - closes) AS opened"), F.expr("sum(closes) AS closed"))
     )
+    span = busy_days.where("opened > 0").agg(F.min("calendar_date"), F.max("calendar_date"))
+    first, last = (F.lit(day).cast("date") for day in span.first())
     days = every_day(busy_days, category, first, last).fillna(0, ["opened", "closed"])
     so_far = Window.partitionBy(category).orderBy("calendar_date")
     return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))

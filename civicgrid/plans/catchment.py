@@ -11,7 +11,7 @@ from civicgrid.municipality import CATCHMENT_STATION, CATCHMENT_SUBURB
 from civicgrid.operators import proximity, sheets
 from civicgrid.operators.containment import PolygonIndex, index_polygons
 from civicgrid.operators.readings import attach_by_period
-from civicgrid.operators.relational import expand_to_groups, latest_rows, lookup
+from civicgrid.operators.relational import expand_to_groups, lookup
 from civicgrid.plans.geography import suburb_centroids
 from civicgrid.plans.wind import station_readings
 from civicgrid.sources.store import materialise
@@ -26,8 +26,7 @@ def catchment_areas(
     """The routing service's areas within ``minutes`` of the suburbs with that name."""
     named = read_table(spark, data_dir, "suburbs").where(F.col("suburb_name") == suburb)
     areas = read_table(spark, data_dir, "travel_areas").where(F.col("isomax") <= minutes)
-    distinct = areas.join(named, "suburb_id", "left_semi").groupBy("shape")
-    return index_polygons(materialise(distinct.agg(F.min("area_id").alias("area_id"))), "area_id")
+    return index_polygons(materialise(areas.join(named, "suburb_id", "left_semi")), "area_id")
 
 
 def catchment_subsample(
@@ -68,22 +67,10 @@ def expand_to_touched_suburbs(
 def travel_area_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every travel area, the number of requests inside it and how many of those are open."""
     areas = read_table(spark, data_dir, "travel_areas")
-    areas = areas.withColumn("outline", F.sha2(F.to_json("shape"), 256))
-    counts = ("requests", "open_requests")
-    sites = read_table(spark, data_dir, "service_requests").groupBy(*proximity.POSITION)
-    sites = sites.agg(F.count("*"), F.count_if(F.col("completion_timestamp").isNull()))
-
-    # Areas that were asked for more than once have the same outline, which is joined only once.
-    outlines = materialise(latest_rows(areas, ["outline"], ["area_id"]))
-    totals = (
-        index_polygons(outlines, "area_id")
-        .site_pairs(sites.toDF(*proximity.POSITION, *counts))
-        .groupBy("area_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .join(outlines.select("area_id", "outline"), "area_id")
-        .drop("area_id")
-    )
-    return lookup(areas, totals, ["outline"]).drop("shape", "outline").fillna(0, counts)
+    conditions = {"requests": F.lit(True), "open_requests": F.isnull("completion_timestamp")}
+    requests = read_table(spark, data_dir, "service_requests")
+    counts = index_polygons(areas, "area_id").count_inside(requests, conditions)
+    return areas.drop("shape").join(counts, "area_id", "left").fillna(0, list(conditions))
 
 
 def arc_minute_catchments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ RANK_ACCURACY = 1000
 DISTINCT_SKETCH_BITS = 14
 TRACKED_SITES = 10_000
 
+# The tasks' frequency sketches are merged in this many groups first, not all in one place.
+MERGE_GROUPS = 512
+
 
 def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each suburb's estimated quartiles and 95th percentile of the hours to completion."""
@@ -49,12 +52,16 @@ def approx_frequent_sites(
     """The coordinates that hold about ``min_share`` of all requests or more, such as defaults."""
     # Doubles survive the trip through text exactly; adding 0 makes -0.0 the same site as 0.0.
     site = "concat_ws(' ', latitude + 0D, longitude + 0D)"
+    sketch = f"approx_top_k_accumulate({site}, {TRACKED_SITES})"
+    merged = f"approx_top_k_combine(part, {TRACKED_SITES})"
     most = min(TRACKED_SITES, int(2 / min_share))
     located = read_table(spark, data_dir, "service_requests").where(is_located())
     return (
-        located.agg(
-            F.expr(f"approx_top_k({site}, {most}, {TRACKED_SITES}) AS sites"),
-            F.count("*").alias("located"),
+        located.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(sketch).alias("part"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {most})").alias("sites"),
+            F.sum("n").alias("located"),
         )
         .select(F.inline("sites"), "located")
         .where(F.col("count") >= min_share * F.col("located"))

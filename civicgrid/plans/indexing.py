@@ -17,7 +17,7 @@ from civicgrid.operators.h3 import with_h3_cell
 from civicgrid.operators.reconcile import missing_rows
 from civicgrid.session import output_folder, timed
 from civicgrid.sources import request_csv, store
-from civicgrid.sources.tables import REQUEST_COLUMNS, read_table
+from civicgrid.sources.tables import REQUEST_COLUMNS, read_control_copy, read_table
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def index_service_requests(
     """
     output_dir = output_folder(spark, output_dir)
     indexed = publish_indexed(indexed_requests(spark, data_dir), output_dir, strict)
-    publish_unreconciled(indexed, read_table(spark, data_dir, "request_copy"), output_dir)
+    publish_unreconciled(indexed, read_control_copy(spark, data_dir), output_dir)
     return indexed
 
 

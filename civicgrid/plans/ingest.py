@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
+from civicgrid.municipality import WIND_CLOCK_ZONE
 from civicgrid.operators import sheets
 from civicgrid.operators.reconcile import comparable
 from civicgrid.operators.relational import latest_rows
@@ -60,7 +61,7 @@ def load_suburb_archives(spark: SparkSession, folder: str, output_dir: str) -> D
 
 
 def load_wind_workbooks(
-    spark: SparkSession, folder: str, output_dir: str, zone: str = "UTC"
+    spark: SparkSession, folder: str, output_dir: str, zone: str = WIND_CLOCK_ZONE
 ) -> DataFrame:
     """Add the readings of a folder's new ODS workbooks to ``workbook_readings``, and return it."""
 

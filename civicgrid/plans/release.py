@@ -1,4 +1,7 @@
-"""Anonymised releases of the requests, their building blocks, and audits of what they expose."""
+"""Anonymised releases of the requests, their building blocks, and audits of what they expose.
+
+A release carries the established eight-digit pseudonyms, or keyed ones if given a ``secret``.
+"""
 
 import logging
 
@@ -49,9 +52,10 @@ def release_catchment_requests(
     output_dir: str | None = None,
     suburb: str = CATCHMENT_SUBURB,
     station: str = CATCHMENT_STATION,
+    secret: str | None = None,
 ) -> DataFrame:
     """Publish ``release``: the anonymised requests in a suburb's one-minute travel area."""
-    coarse = privacy.coarsen(catchment_subsample(spark, data_dir, suburb))
+    coarse = privacy.coarsen(catchment_subsample(spark, data_dir, suburb), secret)
     released = privacy.release(coarse, station_mean_wind(spark, data_dir, station))
     return store.publish(released, f"{output_folder(spark, output_dir)}/release")
 
@@ -62,15 +66,16 @@ def release_road_catchment(
     output_dir: str | None = None,
     suburb: str = CATCHMENT_SUBURB,
     station: str = CATCHMENT_STATION,
+    secret: str | None = None,
 ) -> DataFrame:
     """Publish ``road_release``: the same release, with the minute driven on the road tables."""
-    coarse = privacy.coarsen(road_subsample(spark, data_dir, suburb))
+    coarse = privacy.coarsen(road_subsample(spark, data_dir, suburb), secret)
     released = privacy.release(coarse, station_mean_wind(spark, data_dir, station))
     return store.publish(released, f"{output_folder(spark, output_dir)}/road_release")
 
 
 def release_all_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish ``full_release``: every request anonymised, with the nearest station's mean wind.
 
@@ -78,7 +83,7 @@ def release_all_requests(
     """
     means = resample(wind_readings(spark, data_dir), RELEASE_PERIOD_HOURS, ["station"])
     means = store.materialise(means)
-    coarse = privacy.coarsen(read_table(spark, data_dir, "service_requests"))
+    coarse = privacy.coarsen(read_table(spark, data_dir, "service_requests"), secret)
     placed = with_nearest_station(coarse, means, suburb_centroids(spark, data_dir))
     released = privacy.release(placed, means, ["station"])
     return store.publish(released, f"{output_folder(spark, output_dir)}/full_release")

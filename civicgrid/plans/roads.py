@@ -64,18 +64,24 @@ def road_isochrone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def isochrone_polygons(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
-    """Each suburb's travel area as a valid polygon: its band in minutes, box and outline as WKT."""
+def road_travel_areas(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """A ``travel_areas`` table drawn from the roads, to stand in for the routing service's."""
     roads, origins = _roads_and_origins(spark, data_dir)
     return roads.travel_areas(origins, "suburb_id", seconds).select(
+        F.col("suburb_id").alias("area_id"),
         "suburb_id",
         F.lit(0.0).alias("isomin"),
         F.lit(seconds / 60).alias("isomax"),
-        *(bound.alias(name) for name, bound in shapes.bounds("shape").items()),
-        shapes.to_wkt("shape").alias("wkt"),
+        "shape",
     )
 
 
+def isochrone_polygons(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Each suburb's travel area as a valid polygon: its band in minutes, box and outline as WKT."""
+    areas = road_travel_areas(spark, data_dir, seconds).withColumns(shapes.bounds("shape"))
+    return areas.withColumn("wkt", shapes.to_wkt("shape")).drop("area_id", "shape")
+
+
 def nearest_centre_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each junction, the suburb whose centre reaches it soonest: the service areas by road."""
     roads, origins = _roads_and_origins(spark, data_dir)

@@ -10,7 +10,7 @@ from civicgrid.plans.shared_sql import (
 )
 from civicgrid.sources.tables import REQUEST_COLUMNS, REQUEST_TYPES
 
-_COPY = cleaned(as_stored("request_copy"))
+_COPY = cleaned(as_stored(f"(SELECT {', '.join(REQUEST_COLUMNS)} FROM request_copy)"))
 
 RECONCILE_REQUEST_ROWS = f"""
     FROM {STORED_REQUESTS}

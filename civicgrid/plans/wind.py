@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.functions.times import on_the_hour
-from civicgrid.municipality import CATCHMENT_STATION, RELEASE_PERIOD_HOURS, STATION_RANGE_METRES
+from civicgrid.municipality import (
+    CATCHMENT_STATION,
+    RELEASE_PERIOD_HOURS,
+    STATION_RANGE_METRES,
+    WIND_CLOCK_ZONE,
+)
 from civicgrid.operators import proximity, readings, sheets
 from civicgrid.operators.relational import expand_to_groups, lookup, top_rows
 from civicgrid.operators.sheets import WIND_COLUMNS
@@ -18,14 +23,14 @@ TOP_SPEED_BAND = 10
 
 
 def station_readings(
-    spark: SparkSession, data_dir: str, station: str, zone: str = "UTC"
+    spark: SparkSession, data_dir: str, station: str, zone: str = WIND_CLOCK_ZONE
 ) -> DataFrame:
     """Every sheet row of the station whose headers contain ``station``, repeated hours included."""
     rows = read_table(spark, data_dir, "wind_sheets")
     return sheets.sheet_readings(rows, sheets.one_station(rows, station), zone)
 
 
-def wind_readings(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+def wind_readings(spark: SparkSession, data_dir: str, zone: str = WIND_CLOCK_ZONE) -> DataFrame:
     """One reading per station and time, later corrections replacing earlier rows."""
     rows = read_table(spark, data_dir, "wind_sheets")
     corrected = sheets.corrected(sheets.sheet_readings(rows, sheets.all_stations(rows), zone))
@@ -45,7 +50,10 @@ def with_nearest_station(points: DataFrame, wind: DataFrame, centroids: DataFram
 
 
 def clean_station_wind(
-    spark: SparkSession, data_dir: str, station: str = CATCHMENT_STATION, zone: str = "UTC"
+    spark: SparkSession,
+    data_dir: str,
+    station: str = CATCHMENT_STATION,
+    zone: str = WIND_CLOCK_ZONE,
 ) -> DataFrame:
     """One station's typed series, with the sheet and row that each reading came from."""
     series = station_readings(spark, data_dir, station, zone)
@@ -53,7 +61,7 @@ def clean_station_wind(
 
 
 def load_wind_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = "UTC"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = WIND_CLOCK_ZONE
 ) -> DataFrame:
     """Store all sheets as ``wind_readings``, with one row per station and time."""
     path = f"{output_folder(spark, output_dir)}/wind_readings"

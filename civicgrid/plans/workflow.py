@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicgrid.plans import hex_layer, indexing, release, reports
 from civicgrid.session import output_folder, timed
 from civicgrid.sources import store
-from civicgrid.sources.tables import read_table
+from civicgrid.sources.tables import read_control_copy, read_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,8 @@ def run_all_with_restart(
         indexing.publish_indexed(indexing.indexed_requests(spark, data_dir), output_dir, strict)
 
     def reconcile() -> None:
-        indexing.publish_unreconciled(output("indexed_requests"), table("request_copy"), output_dir)
+        control = read_control_copy(spark, data_dir)
+        indexing.publish_unreconciled(output("indexed_requests"), control, output_dir)
 
     def draw_map() -> None:
         cells = reports.directorate_map(output("indexed_requests"), table("hex_polygons"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,11 @@ def named_contents(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(file_name().alias("file_name"), F.col("content").alias("file_bytes"))
 
 
+def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_name`` and ``file_bytes`` of a folder's files whose names match ``pattern``."""
+    return named_contents(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern))
+
+
 def decode_files(
     files: DataFrame, decode: Callable[[bytes], Iterator[dict]], fields: str
 ) -> DataFrame:

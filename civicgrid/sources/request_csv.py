@@ -107,7 +107,9 @@ def write_export(rows: DataFrame, folder: str, partition_by: str) -> None:
     )
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_export` wrote: an empty field is null and ``""`` is empty text."""
-    reader = spark.read.schema(schema).options(**QUOTING)
-    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", nullValue="\0")
+def read_export(
+    spark: SparkSession, folder: str, schema: StructType | str, null_text: str = "\0"
+) -> DataFrame:
+    """Read an export: an empty field or ``null_text`` is null, and ``""`` is empty text."""
+    reader = spark.read.schema(schema).options(**QUOTING, timeZone="UTC", mode="FAILFAST")
+    return reader.csv(folder, header=True, multiLine=True, lineSep="\n", nullValue=null_text)

@@ -42,7 +42,7 @@ SCHEMAS = {
     ),
     "road_nodes": "node_id bigint, latitude double, longitude double",
     "road_edges": (
-        "edge_id bigint, from_node bigint, to_node bigint, road_class string, travel_seconds int"
+        "edge_id bigint, from_node bigint, to_node bigint, road_class string, travel_seconds bigint"
     ),
     "wind_sheets": "sheet_name string, row_no bigint, cells array<string>",
     "source_files": "file_name string, file_bytes binary",
@@ -54,6 +54,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_control_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``request_copy`` with all its columns, which may include the publisher's own cell."""
+    return spark.read.parquet(f"{data_dir}/request_copy.parquet")
+
+
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -98,22 +98,23 @@ def ordered(tuples: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-6) -> None:
+    def same(a, b) -> bool:
+        if isinstance(a, float) and isinstance(b, float):
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=1e-11, abs_tol=tolerance)
+        return a == b
+
     actual, expected = rows(result), ordered(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
-        same = got == wanted or all(
-            math.isclose(a, b, rel_tol=1e-11, abs_tol=tolerance)
-            if isinstance(a, float) and isinstance(b, float)
-            else a == b
-            for a, b in zip(got, wanted, strict=True)
-        )
-        assert same, f"got {got}, expected {wanted}"
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(parts)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

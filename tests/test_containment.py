@@ -1,8 +1,10 @@
 import math
+from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from civicgrid.operators.containment import CellIndex, EdgeIndex, index_polygons
 from tests.brute_force import contains
@@ -31,6 +33,8 @@ def check_against_brute_force(spark, shapes, places=LATTICE):
     assert_rows(index.pairs(points).select("n", "id"), pairs)
     lowest = [(n, min(keys, default=None)) for n, keys in enumerate(around)]
     assert_rows(index.locate(points).select("n", "id"), lowest)
+    counts = index.count_inside(points, {"points": F.lit(True)})
+    assert_rows(counts.select("id", "points"), Counter(key for _, key in pairs).items())
     return index
 
 
@@ -85,7 +89,7 @@ any_ring = st.lists(st.tuples(st.integers(0, 8), st.integers(0, 8)), min_size=3,
 any_shape = st.lists(st.lists(any_ring.map(lambda c: ring(*c)), min_size=1, max_size=2), max_size=2)
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(shapes=st.lists(any_shape, min_size=8, max_size=12))
 def test_arbitrary_shapes(spark, shapes):
     check_against_brute_force(spark, shapes)

@@ -53,6 +53,14 @@ def test_the_stored_release_holds_only_the_allowed_columns_and_is_replaced(spark
     assert stored.count() == first > 0
 
 
+def test_a_release_can_carry_keyed_pseudonyms(spark):
+    # This secret is made up for the test.
+    folder, secret = data_dir("sf0.001"), "a"
+    released = release.release_catchment_requests(spark, folder, secret=secret).collect()
+    known = {row.pseudonym for row in release.pseudonymise_keyed(spark, folder, secret).collect()}
+    assert released and {row.hash_id for row in released} <= known
+
+
 def test_keyed_pseudonyms_depend_only_on_the_secret_and_the_number(spark):
     # These secrets are made up for the test.
     one, other = (release.pseudonymise_keyed(spark, data_dir(), s).collect() for s in ("a", "b"))
