@@ -32,7 +32,7 @@ def with_component(
     node_type = nodes.schema[key].dataType.simpleString()
     star_schema = f"node {node_type}, root {node_type}, place bigint"
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_contract_block, _blocks(batches, block_edges))
 
     # Roots are chosen by hash. By id, a path numbered in order would lose one node per pass.
@@ -41,7 +41,7 @@ def with_component(
     while remaining:
         ordered = links.repartitionByRange(*links.columns).sortWithinPartitions(*links.columns)
         ranked = ordered.selectExpr("*", "xxhash64(src) AS src_rank", "xxhash64(dst) AS dst_rank")
-        stars = materialise(ranked.mapInArrow(contract, star_schema))
+        stars = materialise(ranked.mapInArrow(contract_blocks, star_schema))
         parents = stars.groupBy("node").agg(F.min_by("root", F.xxhash64("root")).alias("parent"))
         levels.append(parents)
         between = lookup(stars, parents, ["node"], "inner").where("root != parent")

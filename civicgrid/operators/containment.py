@@ -8,12 +8,13 @@ tile with a plain arithmetic condition, so they run as generated code. The layer
 if its measured size allows; otherwise both sides are shuffled and busy tiles are split.
 """
 
+import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
@@ -24,6 +25,7 @@ from civicgrid.operators.relational import compute_once, lookup, sized, with_for
 from civicgrid.sources.store import materialise
 
 MAX_CELL_SIDES = 6
+OUTLINES_PER_LIST = 256
 
 # The size in a hash table of one entry of each kind of index, not counting the polygon's key.
 CELL_ENTRY_BYTES = 320
@@ -146,19 +148,28 @@ class EdgeIndex(PolygonIndex):
         return lookup(rows, self.copies, ["_key"], "inner").drop("_key")
 
     def _locate_row_by_row(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """A stream cannot be regrouped, so each point gets its tile's outlines in one row."""
-        lists = (
-            tiling.cover(self.outlines.withColumn("edges", shapes.edges("shape")))
-            .groupBy(F.expr(_TILE).alias("_tile"))
+        """A stream cannot be regrouped, so each point looks its tile's outlines up as lists.
+
+        One short list per tile is the rule; a tile with more outlines takes further lookups.
+        """
+        position = F.row_number().over(Window.partitionBy("_tile").orderBy("_key")) - 1
+        tiled = tiling.cover(self.outlines.withColumn("edges", shapes.edges("shape")))
+        lists = materialise(
+            with_formulas(tiled, _tile=_TILE)
+            .withColumn("part", F.floor(position / OUTLINES_PER_LIST))
+            .groupBy("_tile", "part")
             .agg(F.collect_list(F.struct("_key", "edges")).alias("_shapes"))
-            .hint("merge")
         )
+        list_bytes = f"size(flatten(_shapes.edges)) * {EDGE_ENTRY_BYTES}L"
+        last_part, max_bytes = lists.agg(F.max("part"), F.sum(F.expr(list_bytes))).first()
+
         inside = f"filter(_shapes, s -> {shapes.encloses_sql('s.edges', x, y)})"
+        lowest = F.least(self.key, F.expr(f"array_min({inside}._key)"))
         points = points.withColumn(self.key, F.lit(None))
-        for size in self.tile_heights:
+        for size, part in itertools.product(self.tile_heights, range((last_part or 0) + 1)):
+            table = sized(lists.where(F.col("part") == part).drop("part"), max_bytes or 0)
             tiled = with_formulas(points, _tile=_tile_of(x, y, size, size))
-            lowest = F.least(self.key, F.expr(f"array_min({inside}._key)"))
-            points = lookup(tiled, lists, ["_tile"]).withColumn(self.key, lowest).drop("_shapes")
+            points = lookup(tiled, table, ["_tile"]).withColumn(self.key, lowest).drop("_shapes")
         return points.drop("_tile")
 
 

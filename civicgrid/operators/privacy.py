@@ -96,20 +96,31 @@ def adaptive_grid(
     That is where at least ``min_group`` points not yet placed share the node and the ``by``
     columns; nulls if there is none. Points need an ``easting`` and ``northing``.
 
-    Points with the same nodes at all sizes share their fate, so they are counted first. The windows
-    then hold a number of rows that depends on the sizes alone.
+    Points with the same nodes at all sizes share their fate, so they are counted first. That fate
+    depends only on points within the sum of the sizes. So the counts are shuffled once, into large
+    tiles with a margin, and a tile holds a number of them that depends on the sizes alone.
     """
     nodes = {f"_{name}_{size}": c for size in sizes for name, c in grid_node(size).items()}
     points = points.withColumns(nodes)
     groups = points.groupBy(*by, *nodes).count().withColumn("_placed", F.lit(None))
+
+    margin = sum(sizes) + sizes[0]
+    tile, at_home = [*by], F.lit(True)
+    for axis in ("easting", "northing"):
+        position = F.col(f"_grid_{axis}_{sizes[0]}")
+        first, own, last = (F.floor((position + n * margin) / (32 * margin)) for n in (-1, 0, 1))
+        groups = groups.withColumn(f"_tile_{axis}", F.explode(F.sequence(first, last)))
+        tile, at_home = [*tile, f"_tile_{axis}"], at_home & (F.col(f"_tile_{axis}") == own)
+
+    groups = groups.repartition(*tile)
     for size in sizes:
         node = {name: F.col(f"_{name}_{size}") for name in ("grid_easting", "grid_northing")}
         waiting = F.sum(F.when(F.col("_placed").isNull(), F.col("count")))
-        enough = waiting.over(Window.partitionBy(*by, *node.values())) >= min_group
+        enough = waiting.over(Window.partitionBy(*tile, *node.values())) >= min_group
         place = F.struct(F.lit(size).alias("grid_m"), *(c.alias(name) for name, c in node.items()))
         groups = groups.withColumn("_placed", F.coalesce("_placed", F.when(enough, place)))
-    placed = lookup(points, groups.select(*by, *nodes, "_placed.*"), [*by, *nodes])
-    return placed.drop(*nodes)
+    placed = groups.where(at_home).select(*by, *nodes, "_placed.*")
+    return lookup(points, placed, [*by, *nodes]).drop(*nodes)
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -43,7 +43,7 @@ def attach_by_period(
     There must be at most one reading per sensor and time.
     """
     stamped = events.withColumn("date_time", floor_hours(time, hours))
-    return lookup(stamped, readings, [*by, "date_time"]).drop("date_time")
+    return lookup(stamped, readings, ["date_time", *by]).drop("date_time")
 
 
 def attach_latest(

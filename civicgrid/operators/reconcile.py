@@ -14,18 +14,15 @@ def comparable(rows: DataFrame) -> list[Column]:
     return [finite(c).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes]
 
 
-def occurrences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct row of either table with its ``left_count`` and ``right_count``."""
-    sides = [
-        table.select(*comparable(table), F.lit(is_left).alias("_left"))
-        for table, is_left in ((left, True), (right, False))
-    ]
-    return (
-        sides[0]
-        .unionByName(sides[1])
-        .groupBy(*left.columns)
-        .agg(F.expr("count_if(_left) AS left_count"), F.expr("count_if(NOT _left) AS right_count"))
-    )
+def occurrences(left: DataFrame, right: DataFrame, *extra: Column) -> DataFrame:
+    """Each distinct row of either table with its ``left_count`` and ``right_count``.
+
+    Each table is shuffled once, after its copies have been counted up within each task. ``extra``
+    aggregates can tell the sides apart by the flag ``_left``.
+    """
+    both = left.selectExpr("*", "true _left").unionByName(right.selectExpr("*", "false _left"))
+    counts = F.expr("count_if(_left) AS left_count"), F.expr("count_if(NOT _left) AS right_count")
+    return both.groupBy(*comparable(left)).agg(*counts, *extra)
 
 
 def compare_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -44,11 +41,16 @@ def compare_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def missing_rows(actual: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``actual`` that no row of ``trusted`` equals in all the columns they share."""
-    shared = trusted.select(*(name for name in actual.columns if name in trusted.columns))
-    row = F.struct(*comparable(shared))
-    known = shared.select(row.alias("_known")).distinct()
-    return actual.join(known, row == F.col("_known"), "left_anti")
+    """The distinct rows of ``actual`` that ``trusted`` lacks, in the columns that both have."""
+    shared = actual.select(*(name for name in actual.columns if name in trusted.columns))
+    numbers = [name for name, kind in shared.dtypes if kind == "double"]
+    as_written = (F.expr(f"max(IF(_left, `{name}`, NULL)) AS `_{name}`") for name in numbers)
+    return (
+        occurrences(shared, trusted.select(*shared.columns), *as_written)
+        .where("right_count = 0")
+        .withColumns({name: F.col(f"_{name}") for name in numbers})
+        .select(*shared.columns)
+    )
 
 
 def column_drift(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:

@@ -122,7 +122,7 @@ def weighted_sample(rows: DataFrame, group: str, key: str, size: int, seed: int
     Rows are drawn by a hash of their unique ``key``, so order and retries change nothing.
     """
     draw = [F.xxhash64(F.lit(seed), key), F.col(key)]
-    weights = rows.groupBy(group).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weights = rows.groupBy(group).agg(F.greatest(F.count(key) / size, F.lit(1.0)).alias("weight"))
     return lookup(top_rows(rows, [group], draw, size), weights, [group])
 
 

@@ -22,9 +22,10 @@ COMPLETE_MARKER = "_COMPLETE"
 _stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
 
 
-def versions(spark: SparkSession, path: str) -> dict[int, str]:
+def versions(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
     """The folders of the table's complete versions by number, oldest first."""
-    filesystem, pattern = _resolve(spark, f"{path}/v*/{COMPLETE_MARKER}")
+    name = "v*" if only is None else f"v{only:08d}-*"
+    filesystem, pattern = _resolve(spark, f"{path}/{name}/{COMPLETE_MARKER}")
     folders = [marker.getPath().getParent() for marker in filesystem.globStatus(pattern) or []]
     return dict(sorted((int(f.getName()[1:].split("-")[0]), f.toString()) for f in folders))
 
@@ -68,7 +69,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def append_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
     """Add a batch to the table at ``path``, unless it is there already, and return it as stored."""
     spark = rows.sparkSession
-    if stored := versions(spark, path).get(batch_no):
+    if stored := versions(spark, path, only=batch_no).get(batch_no):
         return spark.read.schema(rows.schema).parquet(stored)
     with new_version(spark, path, batch_no) as folder:
         return write_parquet(rows, folder)

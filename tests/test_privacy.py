@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +48,23 @@ def test_points_placed_on_a_finer_grid_do_not_count_on_a_coarser_one(spark):
     assert_rows(placed.select("day", "easting", "grid_m"), expected)
 
 
+def test_the_adaptive_grid_is_exact_across_the_borders_of_its_tiles(spark):
+    rng, sizes = random.Random(7), (2, 4, 8, 16)
+    points = [(n, rng.randrange(-400, 400) / 4, rng.randrange(-400, 400) / 4) for n in range(6000)]
+    placed = {}
+    for size in sizes:
+        nodes = defaultdict(list)
+        for n, *position in (point for point in points if point[0] not in placed):
+            nodes[tuple(round(value / size) * size for value in position)].append(n)
+        for node, group in nodes.items():
+            if len(group) >= 3:
+                placed |= dict.fromkeys(group, (size, *node))
+
+    table = frame(spark, points, "n int, easting double, northing double")
+    result = privacy.adaptive_grid(table, [], sizes, min_group=3).drop("easting", "northing")
+    assert_rows(result, [(n, *placed.get(n, [None] * 3)) for n, _, _ in points])
+
+
 def test_the_stored_release_holds_only_the_allowed_columns_and_is_replaced(spark, tmp_path):
     first = release.release_catchment_requests(spark, data_dir("sf0.001"), str(tmp_path)).count()
     release.release_catchment_requests(spark, data_dir("sf0.001"), str(tmp_path))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from civicgrid.operators import containment
 from civicgrid.operators.containment import index_polygons
 from civicgrid.sources import store
 from civicgrid.sources.tables import SCHEMAS, watch_table
@@ -98,12 +99,14 @@ def test_indexing(spark, tmp_path, feed_requests, cells):
     assert_rows(failed, [("2",)])
 
 
-def test_period_counts_on_a_layer_with_overlaps(spark, feed_requests):
-    shapes = [[[box(20, -27, 21, -26)]], [[box(-170, -80, 170, -20)]], [[box(20, -27, 21, -26)]]]
+def test_period_counts_on_a_layer_with_overlaps(spark, feed_requests, monkeypatch):
+    monkeypatch.setattr(containment, "OUTLINES_PER_LIST", 1)
+    west, near_miss = box(20, -27, 21, -26), box(20, -27, 21, -26.7)
+    shapes = [[[ring]] for ring in (near_miss, west, box(-170, -80, 170, -20), west)]
     counts = feed_requests(arrivals.count_by_hexagon, index_polygons(layer(spark, shapes), "id"))
     expected = [
-        (0, utc("2024-06-01 06:00"), 2, utc("2024-06-01 07:00")),
-        (1, utc("2020-01-01 18:00"), 1, utc("2020-01-01 23:00")),
+        (1, utc("2024-06-01 06:00"), 2, utc("2024-06-01 07:00")),
+        (2, utc("2020-01-01 18:00"), 1, utc("2020-01-01 23:00")),
     ]
     assert_rows(counts, expected)
 
