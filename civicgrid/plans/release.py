@@ -104,13 +104,12 @@ def pseudonymise_keyed(spark: SparkSession, data_dir: str, secret: str = DEMO_SE
     """Each request number of the export and of the updates with its pseudonym under ``secret``."""
     if secret == DEMO_SECRET:
         log.warning("No secret was given, so anyone can recompute these pseudonyms")
-    numbers = (
+    exported, updated = (
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("source_table"), "notification_number"
         )
         for name in ("service_requests", "request_updates")
     )
-    exported, updated = numbers
     pseudonym = keyed_pseudonym(spark, F.col("notification_number"), secret)
     return exported.union(updated.distinct()).withColumn("pseudonym", pseudonym)
 
