@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicgrid.sources.store import materialise
+from civicgrid.sources.store import materialise, materialise_measured
 
 # Spark applies its broadcast limit to compressed files, which grow about this much when loaded.
 MEMORY_PER_FILE_BYTE = 8
@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 def expand_to_groups(rows: DataFrame, sample: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``sample``; null is a key like any other."""
-    return lookup(rows, sample.select(key).distinct(), [key], "left_semi")
+    return lookup(rows, broadcast_if_small(sample.select(key).distinct()), [key], "left_semi")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,6 +45,19 @@ def sized(table: DataFrame, max_bytes: float) -> DataFrame:
     return table.hint("broadcast" if small else "merge")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a join input that was filtered or grouped from a large table, and mark it by that.
+
+    The planner takes it to be as large as its source, and would learn better only after starting to
+    shuffle the other input. A table that it already knows to be small is left alone.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(estimate) <= broadcast_limit(table.sparkSession):
+        return table
+    row_bytes = 2 * F.octet_length(F.to_json(F.struct("*"))) + 64
+    return sized(*materialise_measured(table, F.sum(row_bytes)))
+
+
 def cut_into_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Add ``block``: a number shared by at most ``size`` rows that are consecutive in ``order``.
 

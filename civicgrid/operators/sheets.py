@@ -12,7 +12,7 @@ from civicgrid.functions.numbers import finite, parse_decimal
 from civicgrid.functions.text import canonical_name, snake_case
 from civicgrid.functions.times import day_first_parts, instant_from_parts
 from civicgrid.municipality import WIND_CLOCK_ZONE
-from civicgrid.operators.relational import compute_once, latest_rows
+from civicgrid.operators.relational import broadcast_if_small, compute_once, latest_rows
 
 HEADER_ROW = 3
 WIND_COLUMNS = ("wind_dir_deg", "wind_speed_m_sec")
@@ -47,7 +47,7 @@ def all_stations(sheets: DataFrame) -> DataFrame:
         return (column["column_no"] % 2 == 0) & (column["station"] != "")
 
     layout = F.filter(F.transform("cells", entry), starts_pair)
-    return _headers(sheets).select("sheet_name", layout.alias("layout"))
+    return broadcast_if_small(_headers(sheets).select("sheet_name", layout.alias("layout")))
 
 
 def one_station(sheets: DataFrame, fragment: str) -> DataFrame:
@@ -58,7 +58,8 @@ def one_station(sheets: DataFrame, fragment: str) -> DataFrame:
 
     found = compute_once(_headers(sheets), at=F.array_compact(F.transform("cells", position)))
     entry = _station_columns(F.lit(fragment), F.get("at", 0), F.get("at", 1))
-    return found.where("size(at) = 2").select("sheet_name", F.array(entry).alias("layout"))
+    layouts = found.where("size(at) = 2").select("sheet_name", F.array(entry).alias("layout"))
+    return broadcast_if_small(layouts)
 
 
 def sheet_readings(sheets: DataFrame, layouts: DataFrame, zone: str = WIND_CLOCK_ZONE) -> DataFrame:

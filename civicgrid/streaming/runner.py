@@ -89,7 +89,8 @@ def load_new_files(
             store.append_batch(transform(files.readable(batch)), path, batch_no)
 
     run_stream(records, append, path)
-    return store.read_batches(spark, path, transform(files.readable(records)).schema)
+    no_records = spark.read.schema(files.readable(records).schema).parquet()
+    return store.read_batches(spark, path, transform(no_records).schema)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ import pytest
 
 from civicgrid.operators.containment import index_polygons
 from civicgrid.operators.relational import broadcast_limit, latest_rows, lookup
-from civicgrid.plans import catchment, indexing, release
+from civicgrid.plans import catchment, indexing, release, wind
 from tests.support import box, data_dir, executed_plan, layer
 
 
@@ -56,6 +56,12 @@ def test_a_small_hexagon_layer_is_joined_without_any_shuffle(spark):
     assert "struct<notification_number:string,latitude:double,longitude:double>" in plan
 
 
+def test_large_sheets_are_not_shuffled_to_meet_their_few_headers(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    plan = final_plan(wind.clean_station_wind(spark, data_dir()))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_the_catchment_box_reaches_the_scan(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(catchment.catchment_subsample(spark, data_dir()))
