@@ -4,6 +4,8 @@ import functools
 import gzip
 import itertools
 import logging
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,8 +47,9 @@ class Landing:
         self.stream = watch_table(spark, str(self.folder), table)
 
     def add(self, records):
-        batch = arrow_table(records, SCHEMAS[self.table])
-        pq.write_table(batch, self.folder / f"{next(self.numbers)}.parquet")
+        hidden = self.folder / "_arriving"
+        pq.write_table(arrow_table(records, SCHEMAS[self.table]), hidden)
+        hidden.rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +102,24 @@ def test_indexing(spark, tmp_path, feed_requests, cells):
     assert_rows(failed, [("2",)])
 
 
+def test_a_job_keeps_running_until_it_is_stopped(spark, tmp_path, cells):
+    landing = Landing(spark, tmp_path, "service_requests")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(arrivals.index_requests, landing.stream, cells, str(tmp_path), "1 second")
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for batch in (FIRST, SECOND):
+                    landing.add(batch)
+                    # The first wait can end on a listing that began before the file arrived.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert job.result().count() == len(FIRST + SECOND)
+
+
 def test_period_counts_on_a_layer_with_overlaps(spark, feed_requests, monkeypatch):
     monkeypatch.setattr(containment, "OUTLINES_PER_LIST", 1)
     west, near_miss = box(20, -27, 21, -26), box(20, -27, 21, -26.7)
