@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civicgrid.operators.paths import BLOCK_EDGES
 from civicgrid.operators.relational import lookup
 from civicgrid.session import ship_with_tasks
-from civicgrid.sources.store import materialise, materialise_measured
+from civicgrid.sources.store import discard, materialise, materialise_measured
 
 ship_with_tasks(__name__)
 
@@ -35,13 +35,17 @@ def with_component(
     def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_contract_block, _blocks(batches, block_edges))
 
-    # Roots are chosen by hash. By id, a path numbered in order would lose one node per pass.
+    def stars_of(links: DataFrame) -> DataFrame:
+        # Roots are chosen by hash. By id, a path numbered in order would lose one node per pass.
+        ranked = links.selectExpr("*", "xxhash64(src) AS src_rank", "xxhash64(dst) AS dst_rank")
+        return materialise(ranked.mapInArrow(contract_blocks, star_schema))
+
     levels = []
-    links, remaining = edges.where("src != dst").select("place", "src", "dst"), True
-    while remaining:
-        ordered = links.repartitionByRange(*links.columns).sortWithinPartitions(*links.columns)
-        ranked = ordered.selectExpr("*", "xxhash64(src) AS src_rank", "xxhash64(dst) AS dst_rank")
-        stars = materialise(ranked.mapInArrow(contract_blocks, star_schema))
+    links, remaining = materialise_measured(edges.where("src != dst").select("place", "src", "dst"))
+    while remaining > block_edges:
+        order = links.columns
+        stars = stars_of(links.repartitionByRange(*order).sortWithinPartitions(*order))
+        discard(links)
         parents = stars.groupBy("node").agg(F.min_by("root", F.xxhash64("root")).alias("parent"))
         levels.append(parents)
         between = lookup(stars, parents, ["node"], "inner").where("root != parent")
@@ -51,12 +55,23 @@ def with_component(
             .select("place", "src", "dst")
         )
 
-    top = levels.pop()
+    top = stars_of(links.coalesce(1)).selectExpr("node", "root AS parent")
+    discard(links)
     for level in reversed(levels):
         top = _follow(level, "parent", top)
     return _follow(nodes.withColumn("component", F.col(key)), "component", top)
 
 
+def lowest_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node number below ``nodes``, the lowest one that the edges connect it to."""
+    root = np.arange(nodes)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their parents, where they have one."""
     joined = lookup(rows, parents.toDF(column, "_parent"), [column])
@@ -83,12 +98,7 @@ def _contract_block(edges: pa.RecordBatch) -> pa.RecordBatch:
     rank[codes] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
     order = np.argsort(rank, kind="stable")
     src, dst = np.argsort(order)[codes].reshape(2, -1)
-
-    root = np.arange(len(order))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(src, dst, len(order))
 
     nodes = ends.dictionary.take(order)
     place = pa.repeat(edges["place"][0], len(nodes))

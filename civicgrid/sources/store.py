@@ -7,19 +7,22 @@ one has replaced is left to the storage's retention rules.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicgrid.session import scratch_folder
+from civicgrid.session import overriding, scratch_folder
 
 COMPLETE_MARKER = "_COMPLETE"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def versions(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
@@ -93,14 +96,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, which cuts their lineage.
 
-    The copy outlives lost executors and gives the planner a true size. It is removed at the end of
-    the enclosing :func:`temporary_stages`, or else of the application.
+    The copy outlives lost executors and gives the planner a true size, and the shuffle files that
+    led to it are freed. It is removed by :func:`discard`, at the end of the enclosing
+    :func:`temporary_stages`, or else at the end of the application.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    stored = write_parquet(rows, folder)
-    filesystem, made_here = _resolve(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    with overriding(spark, FREE_SHUFFLE_FILES):
+        stored = write_parquet(rows, folder)
+    filesystem, made_here = _resolve(spark, folder)
     filesystem.deleteOnExit(made_here)
     _stages_in_scope.get([]).append(folder)
+    _stage_folders[stored] = folder
     return stored
 
 
@@ -112,18 +119,38 @@ def materialise_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, seen.get["value"] or 0
 
 
+def discard(*stages: DataFrame) -> None:
+    """Remove copies returned by :func:`materialise` that nothing will read again."""
+    for stage in stages:
+        _remove_stage(stage.sparkSession, _stage_folders.pop(stage))
+
+
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the copies that :func:`materialise` makes inside the block, once it ends."""
-    made_here: list[str] = []
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the copies that :func:`materialise` makes inside the block, once it ends.
+
+    Yields a function that materialises a result which is to outlive the block.
+    """
+    outer, made_here = _stages_in_scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialise(rows)
+        outer.append(made_here.pop())
+        return stored
+
     token = _stages_in_scope.set(made_here)
     try:
-        yield
+        yield keep
     finally:
         _stages_in_scope.reset(token)
-        for filesystem, stage in (_resolve(spark, folder) for folder in made_here):
-            filesystem.delete(stage, True)
-            filesystem.cancelDeleteOnExit(stage)
+        for folder in made_here:
+            _remove_stage(spark, folder)
+
+
+def _remove_stage(spark: SparkSession, folder: str) -> None:
+    filesystem, stage = _resolve(spark, folder)
+    filesystem.delete(stage, True)
+    filesystem.cancelDeleteOnExit(stage)
 
 
 def _resolve(spark: SparkSession, path: str):
