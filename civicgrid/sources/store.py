@@ -7,7 +7,7 @@ one has replaced is left to the storage's retention rules.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -93,17 +93,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, which cuts their lineage.
 
     The copy outlives lost executors and gives the planner a true size, and the shuffle files that
     led to it are freed. It is removed by :func:`discard`, at the end of the enclosing
-    :func:`temporary_stages`, or else at the end of the application.
+    :func:`temporary_stages`, or else at the end of the application. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     with overriding(spark, FREE_SHUFFLE_FILES):
-        stored = write_parquet(rows, folder)
+        rows.write.options(**(options or {})).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     filesystem, made_here = _resolve(spark, folder)
     filesystem.deleteOnExit(made_here)
     _stages_in_scope.get([]).append(folder)
