@@ -31,6 +31,13 @@ def usable(shape: str) -> Column:
                 filter(coalesce(ring, array()), v -> abs(v.x) + abs(v.y) < double('inf'))))""")
 
 
+def closed(shape: str) -> Column:
+    """A usable shape without its empty parts, and with every ring ending where it starts."""
+    ring = "IF(size(r) > 1 AND r[0] = element_at(r, -1), r, array_append(r, r[0]))"
+    rings = f"transform(filter(polygon, r -> size(r) > 0), r -> {ring})"
+    return F.expr(f"filter(transform({shape}, polygon -> {rings}), polygon -> size(polygon) > 0)")
+
+
 def vertices(shape: str) -> Column:
     """All vertices of a usable shape in one array."""
     return F.expr(f"flatten(flatten({shape}))")
@@ -45,6 +52,12 @@ def bounds(shape: str) -> dict[str, Column]:
     }
 
 
+def degree_bounds(shape: str) -> list[Column]:
+    """The :func:`bounds` of a shape in degrees, from ``min_lon`` to ``max_lat``."""
+    names = ("min_lon", "min_lat", "max_lon", "max_lat")
+    return [bound.alias(name) for bound, name in zip(bounds(shape).values(), names)]
+
+
 def reproject(shape: Column, project: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
     """The shape with ``project`` applied to every vertex."""
 

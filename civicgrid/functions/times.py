@@ -31,6 +31,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
+def week_number(time: Column | str) -> Column:
+    """The whole weeks from 1970 to that instant."""
+    return F.floor(F.unix_seconds(time) / (7 * DAY_SECONDS))
+
+
 def utc_month(time: Column | str) -> Column:
     """The UTC month of ``time``, like ``2024-03``."""
     return F.substring_index(utc_date(time).cast("string"), "-", 2)

@@ -13,7 +13,7 @@ from civicgrid.functions.sphere import Region
 from civicgrid.operators.containment import PolygonIndex
 from civicgrid.operators.h3 import with_h3_cell
 
-FAILED_KINDS = ("computed", "outside_region")
+FAILED_KINDS = ("computed", "uncovered", "outside_region")
 
 
 def coordinate_count() -> Column:
@@ -36,6 +36,7 @@ def assign_cells(
     ``one_coordinate``  one missing: null, or the sentinel too if ``missing`` is "any"
     ``polygon``         inside a cell of the layer: the lowest such key
     ``computed``        in no cell but within ``region``: the H3 id of the point
+    ``uncovered``       in a part of ``region`` for which no id can be computed: null
     ``outside_region``  anywhere else: null
     ==================  ===============================================================
     """
@@ -49,7 +50,8 @@ def assign_cells(
         F.when(found.isNotNull(), "polygon")
         .when(coordinates == 0, "no_location")
         .when(coordinates == 1, "one_coordinate")
-        .when(region.contains(), "computed")
+        .when(F.col("_computed").isNotNull(), "computed")
+        .when(region.contains(), "uncovered")
         .otherwise("outside_region")
     )
     indexed = located.withColumns({f"h3_level{resolution}_index": cell, "match_kind": kind})
@@ -71,14 +73,25 @@ def failure_report(
 
     One row in all, or one per group. A group without located rows has no rate and passes.
     """
+    return with_failure_rate(points.groupBy(*by).agg(*failure_counts(matched)), max_rate)
+
+
+def failure_counts(matched: Column) -> list[Column]:
+    """The aggregates behind :func:`failure_report`."""
     coordinates = coordinate_count()
-    counts = points.groupBy(*by).agg(
+    return [
         F.count("*").alias("total"),
         F.count_if(coordinates == 0).alias("no_location"),
         F.count_if(coordinates == 1).alias("one_coordinate"),
         F.count_if(coordinates == 2).alias("eligible"),
         F.count_if((coordinates == 2) & ~matched).alias("failed"),
-    )
+    ]
+
+
+def with_failure_rate(
+    counts: DataFrame, max_rate: float = municipality.MAX_JOIN_FAILURE_RATE
+) -> DataFrame:
+    """Add the ``failure_rate`` of ``failed`` among ``eligible`` rows, and ``breached``."""
     rate = F.try_divide("failed", "eligible")
     breached = F.coalesce(rate > max_rate, F.lit(False))
     return counts.withColumns({"failure_rate": rate, "breached": breached})

@@ -16,6 +16,8 @@ from civicgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+UNREADABLE = "unreadable_documents"
+
 
 @timed("Extracting the hexagon layer")
 def extract_layer(
@@ -32,7 +34,8 @@ def extract_layer(
     properties = {"file_name": "string", **geojson.HEX_PROPERTIES}
 
     with store.new_version(spark, f"{output_dir}/hex_layer") as folder, store.cached(wanted):
-        geojson.write_feature_lines(_set_aside_unreadable(wanted, output_dir), properties, folder)
+        files.report_unreadable(files.unreadable(wanted), f"{output_dir}/{UNREADABLE}")
+        geojson.write_feature_lines(files.readable(wanted), properties, folder)
         written = geojson.read_feature_lines(spark, folder, properties)
         written = written.withColumnRenamed("index", "hex_index")
         keys = compare_keys(written, trusted, "hex_index").first()
@@ -70,9 +73,9 @@ def load_features(documents: DataFrame, output_dir: str) -> DataFrame:
     """
     features = _features(documents).withColumn("shape", geojson.geometry_shape()).drop("geometry")
     with store.cached(features):
-        readable = _set_aside_unreadable(features, output_dir)
+        files.report_unreadable(files.unreadable(features), f"{output_dir}/{UNREADABLE}")
+        readable = files.readable(features)
         stored = store.publish(readable, f"{output_dir}/hex_features", ["resolution"])
-    box = zip(shapes.bounds("shape").values(), ("min_lon", "min_lat", "max_lon", "max_lat"))
     return stored.select(
         "file_name",
         "feature_no",
@@ -80,7 +83,7 @@ def load_features(documents: DataFrame, output_dir: str) -> DataFrame:
         "resolution",
         F.size("shape").alias("polygon_count"),
         F.size(shapes.vertices("shape")).alias("vertex_count"),
-        *(bound.alias(name) for bound, name in box),
+        *shapes.degree_bounds("shape"),
     )
 
 
@@ -130,9 +133,3 @@ def _features(documents: DataFrame) -> DataFrame:
 def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(read_table(spark, data_dir, "hex_documents"))
     return features.where(F.col("resolution") == HEX_RESOLUTION)
-
-
-def _set_aside_unreadable(features: DataFrame, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/unreadable_documents"
-    files.log_unreadable(store.publish(files.unreadable(features), path), path)
-    return files.readable(features)

@@ -1,6 +1,7 @@
 """Load deliveries of requests, boundaries and wind workbooks into stored tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,15 @@ from civicgrid.operators.reconcile import comparable
 from civicgrid.operators.relational import latest_rows
 from civicgrid.session import output_folder
 from civicgrid.sources import ods, request_csv, shapefile, store
+from civicgrid.sources.files import load_new_files
 from civicgrid.sources.keyed_table import KeyedTable
-from civicgrid.sources.tables import REQUEST_COLUMNS, SCHEMAS, VERSION_ORDER, read_table
-from civicgrid.streaming.runner import load_new_files
+from civicgrid.sources.tables import (
+    REQUEST_COLUMNS,
+    SCHEMAS,
+    VERSION_ORDER,
+    number_series,
+    read_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -64,27 +71,30 @@ def load_wind_workbooks(
     spark: SparkSession, folder: str, output_dir: str, zone: str = WIND_CLOCK_ZONE
 ) -> DataFrame:
     """Add the readings of a folder's new ODS workbooks to ``workbook_readings``, and return it."""
+    path, readings = f"{output_dir}/workbook_readings", partial(workbook_readings, zone=zone)
+    return load_new_files(spark, folder, "*.ods", ods.read_first_sheets, readings, path)
 
-    def readings(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed("file_name", "sheet_name")
-        return sheets.sheet_readings(rows, sheets.all_stations(rows), zone).selectExpr(
-            "sheet_name AS file_name", "row_no", "station", "date_time", *sheets.WIND_COLUMNS
-        )
 
-    path = f"{output_dir}/workbook_readings"
-    return load_new_files(spark, folder, "*.ods", ods.read_first_sheets, readings, path)
+def workbook_readings(rows: DataFrame, zone: str = WIND_CLOCK_ZONE) -> DataFrame:
+    """Every station's typed readings in the decoded rows of workbooks."""
+    rows = rows.withColumnRenamed("file_name", "sheet_name")
+    return sheets.sheet_readings(rows, sheets.all_stations(rows), zone).selectExpr(
+        "sheet_name AS file_name", "row_no", "station", "date_time", *sheets.WIND_COLUMNS
+    )
 
 
 class RequestRegister:
     """The current version of every request: an export, with later deliveries merged into it.
 
     A delivery writes only the requests that it makes newer, so order and repeats do not matter.
+    It reads only the series of numbers that it touches.
     """
 
     def __init__(self, export: DataFrame, path: str):
         """Open the register at ``path``; a new one starts out as ``export``."""
         schema = f"{SCHEMAS['request_updates']}, outcome string"
-        self._table = KeyedTable(export.sparkSession, path, ["notification_number"], schema)
+        key = ["notification_number"]
+        self._table = KeyedTable(export.sparkSession, path, key, schema, number_series())
         unversioned = ("bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
         first = export.selectExpr(*unversioned, *REQUEST_COLUMNS, "'unchanged' AS outcome")
         self._table.upsert(first, version=0)
@@ -96,8 +106,9 @@ class RequestRegister:
         content = F.struct(*comparable(delivery.select(*REQUEST_COLUMNS)))
 
         newest = store.materialise(latest_rows(delivery, [key], VERSION_ORDER))
-        held = self._table.read().dropna(subset=["update_id"]).select(key, version.alias("_held"))
-        exported = self._table.read(before=1).join(newest, key, "left_semi")
+        updated_before = self._table.read(near=newest).dropna(subset=["update_id"])
+        held = updated_before.select(key, version.alias("_held"))
+        exported = self._table.read(before=1, near=newest).join(newest, key, "left_semi")
         outcome = (
             F.when(F.col("_exported").isNull(), "inserted")
             .when(F.col("_exported") == content, "unchanged")

@@ -1,10 +1,12 @@
 """Folders of files that have to be opened one by one, on the executors."""
 
+import itertools
 import logging
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -14,11 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicgrid.session import ship_with_tasks
+from civicgrid.sources import store
 
 log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Left to itself, a file stream skips without a word what is dated a week before its newest file.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -37,14 +41,62 @@ def file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def named_contents(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's ``binaryFile`` reader as ``file_name`` and ``file_bytes``."""
-    return binary_files.select(file_name().alias("file_name"), F.col("content").alias("file_bytes"))
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` of each of a folder's files whose name matches ``pattern``."""
+    paths = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).inputFiles()
+    names = pa.array([unquote(path.rpartition("/")[2]) for path in paths], pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of a folder's files whose names match ``pattern``."""
-    return named_contents(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern))
+def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Like :func:`list_folder`, with the ``file_bytes``. A filter on the name skips files."""
+    listed = list_folder(spark, folder, pattern)
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    contents = scan.select(file_name().alias("file_name"), F.col("content").alias("file_bytes"))
+    # Spark's readers pass over files of no bytes, which are failed downloads and must be reported.
+    empty = listed.join(contents.select("file_name"), "file_name", "left_anti")
+    return contents.union(empty.withColumn("file_bytes", F.lit(b"")))
+
+
+def load_new_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    decode: Callable[[DataFrame], DataFrame],
+    transform: Callable[[DataFrame], DataFrame],
+    path: str,
+    files_per_batch: int = 10_000,
+) -> DataFrame:
+    """Add the files that are not yet in the table at ``path`` to it, and return the whole table.
+
+    ``decode`` turns files into records and ``transform`` those into the table's rows. Files that
+    loaded are remembered by name in ``<path>_files``, whatever their dates. The others are listed
+    in ``<path>_unreadable`` and tried again by the next run, so a repaired download gets in.
+    """
+    ledger, done = f"{path}_files", store.count_batches(spark, path)
+    entries = (f"{ledger}/{store.version_name(number)}" for number in range(done))
+    loaded = spark.read.schema("file_name string").parquet(*entries)
+    new = list_folder(spark, folder, pattern).join(loaded, "file_name", "left_anti")
+    contents = read_folder(spark, folder, pattern)
+
+    with store.temporary_stages(spark):
+        no_records = spark.read.schema(decode(contents).schema).parquet()
+        problems = unreadable(no_records)
+        names = (row.file_name for row in new.toLocalIterator())
+        for number, batch in enumerate(itertools.batched(names, files_per_batch), done):
+            in_batch = F.col("file_name").isin(*batch)
+            records = store.materialise(decode(contents.where(in_batch)))
+            sound = new.where(in_batch).join(unreadable(records), "file_name", "left_anti")
+            # The ledger is completed first, and its entry counts only once the table's is too.
+            with (
+                store.new_version(spark, path, number) as rows_folder,
+                store.new_version(spark, ledger, number) as names_folder,
+            ):
+                transform(readable(records)).write.parquet(rows_folder)
+                sound.write.parquet(names_folder)
+            problems = problems.union(unreadable(records))
+        report_unreadable(problems, f"{path}_unreadable")
+        return store.read_batches(spark, path, transform(readable(no_records)).schema)
 
 
 def decode_files(
@@ -79,8 +131,15 @@ def unreadable(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").select("file_name", "problem")
 
 
-def log_unreadable(report: DataFrame, path: str) -> None:
-    """Warn if the report of :func:`unreadable` files stored at ``path`` has any rows."""
-    count, example = report.agg(F.count("*"), F.min("file_name")).first()
+def set_aside_unreadable(records: DataFrame, path: str) -> DataFrame:
+    """Decode once, publish the :func:`unreadable` files at ``path`` and return the rest."""
+    records = store.materialise(records)
+    report_unreadable(unreadable(records), path)
+    return readable(records)
+
+
+def report_unreadable(report: DataFrame, path: str) -> None:
+    """Publish a list of :func:`unreadable` files at ``path``, and warn if it has any rows."""
+    count, example = store.publish(report, path).agg(F.count("*"), F.min("file_name")).first()
     if count:
         log.warning("%d file(s) could not be read, such as %s; see %s", count, example, path)

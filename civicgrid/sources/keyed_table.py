@@ -1,59 +1,104 @@
-"""A stored table whose rows can be replaced by key without rewriting all of it."""
+"""A stored table whose rows can be replaced by key, at a cost that follows the change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicgrid.operators.relational import latest_rows, lookup
 from civicgrid.sources import store
 
+# This bounds the list of files that every version carries.
+MAX_PARTS = 16_384
+
+
+class _Run(NamedTuple):
+    """The folder, relative to the table, of the rows that one version wrote to one part."""
+
+    folder: str
+    rows: int
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. A version holds only the rows it changes, and replaces those before it.
+    """One row per key, kept in parts by ``locality``, an expression that is the same for one key.
 
-    Every ``snapshot_every``-th version holds all rows, which bounds what a reader has to merge.
+    Choose it so that rows which change together share a part, such as their week. A version, from 0
+    up, writes only its own rows and notes which files make up each part, so a reader lists and
+    opens only the parts that it needs. Once a part has more than ``max_runs`` writes, its latest
+    ones of like size are merged; a large old one is left alone until the changes have grown to
+    match it.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType | str
-    snapshot_every: int = 16
+    locality: Column
+    max_runs: int = 8
 
     def next_version(self) -> int:
         """The number after the latest complete version; 0 for a new table."""
-        return max(store.versions(self.spark, self.path), default=-1) + 1
+        return store.count_batches(self.spark, self.path)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store ``rows``, one per key, as that version unless it is already complete.
-
-        Returns the rows in a form that is cheap to read again.
-        """
-        if version == 0 or version % self.snapshot_every:
-            return store.append_batch(rows, self.path, version)
-        rows = store.materialise(rows)
-        store.append_batch(self._overlay(self.read(before=version), rows), self.path, version)
-        return rows
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current just before a version."""
-        folders = store.versions(self.spark, self.path)
-        folders = {n: folder for n, folder in folders.items() if before is None or n < before}
-        reader = self.spark.read.schema(self.schema)
-        if not folders:
-            return reader.parquet()
-        start = max((n for n in folders if n % self.snapshot_every == 0), default=min(folders))
-        snapshot, *changes = (reader.parquet(f) for n, f in folders.items() if n >= start)
-        if len(changes) > 1:
-            ordered = (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(changes))
-            newest = latest_rows(reduce(DataFrame.union, ordered), self.keys, ["_order"])
-            changes = [newest.drop("_order")]
-        return self._overlay(snapshot, *changes) if changes else snapshot
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return lookup(old, new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+        """Store ``rows``, one per key, as that version unless it is complete; returns its rows."""
+        changes = f"{store.version_name(version)}/changes"
+        if not store.has_version(self.spark, self.path, version):
+            runs = self._runs(before=version)
+            with store.new_version(self.spark, self.path, version, note=runs):
+                for part, run in self._write(rows.withColumn("_version", F.lit(version)), changes):
+                    runs.setdefault(part, []).append(run)
+                self._merge_crowded(runs, f"{store.version_name(version)}/merged")
+        return self._scan([changes]).drop("_version")
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version; only the parts that ``near`` touches."""
+        runs = self._runs(self.next_version() if before is None else before)
+        if near is not None and runs:
+            touched = {str(part) for (part,) in near.select(self._part).distinct().collect()}
+            runs = {part: runs[part] for part in touched & runs.keys()}
+        return self._current(runs.values()).drop("_version")
+
+    @property
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.locality), F.lit(MAX_PARTS)).alias("_part")
+
+    def _runs(self, before: int) -> dict[str, list[_Run]]:
+        noted = store.read_note(self.spark, self.path, before - 1) if before else {}
+        return {part: [_Run(*run) for run in runs] for part, runs in noted.items()}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        fields = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
+        reader = self.spark.read.schema(f"{fields}, _version int")
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[tuple[str, _Run]]:
+        parted = rows.select("*", self._part).hint("rebalance", "_part")
+        in_order = parted.sortWithinPartitions("_part", *self.keys)
+        in_order.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        counts = self._scan([folder]).groupBy(self._part).count().collect()
+        return [(str(part), _Run(f"{folder}/_part={part}", count)) for part, count in counts]
+
+    def _current(self, parts: Iterable[Sequence[_Run]]) -> DataFrame:
+        """Each part's oldest run, which is its largest, overlaid with the later ones."""
+        oldest = self._scan(runs[0].folder for runs in parts)
+        later = [run.folder for runs in parts for run in runs[1:]]
+        if not later:
+            return oldest
+        newest = latest_rows(self._scan(later), self.keys, ["_version"])
+        return lookup(oldest, newest.select(*self.keys), self.keys, "left_anti").unionByName(newest)
+
+    def _merge_crowded(self, runs: dict[str, list[_Run]], folder: str) -> None:
+        tails = []
+        for own in (own for own in runs.values() if len(own) > self.max_runs):
+            tail = [own.pop()]
+            while own and (len(tail) < 2 or own[-1].rows <= sum(run.rows for run in tail)):
+                tail.insert(0, own.pop())
+            tails.append(tail)
+        for part, run in self._write(self._current(tails), folder) if tails else ():
+            runs[part].append(run)

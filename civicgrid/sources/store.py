@@ -1,14 +1,19 @@
 """Stored outputs that survive a stop at any point.
 
-A table is a folder of numbered versions. Each write goes to a new subfolder and counts only once
-it is marked complete, so readers never see half an output and a failed write leaves the previous
-state in place. Nothing under an output path is ever deleted: expiring the versions that a later
-one has replaced is left to the storage's retention rules.
+A table is a folder of numbered versions. Each write goes to a new subfolder and counts only once it
+is marked complete, so a failed write leaves the previous state in place. The subfolders are named
+like partitions, so any Parquet or CSV reader can open a table.
+
+No output is ever deleted. A version that was replaced or left unfinished is set aside in
+``<table>_archive``, so the table's own folder holds only what counts and can be handed over.
 """
 
+import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -25,12 +30,29 @@ _stages_in_scope: ContextVar[list[str]] = ContextVar("stages_in_scope")
 _stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def versions(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
+def version_name(number: int) -> str:
+    """The name of a version's folder."""
+    return f"version={number:08d}"
+
+
+def has_version(spark: SparkSession, path: str, number: int) -> bool:
+    """Whether that version of the table is complete. No folder is listed."""
+    filesystem, marker = _resolve(spark, f"{path}/{version_name(number)}/{COMPLETE_MARKER}")
+    return filesystem.exists(marker)
+
+
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
     """The folders of the table's complete versions by number, oldest first."""
-    name = "v*" if only is None else f"v{only:08d}-*"
-    filesystem, pattern = _resolve(spark, f"{path}/{name}/{COMPLETE_MARKER}")
-    folders = [marker.getPath().getParent() for marker in filesystem.globStatus(pattern) or []]
-    return dict(sorted((int(f.getName()[1:].split("-")[0]), f.toString()) for f in folders))
+    complete = (number for number in _begun(spark, path) if has_version(spark, path, number))
+    return {number: f"{path}/{version_name(number)}" for number in complete}
+
+
+def count_batches(spark: SparkSession, path: str) -> int:
+    """The versions of a table that keeps them all from 0, counted by bisection, with no listing."""
+    beyond = 1
+    while has_version(spark, path, beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, key=lambda n: not has_version(spark, path, n))
 
 
 def current_version(spark: SparkSession, path: str) -> str:
@@ -42,14 +64,36 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
-    """Yield a folder to write to and audit; it is published if the block ends without an error."""
-    if number is None:
-        number = max(versions(spark, path), default=-1) + 1
-    folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-    yield folder
-    filesystem, marker = _resolve(spark, f"{folder}/{COMPLETE_MARKER}")
-    filesystem.create(marker, False).close()
+def new_version(
+    spark: SparkSession, path: str, number: int | None = None, note: object = None
+) -> Iterator[str]:
+    """Yield a folder to write to and audit; it is published if the block ends without an error.
+
+    With a ``number`` the version adds to the others, and without one it replaces them. ``note`` is
+    stored with it, as JSON, as it stands at the end of the block.
+    """
+    replaced = _begun(spark, path) if number is None else []
+    number = max(replaced, default=-1) + 1 if number is None else number
+    folder = f"{path}/{version_name(number)}"
+    _set_aside(spark, path, number)
+    try:
+        yield folder
+    except BaseException:
+        _set_aside(spark, path, number)
+        raise
+    filesystem, draft = _resolve(spark, f"{folder}/{COMPLETE_MARKER}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(json.dumps(note).encode())
+    _rename(spark, draft.toString(), f"{folder}/{COMPLETE_MARKER}")
+    for earlier in replaced:
+        _set_aside(spark, path, earlier)
+
+
+def read_note(spark: SparkSession, path: str, number: int) -> object:
+    """The ``note`` of a complete version."""
+    filesystem, marker = _resolve(spark, f"{path}/{version_name(number)}/{COMPLETE_MARKER}")
+    with closing(filesystem.open(marker)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -72,8 +116,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def append_batch(rows: DataFrame, path: str, batch_no: int) -> DataFrame:
     """Add a batch to the table at ``path``, unless it is there already, and return it as stored."""
     spark = rows.sparkSession
-    if stored := versions(spark, path, only=batch_no).get(batch_no):
-        return spark.read.schema(rows.schema).parquet(stored)
+    if has_version(spark, path, batch_no):
+        return spark.read.schema(rows.schema).parquet(f"{path}/{version_name(batch_no)}")
     with new_version(spark, path, batch_no) as folder:
         return write_parquet(rows, folder)
 
@@ -148,6 +192,27 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             _remove_stage(spark, folder)
 
 
+def _begun(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the table's versions, complete or not."""
+    filesystem, table = _resolve(spark, path)
+    entries = filesystem.listStatus(table) if filesystem.exists(table) else []
+    matches = (re.fullmatch(r"version=(\d{8})", entry.getPath().getName()) for entry in entries)
+    return sorted(int(match[1]) for match in matches if match)
+
+
+def _set_aside(spark: SparkSession, path: str, number: int) -> None:
+    name = version_name(number)
+    filesystem, folder = _resolve(spark, f"{path}/{name}")
+    if filesystem.exists(folder):
+        _rename(spark, f"{path}/{name}", f"{path.rstrip('/')}_archive/{name}-{uuid.uuid4().hex}")
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    (filesystem, source), (_, target) = _resolve(spark, old), _resolve(spark, new)
+    if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(source, target)):
+        raise OSError(f"{old} could not be renamed to {new}.")
+
+
 def _remove_stage(spark: SparkSession, folder: str) -> None:
     filesystem, stage = _resolve(spark, folder)
     filesystem.delete(stage, True)

@@ -1,8 +1,10 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicgrid.functions.shapes import SHAPE_TYPE
+from civicgrid.sources.files import ANY_FILE_AGE
 
 REQUEST_TYPES = {
     "notification_number": "string",
@@ -49,6 +51,11 @@ SCHEMAS = {
 }
 
 
+def number_series() -> Column:
+    """A request's number without its last six digits: shared by requests of about the same time."""
+    return F.expr("left(notification_number, length(notification_number) - 6)")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -59,9 +66,14 @@ def read_control_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/request_copy.parquet")
 
 
+def read_downloads(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
+    """Those of the ``source_files`` whose name ends in ``suffix``."""
+    return read_table(spark, data_dir, "source_files").where(F.col("file_name").endswith(suffix))
+
+
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, with the schema of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.options(**ANY_FILE_AGE).parquet(folder)

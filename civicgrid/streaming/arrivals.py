@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicgrid.functions.times import floor_hours, utc_date
+from civicgrid.functions.times import floor_hours, utc_date, week_number
 from civicgrid.operators import privacy
-from civicgrid.operators.cells import assign_cells, failed_joins, failure_report
+from civicgrid.operators.cells import assign_cells, failed_joins, failure_report, with_failure_rate
 from civicgrid.operators.containment import PolygonIndex
 from civicgrid.sources import request_csv, store
-from civicgrid.streaming.runner import maintain_table, run_stream
+from civicgrid.sources.files import ANY_FILE_AGE
+from civicgrid.sources.keyed_table import KeyedTable
+from civicgrid.streaming.runner import accumulate, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +52,8 @@ def watch_request_files(
                 store.append_batch(rows, f"{output_dir}/{name}", batch_no)
 
     path = f"{output_dir}/load_report"
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    run_stream(request_csv.with_origin(lines), load, path, every)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    run_stream(request_csv.with_origin(reader.text(folder)), load, path, every)
     return store.read_batches(spark, path, LOAD_REPORT_SCHEMA)
 
 
@@ -59,15 +61,14 @@ def index_requests(
     requests: DataFrame, hexagons: PolygonIndex, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Append requests with their hexagon to ``indexed_arrivals``; quarantine the failed joins."""
-    path = f"{output_dir}/indexed_arrivals"
-    indexed = assign_cells(requests, hexagons.stored())
+    path, hexagons = f"{output_dir}/indexed_arrivals", hexagons.stored()
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        stored = store.append_batch(batch, path, batch_no)
+        stored = store.append_batch(assign_cells(batch, hexagons), path, batch_no)
         store.append_batch(failed_joins(stored), f"{output_dir}/failed_arrivals", batch_no)
 
-    run_stream(indexed, append, path, every)
-    return store.read_batches(requests.sparkSession, path, indexed.schema)
+    run_stream(requests, append, path, every)
+    return store.read_batches(requests.sparkSession, path, assign_cells(requests, hexagons).schema)
 
 
 def count_by_hexagon(
@@ -78,34 +79,49 @@ def count_by_hexagon(
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``period_counts``: the requests, and the latest of them, per hexagon and period."""
-    counts = (
-        hexagons.stored()
-        .within(requests.dropna(subset=["creation_timestamp"]))
-        .groupBy(hexagons.key, floor_hours("creation_timestamp", hours).alias("period_start"))
-        .agg(F.count("*").alias("requests"), F.max("creation_timestamp").alias("last_created"))
-    )
-    keys = [hexagons.key, "period_start"]
-    return maintain_table(counts, keys, f"{output_dir}/period_counts", every)
+    hexagons, keys = hexagons.stored(), [hexagons.key, "period_start"]
+
+    def combine(counts: DataFrame) -> DataFrame:
+        totals = F.sum("requests").alias("requests"), F.max("last_created").alias("last_created")
+        return counts.groupBy(*keys).agg(*totals)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        single = hexagons.within(batch.dropna(subset=["creation_timestamp"])).select(
+            hexagons.key,
+            floor_hours("creation_timestamp", hours).alias("period_start"),
+            F.lit(1).alias("requests"),
+            F.col("creation_timestamp").alias("last_created"),
+        )
+        return combine(single)
+
+    path, schema = f"{output_dir}/period_counts", summarise(requests).schema
+    table = KeyedTable(requests.sparkSession, path, keys, schema, week_number("period_start"))
+    return accumulate(requests, summarise, combine, table, every)
 
 
 def monitor_join_failures(
     requests: DataFrame, hexagons: PolygonIndex, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Keep ``daily_join_failures``, and log an error whenever a changed day is over the limit."""
+    """Keep ``daily_join_failures``, and log an error for each changed day over the limit."""
+    hexagons, keys = hexagons.stored(), ["creation_date"]
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        day = utc_date("creation_timestamp").alias("creation_date")
+        daily = failure_report(hexagons.locate(batch), F.col(hexagons.key).isNotNull(), [day])
+        return daily.withColumnRenamed("total", "requests").drop("no_location", "one_coordinate")
+
+    def combine(days: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("requests", "eligible", "failed"))
+        return with_failure_rate(days.groupBy(*keys).agg(*totals))
 
     def alert(changed: DataFrame) -> None:
-        worst = F.max_by(F.col("creation_date").cast("string"), "failure_rate")
-        breached = changed.where("breached")
-        days, day, rate = breached.agg(F.count("*"), worst, F.max("failure_rate")).first()
-        if days:
-            log.error("Too many failed joins on %d day(s); worst is %s with %.5f", days, day, rate)
+        breached = changed.where("breached").selectExpr("string(creation_date)", "failure_rate")
+        for day, rate in breached.coalesce(1).toLocalIterator():
+            log.error("Too many failed joins on %s: %.5f", day, rate)
 
-    day = utc_date("creation_timestamp").alias("creation_date")
-    located = hexagons.stored().locate(requests)
-    daily = failure_report(located, F.col(hexagons.key).isNotNull(), [day])
-    daily = daily.withColumnRenamed("total", "requests").drop("no_location", "one_coordinate")
-    path = f"{output_dir}/daily_join_failures"
-    return maintain_table(daily, ["creation_date"], path, every, alert)
+    path, schema = f"{output_dir}/daily_join_failures", summarise(requests).schema
+    table = KeyedTable(requests.sparkSession, path, keys, schema, F.year("creation_date"))
+    return accumulate(requests, summarise, combine, table, every, alert)
 
 
 def extend_release(
@@ -114,13 +130,17 @@ def extend_release(
     mean_wind: DataFrame,
     output_dir: str,
     every: str | None = None,
+    secret: str | None = None,
 ) -> DataFrame:
-    """Append the anonymised requests inside ``catchment`` to ``running_release``."""
+    """Append the anonymised requests inside ``catchment`` to ``running_release``.
+
+    With a ``secret`` the pseudonyms are keyed; give the same one at every restart.
+    """
     spark, path = requests.sparkSession, f"{output_dir}/running_release"
     catchment, mean_wind = catchment.stored(), store.materialise(mean_wind)
 
     def anonymised(batch: DataFrame) -> DataFrame:
-        return privacy.release(privacy.coarsen(batch), mean_wind)
+        return privacy.release(privacy.coarsen(batch, secret), mean_wind)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         store.append_batch(anonymised(catchment.within(batch)), path, batch_no)

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicgrid.sources import files, store
+from civicgrid.operators.relational import lookup
+from civicgrid.sources import store
 from civicgrid.sources.keyed_table import KeyedTable
 
 # State without a watermark only grows, so it is kept on disk and checkpointed as a change log.
@@ -41,56 +42,43 @@ def run_stream(
     query.awaitTermination()
 
 
-def maintain_table(
-    aggregates: DataFrame,
-    keys: list[str],
-    path: str,
-    every: str | None = None,
-    on_change: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Keep the table at ``path`` equal to a streaming aggregation by ``keys``, and return it.
-
-    Each batch writes only the rows that changed, and shows them to ``on_change``.
-    """
-    table = KeyedTable(aggregates.sparkSession, path, keys, aggregates.schema)
+def mirror_aggregation(aggregates: DataFrame, table: KeyedTable, every: str | None) -> DataFrame:
+    """Keep ``table`` equal to a streaming aggregation by its keys, and return it."""
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        if batch_no < table.next_version():
+        if store.has_version(table.spark, table.path, batch_no):
             # A replayed batch is already stored, but Spark's state only advances if it is computed.
             changed.write.format("noop").mode("append").save()
-        stored = table.upsert(changed, batch_no)
-        if on_change:
-            on_change(stored)
+        table.upsert(changed, batch_no)
 
-    run_stream(aggregates, upsert, path, every, "update")
+    run_stream(aggregates, upsert, table.path, every, "update")
     return table.read()
 
 
-def load_new_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    decode: Callable[[DataFrame], DataFrame],
-    transform: Callable[[DataFrame], DataFrame],
-    path: str,
+def accumulate(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    every: str | None,
+    on_change: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Add the files that the table at ``path`` has not seen to it, and return the whole table.
+    """Fold a summary of each batch into ``table``, and return it.
 
-    ``decode`` turns files into records and ``transform`` those into the table's rows. Damaged
-    files are listed in ``<path>_unreadable``.
+    ``combine`` merges summaries that have the same keys, and ``on_change`` sees the changed rows.
+    Spark turns adaptive execution off for streams with state. Here the table is the state, so the
+    joins in ``summarise`` still have their hot keys split.
     """
-    reader = spark.readStream.format("binaryFile").schema(files.BINARY_FILE_SCHEMA)
-    records = decode(files.named_contents(reader.load(folder, pathGlobFilter=pattern)))
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        with store.cached(batch):
-            report = store.append_batch(files.unreadable(batch), f"{path}_unreadable", batch_no)
-            files.log_unreadable(report, f"{path}_unreadable")
-            store.append_batch(transform(files.readable(batch)), path, batch_no)
-
-    run_stream(records, append, path)
-    no_records = spark.read.schema(files.readable(records).schema).parquet()
-    return store.read_batches(spark, path, transform(no_records).schema)
+
+    def fold(batch: DataFrame, batch_no: int) -> None:
+        added = store.materialise(summarise(batch))
+        held = lookup(table.read(before=batch_no, near=added), added, table.keys, "left_semi")
+        changed = table.upsert(combine(added.unionByName(held)), batch_no)
+        if on_change:
+            on_change(changed)
+
+    run_stream(rows, fold, table.path, every)
+    return table.read()
 
 
 @contextmanager

@@ -7,11 +7,14 @@ from civicgrid.operators.containment import PolygonIndex
 from civicgrid.operators.relational import latest_rows, lookup
 from civicgrid.sources import store
 from civicgrid.sources.keyed_table import KeyedTable
-from civicgrid.sources.tables import REQUEST_COLUMNS, VERSION_ORDER
-from civicgrid.streaming.runner import maintain_table, run_stream
+from civicgrid.sources.tables import REQUEST_COLUMNS, VERSION_ORDER, number_series
+from civicgrid.streaming.runner import mirror_aggregation, run_stream
 
 KEY = "notification_number"
 
+# Some 2,400 neighbouring hexagons share this many leading digits of their id.
+DISTRICT_DIGITS = 7
+
 
 def track_latest_state(updates: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``request_states``: each request's newest version and its number of ``versions``."""
@@ -23,7 +26,9 @@ def track_latest_state(updates: DataFrame, output_dir: str, every: str | None =
         .agg(newest.alias("newest"), F.count("*").alias("versions"))
         .select(KEY, "newest.*", "versions")
     )
-    return maintain_table(states, [KEY], f"{output_dir}/request_states", every)
+    path = f"{output_dir}/request_states"
+    table = KeyedTable(updates.sparkSession, path, [KEY], states.schema, number_series())
+    return mirror_aggregation(states, table, every)
 
 
 def refresh_counts(
@@ -36,7 +41,7 @@ def refresh_counts(
     """Keep ``hexagon_counts``: requests per hexagon and directorate, in the export and now.
 
     ``placements`` remembers where each request counts. A newer version takes one from that count
-    and adds one to its own, so a batch shuffles and writes only what it touches.
+    and adds one to its own, so a batch reads and writes only the parts that it touches.
     """
     spark, hexagons = export.sparkSession, hexagons.stored()
     group = [hexagons.key, "directorate"]
@@ -45,23 +50,24 @@ def refresh_counts(
         return hexagons.locate(versions).select(KEY, *VERSION_ORDER, *group)
 
     first = placed(export.selectExpr("*", "timestamp(NULL) changed_at", "bigint(NULL) update_id"))
-    placements = KeyedTable(spark, f"{output_dir}/placements", [KEY], first.schema)
+    placements = KeyedTable(spark, f"{output_dir}/placements", [KEY], first.schema, number_series())
     totals = placements.upsert(first, version=0).dropna(subset=[hexagons.key]).groupBy(*group)
     totals = totals.agg(F.count("*").alias("requests_before"), F.count("*").alias("requests_now"))
-    counts = KeyedTable(spark, f"{output_dir}/hexagon_counts", group, totals.schema)
+    district = F.left(F.col(hexagons.key).cast("string"), F.lit(DISTRICT_DIGITS))
+    counts = KeyedTable(spark, f"{output_dir}/hexagon_counts", group, totals.schema, district)
     counts.upsert(totals, version=0)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         version = batch_no + 1
         arrived = store.materialise(placed(latest_rows(batch, [KEY], VERSION_ORDER)))
-        previous = placements.read(before=version).join(arrived, KEY, "left_semi")
+        previous = placements.read(before=version, near=arrived).join(arrived, KEY, "left_semi")
         current = placements.upsert(
             latest_rows(previous.unionByName(arrived), [KEY], VERSION_ORDER), version
         )
         moves = current.selectExpr(*group, "1 AS n").union(previous.selectExpr(*group, "-1"))
         moves = moves.dropna(subset=[hexagons.key]).groupBy(*group).agg(F.sum("n").alias("n"))
         moves = store.materialise(moves.where("n != 0"))
-        touched = lookup(counts.read(before=version), moves, group, "left_semi")
+        touched = lookup(counts.read(before=version, near=moves), moves, group, "left_semi")
         updated = lookup(moves, touched, group).fillna(0, ["requests_before", "requests_now"])
         now = F.col("requests_now") + F.col("n")
         counts.upsert(updated.withColumn("requests_now", now).drop("n"), version)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.functions.text import canonical_name
-from civicgrid.functions.times import floor_hours, on_the_hour
+from civicgrid.functions.times import floor_hours, on_the_hour, week_number
 from civicgrid.operators import sheets
-from civicgrid.operators.relational import expand_to_groups
+from civicgrid.operators.relational import expand_to_groups, lookup
 from civicgrid.sources import store
 from civicgrid.sources.keyed_table import KeyedTable
 from civicgrid.streaming.runner import run_stream
 
+REQUEST_KEY = ["notification_number"]
 HOUR_KEY = ["station", "date_time"]
 ENRICHED_SCHEMA = (
     "notification_number string, station string, creation_hour timestamp, "
@@ -32,6 +33,7 @@ def enrich_with_wind(
 
     A stream-stream join would pair every request with every correction of its hour and hold both
     sides in state for ever. Here both wait in stored tables, with one reading per station and hour.
+    They are kept by week, and a batch opens only the weeks of its own hours.
     """
     spark = requests.sparkSession
     layouts = store.materialise(sheets.all_stations(headers))
@@ -44,25 +46,27 @@ def enrich_with_wind(
     )
     new_requests = expand_to_groups(new_requests, stations, "station")
 
-    waiting_path = f"{output_dir}/station_requests"
-    wind = KeyedTable(spark, f"{output_dir}/station_hours", HOUR_KEY, new_readings.schema)
-    path = f"{output_dir}/requests_with_wind"
-    enriched = KeyedTable(spark, path, ["notification_number"], ENRICHED_SCHEMA)
+    def by_week(name: str, keys: list[str], schema: str, time: str = "date_time") -> KeyedTable:
+        return KeyedTable(spark, f"{output_dir}/{name}", keys, schema, week_number(time))
+
+    waiting = by_week("station_requests", REQUEST_KEY, new_requests.schema.toDDL())
+    wind = by_week("station_hours", HOUR_KEY, new_readings.schema.toDDL())
+    enriched = by_week("requests_with_wind", REQUEST_KEY, ENRICHED_SCHEMA, "creation_hour")
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        with store.cached(batch):
-            is_request = F.col("notification_number").isNotNull()
-            asked = batch.where(is_request).select(*new_requests.columns)
-            asked = store.append_batch(asked, waiting_path, batch_no)
-            heard = batch.where(~is_request).select(*new_readings.columns)
-            hours = batch.select(*HOUR_KEY).distinct()
-            known = wind.read(before=batch_no).join(hours, HOUR_KEY, "left_semi")
-            current = wind.upsert(sheets.corrected(heard.unionByName(known)), batch_no)
-        waiting = store.read_batches(spark, waiting_path, asked.schema)
-        matched = waiting.join(current, HOUR_KEY).selectExpr(
+        batch, is_request = store.materialise(batch), F.col("notification_number").isNotNull()
+        asked = batch.where(is_request).select(*new_requests.columns)
+        heard = batch.where(~is_request).select(*new_readings.columns)
+        known = wind.read(before=batch_no, near=batch).join(batch, HOUR_KEY, "left_semi")
+        current = store.materialise(sheets.corrected(heard.unionByName(known)))
+        revised = waiting.read(before=batch_no, near=heard).join(heard, HOUR_KEY, "left_semi")
+        matched = lookup(asked.unionByName(revised), current, HOUR_KEY, "inner").selectExpr(
             "notification_number", "station", "date_time AS creation_hour", *sheets.WIND_COLUMNS
         )
+        waiting.upsert(asked, batch_no)
+        wind.upsert(current.join(heard, HOUR_KEY, "left_semi"), batch_no)
         enriched.upsert(matched, batch_no)
 
-    run_stream(new_requests.unionByName(new_readings, allowMissingColumns=True), match, path, every)
+    arrivals = new_requests.unionByName(new_readings, allowMissingColumns=True)
+    run_stream(arrivals, match, enriched.path, every)
     return enriched.read()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicgrid.functions.cell_ids import cell_ancestor, cell_text, parse_cell
+from civicgrid.functions.sphere import Region
 from civicgrid.operators.cells import assign_cells, failure_report
 from civicgrid.operators.containment import index_polygons
 from civicgrid.operators.h3 import with_h3_cell
@@ -108,3 +109,11 @@ def test_a_strict_run_stops_after_the_quarantine(spark, indexed, tmp_path, caplo
     caplog.clear()
     assert publish_indexed(indexed(), str(tmp_path)).count() == 5
     assert any(record.levelno == logging.ERROR for record in caplog.records)
+
+
+def test_a_computed_cell_is_never_null(spark):
+    points = frame(spark, [(18.95, -34.3), (20.0, -27.0)], "longitude double, latitude double")
+    cells = index_polygons(frame(spark, [], "hex_polygons"), "hex_index")
+    assigned = assign_cells(points, cells, region=Region(16, 23, -35, -24))
+    found = assigned.select("match_kind", F.isnull("h3_level8_index"))
+    assert_rows(found, [("uncovered", True), ("computed", False)])

@@ -1,7 +1,9 @@
 import os
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civicgrid.plans.ingest import RequestRegister
 from civicgrid.session import shared_folder
@@ -40,18 +42,43 @@ def test_temporary_stages_remove_only_what_was_made_inside(spark):
     assert not any(os.path.exists(urlparse(name).path) for name in files)
 
 
-def test_later_versions_replace_rows_across_snapshots(spark, tmp_path):
+def test_a_table_folder_holds_only_the_current_version_and_any_reader_opens_it(spark, tmp_path):
+    path = f"{tmp_path}/release"
+    for size in (5, 3):
+        store.publish(spark.range(size), path)
+    with pytest.raises(InterruptedError), store.new_version(spark, path) as folder:
+        store.write_parquet(spark.range(7), folder)
+        raise InterruptedError
+    assert len(os.listdir(path)) == 1 and len(os.listdir(f"{path}_archive")) == 2
+    assert spark.read.parquet(path).count() == len(pq.read_table(path)) == 3
+
+
+def test_later_versions_replace_rows_across_merges(spark, tmp_path):
     schema = "k string, v int"
-    table = KeyedTable(spark, str(tmp_path), ["k"], schema, snapshot_every=3)
+    table = KeyedTable(spark, f"{tmp_path}/t", ["k"], schema, F.col("k") == "c", max_runs=2)
     states = [{}]
     for number, keys in enumerate([["a", None], ["b"], [None, "b"], ["c"], [], ["a"]]):
-        table.upsert(frame(spark, [(key, number) for key in keys], schema), number)
+        table.upsert(frame(spark, [(key, number) for key in keys], schema), table.next_version())
         states.append(states[-1] | dict.fromkeys(keys, number))
     for number in (0, 3, 4):
         assert_rows(table.read(before=number), states[number].items())
     assert_rows(table.read(), states[-1].items())
 
 
+def test_a_small_change_reads_one_part_and_never_rewrites_the_bulk(spark, tmp_path, monkeypatch):
+    table = KeyedTable(
+        spark, f"{tmp_path}/t", ["id"], "id bigint", F.expr("id div 1000"), max_runs=2
+    )
+    table.upsert(spark.range(8000), 0)
+    monkeypatch.delattr(store, "versions")
+    for number in range(1, 5):
+        table.upsert(spark.range(number, number + 1), table.next_version())
+    nearby = table.read(near=spark.range(1))
+    assert nearby.count() == 1000 and len(nearby.inputFiles()) == 2
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(written) < 8020 and table.read().count() == 8000
+
+
 def test_the_register_ignores_the_order_and_repeats_of_deliveries(spark, tmp_path):
     export = [{"notification_number": key, "code": "old"} for key in ("back", "cleared", "quiet")]
     export = frame(spark, export, "service_requests")

@@ -1,9 +1,11 @@
 """Each job is stopped in the middle of a batch, started again and then fed more rows."""
 
+import contextlib
 import functools
 import gzip
 import itertools
 import logging
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from civicgrid.operators import containment
 from civicgrid.operators.containment import index_polygons
 from civicgrid.sources import store
 from civicgrid.sources.tables import SCHEMAS, watch_table
@@ -38,6 +39,12 @@ SECOND = [request("3", "2024-06-01 06:00", **WEST), request("4", None, **EAST)]
 LATE = [request("5", "2020-01-01 23:00", **EAST), request("6", "2024-06-01 09:00")]
 
 
+def backdate(file):
+    """Date each file a month before the one before it, as a copied backfill would."""
+    then = time.time() - 30 * 86_400 * len(os.listdir(file.parent))
+    os.utime(file, (then, then))
+
+
 class Landing:
     """A folder in which batches of one table arrive."""
 
@@ -49,7 +56,7 @@ class Landing:
     def add(self, records):
         hidden = self.folder / "_arriving"
         pq.write_table(arrow_table(records, SCHEMAS[self.table]), hidden)
-        hidden.rename(self.folder / f"{next(self.numbers)}.parquet")
+        backdate(hidden.rename(self.folder / f"{next(self.numbers)}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -61,21 +68,20 @@ def cells(spark):
 @pytest.fixture
 def feed(monkeypatch):
     """Run a job after each of three arrivals; the second run stops just after its first write."""
-    append_batch = store.append_batch
+    new_version = store.new_version
 
-    def append_and_stop(rows, path, batch_no):
-        is_new = batch_no not in store.versions(rows.sparkSession, path)
-        stored = append_batch(rows, path, batch_no)
-        if is_new:
-            raise InterruptedError
-        return stored
+    @contextlib.contextmanager
+    def publish_and_stop(*arguments, **options):
+        with new_version(*arguments, **options) as folder:
+            yield folder
+        raise InterruptedError
 
     def run(job, arrive, first, second, third):
         arrive(first)
         job()
         arrive(second)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(store, "append_batch", append_and_stop)
+            patch.setattr(store, "new_version", publish_and_stop)
             job()
         arrive(third)
         return job()
@@ -120,8 +126,7 @@ def test_a_job_keeps_running_until_it_is_stopped(spark, tmp_path, cells):
     assert job.result().count() == len(FIRST + SECOND)
 
 
-def test_period_counts_on_a_layer_with_overlaps(spark, feed_requests, monkeypatch):
-    monkeypatch.setattr(containment, "OUTLINES_PER_LIST", 1)
+def test_period_counts_on_a_layer_with_overlaps(spark, feed_requests):
     west, near_miss = box(20, -27, 21, -26), box(20, -27, 21, -26.7)
     shapes = [[[ring]] for ring in (near_miss, west, box(-170, -80, 170, -20), west)]
     counts = feed_requests(arrivals.count_by_hexagon, index_polygons(layer(spark, shapes), "id"))
@@ -142,15 +147,25 @@ def test_failure_monitor(feed_requests, cells, caplog):
     assert any(r.levelno == logging.ERROR and "2024-06-01" in r.message for r in caplog.records)
 
 
+def test_every_breached_day_of_a_batch_is_named(spark, tmp_path, cells, caplog):
+    landing, days = Landing(spark, tmp_path, "service_requests"), ("2024-03-01", "2024-03-02")
+    landing.add([request(day, day, **ABROAD) for day in days])
+    arrivals.monitor_join_failures(landing.stream, cells, str(tmp_path))
+    assert all(day in caplog.text for day in days)
+
+
 def test_release(spark, feed_requests):
     areas = index_polygons(layer(spark, [[[box(20, -27, 22, -26)]]] * 2), "id")
     schema = "date_time timestamp, wind_dir_deg double, wind_speed_m_sec double"
     means = frame(spark, [(utc("2024-06-01 06:00"), 90.0, 2.0)], schema)
-    released = feed_requests(arrivals.extend_release, areas, means)
+    released = feed_requests(
+        functools.partial(arrivals.extend_release, secret="made up"), areas, means
+    )
     expected = [(utc("2024-06-01 06:00"), 2.0)] * 2
     expected += [(None, None), (utc("2020-01-01 18:00"), None)]
     assert_rows(released.select("creation_timestamp_6h", "wind_speed_m_sec"), expected)
     assert "notification_number" not in released.columns
+    assert_rows(released.selectExpr("length(hash_id)").distinct(), [(16,)])
 
 
 def test_request_files(spark, tmp_path, feed):
@@ -161,6 +176,7 @@ def test_request_files(spark, tmp_path, feed):
         name, *lines = delivery
         text = "\n".join([CSV_HEADER, *lines])
         (tmp_path / "in" / f"{name}.gz").write_bytes(gzip.compress(text.encode()))
+        backdate(tmp_path / "in" / f"{name}.gz")
 
     def job():
         return arrivals.watch_request_files(spark, f"{tmp_path}/in", str(tmp_path))
