@@ -1,7 +1,8 @@
 """GeoJSON, as whole feature collections and as one feature per line.
 
-Polygons and multipolygons nest to different depths and properties are free-form, so both members
-are declared as variants and typed afterwards. One odd feature then cannot spoil its file.
+A collection is first split into its features' texts, and each of those is parsed alone, so one odd
+feature cannot spoil its file. Only the wanted members are read. They are declared as variants and
+typed afterwards, since properties are free-form and geometries nest to different depths.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
 from civicgrid.operators.relational import compute_once
-from civicgrid.sources.files import file_name
+from civicgrid.sources.files import read_folder
 
-FEATURE_SCHEMA = "properties variant, geometry variant"
+GEOMETRY_SCHEMA = "geometry struct<type: variant, coordinates: variant>"
 HEX_PROPERTIES = {
     "index": "string",
     "centroid_lat": "double",
@@ -26,8 +27,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each file of a folder as ``file_name`` and ``geojson``."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(file_name().alias("file_name"), F.col("value").alias("geojson"))
+    return read_folder(spark, folder).selectExpr("file_name", "string(file_bytes) AS geojson")
 
 
 def document_features(documents: DataFrame, properties: Mapping[str, str]) -> DataFrame:
@@ -37,8 +37,7 @@ def document_features(documents: DataFrame, properties: Mapping[str, str]) -> Da
     """
     # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
     wrapped = F.concat(F.lit('{"document":'), F.col("geojson"), F.lit(',"whole":true}'))
-    collection = f"struct<features: array<struct<{FEATURE_SCHEMA}>>>"
-    schema = f"document {collection}, whole boolean, malformed string"
+    schema = "document struct<features: array<string>>, whole boolean, malformed string"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"}
     parsed = compute_once(documents, _json=F.from_json(wrapped, schema, options))
     sound = "_json.whole AND _json.malformed IS NULL"
@@ -49,7 +48,7 @@ def document_features(documents: DataFrame, properties: Mapping[str, str]) -> Da
     ).selectExpr("file_name", "problem", "posexplode_outer(features)")
     return _typed(
         features.where("pos IS NOT NULL OR problem IS NOT NULL").selectExpr(
-            "file_name", "problem", "pos + 1 AS feature_no", "col.*"
+            "file_name", "problem", "pos + 1 AS feature_no", "col AS feature"
         ),
         properties,
     )
@@ -57,7 +56,7 @@ def document_features(documents: DataFrame, properties: Mapping[str, str]) -> Da
 
 def read_feature_lines(spark: SparkSession, path: str, properties: Mapping[str, str]) -> DataFrame:
     """The typed properties and ``geometry`` of line-delimited features; these files split."""
-    return _typed(spark.read.schema(FEATURE_SCHEMA).json(path, mode="FAILFAST"), properties)
+    return _typed(spark.read.text(path).selectExpr("value AS feature"), properties)
 
 
 def write_feature_lines(features: DataFrame, properties: Sequence[str], folder: str) -> None:
@@ -70,15 +69,15 @@ def write_feature_lines(features: DataFrame, properties: Sequence[str], folder:
 
 def geometry_type() -> Column:
     """The type of ``geometry`` as written; null without one."""
-    return F.try_variant_get("geometry", "$.type", "string")
+    return F.try_variant_get("geometry.type", "$", "string")
 
 
 def geometry_shape() -> Column:
     """``geometry`` as a usable shape; empty unless it is a Polygon or MultiPolygon."""
-    polygon = "array<array<array<double>>>"
-    positions = f"""CASE try_variant_get(geometry, '$.type', 'string')
-        WHEN 'Polygon' THEN array(try_variant_get(geometry, '$.coordinates', '{polygon}'))
-        WHEN 'MultiPolygon' THEN try_variant_get(geometry, '$.coordinates', 'array<{polygon}>')
+    rings = "array<array<array<double>>>"
+    positions = f"""CASE try_variant_get(geometry.type, '$', 'string')
+        WHEN 'Polygon' THEN array(try_variant_get(geometry.coordinates, '$', '{rings}'))
+        WHEN 'MultiPolygon' THEN try_variant_get(geometry.coordinates, '$', 'array<{rings}>')
         END"""
     return shapes.usable(_each_vertex(positions, "struct(get(v, 0) AS x, get(v, 1) AS y)"))
 
@@ -89,17 +88,31 @@ def multipolygon(shape: str) -> Column:
     return F.expr(f"struct('MultiPolygon' AS type, {positions} AS coordinates)")
 
 
+def polygon(shape: str) -> Column:
+    """Like :func:`multipolygon`, for a shape that is a single polygon."""
+    positions = _each_vertex(shape, "array(v.x, v.y)")
+    return F.expr(f"struct('Polygon' AS type, {positions}[0] AS coordinates)")
+
+
 def _each_vertex(nested: str, formula: str) -> str:
     return f"transform({nested}, p -> transform(p, r -> transform(r, v -> {formula})))"
 
 
 def _typed(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """Replace the text of each ``feature`` by its ``geometry`` and properties."""
+
     def value(name: str, kind: str) -> Column:
+        given = F.col("_given.properties")[name]
         if kind == "string":
-            return F.try_variant_get("properties", f"$.{name}", kind)
-        # Read from its JSON text, where a quoted "8" is no number and 8.5 no integer.
-        text = F.to_json(F.try_variant_get("properties", f"$.{name}", "variant"))
-        return text.try_cast(kind)
-
+            return F.try_variant_get(given, "$", kind)
+        # Read from its JSON text, where a quoted "8" is no number, 8e0 an integer and 8.5 none.
+        if kind == "double":
+            return F.to_json(given).try_cast(kind)
+        number = F.to_json(given).try_cast("decimal(38, 18)")
+        return F.when(number % 1 == 0, number.try_cast(kind))
+
+    wanted = ", ".join(f"`{name}`: variant" for name in properties)
+    parsed = compute_once(features, _given=F.from_json("feature", f"properties struct<{wanted}>"))
     typed = {name: value(name, kind) for name, kind in properties.items()}
-    return features.withColumns(typed).drop("properties")
+    geometry = F.from_json("feature", GEOMETRY_SCHEMA)["geometry"]
+    return parsed.withColumns({"geometry": geometry, **typed}).drop("feature", "_given")

@@ -3,9 +3,12 @@
 import gzip
 import io
 import json
+import os
 import struct
 import zipfile
 
+import pytest
+
 from civicgrid.plans import hex_layer, ingest
 from civicgrid.sources import geojson, request_csv, store
 from tests.support import CSV_HEADER, assert_rows, box, csv_line, frame, rows, utc
@@ -126,6 +129,7 @@ def test_geojson_files(spark, tmp_path):
     whole = json.dumps({"features": features}, indent=1)
     damaged = {
         "cut": whole[:-1],
+        "no bytes": "",
         "trailing": whole + " x",
         "one brace too many": whole + "}",
         "quotes": whole.replace('"', "'"),
@@ -162,6 +166,45 @@ def test_geojson_files(spark, tmp_path):
     assert [list(json.loads(line)) for line in lines] == [["type", "properties", "geometry"]] * 3
 
 
+def test_an_odd_feature_costs_no_sound_one(spark):
+    twice = '"n": 1, "n": 2'
+    square = f'{{"type": "Polygon", {twice}, "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1]]]}}'
+    members = [
+        f'{{"properties": {{"index": "a", "resolution": 8, {twice}}}, "geometry": {square}}}',
+        "42",
+        '{"properties": {"index": "b", "resolution": 8e0}, "geometry": 7}',
+    ]
+    documents = frame(spark, [("f", f'{{"features": [{", ".join(members)}]}}')], "hex_documents")
+    features = geojson.document_features(documents, geojson.HEX_PROPERTIES)
+    found = features.select("problem", "feature_no", "index", "resolution", geojson.geometry_type())
+    expected = [(None, 1, "a", 8, "Polygon"), (None, 2, None, None, None), (None, 3, "b", 8, None)]
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("suffix", ["zip", "ods"])
+def test_old_and_repaired_files_load_once_and_empty_ones_are_reported(spark, tmp_path, suffix):
+    if suffix == "zip":
+        load, table = ingest.load_suburb_archives, "suburb_boundaries"
+        content = shapefile([("A", [])], "Web_Mercator")
+    else:
+        load, table = ingest.load_wind_workbooks, "workbook_readings"
+        content = workbook(row(cell("Date"), cell("A", 2), times=3) + row(cell("1/1/2025 1:00")))
+    folder = tmp_path / "in"
+    folder.mkdir()
+    names = [f"{name}.{suffix}" for name in ("first", "re paired+%", "old", "empty")]
+    for name, data in {names[0]: content, names[1]: content[:50], names[3]: b""}.items():
+        (folder / name).write_bytes(data)
+    assert load(spark, str(folder), str(tmp_path)).count() == 1
+
+    for name in names[1:3]:
+        (folder / name).write_bytes(content)
+    os.utime(folder / names[2], (0, 0))
+    for _ in range(2):
+        assert_rows(load(spark, str(folder), str(tmp_path)).select("file_name"), zip(names[:3]))
+    unreadable = store.read_published(spark, f"{tmp_path}/{table}_unreadable")
+    assert_rows(unreadable.select("file_name"), [(names[3],)])
+
+
 def test_shapefile_holes_go_under_their_own_shell_and_archives_load_once(spark, tmp_path):
     land, lake = box(0, 0, 10, 10)[::-1], box(0, 1, 9, 9)
     island, pond, exclave = box(2, 2, 8, 8)[::-1], box(3, 3, 4, 4), box(20, 0, 22, 2)[::-1]
