@@ -8,24 +8,31 @@ tile with a plain arithmetic condition, so they run as generated code. The layer
 if its measured size allows; otherwise both sides are shuffled and busy tiles are split.
 """
 
-import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
 from civicgrid.functions.numbers import sql_double
 from civicgrid.operators import tiling
 from civicgrid.operators.polygons import edge_rows, ring_rows, with_bounds
-from civicgrid.operators.relational import compute_once, lookup, sized, with_formulas
+from civicgrid.operators.relational import (
+    compute_once,
+    fits_broadcast,
+    lookup,
+    sized,
+    with_formulas,
+)
 from civicgrid.sources.store import materialise
 
 MAX_CELL_SIDES = 6
-OUTLINES_PER_LIST = 256
+
+# In a layer of up to this many polygons, a point meets so few edges that it tests them on the spot.
+FEW_POLYGONS = 64
 
 # The size in a hash table of one entry of each kind of index, not counting the polygon's key.
 CELL_ENTRY_BYTES = 320
@@ -94,8 +101,17 @@ class CellIndex(PolygonIndex):
             x1, y1, dx, dy = (f"get(_sides, {start + offset})" for offset in range(4))
             tests.append(f"{dx} * ({y} - {y1}) > {dy} * ({x} - {x1})")
         entries = sized(self.entries, self.max_bytes)
-        joined = points.join(entries, F.expr(" AND ".join(tests)), "left")
-        return joined.withColumn(self.key, F.col("_key")).drop(*entries.columns)
+
+        def joined(rows: DataFrame) -> DataFrame:
+            matched = rows.join(entries, F.expr(" AND ".join(tests)), "left")
+            return matched.withColumn(self.key, F.col("_key")).drop(*entries.columns)
+
+        if fits_broadcast(points.sparkSession, self.max_bytes):
+            return joined(points)
+        # Points without a place would all share one tile, so they go around the shuffle.
+        on_map = self.in_extent(x, y)
+        elsewhere = points.where(~on_map | on_map.isNull()).withColumn(self.key, F.lit(None))
+        return joined(points.where(on_map)).unionByName(elsewhere)
 
 
 @dataclass(frozen=True)
@@ -106,20 +122,21 @@ class EdgeIndex(PolygonIndex):
     Each distinct position joins those few edges and counts its crossings per distinct shape, so
     neither a hot address, nor a long border, nor a pile of copies adds work.
 
-    ``outlines`` has each distinct shape under its lowest key, which ``copies`` maps to all keys.
+    Each distinct shape is listed under its lowest key, which ``copies`` maps to all its keys.
     """
 
-    outlines: DataFrame
     copies: DataFrame
     tile_heights: dict[float, float]
+    few_polygons: bool
 
     def pairs(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
         found = self._for_each_copy(self._enclosing(points.select(x, y).distinct(), x, y))
         return lookup(points.where(self.in_extent(x, y)), found, [x, y], "inner")
 
     def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        if points.isStreaming:
-            return self._locate_row_by_row(points, x, y)
+        is_small = self.few_polygons and fits_broadcast(points.sparkSession, self.max_bytes)
+        if is_small or points.isStreaming:
+            return self._locate_in_place(points, x, y)
         found = self._enclosing(points.select(x, y).distinct(), x, y)
         return lookup(points, found.groupBy(x, y).agg(F.min("_key").alias(self.key)), [x, y])
 
@@ -147,30 +164,22 @@ class EdgeIndex(PolygonIndex):
     def _for_each_copy(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.copies, ["_key"], "inner").drop("_key")
 
-    def _locate_row_by_row(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        """A stream cannot be regrouped, so each point looks its tile's outlines up as lists.
-
-        One short list per tile is the rule; a tile with more outlines takes further lookups.
-        """
-        position = F.row_number().over(Window.partitionBy("_tile").orderBy("_key")) - 1
-        tiled = tiling.cover(self.outlines.withColumn("edges", shapes.edges("shape")))
-        lists = materialise(
-            with_formulas(tiled, _tile=_TILE)
-            .withColumn("part", F.floor(position / OUTLINES_PER_LIST))
-            .groupBy("_tile", "part")
-            .agg(F.collect_list(F.struct("_key", "edges")).alias("_shapes"))
+    def _locate_in_place(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Each point looks its tile's edges up as one list, so it is never regrouped."""
+        by_shape = self.entries.groupBy("_tile", "_key", "_min_x")
+        lists = (
+            by_shape.agg(F.collect_list("_edge").alias("edges"))
+            .groupBy("_tile")
+            .agg(F.collect_list(F.struct("_key", "_min_x", "edges")).alias("_shapes"))
         )
-        list_bytes = f"size(flatten(_shapes.edges)) * {EDGE_ENTRY_BYTES}L"
-        last_part, max_bytes = lists.agg(F.max("part"), F.sum(F.expr(list_bytes))).first()
-
-        inside = f"filter(_shapes, s -> {shapes.encloses_sql('s.edges', x, y)})"
-        lowest = F.least(self.key, F.expr(f"array_min({inside}._key)"))
+        inside = f"filter(_shapes, s -> {x} > s._min_x AND {shapes.encloses_sql('s.edges', x, y)})"
         points = points.withColumn(self.key, F.lit(None))
-        for size, part in itertools.product(self.tile_heights, range((last_part or 0) + 1)):
-            table = sized(lists.where(F.col("part") == part).drop("part"), max_bytes or 0)
-            tiled = with_formulas(points, _tile=_tile_of(x, y, size, size))
-            points = lookup(tiled, table, ["_tile"]).withColumn(self.key, lowest).drop("_shapes")
-        return points.drop("_tile")
+        for size in self.tile_heights.items():
+            tiled = with_formulas(points, _tile=_tile_of(x, y, *size))
+            listed = lookup(tiled, sized(lists, self.max_bytes), ["_tile"])
+            found = compute_once(listed, _lowest=F.expr(f"array_min({inside}._key)"))
+            points = found.withColumn(self.key, F.least(self.key, "_lowest")).select(points.columns)
+        return points
 
 
 def index_polygons(polygons: DataFrame, key: str, known_disjoint: bool = False) -> PolygonIndex:
@@ -204,7 +213,8 @@ def index_polygons(polygons: DataFrame, key: str, known_disjoint: bool = False)
         tile_height=tiling.by_octave({o: heights[s] for o, s in levels.size_by_octave.items()}),
     )
     copies = lookup(boxes.withColumnRenamed("_key", key), outlines, same_shape).select("_key", key)
-    return EdgeIndex(key, _edge_entries(outlines), max_bytes, extent, outlines, copies, heights)
+    few = sum(row.polygons for row in octaves) <= FEW_POLYGONS
+    return EdgeIndex(key, _edge_entries(outlines), max_bytes, extent, copies, heights, few)
 
 
 def _tile_of(x: str, y: str, width: float, height: float) -> str:

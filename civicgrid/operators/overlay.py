@@ -2,7 +2,8 @@
 
 No polygon is clipped. On a horizontal line, the length that two regions share is minus half the
 signed sum of the distances between their border crossings. Integrated over all heights, that makes
-the common area a sum over pairs of edges, exact for concave shapes and holes alike.
+the common area a sum over pairs of edges, exact for concave shapes and holes alike. Only
+edges level with each other count, so a detailed shape is cut into bands that many tasks share.
 """
 
 from pyspark.sql import DataFrame
@@ -14,22 +15,15 @@ from civicgrid.operators.polygons import with_bounds, with_centroid
 from civicgrid.operators.relational import with_formulas
 from civicgrid.sources.store import materialise
 
+EDGES_PER_BAND = 32
+
 
 def overlap_areas(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Both keys, ``overlap``, ``left_area`` and ``right_area`` for shapes whose boxes overlap.
 
     The layers must be on the same plane. Put the one with the simpler shapes on the left.
     """
-    left, right = _borders(left, left_key), _borders(right, right_key)
-    pairs = tiling.overlapping_boxes(left, right.select("key", *tiling.BOX_COLUMNS))
-    edge_pairs = (
-        pairs.join(right.select("key", "area", "edges"), F.col("b.key") == F.col("key"))
-        .selectExpr("a", "key", "area", "explode(edges) AS f")
-        .where("f.y1 < a.max_y AND f.y2 > a.min_y")
-        .selectExpr("*", "explode(a.edges) AS e")
-        .selectExpr("*", "greatest(e.y1, f.y1) AS low", "least(e.y2, f.y2) AS high")
-        .where("low < high")
-    )
+    edge_pairs = _level_edges(_borders(left, left_key), _borders(right, right_key))
 
     def gap(y: str) -> str:
         run = "({0}.x2 - {0}.x1) * (({1} - {0}.y1) / ({0}.y2 - {0}.y1))"
@@ -40,15 +34,41 @@ def overlap_areas(left: DataFrame, left_key: str, right: DataFrame, right_key: s
     return (
         with_formulas(edge_pairs, below=gap("low"), above=gap("high"))
         .groupBy(
-            F.col("a.key").alias(left_key),
+            F.col("left_key").alias(left_key),
             F.col("key").alias(right_key),
-            F.col("a.area").alias("left_area"),
+            "left_area",
             F.col("area").alias("right_area"),
         )
         .agg(F.expr(f"sum(-e.sign * f.sign * (high - low) * {mean_distance}) / 2 AS overlap"))
     )
 
 
+def _level_edges(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each pair of edges ``e`` and ``f`` of nearby shapes that span heights ``low`` to ``high``."""
+    bands = f"greatest(1, size(edges) div {EDGES_PER_BAND})"
+    right = with_formulas(right.where(tiling.HAS_AREA), band_height=f"(max_y - min_y) / {bands}")
+    pairs = tiling.overlapping_boxes(left, right.drop("edges")).selectExpr(
+        *(f"a.{name} AS left_{name}" for name in ("key", "area", "edges")),
+        *(f"b.{name} AS {name}" for name in ("key", "area", "band_height")),
+        "greatest(a.min_y, b.min_y) AS bottom",
+        "least(a.max_y, b.max_y) AS top",
+    )
+    visits = pairs.selectExpr("*", _bands("bottom", "top"))
+    right_edges = right.selectExpr("key", "band_height", "explode(edges) AS f")
+    listed = right_edges.selectExpr("key", "f", _bands("f.y1", "f.y2"))
+    return (
+        visits.join(listed.hint("merge"), ["key", "band"])
+        .where("f.y1 < top AND f.y2 > bottom")
+        .selectExpr("*", "explode(left_edges) AS e")
+        .selectExpr("*", "greatest(e.y1, f.y1) AS low", "least(e.y2, f.y2) AS high")
+        .where("low < high AND band = floor(low / band_height)")
+    )
+
+
+def _bands(low: str, high: str) -> str:
+    return f"explode(sequence(floor({low} / band_height), floor({high} / band_height))) AS band"
+
+
 def _borders(layer: DataFrame, key: str) -> DataFrame:
     """Each shape's box, area and edges; ``sign`` is 1 on eastern borders and -1 on western ones."""
     following = "ring[(i + 1) % size(ring)]"

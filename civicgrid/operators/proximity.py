@@ -9,18 +9,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicgrid.functions.numbers import sql_double
 from civicgrid.functions.sphere import GLOBE, MEAN_EARTH_RADIUS_M, Region, great_circle_m
 from civicgrid.operators.relational import lookup, sized, with_formulas
+from civicgrid.sources.store import materialise, materialise_measured, temporary_stages
 
 POSITION = ("longitude", "latitude")
 TARGET_POSITION = ("target_lon", "target_lat")
 
 # With more targets than this in one cell, a nearest search first tries a quarter of the radius.
 SPARSE_CELL = 4
+# With more than this, it descends through boxes instead, down to those of BOX_TARGETS or fewer.
+CROWDED_CELL = 128
+BOX_TARGETS = 16
 SMALLEST_CELL_M = 0.05
 
 # A generous size for all copies of one target in a hash table, not counting its key.
@@ -140,17 +144,19 @@ def nearest(points: DataFrame, targets: DataFrame, key: str, radius_m: float) ->
 def nearest_to_sites(sites: DataFrame, targets: DataFrame, key: str, radius_m: float) -> DataFrame:
     """The sites that have a target within ``radius_m``, with its ``key`` and ``distance_m``.
 
-    Sites must all be different rows. Ties go to the lowest key. Where targets are dense, smaller
-    radii are tried first and settle most sites after a few comparisons. The targets are read more
-    than once, so materialise them if they are costly to compute.
+    Sites must all be different rows. Ties go to the lowest key. No site is compared with a whole
+    crowd of targets, whether it lies in it or beside it. The targets are read more than once, so
+    materialise them if they are costly to compute.
     """
     spots = targets.where(GLOBE.contains(*TARGET_POSITION)).groupBy(*TARGET_POSITION)
     spots = spots.agg(F.min(key).alias(key))
-    radii, target_bytes = _search_radii(spots, key, radius_m)
+    crowd, target_bytes = _measure(spots, key, radius_m)
+    if crowd > CROWDED_CELL:
+        return _nearest_by_descent(sites, spots, key, radius_m)
 
     candidate = F.when(F.col("_cell").isNotNull(), F.struct(_distance().alias("distance_m"), key))
     searched = sites.where(GLOBE.contains()).withColumn("_best", F.lit(None))
-    for radius in radii:
+    for radius in (radius_m / 4, radius_m) if crowd > SPARSE_CELL else (radius_m,):
         grid = SphereGrid(radius)
         # Settled sites pass through under scattered keys, so that they do not pile up in one task.
         cell = F.when(F.isnull("_best"), grid.cell(*POSITION)).otherwise(F.xxhash64(*POSITION))
@@ -179,15 +185,52 @@ def _degrees(metres: float) -> float:
     return math.degrees(metres / MEAN_EARTH_RADIUS_M + 1e-12)
 
 
-def _search_radii(spots: DataFrame, key: str, radius_m: float) -> tuple[list[float], int]:
-    """Radii that grow fourfold up to ``radius_m``, and a bound on the bytes of a set of copies."""
-    radii, crowd = [radius_m], math.inf
-    while crowd > 16 * SPARSE_CELL:
-        crowd, target_bytes = _measure(spots, key, radii[0])
-        if crowd <= SPARSE_CELL or radii[0] <= SMALLEST_CELL_M:
-            break
-        radii.insert(0, radii[0] / 4)
-    return radii, target_bytes
+def _nearest_by_descent(sites: DataFrame, spots: DataFrame, key: str, radius_m: float) -> DataFrame:
+    """Branch and bound: one target stands for each crowded box, and boxes shrink fourfold.
+
+    A site opens a box only if something in it could beat the nearest target that it has seen.
+    """
+    side = 2.0 ** math.floor(math.log2(_degrees(radius_m) / 2))
+    inside, candidates, crowded = spots.withColumn("_parent", F.lit(0)), None, True
+    with temporary_stages(sites.sparkSession) as keep:
+        while crowded:
+            entries, inside, crowded = _stand_ins(inside, side)
+            diagonal = math.radians(1.5 * side) * MEAN_EARTH_RADIUS_M
+            if candidates is None:
+                offers = pairs_within(sites, entries, radius_m + diagonal)
+            else:
+                opened = candidates.dropna(subset=["_box"]).withColumn("_parent", F.col("_box"))
+                contents = opened.select(*sites.columns, "_parent").join(entries, "_parent")
+                offers = contents.withColumn("distance_m", _distance())
+                offers = offers.unionByName(candidates.where("_box IS NULL"))
+            seen = F.min("distance_m").over(Window.partitionBy(*sites.columns))
+            at_best = F.col("distance_m") - F.when(F.isnull("_box"), 0).otherwise(diagonal)
+            hopeful = offers.withColumn("_hopeful", at_best <= F.least(seen, F.lit(radius_m)))
+            candidates = materialise(hopeful.where("_hopeful").drop("_hopeful"))
+            side /= 4
+        best = candidates.groupBy(*sites.columns).agg(
+            F.min(F.struct("distance_m", key)).alias("_best")
+        )
+        return keep(best.select(*sites.columns, f"_best.{key}", "_best.distance_m"))
+
+
+def _stand_ins(spots: DataFrame, side: float) -> tuple[DataFrame, DataFrame, int]:
+    """Sort spots into boxes of ``side`` degrees.
+
+    Returns those of sparse boxes and one of each crowded ``_box``; then all spots of the crowded
+    boxes, which have become their ``_parent``; and the number of those.
+    """
+    box = F.xxhash64(*(F.floor(F.col(axis) / side) for axis in TARGET_POSITION))
+    boxed = spots.withColumn("_box", box)
+    boxes = boxed.groupBy("_box").agg(
+        F.count("*").alias("_spots"), F.min(F.struct(*spots.columns)).alias("_first")
+    )
+    can_split = F.lit(side > _degrees(SMALLEST_CELL_M))
+    full = materialise(boxes.where((F.col("_spots") > BOX_TARGETS) & can_split))
+    loose = lookup(boxed, full, ["_box"], "left_anti").withColumn("_box", F.lit(None))
+    packed = lookup(boxed, full, ["_box"], "left_semi").withColumn("_parent", F.col("_box"))
+    entries = full.select("_first.*", "_box").unionByName(loose)
+    return entries, *materialise_measured(packed.drop("_box"))
 
 
 def _measure(spots: DataFrame, key: str, side_m: float) -> tuple[int, int]:

@@ -36,13 +36,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def fits_broadcast(spark: SparkSession, max_bytes: float) -> bool:
+    """Whether a table of at most this size in memory may be broadcast."""
+    return max_bytes <= MEMORY_PER_FILE_BYTE * broadcast_limit(spark)
+
+
 def sized(table: DataFrame, max_bytes: float) -> DataFrame:
     """Mark a join input by a bound on its size in memory: broadcast if small, else shuffled.
 
     For exploded tables, which the planner takes to be no larger than their source.
     """
-    small = max_bytes <= MEMORY_PER_FILE_BYTE * broadcast_limit(table.sparkSession)
-    return table.hint("broadcast" if small else "merge")
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, max_bytes) else "merge")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
+from civicgrid.operators import overlay, proximity
 from civicgrid.operators.containment import index_polygons
 from civicgrid.operators.relational import broadcast_limit, latest_rows, lookup
 from civicgrid.plans import catchment, indexing, release, wind
-from tests.support import box, data_dir, executed_plan, layer
+from civicgrid.sources.keyed_table import KeyedTable
+from civicgrid.streaming.runner import accumulate
+from tests.support import box, data_dir, executed_plan, layer, ring
 
 
 @pytest.fixture
@@ -46,6 +52,65 @@ def test_a_hot_place_is_split_and_a_large_layer_not_broadcast(spark, large_clust
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def largest_task_share(rows) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def unit_squares(spark, count: int = 30):
+    squares = [[[box(x, y, x + 1, y + 1)]] for x in range(count) for y in range(count)]
+    return layer(spark, squares, "cell")
+
+
+def test_points_without_a_place_do_not_gather_in_one_task(spark, large_cluster, configure, skewed):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    points = skewed.withColumn("latitude", F.expr("IF(key = 0, NULL, latitude)"))
+    assert largest_task_share(index_polygons(unit_squares(spark), "cell").locate(points)) < 0.1
+
+
+def test_a_busy_tile_is_split_in_a_stream_that_keeps_totals(spark, large_cluster, skewed, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/in")
+    cells, plans = index_polygons(unit_squares(spark), "cell"), []
+
+    def summarise(batch):
+        plans.append(final_plan(cells.locate(batch)))
+        return cells.locate(batch).select("cell").distinct()
+
+    table = KeyedTable(spark, f"{tmp_path}/seen", ["cell"], "cell bigint", F.lit(0))
+    accumulate(stream, summarise, lambda seen: seen.distinct(), table, every=None)
+    assert "skew=true" in plans[0]
+
+
+def test_one_detailed_shape_is_overlaid_by_many_tasks(spark, large_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    turns = (math.tau * n / 4000 for n in range(4000))
+    circle = layer(
+        spark, [[[ring(*((15 + 14 * math.cos(t), 15 + 14 * math.sin(t)) for t in turns))]]]
+    )
+    borders = overlay._borders(unit_squares(spark), "cell"), overlay._borders(circle, "id")
+    assert largest_task_share(overlay._level_edges(*borders)) < 0.15
+
+
+def test_a_site_beside_a_dense_cluster_opens_little_of_it(spark, large_cluster, monkeypatch):
+    place = ("20 + id % 200 * 2e-5 AS target_lon", "id div 200 * 2e-5 AS target_lat")
+    targets = spark.range(40_000).selectExpr("id", *place)
+    sites = spark.range(200).selectExpr(
+        "id AS site", "19.998D AS longitude", "id * 2e-5 AS latitude"
+    )
+    kept, materialise = [], proximity.materialise
+
+    def counting(rows):
+        stored = materialise(rows)
+        kept.append(stored.count() if "site" in rows.columns else 0)
+        return stored
+
+    monkeypatch.setattr(proximity, "materialise", counting)
+    nearest = proximity.nearest_to_sites(sites, targets, "id", 500)
+    assert nearest.where("id = 200 * site").count() == 200
+    assert 0 < max(kept) < 200 * 300
+
+
 def test_the_latest_row_is_picked_before_the_shuffle(skewed):
     assert "1, Partial" in final_plan(latest_rows(skewed, ["key"], ["id"]))
 
@@ -62,11 +127,12 @@ def test_large_sheets_are_not_shuffled_to_meet_their_few_headers(spark, configur
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_the_catchment_box_reaches_the_scan(spark, configure):
+def test_the_catchment_is_one_scan_that_its_box_reaches(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(catchment.catchment_subsample(spark, data_dir()))
-    scans = [line for line in plan.splitlines() if "service_requests.parquet" in line]
-    assert scans and all("GreaterThanOrEqual(longitude" in scan for scan in scans)
+    above, _, below = plan.split("== Initial Plan ==")[0].partition("service_requests.parquet")
+    assert "GreaterThanOrEqual(longitude" in below.splitlines()[0]
+    assert "Exchange" not in above and "service_requests.parquet" not in below
 
 
 @pytest.mark.parametrize(
