@@ -1,41 +1,82 @@
-"""A valid polygon around each group of points, built from a fixed-size summary of the group."""
+"""A valid shape around a group of line segments: the outline of the grid cells they touch."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicgrid.functions.numbers import sql_double
+from civicgrid.functions.shapes import SHAPE_TYPE
 from civicgrid.functions.sphere import MEAN_EARTH_RADIUS_M
-from civicgrid.operators.relational import with_formulas
+from civicgrid.session import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def star_outlines(points: DataFrame, key: str, rays: int = 36, margin_m: float = 25.0) -> DataFrame:
-    """Each ``key`` with a ``shape`` that holds its points ``lon``, ``lat`` strictly inside.
+# Corners and cells of the grid are complex numbers, so a left turn is a multiplication by 1j.
+_SIDES = ((0, 1), (1, 1j), (1 + 1j, -1), (1j, -1j))
 
-    The outline has one corner on each of ``rays`` directions from the group's ``centre_lon`` and
-    ``centre_lat``, so it cannot cross itself. Each corner is pushed out until the points on both
-    sides of its ray are inside, and then by ``margin_m`` more.
+
+def cell_outlines(segments: DataFrame, key: str, cell_m: float = 25.0) -> DataFrame:
+    """Each ``key`` with a ``shape`` that holds its segments strictly inside.
+
+    A segment runs from ``lon1``, ``lat1`` to ``lon2``, ``lat2``. The shape follows them at a
+    distance of about ``cell_m`` and includes the ground that they enclose. Its rings are simple,
+    closed and counter-clockwise. A task sees only the distinct grid corners of one key.
     """
-    group = [key, "centre_lon", "centre_lat"]
-    angle = sql_double(2 * math.pi / rays)
-    offsets = with_formulas(
-        points,
-        east="(pmod(lon - centre_lon + 180, 360) - 180) * cos(radians(centre_lat))",
-        north="lat - centre_lat",
-    )
-    sector = f"floor(atan2(north, east) / {angle})"
-    reaches = (
-        offsets.selectExpr("*", f"explode(array({sector}, {sector} + 1)) AS ray")
-        .groupBy(*group, F.expr(f"int(pmod(ray, {rays})) AS ray"))
-        .agg(F.max(F.hypot("east", "north")).alias("degrees"))
-        .groupBy(*group)
-        .agg(F.map_from_entries(F.collect_list(F.struct("ray", "degrees"))).alias("reach"))
+    side = math.degrees(cell_m / MEAN_EARTH_RADIUS_M)
+    steps = f"(floor(greatest(abs(lon2 - lon1), abs(lat2 - lat1)) / {sql_double(side)}) + 1)"
+    nearest_corner = (
+        f"floor(({a}1 + ({a}2 - {a}1) * step / {steps}) / {sql_double(side)} + 0.5D) AS {name}"
+        for a, name in (("lon", "x"), ("lat", "y"))
     )
+    points = segments.selectExpr("*", f"explode(sequence(0L, {steps})) AS step")
+    corners = points.selectExpr(key, *nearest_corner).distinct()
+
+    def outline(group: pa.Table) -> pa.Table:
+        touched = group["x"].to_numpy() + 1j * group["y"].to_numpy()
+        cells = {corner - offset for corner in touched.tolist() for offset, _ in _SIDES}
+        shape = [[[{"x": v.real, "y": v.imag} for v in ring * side]] for ring in _shells(cells)]
+        return pa.table({key: group[key][:1], "shape": [shape]})
+
+    schema = f"{key} {dict(segments.dtypes)[key]}, shape {SHAPE_TYPE}"
+    return corners.groupBy(key).applyInArrow(outline, schema)
+
+
+def _shells(cells: set[complex]) -> list[np.ndarray]:
+    """The outermost rings around the cells, each reduced to its corners."""
+    rings = []
+    for loop in map(np.array, _loops(cells)):
+        turns = loop[2 * loop != np.roll(loop, 1) + np.roll(loop, -1)]
+        ring = np.append(turns, turns[0])
+        if (np.diff(ring.imag) * ring.real[:-1]).sum() > 0:
+            rings.append(ring)
+
+    def encloses(outer: np.ndarray, ring: np.ndarray) -> bool:
+        cell = ring[0] + np.sign(ring[1] - ring[0]) * (0.5 + 0.5j)
+        return (np.diff(outer.imag > cell.imag) & (outer.real[1:] > cell.real)).sum() % 2 == 1
+
+    return [ring for ring in rings if sum(encloses(other, ring) for other in rings) == 1]
+
 
-    margin = sql_double(math.degrees(margin_m / MEAN_EARTH_RADIUS_M))
-    length = f"(coalesce(reach[ray], 0D) / cos({angle} / 2) + {margin})"
-    ring = f"""transform(array_append(sequence(0, {rays - 1}), 0), ray -> struct(
-        centre_lon + {length} * cos(ray * {angle}) / cos(radians(centre_lat)) AS x,
-        centre_lat + {length} * sin(ray * {angle}) AS y))"""
-    return reaches.selectExpr(key, f"array(array({ring})) AS shape")
+def _loops(cells: set[complex]) -> Iterator[list[complex]]:
+    """The border as simple loops with the cells on their left. Diagonal neighbours stay apart."""
+    exits = defaultdict(list)
+    for cell in cells:
+        for offset, direction in _SIDES:
+            if cell - 1j * direction not in cells:
+                exits[cell + offset].append(direction)
+    for start in sorted(exits, key=lambda corner: (corner.real, corner.imag)):
+        path, heading = {start: None}, 0
+        while options := exits[corner := next(reversed(path))]:
+            heading = heading * 1j if heading * 1j in options else options[0]
+            options.remove(heading)
+            corner += heading
+            if corner in path:
+                loop = [path.popitem()[0]]
+                while loop[-1] != corner:
+                    loop.append(path.popitem()[0])
+                yield loop[::-1]
+            path[corner] = None

@@ -6,39 +6,53 @@ the blocks and exchanges only the costs on their borders. Once those stop improv
 lists every node. The result does not depend on the cut; good places only save passes.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicgrid.operators.relational import cut_into_blocks, top_rows
+from civicgrid.operators.relational import cut_into_blocks, sized, top_rows
 from civicgrid.session import ship_with_tasks
-from civicgrid.sources.store import materialise_measured
+from civicgrid.sources.store import discard, materialise, materialise_measured
 
 ship_with_tasks(__name__)
 
 BLOCK_EDGES = 50_000
+# A block that more sources enter is settled in several tasks, which bounds each one's result.
+SOURCES_PER_TASK = 256
+# The passes' improvements are kept apart until there are more than this many.
+MAX_UNMERGED = 12
 
 # A task works on as many sources at once as fit into a table of this many costs.
 _TABLE_CELLS = 4_000_000
+_KEY_BYTES = 64
 _FOUND_SCHEMA = "source bigint, node bigint, cost bigint, found_in bigint"
 
 
+def cut_graph(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Store a graph in blocks, for any number of calls of :func:`shortest_paths`.
+
+    ``edges`` has the integers ``src``, ``dst``, ``cost`` (0 or more) and a sort key ``place`` under
+    which connected edges tend to be close.
+    """
+    edges = edges.selectExpr("place", "src", "dst", "bigint(cost) AS cost")
+    return cut_into_blocks(edges, edges.columns, block_edges).drop("place")
+
+
 def shortest_paths(
-    edges: DataFrame,
+    blocks: DataFrame,
     starts: DataFrame,
     budget: int | None = None,
     nearest_only: bool = False,
-    block_edges: int = BLOCK_EDGES,
 ) -> DataFrame:
     """The least ``cost`` from each ``source`` to each ``node`` that it reaches within ``budget``.
 
-    ``edges`` has the integers ``src``, ``dst``, ``cost`` (0 or more) and a sort key ``place`` under
-    which connected edges tend to be close. ``starts`` has each ``source`` and its ``node``. With
-    ``nearest_only``, a node keeps just its cheapest source, the lowest of equals.
+    ``starts`` has each ``source`` and its ``node``. With ``nearest_only``, a node keeps just its
+    cheapest source, the lowest of equals. A pass shuffles and writes only the costs that it finds.
     """
-    edges = edges.selectExpr("place", "src", "dst", "bigint(cost) AS cost")
-    blocks = cut_into_blocks(edges, edges.columns, block_edges).drop("place")
+    keys = ["node"] if nearest_only else ["node", "source"]
     gates, unsettled = materialise_measured(_gates(blocks, starts), F.count_if("on_border"))
     # A block learns its border from loops that have no cost.
     loops = gates.where("on_border").selectExpr("node src", "node dst", "NULL cost", "gate_block")
@@ -49,21 +63,35 @@ def shortest_paths(
 
         seeds = paths.join(gates, "node").where("gate_block != found_in")
         seeds = seeds.selectExpr("gate_block AS block", "source", "node", "cost")
-        active = blocks.union(loops).join(seeds.select("block").distinct(), "block", "left_semi")
-        both = seeds.groupBy("block").cogroup(active.groupBy("block"))
-        return both.applyInArrow(settle, _FOUND_SCHEMA).withColumn("fresh", F.lit(True))
-
-    def cheapest(paths: DataFrame) -> DataFrame:
-        keys = ["node"] if nearest_only else ["node", "source"]
-        return top_rows(paths, keys, [F.col(c) for c in ("cost", "source", "fresh", "found_in")], 1)
-
-    best = cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in", "true fresh"))
+        turn = F.dense_rank().over(Window.partitionBy("block").orderBy("source"))
+        seeds = seeds.withColumn(
+            "turn", F.lit(0) if nearest_only else F.ceil(turn / SOURCES_PER_TASK)
+        )
+        tasks = seeds.select("block", "turn").distinct().toDF("block", "task")
+        active = blocks.union(loops).join(tasks, "block").groupBy("block", "task")
+        return seeds.groupBy("block", "turn").cogroup(active).applyInArrow(settle, _FOUND_SCHEMA)
+
+    def cheapest(*tables: DataFrame) -> DataFrame:
+        return top_rows(reduce(DataFrame.union, tables), keys, ["cost", "source", "found_in"], 1)
+
+    def settled(tables: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, tables).withColumn("found_in", F.lit(-1).cast("bigint"))
+
+    origins = fresh = cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in"))
+    improvements = []
     while unsettled:
-        found = extend(best.where("fresh"), border_only=True)
-        merged = cheapest(best.withColumn("fresh", F.lit(False)).union(found))
-        best, unsettled = materialise_measured(merged, F.count_if("fresh"))
-    found = extend(best.withColumn("found_in", F.lit(-1)), border_only=False)
-    return cheapest(best.union(found)).select("source", "node", "cost")
+        found, count = materialise_measured(extend(fresh, border_only=True))
+        asked = sized(found.select(*keys), count * _KEY_BYTES)
+        rivals = settled([origins, *improvements]).join(asked, keys, "left_semi")
+        better = cheapest(found, rivals.select(found.columns)).where("found_in >= 0")
+        fresh, unsettled = materialise_measured(better)
+        discard(found)
+        if len(improvements) > MAX_UNMERGED:
+            replaced, improvements = improvements, [materialise(cheapest(*improvements))]
+            discard(*replaced)
+        improvements.append(fresh)
+    best = cheapest(settled([origins, *improvements]))
+    return cheapest(best, extend(best, border_only=False)).select("source", "node", "cost")
 
 
 def _gates(blocks: DataFrame, starts: DataFrame) -> DataFrame:

@@ -1,31 +1,37 @@
 """Travel times and travel areas on a road network."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid import municipality
-from civicgrid.functions.sphere import GLOBE, z_order
+from civicgrid.functions.sphere import GLOBE, great_circle_m, z_order
 from civicgrid.operators import proximity
 from civicgrid.operators.components import with_component
-from civicgrid.operators.outlines import star_outlines
-from civicgrid.operators.paths import shortest_paths
+from civicgrid.operators.outlines import cell_outlines
+from civicgrid.operators.paths import BLOCK_EDGES, cut_graph, shortest_paths
 from civicgrid.operators.relational import lookup
 from civicgrid.sources.store import materialise
 
+# An outline lies up to this far from the road, so a road that is not driven to its end stops early.
+OUTLINE_MARGIN_M = 55.0
+
 
 @dataclass(frozen=True)
 class RoadNetwork:
     """Junctions and one-way edges, with the columns of ``road_nodes`` and ``road_edges``.
 
     Edges with a null or negative time are closed. A place belongs to the nearest junction within
-    ``snap_m``, and getting there costs nothing.
+    ``snap_m``, and getting there costs nothing. The graph is cut into blocks of ``block_edges``
+    once, however many searches follow.
     """
 
     nodes: DataFrame
     edges: DataFrame
     snap_m: float = municipality.ROAD_SNAP_METRES
+    block_edges: int = BLOCK_EDGES
 
     def snap(self, points: DataFrame) -> DataFrame:
         """Add each point's ``node_id`` and the ``distance_m`` to it; null without a junction."""
@@ -62,7 +68,7 @@ class RoadNetwork:
     def nearest_origin(self, origins: DataFrame, key: str) -> DataFrame:
         """Every junction with the integer ``key`` of the origin that reaches it first, or null."""
         starts = origins.selectExpr(f"{key} AS source", "node_id AS node")
-        found = shortest_paths(self._graph("left"), starts, nearest_only=True)
+        found = shortest_paths(self._blocks, starts, nearest_only=True)
         found = found.selectExpr("node AS node_id", f"source AS {key}", "cost AS travel_seconds")
         return self.nodes.select("node_id").join(found, "node_id", "left")
 
@@ -70,7 +76,7 @@ class RoadNetwork:
         """Every junction with the lowest id and the size of its piece of the network."""
         known = self.nodes.selectExpr("node_id AS dst")
         links = self._graph("inner").join(known, "dst", "left_semi")
-        members = with_component(self.nodes.select("node_id"), "node_id", links)
+        members = with_component(self.nodes.select("node_id"), "node_id", links, self.block_edges)
         totals = members.groupBy("component").agg(
             F.min("node_id").alias("island_id"), F.count("*").alias("island_nodes")
         )
@@ -79,11 +85,10 @@ class RoadNetwork:
     def travel_areas(self, origins: DataFrame, key: str, seconds: int) -> DataFrame:
         """Each origin's ``key`` and a valid ``shape`` around all the road that it reaches in time.
 
-        An edge that can be driven only partly counts that far.
+        An edge that can be driven only partly counts that far, but stops short of its far junction.
         """
-        road = self._driven_points(self._paths_from(origins, seconds), seconds)
-        centred = road.join(self._positions("source", "centre_lon", "centre_lat"), "source")
-        outlines = star_outlines(centred, "source").withColumnRenamed("source", "node_id")
+        road = self._driven_road(self._paths_from(origins, seconds), seconds)
+        outlines = cell_outlines(road, "source").withColumnRenamed("source", "node_id")
         return lookup(origins, outlines, ["node_id"], "inner").select(key, "shape")
 
     @property
@@ -96,6 +101,10 @@ class RoadNetwork:
         ends = usable.groupBy(F.col("from_node").alias("src"), F.col("to_node").alias("dst"))
         return ends.agg(F.min("travel_seconds").alias("cost"))
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return cut_graph(self._graph("left"), self.block_edges)
+
     def _graph(self, how: str) -> DataFrame:
         places = self.nodes.select(
             F.col("node_id").alias("src"), F.when(GLOBE.contains(), z_order()).alias("place")
@@ -108,20 +117,25 @@ class RoadNetwork:
 
     def _paths_from(self, origins: DataFrame, seconds: int) -> DataFrame:
         starts = origins.selectExpr("node_id AS source", "node_id AS node")
-        return shortest_paths(self._graph("left"), starts, budget=seconds)
-
-    def _driven_points(self, paths: DataFrame, seconds: int, steps: int = 4) -> DataFrame:
-        """The reached junctions, and points along the edges that leave them, per ``source``."""
-        onward = self._open_edges.join(self._positions("dst", "lon2", "lat2"), "dst")
-        onward = onward.selectExpr("src AS node", "cost AS edge_cost", "lon2", "lat2")
-        share = f"least(1D, try_divide({seconds} - cost, edge_cost)) * step / {steps}"
+        return shortest_paths(self._blocks, starts, budget=seconds)
+
+    def _driven_road(self, paths: DataFrame, seconds: int) -> DataFrame:
+        """Per ``source``, the driven part of each edge from a reached junction, as a segment."""
+        onward = self._open_edges.join(self._positions("dst", "far_lon", "far_lat"), "dst")
+        onward = onward.selectExpr("src AS node", "cost AS edge_cost", "far_lon", "far_lat")
+        length = great_circle_m("lon1", "lat1", "far_lon", "far_lat")
+        short_of_end = 1 - OUTLINE_MARGIN_M / F.greatest(length, F.lit(OUTLINE_MARGIN_M))
+        spare = seconds - F.col("cost")
+        partly = F.least(spare / F.col("edge_cost"), short_of_end)
         return (
             paths.join(self._positions("node", "lon1", "lat1"), "node")
             .join(onward, "node", "left")
-            .selectExpr("*", f"explode(sequence(0, {steps})) AS step")
+            .withColumn("share", F.when(F.col("edge_cost") > spare, partly).otherwise(1))
             .selectExpr(
                 "source",
-                f"lon1 + coalesce(pmod(lon2 - lon1 + 180, 360) - 180, 0D) * {share} AS lon",
-                f"lat1 + coalesce(lat2 - lat1, 0D) * {share} AS lat",
+                "lon1",
+                "lat1",
+                "lon1 + coalesce(pmod(far_lon - lon1 + 180, 360) - 180, 0D) * share AS lon2",
+                "lat1 + coalesce(far_lat - lat1, 0D) * share AS lat2",
             )
         )

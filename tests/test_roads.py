@@ -1,11 +1,12 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from civicgrid.operators.components import with_component
-from civicgrid.operators.paths import shortest_paths
+from civicgrid.operators.outlines import cell_outlines
+from civicgrid.operators.paths import cut_graph, shortest_paths
 from civicgrid.operators.roads import RoadNetwork
 from civicgrid.plans import roads, roads_sql
 from tests import brute_force
@@ -26,7 +27,7 @@ def tangle():
 def paths(spark, edges, starts, **options):
     table = frame(spark, [(*edge, edge[0]) for edge in edges], EDGES)
     starts = frame(spark, starts, "source bigint, node bigint")
-    return shortest_paths(table, starts, block_edges=180, **options)
+    return shortest_paths(cut_graph(table, block_edges=180), starts, **options)
 
 
 def open_roads() -> list[tuple]:
@@ -34,7 +35,9 @@ def open_roads() -> list[tuple]:
     return [edge for edge in edges if edge[2] is not None and edge[2] >= 0]
 
 
-def test_paths_within_a_budget_cross_blocks(spark, tangle):
+def test_paths_within_a_budget_cross_blocks(spark, tangle, monkeypatch):
+    monkeypatch.setattr("civicgrid.operators.paths.SOURCES_PER_TASK", 2)
+    monkeypatch.setattr("civicgrid.operators.paths.MAX_UNMERGED", 1)
     edges, starts = tangle
     expected = [
         (source, node, cost)
@@ -95,16 +98,33 @@ def test_road_islands(spark):
     assert_rows(roads.road_islands(spark, data_dir()), expected)
 
 
-def test_isochrones_are_valid_and_hold_mostly_what_is_reached(spark):
-    places = {n["node_id"]: (n["longitude"], n["latitude"]) for n in records("road_nodes")}
-    reached = {row[:2] for row in rows(run_sql(roads_sql.ROAD_REACH, data_dir()))}
-    enclosed = set()
-    for area in roads.isochrone_polygons(spark, data_dir()).collect():
+def test_every_isochrone_holds_all_that_is_reached_and_little_else(spark):
+    folder, reached = data_dir("sf0.1"), defaultdict(set)
+    places = {n["node_id"]: (n["longitude"], n["latitude"]) for n in records("road_nodes", "sf0.1")}
+    for suburb, node, _ in rows(run_sql(roads_sql.ROAD_REACH, folder)):
+        reached[suburb].add(node)
+    areas = roads.isochrone_polygons(spark, folder).collect()
+    assert len(areas) == len(reached)
+    for area in areas:
         outline = [(float(x), float(y)) for x, y in re.findall(r"([-\d.]+) ([-\d.]+)", area.wkt)]
-        assert outline[0] == outline[-1] and brute_force.area(outline) > 0
-        assert not brute_force.crosses_itself(outline)
+        assert outline[0] == outline[-1] and len(set(outline)) == len(outline) - 1
         shape = [[ring(*outline)]]
-        near = (n for n, (lon, _) in places.items() if area.min_x < lon < area.max_x)
-        enclosed |= {(area.suburb_id, n) for n in near if brute_force.contains(shape, places[n])}
-    assert reached <= enclosed
-    assert len(reached) >= 0.75 * len(enclosed)
+        across = (n for n, (lon, _) in places.items() if area.min_x < lon < area.max_x)
+        near = (n for n in across if area.min_y < places[n][1] < area.max_y)
+        enclosed = {n for n in near if brute_force.contains(shape, places[n])}
+        assert reached[area.suburb_id] <= enclosed
+        assert len(reached[area.suburb_id]) >= 0.75 * len(enclosed)
+
+
+def test_outlines_of_scattered_segments_are_simple_and_not_nested(spark):
+    rng = random.Random(7)
+    spots = [(key, rng.random() / 200, rng.random() / 200) for key in range(4) for _ in range(110)]
+    fence = brute_force.sides([(-0.002, -0.002), (0.007, -0.002), (0.007, 0.007), (-0.002, 0.007)])
+    segments = [(*spot, *spot[1:]) for spot in spots] + [(0, *a, *b) for a, b in fence]
+    schema = "id int, lon1 double, lat1 double, lon2 double, lat2 double"
+    shapes = dict(rows(cell_outlines(frame(spark, segments, schema), "id")))
+    assert len(shapes[0]) == 1 and len(shapes[1]) > 1
+    assert all(brute_force.contains(shapes[key], (x, y)) for key, x, y in spots)
+    for (shell,) in (polygon for shape in shapes.values() for polygon in shape):
+        corners = brute_force.corners(shell)
+        assert brute_force.area(corners) > 0 and not brute_force.crosses_itself(corners)
