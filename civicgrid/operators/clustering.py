@@ -2,8 +2,10 @@
 
 MLlib's k-means draws its starting centres per partition, so it changes with the way rows are
 stored. Here they are chosen by hash, and shares are whole numbers whose sums have no rounding.
+Every category has its own axis, and a profile lists only those that occur in its group.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 from civicgrid.session import ship_with_tasks
 from civicgrid.sources.store import materialise
 
+log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-# The commonest categories get an axis each. The others share one more, each with its own weight.
-OWN_AXES = 31
 FULL_SHARE = 2**26
+# Centres travel with every task and have a number per category, so more than this are refused.
+MAX_CATEGORIES = 100_000
 
 
 def cluster_by_mix(
@@ -28,78 +31,108 @@ def cluster_by_mix(
     clusters: int,
     min_rows: int = 1,
     attempts: int = 16,
-    max_passes: int = 8,
+    max_passes: int = 50,
 ) -> DataFrame:
     """Each group of at least ``min_rows`` rows, with its ``size`` and ``cluster_no``.
 
     Clusters are numbered from 1 in the order of their lowest group. All ``attempts`` advance in
-    the same passes over the data, and the tightest one wins.
+    the same passes over the data, and the tightest one wins. A fit that is still improving after
+    ``max_passes`` is used as it stands, with a warning.
     """
     profiles = _profiles(rows, group, category, min_rows)
-    distinct = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
-    seeds = np.array([row.profile for row in distinct.take(clusters * attempts)], dtype=float)
-    if not len(seeds):
+    labels = profiles.select(F.explode("profile.label")).distinct().take(MAX_CATEGORIES + 1)
+    if len(labels) > MAX_CATEGORIES:
+        raise ValueError(f"{category} has more than {MAX_CATEGORIES} values.")
+    if not labels:
         return profiles.select(group, "size", F.lit(1).alias("cluster_no"))
+    axes = np.sort(np.ravel(labels))
 
-    random = np.random.default_rng(0)
-    picks = [random.permutation(len(seeds))[:clusters] for _ in range(attempts)]
-    centres, best, best_score = seeds[np.array(picks)], None, -1.0
+    centres, best, best_score = _starting_centres(profiles, axes, clusters, attempts), None, -1.0
     for _ in range(max_passes):
-        sizes, sums = _cluster_totals(profiles, centres)
+        sizes, sums = _cluster_totals(profiles, axes, centres)
         means = sums / np.maximum(sizes, 1)[..., None]
         # The higher this is, the lower the squared distances to the clusters' means.
         scores = np.where(sizes.all(axis=1), (sums * means).sum(axis=(1, 2)), -1.0)
         if scores.max() <= best_score:
             break
         centres, best, best_score = means, centres[scores.argmax()], scores.max()
+    else:
+        log.warning("The clusters of %s had not settled after %d passes", group, max_passes)
 
     @F.arrow_udf("bigint")
     def nearest_centre(profile: pa.Array) -> pa.Array:
-        return pa.array(_nearest(_matrix(profile, best.shape[1]), best))
+        return pa.array(_nearest(*_entries(profile, axes), best))
 
     labelled = materialise(profiles.select(group, "size", nearest_centre("profile").alias("label")))
     in_order = labelled.groupBy("label").agg(F.min(group).alias(group)).orderBy(group)
-    labels = F.lit([row.label for row in in_order.take(clusters)])
-    number = F.array_position(labels, F.col("label")).cast("int")
+    numbered = F.lit([row.label for row in in_order.take(clusters)])
+    number = F.array_position(numbered, F.col("label")).cast("int")
     return labelled.select(group, "size", number.alias("cluster_no"))
 
 
 def _profiles(rows: DataFrame, group: str, category: str, min_rows: int) -> DataFrame:
-    label = F.xxhash64(category).alias("label")
-    counts = materialise(rows.groupBy(group, label).count())
-    totals = counts.groupBy("label").agg(F.sum("count").alias("count"))
-    common = [row.label for row in totals.orderBy(F.desc("count"), "label").take(OWN_AXES)]
+    counts = rows.groupBy(group, F.xxhash64(category).alias("label")).count()
+    grouped = counts.groupBy(group).agg(
+        F.sum("count").alias("size"),
+        F.sort_array(F.collect_list(F.struct("label", "count"))).alias("counts"),
+    )
+    share = f"struct(c.label AS label, bigint(c.count / size * {FULL_SHARE}) AS share)"
+    profiles = grouped.selectExpr(group, "size", f"transform(counts, c -> {share}) AS profile")
+    return materialise(profiles.where(F.col("size") >= min_rows))
+
+
+def _starting_centres(
+    profiles: DataFrame, axes: np.ndarray, clusters: int, attempts: int
+) -> np.ndarray:
+    """For each attempt, distinct profiles drawn by their squared distance from those before."""
+    distinct = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile")
+    drawn = distinct.limit(clusters * attempts).toArrow()["profile"].combine_chunks()
+    owner, axis, share = _entries(drawn, axes)
+    seeds = np.zeros((len(drawn), len(axes)))
+    seeds[owner, axis] = share
+    apart = np.array([((seeds - seed) ** 2).sum(axis=1) for seed in seeds])
 
-    own = [f"IF(label = {value}L, count, 0)" for value in common]
-    rest = F.when(F.col("label").isin(common), 0).otherwise(F.expr("pmod(label, 65536) + 32768"))
-    axes = [*(F.expr(f"sum({count})") for count in own), F.sum(rest * F.col("count")) / 65536]
-    profile = F.array(*((axis / F.sum("count") * FULL_SHARE).cast("bigint") for axis in axes))
-    grouped = counts.groupBy(group).agg(F.sum("count").alias("size"), profile.alias("profile"))
-    return materialise(grouped.where(F.col("size") >= min_rows))
+    random = np.random.default_rng(0)
+    picks = [[first] for first in random.integers(len(seeds), size=attempts)]
+    for chosen in picks * (min(clusters, len(seeds)) - 1):
+        odds = apart[chosen].min(axis=0)
+        chosen.append(random.choice(len(seeds), p=odds / odds.sum()))
+    return seeds[np.array(picks)]
 
 
-def _cluster_totals(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cluster_totals(
+    profiles: DataFrame, axes: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each attempt and centre, the number and the sum of the profiles nearest to it."""
-    attempts, clusters, axes = centres.shape
+    shape = (*centres.shape[:2], 1 + len(axes))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((attempts, clusters, 1 + axes), np.int64)
+        totals = np.zeros(shape, np.int64)
         for batch in batches:
-            points = _matrix(batch["profile"], axes)
-            counted = np.insert(points, 0, 1, axis=1)
-            for attempt in range(attempts):
-                np.add.at(totals[attempt], _nearest(points, centres[attempt]), counted)
-        yield pa.record_batch([np.arange(totals.size), totals.ravel()], names=["slot", "total"])
+            owner, axis, share = _entries(batch["profile"], axes)
+            for own_totals, own_centres in zip(totals, centres):
+                nearest = _nearest(owner, axis, share, own_centres)
+                np.add.at(own_totals, (nearest, 0), 1)
+                np.add.at(own_totals, (nearest[owner], 1 + axis), share)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
 
     partial = profiles.select("profile").mapInArrow(add_up, "slot bigint, total bigint")
-    slots = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
-    totals = slots["total"].to_numpy().reshape(attempts, clusters, 1 + axes)
+    slots, sums = partial.groupBy("slot").sum("total").toArrow().columns
+    totals = np.zeros(shape, np.int64)
+    totals.flat[slots.to_numpy()] = sums.to_numpy()
     return totals[..., 0], totals[..., 1:]
 
 
-def _matrix(profiles: pa.Array, axes: int) -> np.ndarray:
-    return profiles.flatten().to_numpy().reshape(-1, axes)
+def _entries(profiles: pa.ListArray, axes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each share in the profiles: its profile's number, its axis and its value."""
+    label, share = (field.to_numpy() for field in profiles.flatten().flatten())
+    owner = np.repeat(np.arange(len(profiles)), profiles.value_lengths())
+    return owner, np.searchsorted(axes, label), share
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2).argmin(axis=1)
+def _nearest(
+    owner: np.ndarray, axis: np.ndarray, share: np.ndarray, centres: np.ndarray
+) -> np.ndarray:
+    products = np.array([np.bincount(owner, share * centre[axis]) for centre in centres])
+    return ((centres**2).sum(axis=1, keepdims=True) - 2 * products).argmin(axis=0)

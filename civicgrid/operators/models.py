@@ -116,12 +116,12 @@ def impute_from_peers(
     # Whole millionths add up exactly, so taking a sensor's own share out again leaves no trace.
     ratio = F.try_divide(value, "_mean")
     scaled = lookup(readings, means, [sensor], "inner").withColumn(
-        "_own", F.when(ratio.between(0, 100), (ratio * 1e6).cast("bigint"))
+        "_own", F.when(ratio >= 0, (ratio * 1e6).try_cast("decimal(28)"))
     )
     moments = scaled.groupBy("date_time").agg(
         F.sum("_own").alias("_sum"), F.count("_own").alias("_count")
     )
-    others = F.expr("try_divide(_sum - coalesce(_own, 0), _count - int(_own IS NOT NULL)) / 1e6")
+    others = F.expr("try_divide((_sum - coalesce(_own, 0)) / 1e6, _count - int(_own IS NOT NULL))")
     estimate = F.greatest(F.col("_mean") * F.coalesce(others, F.lit(1.0)), F.lit(0.0))
     held_out = lookup(scaled.where(~is_training), moments, ["date_time"])
     return held_out.select(*readings.columns, estimate.alias(output))

@@ -13,6 +13,7 @@ PERCENTILES = (25, 50, 75, 95)
 RANK_ACCURACY = 1000
 DISTINCT_SKETCH_BITS = 14
 TRACKED_SITES = 10_000
+LEAST_SHARE = 4 / TRACKED_SITES
 
 # The tasks' frequency sketches are merged in this many groups first, not all in one place.
 MERGE_GROUPS = 512
@@ -50,11 +51,13 @@ def approx_frequent_sites(
     spark: SparkSession, data_dir: str, min_share: float = 0.0015
 ) -> DataFrame:
     """The coordinates that hold about ``min_share`` of all requests or more, such as defaults."""
+    if min_share < LEAST_SHARE:
+        raise ValueError(f"The sketch cannot find sites with a share below {LEAST_SHARE}.")
     # Doubles survive the trip through text exactly; adding 0 makes -0.0 the same site as 0.0.
     site = "concat_ws(' ', latitude + 0D, longitude + 0D)"
     sketch = f"approx_top_k_accumulate({site}, {TRACKED_SITES})"
     merged = f"approx_top_k_combine(part, {TRACKED_SITES})"
-    most = min(TRACKED_SITES, int(2 / min_share))
+    most = int(2 / min_share)
     located = read_table(spark, data_dir, "service_requests").where(is_located())
     return (
         located.groupBy(F.spark_partition_id() % MERGE_GROUPS)

@@ -161,3 +161,30 @@ def test_clusters_do_not_depend_on_how_rows_are_stored(spark):
     )
     two_mixes = cluster_by_mix(table.where("g < 3"), "g", "c", 4)
     assert_rows(two_mixes, [(0, 3, 1), (1, 3, 1), (2, 3, 2)])
+
+
+def test_planted_groups_are_found_among_many_rare_categories(spark, caplog):
+    common = spark.range(200 * 40).selectExpr("id div 40 AS cell", "id % 40 AS kind")
+    own = spark.range(200 * 24).selectExpr("id div 24 AS cell", "100 * (cell % 4 + 1) + id % 8")
+    noise = spark.range(200 * 3).selectExpr("id div 3", "pmod(xxhash64(id), 40)")
+    mixed = common.union(own).union(noise)
+    found = cluster_by_mix(mixed, "cell", "kind", 4).select("cell", "cluster_no")
+    assert_rows(found, [(cell, cell % 4 + 1) for cell in range(200)])
+    assert "had not settled" not in caplog.text
+    cluster_by_mix(mixed, "cell", "kind", 4, max_passes=1)
+    assert "had not settled" in caplog.text
+
+
+def test_a_peer_far_above_its_mean_still_counts(spark):
+    calm, storm = utc("2024-01-01"), utc("2024-01-02")
+    items = [("a", calm, 1.0), ("b", calm, 0.1), ("a", storm, None), ("b", storm, 20.0)]
+    wind = frame(spark, items, "station string, date_time timestamp, speed double")
+    imputed = models.impute_from_peers(
+        wind, "station", "speed", F.expr("speed <= 1 IS TRUE"), "guess"
+    )
+    assert_rows(imputed.select("station", "guess"), [("a", 200.0), ("b", 0.1)])
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="sketch"):
+        estimates.approx_frequent_sites(spark, data_dir(), min_share=1e-5)
