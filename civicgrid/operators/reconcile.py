@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.functions.numbers import finite
+from civicgrid.operators.relational import sized, top_rows
+from civicgrid.sources.store import materialise_measured
+
+# The size of a row's digest in a hash table.
+DIGEST_BYTES = 64
 
 
 def comparable(rows: DataFrame) -> list[Column]:
@@ -41,16 +46,21 @@ def compare_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def missing_rows(actual: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The distinct rows of ``actual`` that ``trusted`` lacks, in the columns that both have."""
-    shared = actual.select(*(name for name in actual.columns if name in trusted.columns))
-    numbers = [name for name, kind in shared.dtypes if kind == "double"]
-    as_written = (F.expr(f"max(IF(_left, `{name}`, NULL)) AS `_{name}`") for name in numbers)
-    return (
-        occurrences(shared, trusted.select(*shared.columns), *as_written)
-        .where("right_count = 0")
-        .withColumns({name: F.col(f"_{name}") for name in numbers})
-        .select(*shared.columns)
-    )
+    """The rows of ``actual`` that ``trusted`` lacks in the columns that both have, once each.
+
+    Only a 128-bit digest of each row is shuffled. The rows that fail are then fetched by it.
+    """
+    shared = [field for field in actual.schema if field.name in trusted.columns]
+    trusted = trusted.select(*(F.col(field.name).try_cast(field.dataType) for field in shared))
+    # The hash skips nulls, so each value comes with a mark that says whether it is one.
+    values = [part for value in comparable(trusted) for part in (value, value.isNull())]
+    digest = {f"_digest{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
+
+    own, known = (table.withColumns(digest) for table in (actual, trusted))
+    misses = occurrences(own.select(*digest), known.select(*digest)).where("right_count = 0")
+    misses, count = materialise_measured(misses.select(*digest))
+    failed = own.join(sized(misses, count * DIGEST_BYTES), [*digest], "left_semi")
+    return top_rows(failed, [*digest], [*digest], 1).select(*actual.columns)
 
 
 def column_drift(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid import municipality
@@ -11,13 +11,20 @@ from civicgrid.functions.sphere import is_located
 from civicgrid.functions.times import utc_quarter
 from civicgrid.municipality import NO_LOCATION_CELL, SERVICE_REGION
 from civicgrid.operators import proximity
-from civicgrid.operators.cells import assign_cells, coordinate_count, failed_joins, failure_report
+from civicgrid.operators.cells import (
+    assign_cells,
+    coordinate_count,
+    failed_joins,
+    failure_counts,
+    failure_report,
+)
 from civicgrid.operators.containment import PolygonIndex, index_polygons
 from civicgrid.operators.h3 import with_h3_cell
 from civicgrid.operators.reconcile import missing_rows
+from civicgrid.operators.relational import lookup
 from civicgrid.session import output_folder, timed
 from civicgrid.sources import request_csv, store
-from civicgrid.sources.tables import REQUEST_COLUMNS, read_control_copy, read_table
+from civicgrid.sources.tables import read_control_copy, read_table
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +61,15 @@ def publish_indexed(
     A failure rate above ``max_rate`` is logged as an error. If ``strict``, it also stops the job:
     the quarantine is there to inspect, and the previous indexed table stays current.
     """
-    quarantine = f"{output_dir}/failed_joins"
+    quarantine, seen = f"{output_dir}/failed_joins", Observation()
+    counted = indexed.observe(seen, *failure_counts(F.col("match_kind") == "polygon"))
     with store.new_version(indexed.sparkSession, f"{output_dir}/indexed_requests") as folder:
-        stored = store.write_parquet(indexed, folder)
+        stored = store.write_parquet(counted, folder)
         store.publish(failed_joins(stored).select(*POINT_COLUMNS), quarantine)
-        report = failure_report(stored, F.col("match_kind") == "polygon", max_rate=max_rate).first()
-        log.info("%d of %d located requests lie in no hexagon", report.failed, report.eligible)
-        if report.breached:
-            message = f"Join failure rate {report.failure_rate:.5f} > {max_rate}; see {quarantine}"
+        failed, eligible = seen.get["failed"], seen.get["eligible"]
+        log.info("%d of %d located requests lie in no hexagon", failed, eligible)
+        if eligible and failed / eligible > max_rate:
+            message = f"Join failure rate {failed / eligible:.5f} > {max_rate}; see {quarantine}"
             log.error(message)
             if strict:
                 raise JoinThresholdExceeded(message)
@@ -69,10 +77,11 @@ def publish_indexed(
 
 
 def publish_unreconciled(indexed: DataFrame, control: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``unreconciled_requests``: the indexed rows that the control copy lacks."""
-    missing = missing_rows(indexed, control).select(*REQUEST_COLUMNS)
+    """Write ``unreconciled_requests``: the indexed rows, with their cells, that the copy lacks."""
+    seen = Observation()
+    missing = missing_rows(indexed, control).observe(seen, F.count("*").alias("rows"))
     stored = store.publish(missing, f"{output_dir}/unreconciled_requests")
-    count = stored.count()
+    count = seen.get["rows"]
     log.log(logging.WARNING if count else logging.INFO, "The control copy lacks %d requests", count)
     return stored
 
@@ -126,12 +135,36 @@ def unmatched_requests(
 def request_h3_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's H3 cell at resolutions 8, 9 and 10, from its coordinates alone."""
     requests = read_table(spark, data_dir, "service_requests").select(*POINT_COLUMNS)
-    names = {resolution: f"h3_level{resolution}_index" for resolution in (8, 9, 10)}
-    for resolution, name in names.items():
-        requests = with_h3_cell(requests, name, resolution, SERVICE_REGION.contains())
-    unlocated = F.when(coordinate_count() == 0, NO_LOCATION_CELL)
-    cells = (unlocated.otherwise(cell_text(name)).alias(name) for name in names.values())
-    return requests.select("notification_number", *cells)
+    for resolution in (8, 9, 10):
+        requests = _with_computed_cell(requests, resolution)
+    return requests.drop("latitude", "longitude")
+
+
+def reconcile_request_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish ``cell_mismatches``: the indexed requests that the control copy does not confirm.
+
+    Each shows its cell beside the copy's, and the ``problem``: the copy is ``missing`` its number,
+    has another ``cell``, or differs only in ``other_columns``. A copy that comes without cells is
+    given those of its own coordinates.
+    """
+    key, cell = "notification_number", "h3_level8_index"
+    control = read_control_copy(spark, data_dir)
+    if cell not in control.columns:
+        control = _with_computed_cell(control, municipality.HEX_RESOLUTION)
+    indexed, control = map(store.materialise, (indexed_requests(spark, data_dir), control))
+    failed = missing_rows(indexed, control).select(*POINT_COLUMNS, cell, "match_kind")
+
+    cells = control.dropna(subset=[key]).groupBy(key, cell).count()
+    copies = cells.groupBy(key).agg(F.sum("count").alias("copy_rows"), F.min(cell).alias("lowest"))
+    compared = lookup(lookup(failed, copies, [key]), cells, [key, cell]).selectExpr(
+        *failed.columns,
+        "coalesce(copy_rows, 0) AS copy_rows",
+        "nvl2(copy_rows, nvl2(count, 'other_columns', 'cell'), 'missing') AS problem",
+        f"nvl2(count, {cell}, lowest) AS copy_index",
+    )
+    return store.publish(compared, f"{output_folder(spark, output_dir)}/cell_mismatches")
 
 
 def validate_cells_against_h3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +201,10 @@ def export_indexed_csv(
             F.max("notification_number").alias("last_number"),
         )
     )
+
+
+def _with_computed_cell(points: DataFrame, resolution: int) -> DataFrame:
+    name = f"h3_level{resolution}_index"
+    unlocated = F.when(coordinate_count() == 0, NO_LOCATION_CELL)
+    computed = with_h3_cell(points, name, resolution, SERVICE_REGION.contains())
+    return computed.withColumn(name, unlocated.otherwise(cell_text(name)))

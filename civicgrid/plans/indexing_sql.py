@@ -5,6 +5,8 @@ from civicgrid.plans.shared_sql import (
     LOCATED,
     REQUESTS,
     STORED_REQUESTS,
+    as_stored,
+    cleaned,
     h3_cells,
     inside,
     with_hexagon,
@@ -75,3 +77,22 @@ EXPORT_INDEXED_CSV = f"""
            min(notification_number) AS first_number,
            max(notification_number) AS last_number
     FROM ({INDEX_SERVICE_REQUESTS}) GROUP BY ALL"""
+
+_COPY = cleaned(as_stored("request_copy"))
+RECONCILE_REQUEST_CELLS = f"""
+    WITH copies AS MATERIALIZED (
+        SELECT c.*, if(coalesce(c.latitude, c.longitude) IS NULL, '0', cell) AS copy_cell
+        FROM {_COPY} c LEFT JOIN {h3_cells(8, _COPY)} USING (longitude, latitude)),
+    assigned AS MATERIALIZED ({REQUEST_CELLS}),
+    failed AS (
+        SELECT * EXCLUDE (match_kind) FROM {REQUESTS} JOIN assigned USING (notification_number)
+        EXCEPT FROM copies)
+    SELECT notification_number, r.latitude, r.longitude, h3_level8_index, match_kind,
+           count(c.notification_number) AS copy_rows,
+           CASE WHEN copy_rows = 0 THEN 'missing'
+                WHEN bool_or(copy_cell IS NOT DISTINCT FROM h3_level8_index) THEN 'other_columns'
+                ELSE 'cell' END AS problem,
+           if(problem = 'other_columns', h3_level8_index, min(copy_cell)) AS copy_index
+    FROM {STORED_REQUESTS} r JOIN assigned USING (notification_number)
+    SEMI JOIN failed USING (notification_number) LEFT JOIN copies c USING (notification_number)
+    GROUP BY 1, 2, 3, 4, 5"""

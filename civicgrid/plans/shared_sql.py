@@ -83,14 +83,14 @@ def with_hexagon(points: str) -> str:
         USING (longitude, latitude))"""
 
 
-def h3_cells(resolution: int) -> str:
+def h3_cells(resolution: int, requests: str = REQUESTS) -> str:
     """The H3 ``cell`` of each request position in the service region, one digit at a time."""
     return f"""(
         WITH RECURSIVE angles AS (
             SELECT DISTINCT longitude, latitude, radians(latitude) AS lat,
                    -0.230961644455383637::DOUBLE AS lat0,
                    radians(longitude) - 0.506495587332349035::DOUBLE AS dlon
-            FROM {REQUESTS} WHERE {IN_REGION}),
+            FROM {requests} WHERE {IN_REGION}),
         polar AS (
             SELECT longitude, latitude,
                    tan(acos(sin(lat0) * sin(lat) + cos(lat0) * cos(lat) * cos(dlon)))

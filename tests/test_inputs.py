@@ -46,7 +46,7 @@ def test_a_whole_run_from_published_files(spark, tmp_path):
     requests = [[v.strip() or None if isinstance(v, str) else v for v in r] for r in requests]
     delivery = [[n, *line[:15]] for n, line in enumerate([header, *requests, ["short"]])]
     write_csv(folders["service_requests"] / "requests.csv.gz", delivery)
-    requests[0][15] = "wrong"
+    assigned, requests[0][15] = requests[0][15], "wrong"
     write_csv(folders["request_copy"] / "copy.csv.gz", [line[:16] for line in [header, *requests]])
 
     for name, folder in folders.items():
@@ -58,6 +58,6 @@ def test_a_whole_run_from_published_files(spark, tmp_path):
     assert_matches_sql(counts.where(others), expected, str(data))
     assert dict(rows(counts))["indexed_requests"] == len(requests) and dict(rows(counts))["release"]
     unreconciled = store.read_published(spark, f"{tmp_path}/out/unreconciled_requests")
-    assert_rows(unreconciled, [requests[0][:15]])
+    assert_rows(unreconciled, [(*requests[0][:15], assigned, "polygon")])
     rejects = store.read_published(spark, f"{data}/service_requests_rejects")
     assert_rows(rejects, [("requests.csv", f"field_count in line {len(delivery)}")])

@@ -26,8 +26,16 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, folder, name):
+def test_job_equals_its_sql(spark, folder, name, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    open_writer = frame_type.write.fget
+
+    def recording_writer(rows):
+        plans.append(executed_plan(rows))
+        return open_writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
     result = JOBS[name](spark, folder)
     assert_matches_sql(result, restatement(JOBS[name]), folder)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in executed_plan(result)
+        assert operator not in "".join([*plans, executed_plan(result)])
