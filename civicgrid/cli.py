@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicgrid.municipality import CATCHMENT_STATION, CATCHMENT_SUBURB
 from civicgrid.plans import (
     catchment,
     estimates,
@@ -80,8 +81,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:28}  {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "run":
         jobs = args.only or tuple(workflow.JOB_OUTPUTS)
+        secret = args.secret_file and args.secret_file.read_text().strip()
+        choices = (jobs, args.strict, args.suburb, args.station, secret)
         workflow.run_all_with_restart(
-            _session(), args.data_dir, args.output_dir, jobs, args.strict
+            _session(), args.data_dir, args.output_dir, *choices
         ).show(truncate=False)
     elif args.command == "import":
         table = inputs.import_table(_session(), args.table, args.folder, args.data_dir)
@@ -111,6 +114,10 @@ def _job_options(parser: argparse.ArgumentParser, job: Callable, args: argparse.
         parser.error(f"{args.name} takes no secret")
     elif kinds.get("secret") is str:
         parser.error(f"{args.name} needs --secret-file")
+    if args.choose and "stations" not in kinds:
+        parser.error(f"{args.name} takes no choice of suburbs")
+    elif args.choose:
+        options["stations"] = dict(choice.partition("=")[::2] for choice in args.choose)
     for name, _, value in (setting.partition("=") for setting in args.set):
         if name in ("data_dir", "secret") or kinds.get(name) not in (str, int, float, bool):
             parser.error(f"{args.name} has no parameter {name} to set")
@@ -133,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir")
     run.add_argument("--only", action="append", choices=workflow.JOB_OUTPUTS)
     run.add_argument("--strict", action="store_true", help="stop if too many joins fail")
+    run.add_argument("--suburb", default=CATCHMENT_SUBURB, help="whose catchment is released")
+    run.add_argument("--station", default=CATCHMENT_STATION, help="part of its wind sheet headers")
+    run.add_argument("--secret-file", type=Path, help="the key for keyed pseudonyms")
 
     load = commands.add_parser("load", help="load a folder of further deliveries into tables")
     load.add_argument("kind", choices=LOADERS)
@@ -144,5 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir")
     job.add_argument("output_dir")
     job.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    job.add_argument("--choose", action="append", metavar="SUBURB=STATION")
     job.add_argument("--secret-file", type=Path, help="the key for keyed pseudonyms")
     return parser

@@ -11,6 +11,8 @@ SALT_PREFIX = "_*"
 SALT_SUFFIX = "*_"
 RECORD_HEADER = bytes.fromhex("00000010 00000001 00040009")
 
+KEYED_LENGTH = 16
+
 _SHA256_BLOCK_BYTES = 64
 
 
@@ -29,7 +31,9 @@ def compatible_pseudonym(
     return F.when(number.rlike(r"\A[0-9]{1,12}\z"), digest.substr(1, length))
 
 
-def keyed_pseudonym(spark: SparkSession, text: Column, secret: str, length: int = 16) -> Column:
+def keyed_pseudonym(
+    spark: SparkSession, text: Column, secret: str, length: int = KEYED_LENGTH
+) -> Column:
     """The first ``length`` hexadecimal digits of the HMAC-SHA256 of ``text`` under ``secret``.
 
     The key travels as the data of a one-row subquery. As a literal it would be printed with the

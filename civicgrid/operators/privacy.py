@@ -60,8 +60,11 @@ def generalise_location(
     return from_utm(snapped.drop("easting", "northing"), srid, ("grid_easting", "grid_northing"))
 
 
-def coarsen(requests: DataFrame, secret: str | None = None) -> DataFrame:
-    """Requests with only a pseudonym, six-hour time, whole-hour duration, labels and grid place."""
+def coarsen(requests: DataFrame, secret: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Requests with only a pseudonym, six-hour time, whole-hour duration, labels and grid place.
+
+    The columns to ``keep`` pass through as they are; drop private ones before publishing.
+    """
     number = F.col("notification_number")
     if secret is None:
         pseudonym = compatible_pseudonym(number)
@@ -69,6 +72,7 @@ def coarsen(requests: DataFrame, secret: str | None = None) -> DataFrame:
         pseudonym = keyed_pseudonym(requests.sparkSession, number, secret)
     created, completed = "creation_timestamp", "completion_timestamp"
     return generalise_location(requests).select(
+        *keep,
         pseudonym.alias("hash_id"),
         floor_hours(created, municipality.RELEASE_PERIOD_HOURS).alias("creation_timestamp_6h"),
         whole_hours_between(created, completed).alias("duration_to_completion_hours"),
@@ -78,14 +82,16 @@ def coarsen(requests: DataFrame, secret: str | None = None) -> DataFrame:
     )
 
 
-def release(coarse: DataFrame, mean_wind: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add six-hour mean wind to rows from :func:`coarsen` and keep only the release's columns.
+def release(
+    coarse: DataFrame, mean_wind: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Add mean wind to rows from :func:`coarsen`; returns the release's columns and ``keep``.
 
     An hourly reading is nearly unique within its period and would give the hour away.
     """
     hours = municipality.RELEASE_PERIOD_HOURS
     joined = attach_by_period(coarse, mean_wind, "creation_timestamp_6h", hours, by)
-    return joined.select(*RELEASE_COLUMNS)
+    return joined.select(*keep, *RELEASE_COLUMNS)
 
 
 def adaptive_grid(

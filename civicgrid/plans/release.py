@@ -31,13 +31,19 @@ from civicgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# A published placeholder that lets the keyed job be tried out. It protects nothing.
+# A published placeholder that lets the keyed jobs be tried out. It protects nothing.
 DEMO_SECRET = "demo-secret"
 
 ADAPTIVE_GRID_METRES = (500, 1000, 2000, 4000, 8000)
 LUMPED_COLUMNS = tuple(name for name in privacy.RELEASED_LABELS if name != "official_suburb")
 
 
+def warn_of_demo_secret(secret: str) -> None:
+    """Log a warning if a job was left with the placeholder secret."""
+    if secret == DEMO_SECRET:
+        log.warning("No secret was given, so anyone can recompute these pseudonyms")
+
+
 def station_mean_wind(
     spark: SparkSession, data_dir: str, station: str = CATCHMENT_STATION
 ) -> DataFrame:
@@ -102,8 +108,7 @@ def pseudonymise_compatible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymise_keyed(spark: SparkSession, data_dir: str, secret: str = DEMO_SECRET) -> DataFrame:
     """Each request number of the export and of the updates with its pseudonym under ``secret``."""
-    if secret == DEMO_SECRET:
-        log.warning("No secret was given, so anyone can recompute these pseudonyms")
+    warn_of_demo_secret(secret)
     exported, updated = (
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("source_table"), "notification_number"

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicgrid.functions.pseudonyms import KEYED_LENGTH
+from civicgrid.municipality import CATCHMENT_STATION, CATCHMENT_SUBURB
 from civicgrid.plans import hex_layer, indexing, release, reports
 from civicgrid.session import output_folder, timed
 from civicgrid.sources import store
@@ -27,10 +29,15 @@ def run_all_with_restart(
     output_dir: str | None = None,
     jobs: Sequence[str] = tuple(JOB_OUTPUTS),
     strict: bool = False,
+    suburb: str = CATCHMENT_SUBURB,
+    station: str = CATCHMENT_STATION,
+    secret: str | None = None,
 ) -> DataFrame:
     """Make those outputs of ``jobs`` that ``output_dir`` lacks; returns each one's row count.
 
-    A complete output is never made again, so use a new ``output_dir`` for new input.
+    The release is that of ``suburb``, with the wind of ``station`` and pseudonyms keyed by
+    ``secret``. A complete output is never made again, so use a new ``output_dir`` for new input or
+    settings.
     """
     output_dir = output_folder(spark, output_dir)
     wanted = [name for job in jobs for name in JOB_OUTPUTS[job]]
@@ -57,7 +64,7 @@ def run_all_with_restart(
         store.publish(cells, f"{output_dir}/directorate_map")
 
     def anonymise() -> None:
-        release.release_catchment_requests(spark, data_dir, output_dir)
+        release.release_catchment_requests(spark, data_dir, output_dir, suburb, station, secret)
 
     def draw_boxplot() -> None:
         store.publish(reports.duration_boxplot(output("release")), f"{output_dir}/release_boxplot")
@@ -71,6 +78,10 @@ def run_all_with_restart(
         "release": anonymise,
         "release_boxplot": draw_boxplot,
     }
+    if secret and "release" in wanted and store.versions(spark, f"{output_dir}/release"):
+        if not output("release").where(F.length("hash_id") < KEYED_LENGTH).isEmpty():
+            raise FileExistsError(f"{output_dir} already holds a release made without a secret.")
+
     for name in wanted:
         if store.versions(spark, f"{output_dir}/{name}"):
             log.info("Output %s is already complete", name)

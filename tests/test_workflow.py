@@ -5,7 +5,7 @@ import pytest
 from civicgrid import cli
 from civicgrid.plans import workflow, workflow_sql
 from civicgrid.sources import store
-from tests.support import assert_matches_sql, data_dir, records
+from tests.support import assert_matches_sql, assert_rows, data_dir, records
 
 
 def test_a_stopped_run_resumes_and_redoes_no_complete_output(spark, tmp_path, monkeypatch, caplog):
@@ -26,7 +26,8 @@ def test_a_stopped_run_resumes_and_redoes_no_complete_output(spark, tmp_path, mo
         assert_matches_sql(counts, workflow_sql.RUN_ALL_WITH_RESTART, folder)
 
     attempts = {table.name: len(list(table.iterdir())) for table in tmp_path.iterdir()}
-    assert attempts.pop("directorate_map") == 2 and set(attempts.values()) == {1}
+    assert set(attempts.values()) == {1}
+    assert [name for name in attempts if name.endswith("_archive")] == ["directorate_map_archive"]
     assert any(message.startswith("Output release took") for message in caplog.messages)
 
 
@@ -36,6 +37,20 @@ def test_one_main_job_runs_alone_from_the_command_line(spark, tmp_path, capsys):
     assert not (tmp_path / "release").exists()
 
 
+def test_a_run_takes_its_suburb_station_and_secret(spark, tmp_path):
+    (tmp_path / "key").write_text("a secret made up for the test")
+    folder, keyed = data_dir("sf0.001"), ["--only", "release", "--secret-file", f"{tmp_path}/key"]
+    cli.main(["run", folder, f"{tmp_path}/a", *keyed, "--station", "nowhere"])
+    released = spark.read.parquet(f"{tmp_path}/a/release")
+    assert_rows(released.selectExpr("length(hash_id)", "wind_dir_deg").distinct(), [(16, None)])
+    cli.main(["run", folder, f"{tmp_path}/b", *keyed, "--suburb", "NOWHERE"])
+    assert store.read_published(spark, f"{tmp_path}/b/release").isEmpty()
+
+    store.publish(spark.sql("SELECT '0123abcd' AS hash_id"), f"{tmp_path}/c/release")
+    with pytest.raises(FileExistsError):
+        cli.main(["run", folder, f"{tmp_path}/c", *keyed])
+
+
 def test_a_single_job_takes_parameters_from_the_command_line(spark, tmp_path):
     arguments = [data_dir("sf0.001"), str(tmp_path), "--set", "min_count=1000000"]
     cli.main(["job", "lump_rare_categories", *arguments])
