@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from civicgrid.functions.cell_ids import FINEST_RESOLUTION, centre_cell, digit_bit
 from civicgrid.functions.numbers import sql_double
+from civicgrid.functions.shapes import point
 from civicgrid.functions.sphere import GLOBE
 from civicgrid.operators.relational import compute_once, with_formulas
 
@@ -35,6 +36,12 @@ BASE_CELL_POSITION = (0, -1)
 # The step (a, b) from a parent's centre to its child, for the digits 0 to 6.
 DIGIT_STEPS = ((0, 0), (-1, -1), (0, 1), (-1, 0), (1, 0), (0, -1), (1, 1))
 
+# The steps from a cell's centre to its corners, counter-clockwise, in thirds.
+CORNER_THIRDS = ((2, 1), (1, 2), (-1, 1), (-2, -1), (-1, -2), (1, -1))
+
+# No point of a square is further from its middle, along a lattice axis, than this many sides.
+_MAX_STRETCH = 1.3
+
 # A lattice point travels as one number, a * 2**32 + b. Moving the origin by this many base cells
 # along both axes keeps a and b positive.
 _ORIGIN_SHIFT = 8
@@ -76,6 +83,50 @@ def with_h3_cell(
     return compute_once(staged, **{name: cell}).drop("_east", "_north", "_point", "_child", "_id")
 
 
+def cells_in_tiles(tiles: DataFrame, resolution: int) -> DataFrame:
+    """Each ``cell`` of some ground, with its ``longitude``, ``latitude`` and ``shape``.
+
+    The ground is given as distinct squares of ``tile_size`` degrees, by ``tile_column`` and
+    ``tile_row``. A cell comes from the one square that holds its centre, so none is listed twice.
+    """
+    azimuth = FACE_AZIMUTH - ODD_RESOLUTION_TURN * (resolution % 2)
+    spacing = BASE_SPACING / math.sqrt(7) ** resolution
+    # The lattice's two steps on the face, each as its way east and north.
+    (a_east, a_north), (b_east, b_north) = (
+        (spacing * math.sin(bearing), spacing * math.cos(bearing))
+        for bearing in (azimuth, azimuth - math.radians(120))
+    )
+
+    def in_degrees(da: Column | int, db: Column | int) -> tuple[Column, Column]:
+        # Whole thirds, so that neighbours compute bit-identical corners.
+        a, b = (3 * F.col("_a") + da) / 3, (3 * F.col("_b") + db) / 3
+        return _off_face(a * a_east + b * b_east, a * a_north + b * b_north)
+
+    middle = [(F.col(name) + 0.5) * F.col("tile_size") for name in ("tile_column", "tile_row")]
+    east, north, area = F.col("_east"), F.col("_north"), a_east * b_north - a_north * b_east
+    reach = F.ceil(F.radians("tile_size") * (_MAX_STRETCH / spacing))
+    lattice = _on_face(tiles, *middle)
+    along = {"_a": east * b_north - north * b_east, "_b": north * a_east - east * a_north}
+    for name, steps in along.items():
+        nearest = F.floor(steps / area + 0.5)
+        lattice = lattice.withColumn(name, F.explode(F.sequence(nearest - reach, nearest + reach)))
+
+    centres = compute_once(lattice, **dict(zip(("longitude", "latitude"), in_degrees(0, 0)))).where(
+        "tile_column = floor(longitude / tile_size) AND tile_row = floor(latitude / tile_size)"
+    )
+    corners = F.lit([list(corner) for corner in (*CORNER_THIRDS, CORNER_THIRDS[0])])
+    ring = F.transform(corners, lambda corner: point(*in_degrees(corner[0], corner[1])))
+    cells = with_h3_cell(centres.select("_a", "_b", "longitude", "latitude"), "cell", resolution)
+    return cells.select("cell", "longitude", "latitude", F.array(F.array(ring)).alias("shape"))
+
+
+def _off_face(east: Column, north: Column) -> tuple[Column, Column]:
+    """The longitude and latitude of a point on the face: the inverse of :func:`_on_face`."""
+    sin0, cos0 = math.sin(FACE_LATITUDE), math.cos(FACE_LATITUDE)
+    x, z = cos0 - north * sin0, sin0 + north * cos0
+    return F.degrees(FACE_LONGITUDE + F.atan2(east, x)), F.degrees(F.atan2(z, F.hypot(x, east)))
+
+
 def _on_face(points: DataFrame, lon: Column, lat: Column) -> DataFrame:
     """Add ``_east`` and ``_north``: the gnomonic projection about the face's centre."""
     sin0, cos0 = sql_double(math.sin(FACE_LATITUDE)), sql_double(math.cos(FACE_LATITUDE))

@@ -1,21 +1,25 @@
 """Profile, repair, reproject and combine the map layers."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
+from civicgrid.functions.cell_ids import cell_resolution, cell_text
 from civicgrid.functions.sphere import from_mercator, is_located, to_mercator
 from civicgrid.functions.text import canonical_name
 from civicgrid.municipality import METRIC_SRID, SERVICE_REGION
-from civicgrid.operators import polygons
+from civicgrid.operators import polygons, tiling
 from civicgrid.operators.containment import index_polygons
+from civicgrid.operators.h3 import cells_in_tiles
 from civicgrid.operators.overlay import overlap_areas
+from civicgrid.operators.relational import lookup
 from civicgrid.operators.utm import from_utm, to_utm
 from civicgrid.session import output_folder
-from civicgrid.sources import geojson, store
-from civicgrid.sources.tables import read_table
+from civicgrid.sources import files, geojson, shapefile, store
+from civicgrid.sources.tables import read_downloads, read_table
 
 LAYER_SRIDS = {
     "hex_polygons": 4326,
@@ -24,6 +28,9 @@ LAYER_SRIDS = {
     "service_requests": 4326,
 }
 
+# Cells are listed by squares of this size, so that tasks share even a very large suburb.
+COVER_TILE_DEGREES = 1 / 32
+
 
 def layer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per spatial layer with its feature count, geometry type and bounding box."""
@@ -121,3 +128,90 @@ def hex_suburb_overlay(
             F.try_divide("overlap", "right_area").alias("suburb_share"),
         )
     )
+
+
+def boundary_change_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The requests, and the open ones, that would pass from each suburb to each proposed one.
+
+    Proposed boundaries are the Web Mercator Shapefiles among the downloads. Those that cannot be
+    opened are listed in ``unreadable_archives``. The counts are published as ``boundary_changes``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    records = shapefile.read_records(read_downloads(spark, data_dir, ".zip"))
+    proposed = (
+        files.set_aside_unreadable(records, f"{output_dir}/unreadable_archives")
+        .where(F.col("srid") == LAYER_SRIDS["suburbs"])
+        .selectExpr("struct(file_name, record_no) proposal", "attributes.OFC_SBRB_N name", "shape")
+    )
+    suburbs = read_table(spark, data_dir, "suburbs")
+
+    x, y = to_mercator(F.col("longitude"), F.col("latitude"))
+    requests = read_table(spark, data_dir, "service_requests").where(is_located())
+    sites = requests.groupBy(x.alias("x"), y.alias("y")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.isnull("completion_timestamp")).alias("open_requests"),
+    )
+    for layer, key in ((suburbs, "suburb_id"), (proposed, "proposal")):
+        sites = index_polygons(layer, key).locate(store.materialise(sites), "x", "y")
+    totals = (F.sum(name).alias(name) for name in ("requests", "open_requests"))
+    moves = sites.groupBy("suburb_id", "proposal").agg(*totals)
+    named = lookup(lookup(moves, suburbs.drop("shape"), ["suburb_id"]), proposed, ["proposal"])
+    columns = ("suburb_id", "suburb_name", "proposal.*", "name AS proposed_name")
+    impact = named.selectExpr(*columns, "requests", "open_requests")
+    return store.publish(impact, f"{output_dir}/boundary_changes")
+
+
+def cover_suburbs_with_hexagons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resolutions: Sequence[int] = (8, 9, 10),
+) -> DataFrame:
+    """Publish ``hex_cover``: the H3 cells centred in a suburb, so that no hexagon file is needed.
+
+    The layer is line-delimited GeoJSON. Returns each cell as read back, with its bounds.
+    """
+    suburbs = read_table(spark, data_dir, "suburbs")
+    tiles = store.materialise(_ground_tiles(suburbs))
+    cells = reduce(DataFrame.union, (cells_in_tiles(tiles, level) for level in resolutions))
+    on_plane = dict(zip("xy", to_mercator(F.col("longitude"), F.col("latitude"))))
+    centres = store.materialise(cells.where(SERVICE_REGION.contains()).withColumns(on_plane))
+    features = (
+        index_polygons(suburbs, "suburb_id")
+        .within(centres, "x", "y")
+        .withColumnsRenamed({"longitude": "centroid_lon", "latitude": "centroid_lat"})
+        .withColumns({"index": cell_text("cell"), "resolution": cell_resolution("cell")})
+        .withColumn("geometry", geojson.polygon("shape"))
+    )
+    properties = {**geojson.HEX_PROPERTIES, "suburb_id": "bigint"}
+    with store.new_version(spark, f"{output_folder(spark, output_dir)}/hex_cover") as folder:
+        geojson.write_feature_lines(features, properties, folder)
+
+    written = geojson.read_feature_lines(spark, folder, properties)
+    return written.withColumn("shape", geojson.geometry_shape()).select(
+        F.col("index").alias("hex_index"),
+        "resolution",
+        "suburb_id",
+        "centroid_lat",
+        "centroid_lon",
+        *shapes.degree_bounds("shape"),
+    )
+
+
+def _ground_tiles(suburbs: DataFrame) -> DataFrame:
+    """The squares of the service region that some suburb's bounding box touches."""
+    west, south = from_mercator(F.col("min_x"), F.col("min_y"))
+    east, north = from_mercator(F.col("max_x"), F.col("max_y"))
+    boxes = polygons.with_bounds(suburbs).where(tiling.HAS_AREA)
+    clipped = boxes.select(
+        F.greatest(west, F.lit(SERVICE_REGION.west)).alias("min_x"),
+        F.greatest(south, F.lit(SERVICE_REGION.south)).alias("min_y"),
+        F.least(east, F.lit(SERVICE_REGION.east)).alias("max_x"),
+        F.least(north, F.lit(SERVICE_REGION.north)).alias("max_y"),
+        F.lit(COVER_TILE_DEGREES).alias("tile_size"),
+    )
+    tiles = tiling.cover(clipped.where(tiling.HAS_AREA)).drop(*tiling.BOX_COLUMNS).distinct()
+    # Each square stands for a thousand rows, which the planner cannot know.
+    return tiles.repartition(suburbs.sparkSession.sparkContext.defaultParallelism)

@@ -1,8 +1,11 @@
 """The tables behind the maps and charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicgrid.functions import shapes
 from civicgrid.functions.cell_ids import cell_ancestor, cell_resolution, cell_text
 from civicgrid.functions.numbers import class_number
 from civicgrid.functions.text import abbreviate
@@ -14,6 +17,8 @@ from civicgrid.operators.relational import lookup
 from civicgrid.operators.repeats import latest_nearby
 from civicgrid.plans.catchment import catchment_subsample
 from civicgrid.plans.indexing import indexed_requests, requests_in_hexagons
+from civicgrid.session import output_folder
+from civicgrid.sources import geojson, store
 from civicgrid.sources.tables import read_table
 
 # How directorates are shortened in the map's legend and on the box plot's axis, in this order.
@@ -26,12 +31,20 @@ CHART_ABBREVIATIONS = (
 # The map's classes of request counts, and the cells that a directorate must win to get a colour.
 MAP_COUNT_BREAKS = (0, 20, 100, 500, 2000, 4000)
 MAP_MIN_CELLS_WON = 40
+MAP_PROPERTIES = {
+    "hex_index": "string",
+    "directorate": "string",
+    "sr_count": "bigint",
+    "total_sr_poly": "bigint",
+    "prevalence": "bigint",
+    "count_class": "int",
+}
 
 DURATION = "duration_to_completion_hours"
 
 
-def directorate_map(indexed: DataFrame, hexagons: DataFrame) -> DataFrame:
-    """One row per hexagon with its most frequent directorate, request total and count class."""
+def directorate_map(indexed: DataFrame, hexagons: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each hexagon's columns to ``keep``, most frequent directorate, total and count class."""
     winners = summaries.dominant_category(indexed, "h3_level8_index", "directorate")
     label = F.when(F.col("prevalence") < MAP_MIN_CELLS_WON, "Other").otherwise(
         abbreviate(F.col("directorate"), MAP_ABBREVIATIONS)
@@ -44,7 +57,7 @@ def directorate_map(indexed: DataFrame, hexagons: DataFrame) -> DataFrame:
         "prevalence",
         class_number(F.col("total"), MAP_COUNT_BREAKS).alias("count_class"),
     )
-    return lookup(hexagons.select("hex_index"), cells, ["hex_index"])
+    return lookup(hexagons.select("hex_index", *keep), cells, ["hex_index"])
 
 
 def duration_boxplot(requests: DataFrame) -> DataFrame:
@@ -59,6 +72,33 @@ def hex_directorate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return directorate_map(indexed_requests(spark, data_dir), hexagons)
 
 
+def export_directorate_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the map table with its shapes as line-delimited GeoJSON, ready to be drawn.
+
+    Returns each feature as read back: its properties, its geometry as text, and that one's bounds.
+    """
+    hexagons = read_table(
+        spark, data_dir, "hex_polygons"
+    ).withColumn("shape", shapes.usable("shape"))
+    drawn = hexagons.select("hex_index", shapes.closed("shape").alias("shape"))
+    features = directorate_map(indexed_requests(spark, data_dir), drawn, keep=["shape"])
+    geometry = F.when(F.size("shape") > 0, geojson.multipolygon("shape"))
+    with store.new_version(spark, f"{output_folder(spark, output_dir)}/map_layer") as folder:
+        geojson.write_feature_lines(
+            features.withColumn("geometry", geometry), MAP_PROPERTIES, folder
+        )
+
+    written = geojson.read_feature_lines(spark, folder, MAP_PROPERTIES)
+    return written.withColumn("shape", geojson.geometry_shape()).select(
+        *MAP_PROPERTIES,
+        F.to_json("geometry").alias("geometry"),
+        F.size(F.array_distinct(shapes.vertices("shape"))).alias("distinct_vertices"),
+        *shapes.degree_bounds("shape"),
+    )
+
+
 def completion_time_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-scale box plot of the hours that each directorate takes to complete a request."""
     return duration_boxplot(_with_duration(read_table(spark, data_dir, "service_requests")))

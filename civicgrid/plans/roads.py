@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from civicgrid.functions import shapes
 from civicgrid.functions.sphere import is_located
 from civicgrid.municipality import CATCHMENT_SUBURB
+from civicgrid.operators.containment import index_polygons
+from civicgrid.operators.relational import lookup
 from civicgrid.operators.roads import RoadNetwork
 from civicgrid.plans.geography import suburb_centroids
 from civicgrid.plans.indexing import hexagons
+from civicgrid.sources.store import materialise
 from civicgrid.sources.tables import read_table
 
 ISOCHRONE_BREAKS_MINUTES = (0.0, 1.0, 2.0, 5.0)
@@ -49,6 +52,44 @@ def road_subsample(
     return roads.catchment(read_table(spark, data_dir, "service_requests"), origins, seconds)
 
 
+def catchment_method_agreement(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Per suburb, the requests that its travel area and the road tables both select, or only one.
+
+    ``agreement`` is the share that both select. Check it before the roads replace the routing
+    service. Each address is worked out once, however many requests it has.
+    """
+    roads, origins = _roads_and_origins(spark, data_dir)
+    areas = read_table(spark, data_dir, "travel_areas").where(F.col("isomax") <= seconds / 60)
+    requests = read_table(spark, data_dir, "service_requests").where(is_located())
+    sites = materialise(requests.groupBy("longitude", "latitude").count())
+    selection = ["suburb_id", *sites.columns]
+
+    in_area = lookup(index_polygons(areas, "area_id").pairs(sites), areas, ["area_id"], "inner")
+    by_road = roads.reached_points(sites, origins, "suburb_id", seconds)
+    counts = (
+        in_area.selectExpr(*selection, "true AS in_area")
+        .union(by_road.selectExpr(*selection, "false"))
+        .groupBy(*selection)
+        .agg(F.expr("any(in_area) AS area"), F.expr("any(NOT in_area) AS road"))
+        .groupBy("suburb_id")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE area AND road) AS in_both"),
+            F.expr("sum(count) FILTER (WHERE NOT road) AS area_only"),
+            F.expr("sum(count) FILTER (WHERE NOT area) AS road_only"),
+        )
+    )
+    return (
+        read_table(spark, data_dir, "suburbs")
+        .select("suburb_id", "suburb_name")
+        .join(areas.selectExpr("suburb_id", "true AS has_area").distinct(), "suburb_id", "left")
+        .join(origins.selectExpr("suburb_id", "true AS has_origin"), "suburb_id", "left")
+        .join(counts, "suburb_id", "left")
+        .fillna(False)
+        .fillna(0, counts.columns[1:])
+        .withColumn("agreement", F.expr("try_divide(in_both, in_both + area_only + road_only)"))
+    )
+
+
 def road_isochrone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each suburb's one-, two- and five-minute travel areas, as sets of hexagons."""
     roads, origins = _roads_and_origins(spark, data_dir)

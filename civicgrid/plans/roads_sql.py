@@ -5,6 +5,7 @@ from civicgrid.plans.shared_sql import (
     LOCATED,
     REQUESTS,
     STORED_REQUESTS,
+    inside,
     with_hexagon,
     with_nearest,
 )
@@ -48,3 +49,20 @@ ROAD_ISOCHRONE_CELLS = f"""
                  count(*) AS reached_nodes
           FROM ({_reach(300)}) JOIN {with_hexagon("road_nodes")} USING (node_id)
           WHERE hex_index IS NOT NULL GROUP BY ALL)"""
+
+CATCHMENT_METHOD_AGREEMENT = f"""
+    WITH areas AS (FROM travel_areas WHERE isomax <= 1),
+    by_area AS (
+        SELECT DISTINCT suburb_id, notification_number, 1 AS area
+        FROM {inside(REQUESTS, "areas", "area_id")}
+        JOIN {REQUESTS} USING (longitude, latitude) JOIN areas USING (area_id)),
+    either AS (
+        FROM by_area FULL JOIN ({ROAD_CATCHMENT_REQUESTS}) USING (suburb_id, notification_number))
+    SELECT suburb_id, suburb_name,
+           suburb_id IN (SELECT suburb_id FROM areas WHERE suburb_id IS NOT NULL) AS has_area,
+           suburb_id IN (SELECT suburb_id FROM ({SUBURB_ORIGINS})) AS has_origin,
+           count(area + travel_seconds) AS in_both,
+           count(area) - in_both AS area_only,
+           count(travel_seconds) - in_both AS road_only,
+           in_both / nullif(count(notification_number), 0) AS agreement
+    FROM suburbs LEFT JOIN either USING (suburb_id) GROUP BY suburb_id, suburb_name"""
