@@ -35,7 +35,8 @@ CUES = {
     "advert": r"^(?:advertisement|sponsored|anzeige|publicité|publicidad)\b",
     "comments": r"^(?:\d+ |reader )?(?:comments?|responses|replies|kommentare|commentaires"
     r"|comentarios)\b|^leave a (?:reply|comment)|\b(?:says|wrote):",
-    "related": r"^(?:related|read (?:more|next|also)|more (?:from|stories)|you m(?:ay|ight) also)\b",
+    "related": r"^(?:related|read (?:more|next|also)|more (?:from|stories)"
+    r"|you m(?:ay|ight) also)\b",
 }
 MAX_CUE_CHARS = 200
 SAME_PARENT, NESTED, APART = range(N_STEPS := 3)
@@ -84,7 +85,8 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
         side = "before" if at < story.first else "inside" if at < story.stop else "after"
         links = _tenths(block.link_chars, len(text))
         links_around = _tenths(
-            link_chars[parent.stop] - link_chars[parent.first], chars[parent.stop] - chars[parent.first]
+            link_chars[parent.stop] - link_chars[parent.first],
+            chars[parent.stop] - chars[parent.first],
         )
         features = [
             *context.tags,
@@ -168,9 +170,13 @@ def _find_story(
     def share(first: int, stop: int) -> float:
         return (before[stop] - before[first]) / max(before[-1], 1)
 
-    headlines = [at for at, block in enumerate(blocks) if eligible[at] and block.element.tag == "h1"]
+    headlines = [
+        at for at, block in enumerate(blocks) if eligible[at] and block.element.tag == "h1"
+    ]
     if not headlines:
-        holders = (e for e in reversed(elements) if e.tag not in _LEAF_TAGS and e.stop > e.first + 1)
+        holders = (
+            e for e in reversed(elements) if e.tag not in _LEAF_TAGS and e.stop > e.first + 1
+        )
         return None, next((e for e in holders if share(e.first, e.stop) > 0.55), elements[0])
     headline, _ = max(zip(headlines, [*headlines[1:], len(blocks)]), key=lambda run: share(*run))
     story = blocks[headline].element

@@ -69,7 +69,9 @@ class ChainModel:
         came_from = []
         for features, step in chain:
             from_off, from_on = self.transitions[step] if came_from else ((0, 0), (0, 0))
-            to_off, to_on = (off + from_off[0], on + from_on[0]), (off + from_off[1], on + from_on[1])
+            to_off, to_on = (
+                off + from_off[0], on + from_on[0]
+            ), (off + from_off[1], on + from_on[1])
             came_from.append((to_off[1] > to_off[0], to_on[1] > to_on[0]))
             off, on = max(to_off), max(to_on) + sum(self.weights.get(name, 0) for name in features)
         labels, label = [], on > off
@@ -84,7 +86,8 @@ def _marginals(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over all chains at once; ``by_place`` lists the items from second place on.
 
-    Returns each item's chance of ``True``, and that of each pair of its predecessor's and its label.
+    Returns each item's chance of ``True``, and that of each pair of its predecessor's and its
+    label.
     """
     forward = np.column_stack([np.zeros_like(scores), scores])
     edges = transitions + forward[:, None, :]

@@ -34,7 +34,7 @@ KEY_BITS = 63
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
-    """Vectors of equal ``label`` link when their cosine, in double precision, reaches ``threshold``.
+    """Vectors of equal ``label`` link when their double-precision cosine reaches ``threshold``.
 
     ``miss_rate`` bounds the chance of missing a pair exactly at the threshold; closer pairs are
     missed far less often. ``window`` is the number of neighbours compared on each side, and a task
@@ -70,7 +70,9 @@ class EmbeddingDedup:
                 .selectExpr("*", "size(embedding) AS dims", "monotonically_increasing_id() AS node")
             )
             linked = lookup(rows.where(takes_part), self._link(nodes, n_nodes), content)
-            alone = rows.where(~takes_part).selectExpr("*", "0L AS n_links", "vec_id AS component_id")
+            alone = rows.where(~takes_part).selectExpr(
+                "*", "0L AS n_links", "vec_id AS component_id"
+            )
             columns = ["vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"]
             return keep(linked.unionByName(alone).selectExpr(*columns))
 
@@ -99,7 +101,7 @@ class EmbeddingDedup:
         )
 
     def _places(self, nodes: DataFrame, n_nodes: int) -> DataFrame:
-        """Per node and pass, its ``rank`` and the ``first`` and ``last`` rank that it is to meet."""
+        """Per node and pass, its ``rank`` and the ``first`` and ``last`` rank that it meets."""
         (bits, passes), seed = self.schedule(n_nodes), self.seed
 
         @F.arrow_udf("array<bigint>")
@@ -108,7 +110,9 @@ class EmbeddingDedup:
 
         space = ["label", "dims"]
         keyed = nodes.select("node", "first_id", *space, keys("embedding").alias("keys"))
-        per_pass = materialise(keyed).selectExpr("*", "posexplode(keys) AS (pass, key)").drop("keys")
+        per_pass = materialise(keyed).selectExpr(
+            "*", "posexplode(keys) AS (pass, key)"
+        ).drop("keys")
         ranked = with_rank(per_pass, ["pass", *space, "key", "first_id"]).withColumns(
             {
                 "rank": F.col("rank") % max(n_nodes, 1),
@@ -117,7 +121,9 @@ class EmbeddingDedup:
         )
         run = ["pass", *space, "prefix"]
         runs = ranked.groupBy(*run).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        return lookup(ranked, materialise(runs.where(f"last - first > {self.window}")), run).selectExpr(
+        return lookup(
+            ranked, materialise(runs.where(f"last - first > {self.window}")), run
+        ).selectExpr(
             "node",
             "pass",
             "rank",
@@ -126,7 +132,7 @@ class EmbeddingDedup:
         )
 
     def _tiles(self, nodes: DataFrame, places: DataFrame) -> DataFrame:
-        """A copy of each node for every pair of blocks, ``low`` and ``high``, that it takes part in."""
+        """A copy of each node for every pair of blocks, ``low`` and ``high``, that needs it."""
         size = self.block_rows
         in_order = F.sort_array(F.collect_list(F.struct("pass", "rank", "first", "last")))
         placed = nodes.join(places.groupBy("node").agg(in_order.alias("places")), "node")

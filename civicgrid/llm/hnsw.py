@@ -66,7 +66,9 @@ class Graph:
         entry = np.zeros(len(nodes), np.int64)
         for level, size in reversed(list(enumerate(self.layer_sizes))):
             members = nodes[nodes < size]
-            found = self._search_layer(level, self.vectors[nodes], entry, beam if len(members) else 1)
+            found = self._search_layer(
+                level, self.vectors[nodes], entry, beam if len(members) else 1
+            )
             entry = found[:, 0]
             if len(members):
                 # The graph cannot lead to the rest of the batch yet, so those are offered directly.

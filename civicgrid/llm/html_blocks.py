@@ -15,7 +15,9 @@ BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video".split()
@@ -138,7 +140,9 @@ class _BlockParser(HTMLParser):
                 self._close(element.tag)
         if tag not in VOID_TAGS:
             parent = self._current
-            self._current = Element(tag, names, parent, len(self.blocks), open_link=parent.open_link)
+            self._current = Element(
+                tag, names, parent, len(self.blocks), open_link=parent.open_link
+            )
             self.elements.append(self._current)
             self._open[tag] += 1
 

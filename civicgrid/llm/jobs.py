@@ -29,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def is_held_out() -> Column:
-    """Marks the fifth of the documents whose language is never learned from; false without an id."""
+    """Marks the fifth of the documents whose label is never learned; false without an id."""
     return F.expr("crc32(cast(doc_id AS string)) % 5 <=> 0")
 
 

@@ -1,7 +1,9 @@
 """What the corpus jobs return, restated in plain SQL for DuckDB where SQL can say it."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 REPEATED_PASSAGES = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS list FROM documents),
@@ -12,7 +14,9 @@ windows AS (
     QUALIFY count(*) OVER ahead = 50
 ),
 repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
-covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, 1 AS cut FROM repeats)
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, 1 AS cut FROM repeats
+)
 SELECT doc_id, count(word) AS n_words, count(cut) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (cut IS NULL), '')) AS kept_sha256
 FROM split LEFT JOIN words USING (doc_id) LEFT JOIN covered USING (doc_id, place)
@@ -28,7 +32,9 @@ shingles AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = 5 OR place = 1
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 common AS (
     SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
@@ -50,7 +56,9 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS list
     FROM documents
 ),
-words AS (SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) - 1 AS place FROM split),
+words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) - 1 AS place FROM split
+),
 marked AS (
     SELECT doc_id, place, CASE
         WHEN word IN ('mit', 'apache') AND lead(word) OVER w = 'license' THEN word

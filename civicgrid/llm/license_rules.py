@@ -47,7 +47,11 @@ UNDER = "(?:licen[sc]ed|released|distributed|available|published) under (?:the )
 DENIALS = _tier(
     5,
     0.0,
-    (None, "gpl lgpl agpl mit bsd apache", f"(?:not|no longer|never) {UNDER}(?:[al]?gpl|mit|bsd|apache)"),
+    (
+        None,
+        "gpl lgpl agpl mit bsd apache",
+        f"(?:not|no longer|never) {UNDER}(?:[al]?gpl|mit|bsd|apache)",
+    ),
     (None, "general", f"(?:not|no longer|never) {UNDER}{GPL}"),
     (None, "incompatible compatible", f"(?:in)?compatible with the (?:{GPL}|gpl|mit|apache)"),
     (None, "incompatible compatible", "gpl (?:in)?compatible"),
@@ -184,11 +188,23 @@ CLAUSES = _tier(
     3,
     0.9,
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
-    ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "isc",
+        "hereby",
+        "distribute this software for any purpose with or without fee is hereby granted",
+    ),
     ("hpnd", "hereby", "its documentation for any purpose (?:and without fee )?is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "endorse", "may (?:not )?be used to endorse or promote products derived from this"),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "may (?:not )?be used to endorse or promote products derived from this",
+    ),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
@@ -196,7 +212,11 @@ CLAUSES = _tier(
     ("json", "evil", "the software shall be used for good not evil"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("artistic", "perl", "under the same terms as perl(?: 5)? itself"),
     ("ruby", "ruby", f"under the same (?:terms|{LIC}) as ruby"),
@@ -318,7 +338,11 @@ NOTICES = _tier(
     ("all-rights-reserved", "diritti", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,9} prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,9} prohibited",
+    ),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("proprietary", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("eula", "agreement", f"end user {LIC} agreement"),

@@ -111,7 +111,7 @@ def _locate(matches: DataFrame) -> DataFrame:
 
 
 def _suppress(matches: DataFrame, priorities: Sequence[int]) -> DataFrame:
-    """Add ``suppressed``, by one sweep from the left and one from the right instead of all pairs."""
+    """Add ``suppressed``, by one sweep from each side instead of comparing all pairs."""
     earlier = Window.partitionBy(*_ROW).rowsBetween(Window.unboundedPreceding, -1)
     from_left = earlier.orderBy("start", F.desc("priority"), F.desc("stop"), "number")
     from_right = earlier.orderBy(F.desc("start"))

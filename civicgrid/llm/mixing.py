@@ -48,9 +48,10 @@ class SourceMix:
             raise ValueError("A mix needs weights, and none of its numbers may be negative.")
 
     def plan(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, ``source``.
+        """Per row, the ``copies`` of it in the mix and the words ``taken`` thereby.
 
-        All but ``copies`` count words; the target is that of the row's source.
+        Also returns its ``doc_id`` and ``size``, and its ``source`` with that one's ``source_size``
+        and ``target``, all in words.
         """
         taken = (F.col("size") * F.col("copies")).alias("taken")
         columns = ["doc_id", "size", "source_size", "target", taken, "copies", "source"]

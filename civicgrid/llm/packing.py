@@ -36,9 +36,9 @@ def pack_documents(
     """Give every piece of every row's tokens a ``sequence_id`` and an ``offset`` in that sequence.
 
     A document is the ids of its whole ``text`` and then ``end_id``. Only one longer than
-    ``capacity`` is cut, into full pieces after a first that may be shorter. Also returns ``doc_id``,
-    ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids_crc32`` and, on
-    request, the ``ids`` themselves as little-endian unsigned 32-bit numbers.
+    ``capacity`` is cut, into full pieces after a first that may be shorter. Also returns
+    ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    ``ids_crc32`` and, on request, the ``ids`` themselves as little-endian unsigned 32-bit numbers.
 
     A null or empty text is one piece with the end id alone. Repeated rows are packed once each, a
     null id is carried along, and pieces of equal length take their slots in order of id. Other
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the ``ids`` of pieces packed ``with_ids``, and those pieces' ``lengths``."""
+    """Per ``sequence_id``, the ``ids`` of pieces packed ``with_ids``, and their ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -122,12 +122,16 @@ class _Page:
             case 5:
                 return f"<table><tr>{several('th', 2)}</tr><tr>{several('td', 5)}</tr></table>"
             case 6 | 7 if self._style != "opaque":
-                return self._part(self._random.choice(sorted(MARKUP.keys() - {"content", "header"})))
+                return self._part(
+                    self._random.choice(sorted(MARKUP.keys() - {"content", "header"}))
+                )
             case 8 | 9 | 10:
                 return self._kept(paragraph, self._sentence(1, 8), self._chance(0.1))
             case 11 if self._chance(0.6):
                 phrases = self._random.choice(list(STOCK_PHRASES.values()))
-                return self._kept(paragraph, f"{self._random.choice(phrases)} {self._sentence(1, 9)}")
+                return self._kept(
+                    paragraph, f"{self._random.choice(phrases)} {self._sentence(1, 9)}"
+                )
             case _:
                 return self._kept(paragraph, self._sentence(10, 110), self._chance(0.3))
 

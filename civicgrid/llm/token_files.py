@@ -37,7 +37,9 @@ ship_with_tasks(__name__)
 
 FREQUENCY_SCHEMA = "id bigint, frequency bigint"
 SHARD_SCHEMA = "shard int, shard_start bigint"
-_INDEX = "shard int, offset bigint, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens bigint"
+_INDEX = (
+    "shard int, offset bigint, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens bigint"
+)
 _PLAIN_SCHEMA = f"{_INDEX}, ids binary"
 BLOCK_SCHEMA = (
     f"{_INDEX}, lanes int, states binary, first_words array<bigint>, checksums array<bigint>,"
@@ -100,7 +102,9 @@ def read_token_files(
     return map_large_rows(wanted, lambda row: _documents(row, table, start, stop), DOCUMENT_SCHEMA)
 
 
-def _plain_blocks(docs: DataFrame, vocabulary: Broadcast, end_id: int, shard_bytes: int) -> DataFrame:
+def _plain_blocks(
+    docs: DataFrame, vocabulary: Broadcast, end_id: int, shard_bytes: int
+) -> DataFrame:
     """The blocks before entropy coding, which has to wait for the counts of the whole corpus."""
     schema = to_arrow_schema(StructType.fromDDL(_PLAIN_SCHEMA))
 

@@ -40,7 +40,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, with bytes that are not UTF-8 replaced, as tokenizers refuse them."""
+    """``doc_id`` and ``text``, with invalid UTF-8 replaced, as tokenizers refuse it."""
     return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
 
 

@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop the documents that lose every word."""
+    """Cut the passages that an earlier document has, and drop documents that lose every word."""
     whole_rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cut = remove_repeated_passages(whole_rows, jobs.PASSAGE_WORDS)
     n_chars = F.expr("if(n_removed > 0, length(text), row.n_chars)")

@@ -37,7 +37,9 @@ def test_groups_equal_brute_force_when_leaders_probe_repeatedly(spark, tangle, m
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(jaccard_join, "SLICE_POSTINGS", 5)
     sets = {doc_id: shingles(text, 1) for doc_id, text in tangle}
-    lowest = brute_force.lowest_linked(list(sets), [link[:2] for link in links(sets, Fraction(3, 4))])
+    lowest = brute_force.lowest_linked(
+        list(sets), [link[:2] for link in links(sets, Fraction(3, 4))]
+    )
     found = JaccardJoin(width=1, home_bytes=2000).groups(table(spark, tangle))
     assert_rows(found, [(doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets])
 
@@ -52,7 +54,9 @@ def test_pairs_equal_brute_force(spark, tangle):
 def test_odd_rows_and_a_crowd_that_is_not_paired_up(spark, monkeypatch):
     base, long = prose(1, 300), prose(2, 30_000)
     crowd = [(1000 + n, " ".join([*base[:n], f"own{n}", *base[n + 1 :]])) for n in range(300)]
-    odd = [(1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a\tB "), (6, "É"), (7, "é"), (None, "a b")]
+    odd = [
+        (1, None), (2, ""), (3, " \n"), (4, "A b"), (5, "a\tB "), (6, "É"), (7, "é"), (None, "a b")
+    ]
     odd += [(8, "x"), (8, "x"), (9, "y"), (9, "z")]
     odd += [(10, " ".join(long)), (11, " ".join(long[5000:])), (12, " ".join(long[:15_000]))]
 

@@ -74,6 +74,8 @@ def test_decoding_corrects_a_wrong_bit_weighs_by_reliability_and_flags_a_tie():
 def test_too_few_languages_to_tell_apart(spark, labels, answer):
     few = fit_language_model(table(spark, labels, LABELLED))
     docs = table(spark, [(1, "def"), (2, "42")])
-    assert_rows(identify_languages(docs, few).select("doc_id", "lang_pred"), [(1, answer), (2, "und")])
+    assert_rows(
+        identify_languages(docs, few).select("doc_id", "lang_pred"), [(1, answer), (2, "und")]
+    )
     assert_rows(keep_identified(docs, few).select("doc_id"), [(1,)])
     assert rows(identify_languages(table(spark, []), few)) == []

@@ -36,7 +36,9 @@ def test_notices_get_their_most_specific_label(spark):
         "Released under the MIT License.": ["mit"],
         "SPDX-License-Identifier: Apache-2.0": ["apache-2.0"],
         "GNU Lesser General Public License, version 2.1 or later": ["lgpl-2.1-or-later"],
-        "the GNU General\nPublic  LICENSE v3; All rights reserved": ["gpl-3.0", "all-rights-reserved"],
+        "the GNU General\nPublic  LICENSE v3; All rights reserved": [
+            "gpl-3.0", "all-rights-reserved"
+        ],
         "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
         "This is not licensed under the MIT license.": [],
         "Submit license forms mit der Post": [],
@@ -57,9 +59,13 @@ def test_suppression_equals_brute_force(spark):
 
 def test_base_phrases_in_odd_rows(spark):
     lesser = (4, "é Lesser General_Public-License")
-    docs = [(1, None), (2, ""), (None, "mit licenseé"), lesser, lesser, (4, "x MIT license " * 20_000)]
+    docs = [
+        (1, None), (2, ""), (None, "mit licenseé"), lesser, lesser, (4, "x MIT license " * 20_000)
+    ]
     found = scan_licenses(table(spark, docs)).drop("detections")
-    expected = [(doc_id, n, 0, None, None, "", "", 0.0) for doc_id, n in [(1, 0), (2, 0), (None, 2)]]
+    expected = [
+        (doc_id, n, 0, None, None, "", "", 0.0) for doc_id, n in [(1, 0), (2, 0), (None, 2)]
+    ]
     expected += [(4, 5, 1, 2, 2, "gpl", "gpl,lgpl", 0.85)] * 2
     assert_rows(found, [*expected, (4, 60_000, 20_000, 1, 59_998, "mit", "mit", 0.8)])
     assert rows(scan_licenses(table(spark, []))) == []

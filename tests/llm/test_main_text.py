@@ -18,7 +18,7 @@ from civicgrid.llm.page_layouts import labelled_pages
 from tests.llm.corpus import table
 from tests.support import assert_rows, data_dir, frame, records, rows
 
-ONE = "The council met on Tuesday and agreed, after a long debate, to mend the harbour wall at last."
+ONE = "The council met on Tuesday and agreed, after a long debate, to mend the harbour wall."
 TWO = "Work is to start in spring, and the road along the quay will be closed for about six weeks."
 STORY = f"<h1>Harbour wall</h1><p>{ONE}</p><p>{TWO}</p>"
 RANT = "I have lived here for forty years and nobody has ever asked me about that wall. " * 4
@@ -64,14 +64,17 @@ def test_the_job_finds_every_article_of_the_sample(spark):
 
 def test_blocks_hold_only_visible_text():
     page = """<title>t</title><script>var a = "</p><p>no";</script><![odd]><!-- no -->
-        <p> A&amp;B&#33;<br>c<b>d\n&nbsp;e<p hidden>no<p>f<svg><text>no</text></svg><li>g<li>&lt;h&gt;"""
+        <p> A&amp;B&#33;<br>c<b>d\n&nbsp;e<p hidden>no<p>f<svg><text>no</text></svg>
+        <li>g<li>&lt;h&gt;"""
     assert [block.text for block in parse_page(page)[0]] == ["A&B! cd e", "f", "g", "<h>"]
 
 
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
-        st.sampled_from(["<![", "<!", "<", "&#", "x y.", "<a href=x>", "<div hidden>", "&#9999999;"])
+        st.sampled_from(
+            ["<![", "<!", "<", "&#", "x y.", "<a href=x>", "<div hidden>", "&#9999999;"]
+        )
         | st.from_regex(r"</?(p|li|ul|td|tr|h1|main|nav|svg|body|script|hr)/?>", fullmatch=True)
     )
 )
@@ -90,7 +93,9 @@ def test_odd_rows(spark):
 
 def test_own_labels_teach_another_idea_of_the_article(spark):
     pages = [(f"<p>Story {n}</p><aside>Note {n}</aside>", f"Note {n}") for n in range(9)]
-    model = fit_extractor(frame(spark, [*pages, (None, None), ("", "")], "html string, text string"))
+    model = fit_extractor(
+        frame(spark, [*pages, (None, None), ("", "")], "html string, text string")
+    )
     assert main_text("<p>Story</p><aside>Note</aside>", model) == "Note"
 
 

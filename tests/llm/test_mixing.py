@@ -27,7 +27,9 @@ def docs() -> list[tuple]:
     counts = {"hot": 900, "Z": 20, "a": 150, "é": 400, "b": 300, None: 250}
     listed = [(" w" * draw.randrange(60), source) for source, n in counts.items() for _ in range(n)]
     listed += [(None, "silent"), ("", "silent"), ("w\n" * 20_000, "b")]
-    return [(n, *doc) for n, doc in enumerate(listed)] + [(None, "no id", "a"), (7, "x y", "hot")] * 3
+    return [
+        (n, *doc) for n, doc in enumerate(listed)
+    ] + [(None, "no id", "a"), (7, "x y", "hot")] * 3
 
 
 def test_sources_reach_their_targets_and_the_mix_follows_the_plan(spark, docs, monkeypatch):

@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     sample = [tuple(doc.values()) for doc in records("documents", "sf0.001")]
     first = next(words(doc[1]) for doc in sample if doc[2] == "en" and len(words(doc[1])) > 400)
-    own = [f"the {word}" for word in first[:100]]
+    own = [f"the {word}" for word in first[:90]]
     planted = {
         1000: "12345 ???",
         1001: None,
@@ -21,7 +21,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         1003: " ".join(own + first[100:180]),
     }
     added = [(doc_id, text, "en", None, len(text or "")) for doc_id, text in planted.items()]
-    docs = table(spark, [*sample, *added, added[-1], (None, "and the", None, None, None)], DOCUMENTS)
+    docs = table(
+        spark, [*sample, *added, added[-1], (None, "and the", None, None, None)], DOCUMENTS
+    )
 
     seen, columns = [], docs.columns
     for _, stage in corpus_pipeline.STAGES:

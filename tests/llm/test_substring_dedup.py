@@ -21,7 +21,9 @@ def kept_words(docs: list[tuple], window: int) -> list[tuple]:
         earlier = {passage for t in smaller for passage in windows(t)}
         starts = [at for at, passage in enumerate(windows(text)) if passage in earlier]
         gone = {at + step for at in starts for step in range(window)}
-        result.append((doc_id, [w for at, w in enumerate(words(text)) if at not in gone], len(gone)))
+        result.append(
+            (doc_id, [w for at, w in enumerate(words(text)) if at not in gone], len(gone))
+        )
     return ordered(result)
 
 
