@@ -1,9 +1,10 @@
 """An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
 With shingles ordered from rare to common, a set of ``n`` that is similar to another shares one of
-its first ``n - ceil(t * n) + 1`` shingles with it. With ``m - 1`` more it shares ``m`` (Wang, Li and
-Feng, "Can we beat the prefix filtering?", SIGMOD 2012). Every document picks the ``m`` of least
-estimated cost, and a pair is verified only if its prefixes match as often as the smaller ``m`` asks.
+its first ``n - ceil(t * n) + 1`` shingles with it, and that is where the two meet. With ``m - 1``
+more it shares ``m`` (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012). Every
+document picks the ``m`` of least estimated cost, and a pair is verified only if its lengthened
+prefixes match as often as the smaller ``m`` asks.
 
 Grouping does not list the pairs within a group. Equal sets become one node. Each prefix shingle's
 most central holder then probes the others, which connects a crowd of near copies in linear work.
@@ -28,15 +29,13 @@ from civicgrid.sources.store import materialise, materialise_measured, temporary
 
 ship_with_tasks(__name__)
 
-# Comparing one shingle of a candidate costs this much of what one match of prefixes does.
-VERIFICATION_COST = 0.05
 # All open pairs are probed once they are at most this many times the prefix entries.
 PAIRS_PER_POSTING = 32
 # A shingle's holders are probed in slices of about this many, so that tasks can share a long list.
 SLICE_POSTINGS = 512
 
 _DOCUMENTS = (
-    "doc_id bigint, text_key bigint, copies bigint, size bigint, set_key binary, matches bigint,"
+    "doc_id bigint, text_key bigint, copies bigint, size bigint, set_key binary, matches int,"
     " shingles array<bigint>"
 )
 
@@ -91,10 +90,10 @@ class JaccardJoin:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def _reaches_threshold(self, overlap: str) -> str:
-        """SQL for whether sets ``a`` and ``b`` link if they share ``overlap`` shingles."""
+    def _reaches_threshold(self, overlap: str, sizes: str = "a.size + b.size") -> str:
+        """SQL for whether two sets of these summed ``sizes`` link if they share ``overlap``."""
         part, whole = self._ratio
-        return f"({overlap}) * {part + whole} >= (a.size + b.size) * {part}"
+        return f"({overlap}) * {part + whole} >= ({sizes}) * {part}"
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         with temporary_stages(docs.sparkSession) as keep:
@@ -120,17 +119,16 @@ class JaccardJoin:
         return materialise(homes.applyInArrow(describe, _DOCUMENTS))
 
     def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, int]:
-        """One ``node`` per set that might link, with its ``prefix``; and all prefixes' length."""
+        """One ``node`` per set that might link, with its shortest ``prefix``; and the sum of those."""
         part, whole = self._ratio
         least_overlap = f"(size * {part} + {whole - 1}) div {whole}"
         sets = top_rows(documents.where("set_key IS NOT NULL"), ["set_key"], ["doc_id"], 1)
         nodes = sets.drop("text_key", "copies").selectExpr(
             "*",
             "monotonically_increasing_id() AS node",
-            "bigint(size(shingles)) AS shared",
-            f"slice(shingles, 1, int(size(shingles) - {least_overlap} + matches)) AS prefix",
+            f"int(size(shingles) - {least_overlap} + 1) AS prefix",
         )
-        return materialise_measured(nodes, F.sum(F.size("prefix")))
+        return materialise_measured(nodes, F.sum("prefix"))
 
     def _connect(self, sets: DataFrame, n_postings: int) -> DataFrame:
         """The sets with their ``component``. Leaders probe for as long as that halves the work."""
@@ -153,24 +151,27 @@ class JaccardJoin:
         """The prefix entries whose shingle several components hold, and the pairs left to probe.
 
         An entry is an ``outsider`` unless it is in its shingle's largest component, so every pair
-        from different components includes an outsider.
+        from different components includes an outsider. Entries too late in their set to link it with
+        even the smallest holder are left out, so near misses do not probe a crowd.
         """
         postings = _postings(sets)
         contested = (
             postings.groupBy("shingle", "component")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("shingle")
             .agg(
                 F.sum("count").alias("holders"),
                 F.max("count").alias("most"),
                 F.max_by("component", "count").alias("largest"),
+                F.min("size").alias("least_size"),
             )
             .where("holders > most")
         )
-        entries = lookup(postings, contested, ["shingle"], "inner")
+        hopeful = self._reaches_threshold("rest", "size + least_size")
+        entries = lookup(postings, contested, ["shingle"], "inner").where(hopeful)
         marked = entries.withColumn("outsider", F.expr("component != largest"))
         probes = F.sum(F.when(F.col("outsider"), F.col("holders").cast("double")))
-        return materialise_measured(marked.drop("most", "largest"), probes)
+        return materialise_measured(marked.drop("most", "largest", "least_size"), probes)
 
     def _all_candidates(self, postings: DataFrame) -> DataFrame:
         slices = f"(holders div {SLICE_POSTINGS} + 1)"
@@ -181,27 +182,25 @@ class JaccardJoin:
         return self._candidates(probes, listed, once)
 
     def _candidates(self, probes: DataFrame, postings: DataFrame, only: str = "true") -> DataFrame:
-        """The pairs of nodes from different components whose prefixes match often enough.
+        """The pairs of nodes from different components that meet early enough to link.
 
-        A match counts only if the shingles from there on could still make up the needed overlap.
+        From the first shingle that a linked pair shares, each set holds the whole overlap.
         """
-        needed = "least(a.matches, b.matches)"
-        in_reach = self._reaches_threshold(f"least(a.rest, b.rest) + {needed} - 1")
-        could_link = self._reaches_threshold("least(a.shared, b.shared)")
-        meet = "a.shingle <=> b.shingle AND a.component != b.component"
-        condition = F.expr(f"{meet} AND {only} AND {in_reach} AND {could_link}")
-        matches = probes.alias("a").join(postings.hint("merge").alias("b"), condition)
-        pairs = matches.selectExpr(
-            "least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst", f"{needed} AS needed"
-        )
-        return pairs.groupBy(*pairs.columns).count().where("count >= needed").select("src", "dst")
+        in_time = self._reaches_threshold("least(a.rest, b.rest)")
+        meet = f"a.shingle <=> b.shingle AND a.component != b.component AND {only} AND {in_time}"
+        met = probes.alias("a").join(postings.hint("merge").alias("b"), F.expr(meet))
+        return met.selectExpr("least(a.node, b.node) src", "greatest(a.node, b.node) dst").distinct()
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        whole = sets.select("node", F.struct("doc_id", "size", "shingles"))
+        """The links among the candidates. Only those whose prefixes match are compared in full."""
+        whole = sets.select("node", F.struct("doc_id", "size", "prefix", "matches", "shingles"))
         one_end = lookup(candidates, whole.toDF("src", "a"), ["src"], "inner")
         both_ends = lookup(one_end, whole.toDF("dst", "b"), ["dst"], "inner")
-        overlap = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("bigint")
-        links = compute_once(both_ends, overlap=overlap).where(self._reaches_threshold("overlap"))
+        lengthened = (F.expr(f"slice({s}.shingles, 1, {s}.prefix + {s}.matches - 1)") for s in "ab")
+        matching = F.size(F.array_intersect(*lengthened)) >= F.least("a.matches", "b.matches")
+        overlap = F.when(matching, F.size(F.array_intersect("a.shingles", "b.shingles")))
+        counted = compute_once(both_ends, overlap=overlap.cast("bigint"))
+        links = counted.where(self._reaches_threshold("overlap"))
         return links.selectExpr(
             "src AS place",
             "src",
@@ -214,8 +213,9 @@ class JaccardJoin:
 
 def _postings(sets: DataFrame) -> DataFrame:
     """One row per prefix ``shingle``, with the ``rest``: how many shingles follow, itself included."""
-    owner = ["node", "doc_id", "component", "size", "shared", "matches"]
-    entries = sets.select(*owner, F.posexplode("prefix").alias("position", "shingle"))
+    owner = ["node", "doc_id", "component", "size"]
+    prefixes = sets.selectExpr(*owner, "bigint(size(shingles)) shared", "slice(shingles, 1, prefix) own")
+    entries = prefixes.selectExpr("*", "posexplode(own) AS (position, shingle)")
     return entries.selectExpr(*owner, "shingle", "shared - position AS rest")
 
 
@@ -228,7 +228,7 @@ def _describe_sets(
     may_link = (shared >= np.maximum(least_overlap, 1)) & texts["doc_id"].is_valid().to_numpy()
     first, stop = sets.offsets[:-1], sets.offsets[1:]
 
-    matches = np.zeros(len(shared), np.int64)
+    matches = np.zeros(len(shared), np.int32)
     matches[may_link] = choose_matches(
         sets.holders, first[may_link], stop[may_link], least_overlap[may_link], max_matches
     )
@@ -250,12 +250,12 @@ def choose_matches(
 ) -> np.ndarray:
     """For each set ``first:stop``, the cheapest number of prefix matches to ask for, up to ``most``.
 
-    Probing costs a step for each other holder of a prefix shingle. Asking for ``m`` matches leaves
-    at most one candidate per ``m`` steps, and each candidate costs a pass over the set.
+    Every other holder of a prefix shingle is a hit, so at most one set per ``m`` hits can match ``m``
+    times. Each set that is met costs a pass over the prefix, and each that matches one over all.
     """
-    steps_before = offsets_of(holders - 1)
+    hits_before = offsets_of(holders - 1)
     matches = np.minimum(np.arange(1, most + 1), least_overlap[:, None])
-    steps = steps_before[(stop - least_overlap)[:, None] + matches] - steps_before[first, None]
-    candidates = np.minimum.accumulate(steps // matches, axis=1)
-    cost = steps + VERIFICATION_COST * (stop - first)[:, None] * candidates
+    ends = (stop - least_overlap)[:, None] + matches
+    left = np.minimum.accumulate((hits_before[ends] - hits_before[first, None]) // matches, axis=1)
+    cost = left[:, :1] * (ends - first[:, None]) + left * (stop - first)[:, None]
     return cost.argmin(axis=1) + 1
