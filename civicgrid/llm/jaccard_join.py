@@ -68,10 +68,12 @@ class JaccardJoin:
         return per_row.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """The rows, unchanged, that have their group's least id; once each if id and text repeat."""
+        """The rows, unchanged, with their group's least id; once each if id and text repeat."""
         key = ["doc_id", "text_key"]
         firsts = self._grouped(docs).where("doc_id <=> component_id").select(*key)
-        rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+        rows = docs.select(
+            "doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row")
+        )
         return top_rows(lookup(rows, firsts, key, "left_semi"), key, key, 1).select("row.*")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ class JaccardJoin:
         return materialise(homes.applyInArrow(describe, _DOCUMENTS))
 
     def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, int]:
-        """One ``node`` per set that might link, with its shortest ``prefix``; and the sum of those."""
+        """One ``node`` per set that might link, with its shortest ``prefix``; and their sum."""
         part, whole = self._ratio
         least_overlap = f"(size * {part} + {whole - 1}) div {whole}"
         sets = top_rows(documents.where("set_key IS NOT NULL"), ["set_key"], ["doc_id"], 1)
@@ -151,8 +153,8 @@ class JaccardJoin:
         """The prefix entries whose shingle several components hold, and the pairs left to probe.
 
         An entry is an ``outsider`` unless it is in its shingle's largest component, so every pair
-        from different components includes an outsider. Entries too late in their set to link it with
-        even the smallest holder are left out, so near misses do not probe a crowd.
+        from different components includes an outsider. Entries too late in their set to link it
+        with even the smallest holder are left out, so near misses do not probe a crowd.
         """
         postings = _postings(sets)
         contested = (
@@ -189,7 +191,8 @@ class JaccardJoin:
         in_time = self._reaches_threshold("least(a.rest, b.rest)")
         meet = f"a.shingle <=> b.shingle AND a.component != b.component AND {only} AND {in_time}"
         met = probes.alias("a").join(postings.hint("merge").alias("b"), F.expr(meet))
-        return met.selectExpr("least(a.node, b.node) src", "greatest(a.node, b.node) dst").distinct()
+        pairs = met.selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
+        return pairs.distinct()
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The links among the candidates. Only those whose prefixes match are compared in full."""
@@ -212,9 +215,11 @@ class JaccardJoin:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row per prefix ``shingle``, with the ``rest``: how many shingles follow, itself included."""
+    """One row per prefix ``shingle``, with the ``rest``: the set's shingles from there on."""
     owner = ["node", "doc_id", "component", "size"]
-    prefixes = sets.selectExpr(*owner, "bigint(size(shingles)) shared", "slice(shingles, 1, prefix) own")
+    prefixes = sets.selectExpr(
+        *owner, "bigint(size(shingles)) shared", "slice(shingles, 1, prefix) own"
+    )
     entries = prefixes.selectExpr("*", "posexplode(own) AS (position, shingle)")
     return entries.selectExpr(*owner, "shingle", "shared - position AS rest")
 
@@ -235,8 +240,8 @@ def _describe_sets(
     keys = [None] * len(shared)
     for row in np.flatnonzero(may_link):
         # A set with a shingle of its own equals no other, whatever its shared part is.
-        is_whole = shared[row] == sets.sizes[row]
-        content = sets.shingles[first[row] : stop[row]] if is_whole else texts["text"][row].as_buffer()
+        own = sets.shingles[first[row] : stop[row]]
+        content = own if len(own) == sets.sizes[row] else texts["text"][row].as_buffer()
         keys[row] = xxhash.xxh3_128_digest(content)
 
     kept = list_array(offsets_of(shared * may_link), sets.shingles[np.repeat(may_link, shared)])
@@ -248,10 +253,11 @@ def _describe_sets(
 def choose_matches(
     holders: np.ndarray, first: np.ndarray, stop: np.ndarray, least_overlap: np.ndarray, most: int
 ) -> np.ndarray:
-    """For each set ``first:stop``, the cheapest number of prefix matches to ask for, up to ``most``.
+    """For each set ``first:stop``, the cheapest number of prefix matches, up to ``most``.
 
-    Every other holder of a prefix shingle is a hit, so at most one set per ``m`` hits can match ``m``
-    times. Each set that is met costs a pass over the prefix, and each that matches one over all.
+    Every other holder of a prefix shingle is a hit, so at most one set per ``m`` hits can match
+    ``m`` times. Each set that is met costs a pass over the prefix, and each that matches one over
+    all.
     """
     hits_before = offsets_of(holders - 1)
     matches = np.minimum(np.arange(1, most + 1), least_overlap[:, None])

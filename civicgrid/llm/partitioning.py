@@ -10,10 +10,13 @@ from civicgrid.sources.store import materialise
 
 BLOCK_ROWS = 1 << 20
 
+# What a row costs a task besides its text, so that a flood of empty texts is dealt out too.
+ROW_BYTES = 48
+
 
 def parts_for_text(docs: DataFrame, part_bytes: int) -> int:
     """Into how many parts the ``text`` of ``docs`` must be dealt to give each ``part_bytes``."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     return total // part_bytes + 1
 
 

@@ -5,6 +5,8 @@ the last return the columns that they were given. The operators' docstrings say
 null, empty, repeated and very long rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from civicgrid.llm import jobs
 from civicgrid.llm.language_id import keep_identified
 from civicgrid.llm.packing import pack_documents
 from civicgrid.llm.substring_dedup import remove_repeated_passages
+from civicgrid.session import build_session
 from civicgrid.sources.store import discard, temporary_stages
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             discard(replaced)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the placed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

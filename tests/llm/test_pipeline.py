@@ -3,9 +3,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from civicgrid.llm.__main__ import main
 from civicgrid.sources.store import materialise
 from tests.llm.corpus import table, token_ids, words
-from tests.support import arrow_table, records, rows
+from tests.support import arrow_table, data_dir, records, rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -46,3 +47,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_table_passes_through_the_whole_run(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS), tmp_path / "documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    main(["page_texts", data_dir("sf0.001"), str(tmp_path)])
+    assert len(pq.read_table(tmp_path / "page_texts")) == len(records("pages", "sf0.001"))
