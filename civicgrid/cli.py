@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicgrid.municipality import CATCHMENT_STATION, CATCHMENT_SUBURB
 from civicgrid.plans import (
     catchment,
+    editions,
     estimates,
     geography,
     hex_layer,
@@ -38,6 +39,7 @@ JOB_MODULES = (
     roads,
     wind,
     release,
+    editions,
     reports,
     estimates,
     predictions,
