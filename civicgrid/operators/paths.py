@@ -6,6 +6,7 @@ the blocks and exchanges only the costs on their borders. Once those stop improv
 lists every node. The result does not depend on the cut; good places only save passes.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,6 +25,8 @@ BLOCK_EDGES = 50_000
 SOURCES_PER_TASK = 256
 # The passes' improvements are kept apart until there are more than this many.
 MAX_UNMERGED = 12
+# Up to this many active blocks are named in a filter, which lets the scan skip all others.
+MAX_LISTED_BLOCKS = 1000
 
 # A task works on as many sources at once as fit into a table of this many costs.
 _TABLE_CELLS = 4_000_000
@@ -31,78 +34,87 @@ _KEY_BYTES = 64
 _FOUND_SCHEMA = "source bigint, node bigint, cost bigint, found_in bigint"
 
 
-def cut_graph(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+@dataclass(frozen=True)
+class BlockedGraph:
+    """Stored ``edges`` with their ``block``, and as ``gates`` the blocks that each node is in."""
+
+    edges: DataFrame
+    gates: DataFrame
+    has_borders: bool
+
+    def entered_by(self, seeds: DataFrame) -> DataFrame:
+        """The edges of at least the seeds' blocks. Loops without a cost mark the border nodes."""
+        border = self.gates.where("on_border")
+        edges = self.edges.union(border.selectExpr("node src", "node dst", "NULL cost", "block"))
+        listed = seeds.select("block").distinct().take(MAX_LISTED_BLOCKS + 1)
+        if len(listed) > MAX_LISTED_BLOCKS:
+            return edges
+        return edges.where(F.col("block").isin([row.block for row in listed]))
+
+
+def cut_graph(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> BlockedGraph:
     """Store a graph in blocks, for any number of calls of :func:`shortest_paths`.
 
     ``edges`` has the integers ``src``, ``dst``, ``cost`` (0 or more) and a sort key ``place`` under
     which connected edges tend to be close.
     """
     edges = edges.selectExpr("place", "src", "dst", "bigint(cost) AS cost")
-    return cut_into_blocks(edges, edges.columns, block_edges).drop("place")
+    blocks = cut_into_blocks(edges, edges.columns, block_edges).drop("place")
+    ends = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
+    gates = ends.withColumn("on_border", F.count("*").over(Window.partitionBy("node")) > 1)
+    gates, on_borders = materialise_measured(gates, F.count_if("on_border"))
+    return BlockedGraph(blocks, gates, on_borders > 0)
 
 
 def shortest_paths(
-    blocks: DataFrame,
-    starts: DataFrame,
-    budget: int | None = None,
-    nearest_only: bool = False,
+    graph: BlockedGraph, starts: DataFrame, budget: int | None = None, nearest_only: bool = False
 ) -> DataFrame:
     """The least ``cost`` from each ``source`` to each ``node`` that it reaches within ``budget``.
 
     ``starts`` has each ``source`` and its ``node``. With ``nearest_only``, a node keeps just its
-    cheapest source, the lowest of equals. A pass shuffles and writes only the costs that it finds.
+    cheapest source, the lowest of equals. A pass reads only the blocks that paths have newly
+    entered, and shuffles and writes only the costs that it finds.
     """
     keys = ["node"] if nearest_only else ["node", "source"]
-    gates, unsettled = materialise_measured(_gates(blocks, starts), F.count_if("on_border"))
-    # A block learns its border from loops that have no cost.
-    loops = gates.where("on_border").selectExpr("node src", "node dst", "NULL cost", "gate_block")
-
-    def extend(paths: DataFrame, border_only: bool) -> DataFrame:
-        def settle(seeds: pa.Table, block: pa.Table) -> pa.Table:
-            return _settle_block(seeds, block, budget, nearest_only, border_only)
-
-        seeds = paths.join(gates, "node").where("gate_block != found_in")
-        seeds = seeds.selectExpr("gate_block AS block", "source", "node", "cost")
-        turn = F.dense_rank().over(Window.partitionBy("block").orderBy("source"))
-        seeds = seeds.withColumn(
-            "turn", F.lit(0) if nearest_only else F.ceil(turn / SOURCES_PER_TASK)
-        )
-        tasks = seeds.select("block", "turn").distinct().toDF("block", "task")
-        active = blocks.union(loops).join(tasks, "block").groupBy("block", "task")
-        return seeds.groupBy("block", "turn").cogroup(active).applyInArrow(settle, _FOUND_SCHEMA)
+
+    def seeds_of(paths: DataFrame) -> DataFrame:
+        nth_source = F.dense_rank().over(Window.partitionBy("block").orderBy("source"))
+        turn = F.lit(0) if nearest_only else F.ceil(nth_source / SOURCES_PER_TASK)
+        return paths.join(graph.gates, "node").where("block != found_in").withColumn("turn", turn)
+
+    def extend(seeds: DataFrame, edges: DataFrame, border_only: bool) -> DataFrame:
+        def settle(own_seeds: pa.Table, block: pa.Table) -> pa.Table:
+            return _settle_block(own_seeds, block, budget, nearest_only, border_only)
+
+        tasks = seeds.select("block", "turn").distinct().toDF("own_block", "own_turn")
+        copies = edges.join(tasks, F.expr("block = own_block")).drop("block").groupBy(tasks.columns)
+        return seeds.groupBy("block", "turn").cogroup(copies).applyInArrow(settle, _FOUND_SCHEMA)
 
     def cheapest(*tables: DataFrame) -> DataFrame:
         return top_rows(reduce(DataFrame.union, tables), keys, ["cost", "source", "found_in"], 1)
 
-    def settled(tables: list[DataFrame]) -> DataFrame:
+    def settled(*tables: DataFrame) -> DataFrame:
         return reduce(DataFrame.union, tables).withColumn("found_in", F.lit(-1).cast("bigint"))
 
     origins = fresh = cheapest(starts.selectExpr("source", "node", "0L cost", "-1L found_in"))
-    improvements = []
+    improvements, unsettled = [], graph.has_borders
     while unsettled:
-        found, count = materialise_measured(extend(fresh, border_only=True))
+        seeds = materialise(seeds_of(fresh))
+        found, count = materialise_measured(extend(seeds, graph.entered_by(seeds), True))
         asked = sized(found.select(*keys), count * _KEY_BYTES)
-        rivals = settled([origins, *improvements]).join(asked, keys, "left_semi")
+        rivals = settled(origins, *improvements).join(asked, keys, "left_semi")
         better = cheapest(found, rivals.select(found.columns)).where("found_in >= 0")
         fresh, unsettled = materialise_measured(better)
-        discard(found)
+        discard(seeds, found)
         if len(improvements) > MAX_UNMERGED:
             replaced, improvements = improvements, [materialise(cheapest(*improvements))]
             discard(*replaced)
         improvements.append(fresh)
-    best = cheapest(settled([origins, *improvements]))
-    return cheapest(best, extend(best, border_only=False)).select("source", "node", "cost")
-
-
-def _gates(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """Where paths enter each block: at nodes that it shares with another, and at starts."""
-    ends = blocks.selectExpr("block AS gate_block", "explode(array(src, dst)) AS node")
-    return (
-        ends.distinct()
-        .withColumn("on_border", F.count("*").over(Window.partitionBy("node")) > 1)
-        .join(starts.selectExpr("node", "true AS is_start").distinct(), "node", "left")
-        .where("on_border OR is_start")
-    )
+
+    best = cheapest(settled(origins, *improvements)) if improvements else origins
+    seeds = seeds_of(best)
+    edges = graph.entered_by(seeds) if graph.has_borders else graph.edges
+    return cheapest(best, extend(seeds, edges, False)).select("source", "node", "cost")
 
 
 def _settle_block(
