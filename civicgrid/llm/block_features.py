@@ -1,7 +1,8 @@
 """What the extractor sees of a leaf block: its ancestors, its place on the page and its text."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,7 +16,8 @@ ship_with_tasks(__name__)
 PART_WORDS = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toc toolbar"
     " topnav subnav tabs skip",
-    "header": "header masthead banner topbar logo branding",
+    "header": "header",
+    "masthead": "masthead banner topbar logo branding",
     "footer": "footer foot contentinfo copyright legal colophon",
     "sidebar": "aside sidebar side rail widget widgets complementary related recommended popular"
     " trending",
@@ -39,7 +41,14 @@ CUES = {
     r"|you m(?:ay|ight) also)\b",
 }
 MAX_CUE_CHARS = 200
-SAME_PARENT, NESTED, APART = range(N_STEPS := 3)
+# An element can be the article with this share of the page's running text, or this many characters.
+FAIR_SHARE, STORY_CHARS = 0.2, 400
+
+# How plainly markup says that something is the content, from not at all to most.
+NO_LANDMARK, NAMED, MAIN, ARTICLE = range(4)
+# The kinds of step from one block to the next.
+N_STEPS = 3
+SAME_PARENT, NESTED, APART = range(N_STEPS)
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _CUE = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in CUES.items()))
@@ -55,19 +64,13 @@ class _Context(NamedTuple):
 
     tags: frozenset[str] = frozenset()
     parts: frozenset[str] = frozenset()
-    landmark: str = "none"
+    landmarks: frozenset[int] = frozenset({NO_LANDMARK})
 
 
 def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Iterator[Item]:
     """The features of each of a page's blocks."""
     contexts = _contexts(blocks, elements)
-    unmarked = [not contexts[block.element].parts for block in blocks]
-    landmarks = {contexts[b.element].landmark for b, plain in zip(blocks, unmarked) if plain}
-    best_landmark = next((n for n in ("article", "main", "named") if n in landmarks), "none")
-    eligible = [
-        plain and contexts[block.element].landmark == best_landmark
-        for block, plain in zip(blocks, unmarked)
-    ]
+    landmark, eligible = _content_zone(blocks, [contexts[block.element] for block in blocks])
     headline, story = _find_story(blocks, elements, eligible)
     chars = [0, *accumulate(len(block.text) for block in blocks)]
     link_chars = [0, *accumulate(block.link_chars for block in blocks)]
@@ -81,13 +84,14 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
         if element.tag in _HEADINGS and (found or at >= section_stop):
             section, section_stop = cue, parent.stop if found else 0
 
-        zone = "marked" if context.parts else best_landmark if eligible[at] else "outside"
+        zone = "marked" if context.parts else f"landmark{landmark}" if eligible[at] else "outside"
         side = "before" if at < story.first else "inside" if at < story.stop else "after"
         links = _tenths(block.link_chars, len(text))
         links_around = _tenths(
             link_chars[parent.stop] - link_chars[parent.first],
             chars[parent.stop] - chars[parent.first],
         )
+        step = _step(previous, element)
         features = [
             *context.tags,
             *context.parts,
@@ -95,37 +99,39 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
             f"zone={zone}",
             f"{zone}/story={side}",
             f"{zone}/headline={'none' if headline is None else (at > headline) - (at < headline)}",
+            f"{zone}/title={element.tag == 'h1' and any(eligible[at + 1 : at + 2])}",
             f"{zone}/links={links}",
             f"{zone}/links_around={links_around}",
             f"{zone}/cue={cue}",
+            f"{zone}/cue={bool(found)}/step={step}/same_tag={element.tag == previous.tag}",
             f"{zone}/length={min(len(text).bit_length(), 9)}",
             f"section={section if at < section_stop else 'none'}",
             f"sentence={text[-1] in '.!?。'}",
         ]
-        yield Item(features, _step(previous, element))
+        yield Item(features, step)
         previous = element
 
 
 def _contexts(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element, _Context]:
-    wrappers = _wrappers(blocks, elements)
+    wrappers, with_heading = _wrappers(blocks, elements), _holders(elements, _HEADINGS)
     contexts = {elements[0]: _Context()}
     for element in elements[1:]:
-        tags, parts, landmark = contexts[element.parent]
+        tags, parts, landmarks = contexts[element.parent]
         own = _parts_named(element)
         if element.tag == "article" or "article" in element.names.split():
-            landmark = "article"
-        elif landmark != "article" and "main" in (element.tag, *element.names.split()):
-            landmark = "main"
-        elif landmark == "none" and own == {"content"}:
-            landmark = "named"
-        if landmark != "none" or "content" in own:
+            landmarks |= {ARTICLE}
+        elif "main" in (element.tag, *element.names.split()):
+            landmarks |= {MAIN}
+        elif own == {"content"}:
+            landmarks |= {NAMED}
+        if (any(landmarks) or "content" in own) and element in with_heading:
             # A header in the content holds the headline, not the site's name.
             own.discard("header")
         if element not in wrappers:
             parts |= {f"part={part}" for part in own - {"content"}}
         if element not in wrappers or element.tag in ("article", "main"):
             tags |= {f"in={element.tag}"}
-        contexts[element] = _Context(tags, parts, landmark)
+        contexts[element] = _Context(tags, parts, landmarks)
     return contexts
 
 
@@ -135,22 +141,40 @@ def _parts_named(element: Element) -> set[str]:
     return {_PART_OF[word] for word in (element.tag, *map(str.lower, words)) if word in _PART_OF}
 
 
+def _holders(elements: Sequence[Element], tags: Container[str]) -> set[Element]:
+    """The elements that have one of the tags, and all their ancestors among ``elements``."""
+    found = set()
+    for element in reversed(elements):
+        if element.tag in tags or element in found:
+            found |= {element, element.parent}
+    return found
+
+
 def _wrappers(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
     """The elements that hold the content whatever their names say, such as a form around the page.
 
-    Those are the ancestors of ``main``, and those with a headline and most of the paragraphs.
+    They hold ``main``, an article with a headline, or a headline and most of the paragraphs.
     """
     paragraphs = [0, *accumulate(block.element.tag == "p" for block in blocks)]
-    wrappers, with_main, with_headline = set(), set(), set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in with_main:
-            with_main.add(element.parent)
-            wrappers.add(element)
-        if element.tag == "h1" or element in with_headline:
-            with_headline.add(element.parent)
-            if 2 * (paragraphs[element.stop] - paragraphs[element.first]) > max(paragraphs[-1], 2):
-                wrappers.add(element)
-    return wrappers
+    with_headline = _holders(elements, {"h1"})
+    headed = [element for element in elements if element in with_headline]
+    half = max(paragraphs[-1] / 2, 1)
+    full = {e for e in headed if paragraphs[e.stop] - paragraphs[e.first] > half}
+    return full | _holders(headed, {"article"}) | _holders(elements, {"main"})
+
+
+def _content_zone(blocks: Sequence[Block], contexts: Sequence[_Context]) -> tuple[int, list[bool]]:
+    """The plainest landmark that could hold the article, and which unmarked blocks lie in it."""
+    zones = [() if context.parts else context.landmarks for context in contexts]
+    chars, headed = Counter(), set()
+    for landmarks, block in zip(zones, blocks):
+        for landmark in landmarks:
+            chars[landmark] += len(block.text) - block.link_chars
+        if block.element.tag == "h1":
+            headed |= {MAIN, ARTICLE}.intersection(landmarks)
+    full = [mark for mark, held in chars.items() if held > 2 * FAIR_SHARE * chars[NO_LANDMARK]]
+    best = max(headed or full, default=NO_LANDMARK)
+    return best, [best in landmarks for landmarks in zones]
 
 
 def _find_story(
@@ -167,20 +191,19 @@ def _find_story(
     )
     before = [0, *accumulate(running)]
 
-    def share(first: int, stop: int) -> float:
-        return (before[stop] - before[first]) / max(before[-1], 1)
-
-    headlines = [
-        at for at, block in enumerate(blocks) if eligible[at] and block.element.tag == "h1"
-    ]
-    if not headlines:
-        holders = (
-            e for e in reversed(elements) if e.tag not in _LEAF_TAGS and e.stop > e.first + 1
-        )
-        return None, next((e for e in holders if share(e.first, e.stop) > 0.55), elements[0])
-    headline, _ = max(zip(headlines, [*headlines[1:], len(blocks)]), key=lambda run: share(*run))
-    story = blocks[headline].element
-    while story.parent and share(headline, story.stop) < 0.2:
+    def held(first: int, stop: int) -> int:
+        return before[stop] - before[first]
+
+    headlines = [at for at, b in enumerate(blocks) if eligible[at] and b.element.tag == "h1"]
+    runs = zip(headlines, [*headlines[1:], len(blocks)])
+    headline, _ = max(runs, key=lambda run: held(*run), default=(None, None))
+    # A headline that no running text follows is the site's name.
+    if headline is None or not held(headline, min(headline + 4, len(blocks))):
+        holders = (e for e in elements[::-1] if e.tag not in _LEAF_TAGS and e.stop > e.first + 1)
+        fullest = (e for e in holders if held(e.first, e.stop) > 0.55 * before[-1])
+        return None, next(fullest, elements[0])
+    story, enough = blocks[headline].element, min(FAIR_SHARE * before[-1], STORY_CHARS)
+    while story.parent and held(headline, story.stop) < enough:
         story = story.parent
     return headline, story
 

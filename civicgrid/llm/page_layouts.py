@@ -16,7 +16,7 @@ MARKUP = {
     "footer": ("footer", "footer", "site-footer", "legal", "copyright"),
     "sidebar": ("aside", "sidebar", "widget-area", "related-posts", "right-rail"),
     "notice": ("dialog", "cookie-banner", "consent", "notice", "modal"),
-    "advert": ("aside", "ad", "ad-slot", "advertisement", "sponsored", "promo"),
+    "advert": ("aside", "ad", "banner", "advertisement", "sponsored", "promo"),
     "form": ("form", "newsletter", "subscribe-box", "search"),
     "comments": ("", "comments", "comment-list", "discussion", "responses"),
     "social": ("footer", "share", "social-links", "tags", "post-meta"),
@@ -33,7 +33,7 @@ STOCK_PHRASES = {
 }
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, str]]:
+def labelled_pages(count: int = 600, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, the same for every call with this ``seed``."""
     random = Random(seed)
     letters = string.ascii_lowercase
@@ -54,11 +54,14 @@ class _Page:
             column = f"<main>{column}</main>"
         columns = self._random.sample([column, self._some(sidebar=0.6)], 2)
         if self._style != "semantic" and self._chance(0.2):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
+            last_row = f"<tr><td>{self._sentence(3, 20)}</td></tr>" * self._chance(0.5)
+            middle = "<table><tr><td>{}</td><td>{}</td></tr>{}</table>".format(*columns, last_row)
         else:
             middle = self._maybe_boxed("".join(columns))
-        stray = f"<div>{self._sentence(3, 25)}</div>" * self._chance(0.2)
-        body = top + middle + stray + self._some(menu=0.2, footer=0.85, notice=0.15)
+        before, after = (
+            f"<div>{self._sentence(3, 25)}</div>" * self._chance(p) for p in (0.2, 0.4)
+        )
+        body = top + before + middle + after + self._some(menu=0.2, footer=0.85, notice=0.15)
         return f"<html><body>{self._maybe_boxed(body)}</body></html>", "\n".join(self._main_text)
 
     def _chance(self, probability: float) -> bool:
@@ -74,9 +77,10 @@ class _Page:
     def _maybe_boxed(self, html: str) -> str:
         return f"<div>{html}</div>" if self._chance(0.3) else html
 
-    def _marked(self, part: str, html: str) -> str:
+    def _marked(self, part: str, html: str, obvious: bool = False) -> str:
+        """Wrap a part in the page's style. One that is ``obvious`` from its text may go unnamed."""
         tag, *names = MARKUP[part]
-        if self._style == "opaque":
+        if self._style == "opaque" or obvious and self._chance(0.35):
             return f'<div class="x{self._random.randrange(99)}">{html}</div>'
         if self._style == "semantic" and tag and self._chance(0.3 if part == "advert" else 0.85):
             return f"<{tag}>{html}</{tag}>"
@@ -99,8 +103,12 @@ class _Page:
         length = self._random.choice((3, 6, 12) if self._style == "opaque" else (0, 1, 2, 6, 14))
         passages = [self._kept(paragraph, self._sentence(1, 60 if length else 6))]
         passages += [self._passage(paragraph) for _ in range(length)]
-        inside = "" if self._style == "opaque" else self._some(social=0.2, comments=0.1)
-        return self._marked("content", title + self._maybe_boxed("".join(passages)) + inside)
+        inside = "" if self._style == "opaque" else self._some(social=0.2, comments=0.25, menu=0.1)
+        body = self._maybe_boxed("".join(passages)) + inside
+        if title.startswith("<h1>") and self._style == "named" and self._chance(0.25):
+            return f"<div>{title}{self._marked('content', body)}</div>"
+        bare = self._style == "opaque" and self._chance(0.15)
+        return title + body if bare else self._marked("content", title + body)
 
     def _passage(self, paragraph: str) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -165,7 +173,7 @@ class _Page:
                 html = heading + "".join(self._comment() for _ in range(count))
             case _:
                 html = prose + self._links(3) * self._chance(0.3)
-        return self._marked(part, html)
+        return self._marked(part, html, part == "menu" or part == "comments" and telling)
 
     def _comment(self) -> str:
         author = f"<div>{self._words(2, 2)}{' says:' * self._chance(0.4)}</div>" * self._chance(0.7)

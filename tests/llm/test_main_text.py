@@ -39,6 +39,12 @@ LAYOUTS = {
         <div><h3>2 comments</h3><div><p>{RANT}</p></div></div></div><div>© 2024 Gazette</div>""",
     "table": f"""<table><tr><td>{LINKS}<td>{STORY}<tr><td>Copyright 1999 The Gazette</table>""",
     "form around the page": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>Hi</footer></form>",
+    "misleading names": f"""<div class=layout-sidebar><article class="post comments-open">{STORY}
+        </article></div><div id=comments>{f"<p>{RANT}</p>" * 5}</div>""",
+    "teasers": f"""<div id=content>{STORY}</div><div class=more>
+        <article><h3><a href=/x>Fair opens</a></h3><p>Stalls are up.</p></article></div>""",
+    "headline apart": f"<h1>Harbour wall</h1><div class=content><p>{ONE}<p>{TWO}</div>{LINKS}",
+    "only the headline named": STORY.replace("<h1>", "<h1 class=entry-title>"),
     "bare": STORY,
 }
 
