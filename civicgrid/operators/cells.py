@@ -13,7 +13,7 @@ from civicgrid.functions.sphere import Region
 from civicgrid.operators.containment import PolygonIndex
 from civicgrid.operators.h3 import with_h3_cell
 
-FAILED_KINDS = ("computed", "uncovered", "outside_region")
+FAILED_KINDS = ("computed", "outside_region")
 
 
 def coordinate_count() -> Column:
@@ -36,13 +36,16 @@ def assign_cells(
     ``one_coordinate``  one missing: null, or the sentinel too if ``missing`` is "any"
     ``polygon``         inside a cell of the layer: the lowest such key
     ``computed``        in no cell but within ``region``: the H3 id of the point
-    ``uncovered``       in a part of ``region`` for which no id can be computed: null
     ``outside_region``  anywhere else: null
     ==================  ===============================================================
     """
     found, coordinates = F.col(cells.key), coordinate_count()
     located = with_h3_cell(
-        cells.locate(points), "_computed", resolution, found.isNull() & region.contains()
+        cells.locate(points),
+        "_computed",
+        resolution,
+        where=found.isNull() & region.contains(),
+        worldwide=region != municipality.SERVICE_REGION,
     )
     unlocated = coordinates < {"both": 1, "any": 2}[missing]
     cell = F.when(unlocated, sentinel).otherwise(F.coalesce(found, cell_text("_computed")))
@@ -51,7 +54,6 @@ def assign_cells(
         .when(coordinates == 0, "no_location")
         .when(coordinates == 1, "one_coordinate")
         .when(F.col("_computed").isNotNull(), "computed")
-        .when(region.contains(), "uncovered")
         .otherwise("outside_region")
     )
     indexed = located.withColumns({f"h3_level{resolution}_index": cell, "match_kind": kind})

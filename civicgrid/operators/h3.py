@@ -1,7 +1,7 @@
 """Standard H3 cell ids from coordinates, as generated code with no join and no Python.
 
-Only base cell 86 is supported. It spans about 2,000 km of south-western Africa, including the
-whole service region. Points elsewhere get null, never an id that merely looks right.
+The service region lies in base cell 86 and on one face of the icosahedron, and the usual formula
+is written for just that. A longer one serves the whole globe.
 
 Cell centres of one resolution form the lattice ``a + b*w`` on the plane of an icosahedron face,
 ``w`` being the unit vector at 120 degrees. Two resolutions up, the lattice is the same but seven
@@ -11,27 +11,33 @@ gives its grandparent.
 
 import itertools
 import math
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicgrid.functions.cell_ids import FINEST_RESOLUTION, centre_cell, digit_bit
+from civicgrid.functions.cell_ids import BASE_CELL_BIT, FINEST_RESOLUTION, centre_cell, digit_bit
+from civicgrid.functions.icosahedron import (
+    BASE_SPACING,
+    FACE_AZIMUTH,
+    HEXAGON_DIGITS,
+    HOME_FACE,
+    base_cell_at,
+    face_frames,
+)
 from civicgrid.functions.numbers import sql_double
 from civicgrid.functions.shapes import point
 from civicgrid.functions.sphere import GLOBE
 from civicgrid.operators.relational import compute_once, with_formulas
 
-# Icosahedron face 9 of the H3 grid: its centre and the azimuth of its first axis, in radians.
-FACE_LATITUDE = -0.230961644455383637
-FACE_LONGITUDE = 0.506495587332349035
-FACE_AZIMUTH = 3.003214169499538391
-
-# The spacing of resolution-0 centres on the face, and the turn of the odd resolutions' axes.
-BASE_SPACING = 0.381966011250105
+# The turn of the odd resolutions' axes.
 ODD_RESOLUTION_TURN = math.asin(math.sqrt(3 / 28))
 
+# The service region's base cell, its place on the home face, and the face of its other half.
 BASE_CELL = 86
 BASE_CELL_POSITION = (0, -1)
+FAR_SIDE_FACE = 13
 
 # The step (a, b) from a parent's centre to its child, for the digits 0 to 6.
 DIGIT_STEPS = ((0, 0), (-1, -1), (0, 1), (-1, 0), (1, 0), (0, -1), (1, 1))
@@ -45,6 +51,10 @@ _MAX_STRETCH = 1.3
 # A lattice point travels as one number, a * 2**32 + b. Moving the origin by this many base cells
 # along both axes keeps a and b positive.
 _ORIGIN_SHIFT = 8
+_UNPACKED = ("shiftright(_point, 32)", f"_point % {2**32}")
+
+# The base cell of a point on a face is at most this many steps from its centre along each axis.
+_FACE_REACH = 2
 
 
 def with_h3_cell(
@@ -54,18 +64,20 @@ def with_h3_cell(
     where: Column | None = None,
     lon: str = "longitude",
     lat: str = "latitude",
+    worldwide: bool = False,
 ) -> DataFrame:
     """Add the numeric id of each point's cell as column ``name``.
 
-    Rows that fail ``where`` get null and skip the arithmetic.
+    Rows that fail ``where`` get null and skip the arithmetic. Unless ``worldwide``, so do points
+    beyond the service region's half of its base cell; they never get an id that merely looks right.
     """
     if not 0 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"H3 resolutions run from 0 to {FINEST_RESOLUTION}.")
     wanted = GLOBE.contains(lon, lat) if where is None else where & GLOBE.contains(lon, lat)
     staged = with_formulas(
-        _on_face(points, F.when(wanted, F.col(lon)), F.when(wanted, F.col(lat))),
+        _on_face(points, F.when(wanted, F.col(lon)), F.when(wanted, F.col(lat)), worldwide),
         _point=_nearest_centre(resolution),
-        _id=f"{centre_cell(BASE_CELL, resolution)}L",
+        _id=f"{centre_cell(0 if worldwide else BASE_CELL, resolution)}L",
     )
 
     offsets, digit_pairs = (f"array({', '.join(column)})" for column in zip(*_grandchildren()))
@@ -79,8 +91,9 @@ def with_h3_cell(
         )
 
     base = _packed(*BASE_CELL_POSITION) + _packed(_ORIGIN_SHIFT, _ORIGIN_SHIFT)
-    cell = F.expr(f"IF(_point = {base}L, _id, NULL)")
-    return compute_once(staged, **{name: cell}).drop("_east", "_north", "_point", "_child", "_id")
+    cell = _in_base_cell() if worldwide else F.expr(f"IF(_point = {base}L, _id, NULL)")
+    scratch = ("_face", "_east", "_north", "_point", "_child", "_id")
+    return compute_once(staged, **{name: cell}).drop(*scratch)
 
 
 def cells_in_tiles(tiles: DataFrame, resolution: int) -> DataFrame:
@@ -121,25 +134,58 @@ def cells_in_tiles(tiles: DataFrame, resolution: int) -> DataFrame:
 
 
 def _off_face(east: Column, north: Column) -> tuple[Column, Column]:
-    """The longitude and latitude of a point on the face: the inverse of :func:`_on_face`."""
-    sin0, cos0 = math.sin(FACE_LATITUDE), math.cos(FACE_LATITUDE)
-    x, z = cos0 - north * sin0, sin0 + north * cos0
-    return F.degrees(FACE_LONGITUDE + F.atan2(east, x)), F.degrees(F.atan2(z, F.hypot(x, east)))
+    """The longitude and latitude of a point on the home face: the inverse of :func:`_on_face`."""
+    x, y, z = (c + east * e + north * n for c, e, n in face_frames()[HOME_FACE].T.tolist())
+    return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y)))
+
+
+def _on_face(points: DataFrame, lon: Column, lat: Column, worldwide: bool = False) -> DataFrame:
+    """Add ``_east`` and ``_north``: the gnomonic projection on the home or nearest ``_face``."""
+
+    def dot(factors: Iterable[str]) -> str:
+        return f"({' + '.join(f'{factor} * _{axis}' for factor, axis in zip(factors, 'xyz'))})"
 
+    def by_face(row: int, axis: int) -> str:
+        return f"get(array({', '.join(frame[row][axis] for frame in frames)}), _face)"
 
-def _on_face(points: DataFrame, lon: Column, lat: Column) -> DataFrame:
-    """Add ``_east`` and ``_north``: the gnomonic projection about the face's centre."""
-    sin0, cos0 = sql_double(math.sin(FACE_LATITUDE)), sql_double(math.cos(FACE_LATITUDE))
-    angles = compute_once(points, _lon=F.radians(lon) - FACE_LONGITUDE, _lat=F.radians(lat))
+    frames = [[list(map(sql_double, row)) for row in frame] for frame in face_frames().tolist()]
+    angles = compute_once(points, _lon=F.radians(lon), _lat=F.radians(lat))
     vector = with_formulas(
         angles, _x="cos(_lat) * cos(_lon)", _y="cos(_lat) * sin(_lon)", _z="sin(_lat)"
     )
-    depth = f"({cos0} * _x + {sin0} * _z)"
-    return with_formulas(
-        vector,
-        _east=f"IF({depth} > 0.5D, _y / {depth}, NULL)",
-        _north=f"IF({depth} > 0.5D, ({cos0} * _z - {sin0} * _x) / {depth}, NULL)",
-    ).drop("_lon", "_lat", "_x", "_y", "_z")
+    if worldwide:
+        depths = f"array({', '.join(dot(centre) for centre, *_ in frames)})"
+        nearest = F.expr(f"int(array_position({depths}, array_max({depths})) - 1)")
+        vector, least_depth = compute_once(vector, _face=nearest), "0.5D"
+        depth, east, north = (dot(by_face(row, axis) for axis in range(3)) for row in range(3))
+    else:
+        least_depth = f"greatest(0.5D, {dot(frames[FAR_SIDE_FACE][0])})"
+        depth, east, north = map(dot, frames[HOME_FACE])
+    facing = with_formulas(vector, _depth=f"IF({depth} >= {least_depth}, {depth}, NULL)")
+    projected = with_formulas(facing, _east=f"{east} / _depth", _north=f"{north} / _depth")
+    return projected.drop("_lon", "_lat", "_x", "_y", "_z", "_depth")
+
+
+def _in_base_cell() -> Column:
+    """``_id`` with the base cell at ``_point`` of ``_face``, and its digits turned to suit that."""
+    places = 2 * _FACE_REACH + 1
+    a, b = (f"({part} - {_ORIGIN_SHIFT - _FACE_REACH})" for part in _UNPACKED)
+    entry = f"get({_base_cell_table()}, int((_face * {places} + {a}) * {places} + {b}))"
+    digits = f"right(conv(_id, 10, 8), {FINEST_RESOLUTION})"
+    turns = f"get({entry}, 1 + int(left(ltrim('0', {digits}) || '0', 1)) % 7)"
+    around = "".join(map(str, HEXAGON_DIGITS))
+    turned = f"translate({digits}, '{around}', substr('{around * 2}', {turns} + 1, 6))"
+    header = f"shiftleft(shiftright(_id, {BASE_CELL_BIT}) + get({entry}, 0), {BASE_CELL_BIT})"
+    return F.expr(f"{header} + bigint(conv({turned}, 8, 10))")
+
+
+@cache
+def _base_cell_table() -> str:
+    """SQL for a constant array with the base cell and the turns for each face and lattice point."""
+    near = range(-_FACE_REACH, _FACE_REACH + 1)
+    every_place = itertools.product(range(len(face_frames())), itertools.product(near, near))
+    entries = [[number, *turns] for number, turns in itertools.starmap(base_cell_at, every_place)]
+    return f"from_json('{entries}', 'array<array<int>>')"
 
 
 def _nearest_centre(resolution: int) -> str:

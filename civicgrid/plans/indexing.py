@@ -119,9 +119,7 @@ def unmatched_requests(
 
     A centre close by means a gap in the layer; none means a bad coordinate.
     """
-    points = read_table(spark, data_dir, "service_requests").select(*POINT_COLUMNS)
-    located = hexagons(spark, data_dir).locate(points.where(is_located()))
-    unmatched = located.where("hex_index IS NULL").drop("hex_index")
+    unmatched = _in_no_hexagon(spark, data_dir)
     centres = proximity.as_targets(
         read_table(spark, data_dir, "hex_polygons"), "hex_index", "centroid_lon", "centroid_lat"
     )
@@ -132,6 +130,21 @@ def unmatched_requests(
     )
 
 
+def fallback_cells_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The H3 cell of each located request in no hexagon, anywhere on the globe.
+
+    ``in_layer`` says whether the layer has that cell, as it does for a point on a hexagon's border.
+    """
+    name, resolution = "h3_level8_index", municipality.HEX_RESOLUTION
+    computed = with_h3_cell(_in_no_hexagon(spark, data_dir), name, resolution, worldwide=True)
+    layer = read_table(spark, data_dir, "hex_polygons").selectExpr(f"hex_index AS {name}")
+    return (
+        computed.withColumn(name, cell_text(name))
+        .join(layer.withColumn("listed", F.lit(True)), name, "left")
+        .select(*POINT_COLUMNS, name, F.col("listed").isNotNull().alias("in_layer"))
+    )
+
+
 def request_h3_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's H3 cell at resolutions 8, 9 and 10, from its coordinates alone."""
     requests = read_table(spark, data_dir, "service_requests").select(*POINT_COLUMNS)
@@ -203,6 +216,12 @@ def export_indexed_csv(
     )
 
 
+def _in_no_hexagon(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = read_table(spark, data_dir, "service_requests").select(*POINT_COLUMNS)
+    located = hexagons(spark, data_dir).locate(points.where(is_located()))
+    return located.where("hex_index IS NULL").drop("hex_index")
+
+
 def _with_computed_cell(points: DataFrame, resolution: int) -> DataFrame:
     name = f"h3_level{resolution}_index"
     unlocated = F.when(coordinate_count() == 0, NO_LOCATION_CELL)

@@ -116,4 +116,4 @@ def test_a_computed_cell_is_never_null(spark):
     cells = index_polygons(frame(spark, [], "hex_polygons"), "hex_index")
     assigned = assign_cells(points, cells, region=Region(16, 23, -35, -24))
     found = assigned.select("match_kind", F.isnull("h3_level8_index"))
-    assert_rows(found, [("uncovered", True), ("computed", False)])
+    assert_rows(found, [("computed", False)] * 2)
