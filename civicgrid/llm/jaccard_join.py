@@ -69,12 +69,11 @@ class JaccardJoin:
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, with their group's least id; once each if id and text repeat."""
-        key = ["doc_id", "text_key"]
-        firsts = self._grouped(docs).where("doc_id <=> component_id").select(*key)
-        rows = docs.select(
-            "doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row")
-        )
-        return top_rows(lookup(rows, firsts, key, "left_semi"), key, key, 1).select("row.*")
+        # Hashes are never null, so the join can reuse the shuffle that drops repeated rows.
+        key, id_key = ["id_key", "text_key"], F.xxhash64(F.col("doc_id").cast("bigint"))
+        firsts = self._grouped(docs).where("doc_id <=> component_id").select(id_key, "text_key")
+        rows = docs.select(id_key, F.xxhash64("text"), F.struct("*")).toDF(*key, "row")
+        return rows.dropDuplicates(key).join(firsts.toDF(*key).distinct(), key).select("row.*")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Every link between different sets: ``doc_id``, ``other_id`` and their ``similarity``.

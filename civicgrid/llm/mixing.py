@@ -62,10 +62,11 @@ class SourceMix:
 
         Rows equal in id, source and text pool their copies, and one of them stands for all.
         """
-        key = ["doc_id", "source", "shuffled"]
-        copies = self._sample(docs).groupBy(*key).agg(F.sum("copies").alias("copies"))
-        rows = docs.select(*key[:2], self._shuffled(), F.struct("*").alias("row"))
-        chosen = lookup(rows.dropDuplicates(key), copies.where("copies > 0"), key, "inner")
+        # Hashes are never null, so the join can reuse the shuffle that drops repeated rows.
+        key, origin = ["origin", "shuffled"], F.xxhash64("doc_id", "source").alias("origin")
+        copies = self._sample(docs).groupBy(origin, "shuffled").agg(F.sum("copies").alias("copies"))
+        rows = docs.select(origin, self._shuffled(), F.struct("*").alias("row"))
+        chosen = rows.dropDuplicates(key).join(copies.where("copies > 0"), key)
         return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
     def _shuffled(self) -> Column:

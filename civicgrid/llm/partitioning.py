@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicgrid.operators.relational import broadcast_if_small, lookup
 from civicgrid.sources.store import materialise
 
+# A power of two, so that no block spans two of the partitions that number the rows.
 BLOCK_ROWS = 1 << 20
 
 # What a row costs a task besides its text, so that a flood of empty texts is dealt out too.
