@@ -106,15 +106,18 @@ def repair(polygons: DataFrame) -> DataFrame:
 def flag_self_crossing(rings: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``self_crossing`` to repaired rings: whether two edges that are not neighbours meet.
 
-    Each ring is tiled by its own root-mean-square edge length, which gives a few tiles per edge,
-    and only edges in one tile are compared.
+    Two edges are compared only if they share a tile that suits the longer of them, so one long edge
+    does not bring all the short ones together.
     """
-    squares = """transform(ring, (v, i) ->
-        IF(i = 0, 0D, pow(v.x - ring[i - 1].x, 2) + pow(v.y - ring[i - 1].y, 2)))"""
+
+    def tile_for(dx: str, dy: str) -> str:
+        return f"pow(16, ceil(log(16, greatest(abs({dx}), abs({dy}))))) / 4"
+
+    own_tile = tile_for("v.x - ring[i].x", "v.y - ring[i].y")
     measured = with_formulas(
         rings.select(*keys, "ring").where("size(ring) > 4"),
         last_edge="size(ring) - 2",
-        tile_size=f"sqrt(aggregate({squares}, 0D, (total, s) -> total + s) / size(ring))",
+        sizes=f"array_distinct(transform(slice(ring, 2, size(ring)), (v, i) -> {own_tile}))",
     )
     boxes = with_formulas(
         edge_rows(measured),
@@ -122,15 +125,18 @@ def flag_self_crossing(rings: DataFrame, keys: list[str]) -> DataFrame:
         max_x="greatest(edge.x1, edge.x2)",
         min_y="edge.y1",
         max_y="edge.y2",
+        own_size=tile_for("edge.x2 - edge.x1", "edge.y2 - edge.y1"),
     )
-    place = [*keys, "tile_row", "tile_column"]
-    edges = tiling.cover(boxes).select(*place, "last_edge", "edge_no", "edge")
+    place = [*keys, "last_edge", "tile_size", "tile_row", "tile_column"]
+    hosts = boxes.withColumn("tile_size", F.col("own_size"))
+    guests = boxes.withColumn("tile_size", F.explode("sizes")).where("tile_size >= own_size")
+    hosts, guests = (tiling.cover(s).select(*place, "edge_no", "edge") for s in (hosts, guests))
     meet = " AND ".join(
-        [f"a.{name} = b.{name}" for name in (*place, "last_edge")]
-        + ["b.edge_no - a.edge_no BETWEEN 2 AND a.last_edge - 1"]
+        [f"a.{name} = b.{name}" for name in place]
+        + ["abs(b.edge_no - a.edge_no) BETWEEN 2 AND a.last_edge - 1"]
         + [shapes.edges_meet_sql("a.edge", "b.edge")]
     )
-    crossed = edges.alias("a").join(edges.alias("b").hint("merge"), F.expr(meet), "left_semi")
+    crossed = guests.alias("a").join(hosts.alias("b").hint("merge"), F.expr(meet), "left_semi")
     flags = crossed.select(*keys, F.lit(True).alias("self_crossing")).distinct()
     return rings.join(flags, keys, "left").fillna(False, ["self_crossing"])
 

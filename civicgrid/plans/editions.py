@@ -81,9 +81,8 @@ def release_chosen_suburbs(
         F.col("wind_speed_m_sec").alias("hourly_speed_m_sec"),
         keyed_pseudonym(spark, F.col(KEY), secret).alias("pseudonym"),
     )
-    return exact.join(
-        released.withColumnRenamed("hash_id", "pseudonym"), [name, "pseudonym"]
-    ).select(
+    public = released.withColumnRenamed("hash_id", "pseudonym")
+    return exact.join(public, [name, "pseudonym"]).select(
         *exact.columns,
         "creation_timestamp_6h",
         "duration_to_completion_hours",

@@ -79,10 +79,9 @@ def export_directorate_map(
 
     Returns each feature as read back: its properties, its geometry as text, and that one's bounds.
     """
-    hexagons = read_table(
-        spark, data_dir, "hex_polygons"
-    ).withColumn("shape", shapes.usable("shape"))
-    drawn = hexagons.select("hex_index", shapes.closed("shape").alias("shape"))
+    hexagons = read_table(spark, data_dir, "hex_polygons")
+    usable = hexagons.withColumn("shape", shapes.usable("shape"))
+    drawn = usable.select("hex_index", shapes.closed("shape").alias("shape"))
     features = directorate_map(indexed_requests(spark, data_dir), drawn, keep=["shape"])
     geometry = F.when(F.size("shape") > 0, geojson.multipolygon("shape"))
     with store.new_version(spark, f"{output_folder(spark, output_dir)}/map_layer") as folder:
