@@ -38,6 +38,7 @@ from civicgrid.sources.store import materialise
 ship_with_tasks(__name__)
 
 _WINDOWS = "bucket int, fingerprint array<bigint>, doc_id array<bigint>, settled array<boolean>"
+_REPORTS = "home int, doc_id array<bigint>, fingerprint array<bigint>"
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 _CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 
@@ -82,10 +83,16 @@ def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataF
     windows = texts.mapInArrow(partial(_deal_windows, window=window, buckets=buckets), _WINDOWS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tally_bucket(batches, max_pending=bucket_bytes // 4)
+        return _tally_bucket(batches, buckets, max_pending=bucket_bytes // 4)
 
-    by_bucket = group_by_part(windows, "bucket", buckets)
-    repeats = materialise(by_bucket.applyInArrow(tally, "doc_id bigint, fingerprint array<bigint>"))
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, fingerprint = unbundle(batch, "doc_id", "fingerprint")
+            yield bundle("doc_id", doc_id, fingerprint=fingerprint)
+
+    reports = group_by_part(windows, "bucket", buckets).applyInArrow(tally, _REPORTS)
+    by_home = group_by_part(reports, "home", buckets)
+    repeats = materialise(by_home.applyInArrow(deliver, "doc_id bigint, fingerprint array<bigint>"))
     gathered = F.flatten(F.collect_set("fingerprint"))
     return repeats.groupBy("doc_id").agg(gathered.alias("fingerprint"))
 
@@ -105,16 +112,22 @@ def _deal_windows(
         start, counts = _window_starts(offsets, window)
         doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
         fingerprint = rabin_karp(words, start, start + window)
-        route = rabin_karp(words, start, start + window, SECOND_BASE)
+        bucket = bucket_of(rabin_karp(words, start, start + window, SECOND_BASE), buckets)
 
         # Windows already known to be repeats need meet no others, so their document spreads them.
         settled = doc_id > reduce_by_key(np.minimum, fingerprint, doc_id)
-        route[settled] = (doc_id[settled].view(np.uint64) * np.uint64(SECOND_BASE)).view(np.int64)
-        bucket = bucket_of(route, buckets)
+        bucket[settled] = _home_of(doc_id[settled], buckets)
         yield bundle("bucket", bucket, fingerprint=fingerprint, doc_id=doc_id, settled=settled)
 
 
-def _tally_bucket(batches: Iterator[pa.RecordBatch], max_pending: int) -> Iterator[pa.RecordBatch]:
+def _home_of(doc_id: np.ndarray, homes: int) -> np.ndarray:
+    """Documents are dealt to homes, so that a bucket can send one row to many of them."""
+    return bucket_of(doc_id.view(np.uint64) * np.uint64(SECOND_BASE), homes)
+
+
+def _tally_bucket(
+    batches: Iterator[pa.RecordBatch], homes: int, max_pending: int
+) -> Iterator[pa.RecordBatch]:
     """Report a bucket's repeats as they show, holding on only to each window's earliest holder."""
     parts, pending = [], 0
 
@@ -123,7 +136,8 @@ def _tally_bucket(batches: Iterator[pa.RecordBatch], max_pending: int) -> Iterat
         parts.clear()
         repeat = settled | (doc_id > reduce_by_key(np.minimum, fingerprint, doc_id))
         parts.append([fingerprint[~repeat], doc_id[~repeat], settled[~repeat]])
-        return bundle("doc_id", doc_id[repeat], fingerprint=fingerprint[repeat])
+        doc_id, fingerprint = doc_id[repeat], fingerprint[repeat]
+        return bundle("home", _home_of(doc_id, homes), doc_id=doc_id, fingerprint=fingerprint)
 
     for batch in batches:
         parts.append(unbundle(batch, "fingerprint", "doc_id", "settled"))
