@@ -33,7 +33,7 @@ MAX_LANGUAGES = 1000
 # Besides its whole text, a training document gives excerpts of so many words.
 EXCERPT_WORDS = (2, 6, 24)
 EPOCHS = 3
-LEARNING_RATE = 0.5
+LEARNING_RATE = 0.1
 
 _PREDICTION = "lang_pred string, score double, ambiguous boolean"
 _EXAMPLES = "lang string, draw bigint, features array<int>, values array<float>"
@@ -68,7 +68,9 @@ class LanguageModel:
         grams = _WordGrams.of(words.dictionary)
         # The classifiers are linear, so each distinct word is scored once.
         by_place = sum(self.weights.take(column, axis=0) for column in grams.features)
-        by_word = np.column_stack([_list_sums(by_place, grams.offsets), grams.places, grams.letters])
+        by_word = np.column_stack(
+            [_list_sums(by_place, grams.offsets), grams.places, grams.letters]
+        )
         totals = _list_sums(by_word.astype(np.float32).take(words.indices, axis=0), offsets)
 
         known = (totals[:, -1] > 0) & bool(self.languages)
@@ -131,7 +133,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = 0
 
 
 def make_code(n_languages: int) -> np.ndarray:
-    """A codeword of signs per language: all two-way splits if few, else well separated random ones."""
+    """A codeword of signs per language: all two-way splits if few, else well spread random ones."""
     if n_languages < 2:
         return np.ones((n_languages, 1), np.float32)
     if 2 ** (n_languages - 1) - 1 <= MAX_CODE_BITS:
@@ -144,7 +146,7 @@ def make_code(n_languages: int) -> np.ndarray:
 
 
 class _WordGrams(NamedTuple):
-    """The n-grams of words. Row ``n`` of ``features`` has those of ``n + 1`` characters, by place."""
+    """The n-grams of words. Row ``n`` of ``features`` has those of ``n + 1`` characters."""
 
     features: np.ndarray
     offsets: np.ndarray
@@ -173,10 +175,12 @@ class _WordGrams(NamedTuple):
             inside = (symbol != 0) | (n == 0)
 
         starts = offsets_of(np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1)
-        return cls(features, np.searchsorted(places, starts), np.diff(offsets_of(is_letter)[starts]))
+        return cls(
+            features, np.searchsorted(places, starts), np.diff(offsets_of(is_letter)[starts])
+        )
 
     def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features and values of a text made of these words: counts over the root of its size."""
+        """The features of a text of these words, and their counts over the root of its size."""
         owner, place = enumerate_lists(self.offsets[words + 1] - self.offsets[words])
         grams = self.features[:, self.offsets[words][owner] + place]
         features, counts = np.unique(grams, return_counts=True)
@@ -190,15 +194,19 @@ def _list_sums(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """Each language's distinct texts of least hash. A rough cut first leaves few to rank."""
     rows = labelled.select("lang", "text").where("lang IS NOT NULL")
     usable = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    n_languages = rows.select("lang").distinct().count()
-    if n_languages > min(MAX_LANGUAGES, max_rows):
-        raise ValueError(f"{n_languages} languages are too many for one model.")
-    # Only hashes are ranked, so no text is shuffled but those of the sample.
-    draws = usable.select("lang", "draw").distinct()
-    chosen = top_rows(draws, ["lang"], ["draw"], max_rows // max(n_languages, 1))
-    sample = usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > min(MAX_LANGUAGES, max_rows):
+        raise ValueError("There are too many languages for one model.")
+    quota = max_rows // max(len(counts), 1)
+    shares = F.map_from_arrays(
+        F.lit([lang for lang, _ in counts]).cast("array<string>"),
+        F.lit([(2 * quota + 20) / texts for _, texts in counts]),
+    )
+    near_the_top = usable.where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+    sample = top_rows(near_the_top.distinct(), ["lang"], ["draw"], quota)
     return sample.withColumn("text", F.make_valid_utf8("text"))
 
 
