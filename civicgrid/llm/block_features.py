@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Container, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 from civicgrid.llm.crf import Item
@@ -36,7 +36,7 @@ CUES = {
     "appeal": r"\b(?:subscribe|newsletter|sign up|sign in|log in|follow us|share (?:this|on))\b",
     "advert": r"^(?:advertisement|sponsored|anzeige|publicité|publicidad)\b",
     "comments": r"^(?:\d+ |reader )?(?:comments?|responses|replies|kommentare|commentaires"
-    r"|comentarios)\b|^leave a (?:reply|comment)|\b(?:says|wrote):",
+    r"|comentarios)[\W\d]*$|^leave a (?:reply|comment)|\b(?:says|wrote):",
     "related": r"^(?:related|read (?:more|next|also)|more (?:from|stories)"
     r"|you m(?:ay|ight) also)\b",
 }
@@ -74,6 +74,10 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
     headline, story = _find_story(blocks, elements, eligible)
     chars = [0, *accumulate(len(block.text) for block in blocks)]
     link_chars = [0, *accumulate(block.link_chars for block in blocks)]
+    peers = Counter()
+    for block in compress(blocks, eligible):
+        peers[block.element.parent, block.element.tag] += len(block.text) - block.link_chars
+    running_chars = max(peers.total(), 1)
 
     previous, section, section_stop = elements[0], "none", 0
     for at, block in enumerate(blocks):
@@ -85,6 +89,8 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
             section, section_stop = cue, parent.stop if found else 0
 
         zone = "marked" if context.parts else f"landmark{landmark}" if eligible[at] else "outside"
+        if section == "comments" and at < section_stop:
+            zone, eligible[at] = "comments", False
         side = "before" if at < story.first else "inside" if at < story.stop else "after"
         links = _tenths(block.link_chars, len(text))
         links_around = _tenths(
@@ -92,19 +98,24 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
             chars[parent.stop] - chars[parent.first],
         )
         step = _step(previous, element)
+        # What these mean depends on the zone; the eligible zones also share one set of weights.
+        traits = (
+            "any",
+            f"peers={_tenths(peers[element.parent, element.tag], running_chars)}",
+            f"story={side}",
+            f"headline={'none' if headline is None else (at > headline) - (at < headline)}",
+            f"title={element.tag == 'h1' and any(eligible[at + 1 : at + 2])}",
+            f"links={links}",
+            f"links_around={links_around}",
+            f"cue={cue}",
+            f"cue={bool(found)}/step={step}/same_tag={element.tag == previous.tag}",
+            f"length={min(len(text).bit_length(), 9)}",
+        )
         features = [
             *context.tags,
             *context.parts,
+            *(f"{scope}/{trait}" for scope in (zone, eligible[at]) for trait in traits),
             f"tag={element.tag}",
-            f"zone={zone}",
-            f"{zone}/story={side}",
-            f"{zone}/headline={'none' if headline is None else (at > headline) - (at < headline)}",
-            f"{zone}/title={element.tag == 'h1' and any(eligible[at + 1 : at + 2])}",
-            f"{zone}/links={links}",
-            f"{zone}/links_around={links_around}",
-            f"{zone}/cue={cue}",
-            f"{zone}/cue={bool(found)}/step={step}/same_tag={element.tag == previous.tag}",
-            f"{zone}/length={min(len(text).bit_length(), 9)}",
             f"section={section if at < section_stop else 'none'}",
             f"sentence={text[-1] in '.!?。'}",
         ]

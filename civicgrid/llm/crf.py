@@ -4,7 +4,8 @@ An item is a set of feature names and the kind of step that leads to it from the
 feature has a weight for the label ``True``, and every kind of step its own transition scores.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -36,32 +37,37 @@ class ChainModel:
         penalty: float = 0.3,
         iterations: int = 120,
     ) -> Self:
-        """Maximise the labels' conditional likelihood, less an L2 ``penalty``, by Adam."""
+        """Maximise the labels' conditional likelihood, less an L2 ``penalty``, by L-BFGS."""
         items = [item for chain in chains for item in chain]
         if not items:
             raise ValueError("There is nothing to learn from.")
-        pairs = [(at, name) for at, item in enumerate(items) for name in sorted(item.features)]
-        owner = np.array([at for at, _ in pairs])
-        names, feature = np.unique([name for _, name in pairs], return_inverse=True)
+        listed = [sorted(item.features) for item in items]
+        names = {name: at for at, name in enumerate(sorted(set().union(*listed)))}
+        feature = np.array([names[name] for own in listed for name in own])
+        owner = np.repeat(np.arange(len(items)), list(map(len, listed)))
         step, gold = np.array([item.step for item in items]), np.concatenate(labels).astype(int)
         place = np.concatenate([np.arange(len(chain)) for chain in chains])
         (linked,) = place.nonzero()
         by_place = [np.flatnonzero(place == at) for at in range(1, place.max() + 1)]
 
-        parameters = np.zeros(len(names) + 4 * n_steps)
-        weights, transitions = parameters[: len(names)], parameters[len(names) :].reshape(-1, 2, 2)
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for done in range(1, iterations + 1):
+        def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return parameters[: len(names)], parameters[len(names) :].reshape(-1, 2, 2)
+
+        def counts(chance: np.ndarray, pair_chance: np.ndarray) -> np.ndarray:
+            by_step = [pair_chance[step[linked] == kind].sum(axis=0) for kind in range(n_steps)]
+            return np.concatenate([np.bincount(feature, chance[owner]), np.ravel(by_step)])
+
+        observed = counts(gold, np.eye(4)[2 * gold[linked - 1] + gold[linked]])
+
+        def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            weights, transitions = split(parameters)
             scores = np.bincount(owner, weights[feature], len(items))
-            chance, pair_chance = _marginals(scores, transitions[step], by_place)
-            pair_chance[linked, gold[linked - 1], gold[linked]] -= 1
-            by_step = np.zeros_like(transitions)
-            np.add.at(by_step, step[linked], pair_chance[linked])
-            by_feature = np.bincount(feature, (chance - gold)[owner])
-            gradient = np.concatenate([by_feature, by_step.ravel()]) + penalty * parameters
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
-            parameters -= 0.3 * (1 - done / iterations) * mean / (np.sqrt(square) + 1e-9)
-        return cls(dict(zip(names.tolist(), weights.tolist())), transitions.tolist())
+            total, chance, pair_chance = _marginals(scores, transitions[step], by_place)
+            loss = total[place == 0].sum() + (penalty / 2 * parameters - observed) @ parameters
+            return loss, counts(chance, pair_chance[linked]) - observed + penalty * parameters
+
+        weights, transitions = split(_minimise(loss_and_gradient, len(observed), iterations))
+        return cls(dict(zip(names, weights.tolist())), transitions.tolist())
 
     def decode(self, chain: Iterable[Item]) -> list[bool]:
         """The most likely labels, by the Viterbi algorithm. Ties go to ``False``."""
@@ -81,13 +87,35 @@ class ChainModel:
         return labels[::-1]
 
 
+def _minimise(objective: Callable, size: int, iterations: int) -> np.ndarray:
+    """Limited-memory BFGS from zero, for a convex ``objective`` that gives value and gradient."""
+    point, history = np.zeros(size), deque(maxlen=20)
+    value, gradient = objective(point)
+    for _ in range(iterations):
+        if np.abs(gradient).max() < 1e-3:
+            break
+        move, shares = -gradient, []
+        for shift, change in reversed(history):
+            shares.append(shift @ move / (shift @ change))
+            move = move - shares[-1] * change
+        shift, change = history[-1] if history else (gradient / np.abs(gradient).sum(), gradient)
+        move = move * (shift @ change) / (change @ change)
+        for (shift, change), share in zip(history, reversed(shares)):
+            move = move + (share - change @ move / (shift @ change)) * shift
+        while (trial := objective(point + move))[0] > value + 1e-4 * (gradient @ move):
+            move = move / 2
+        history.append((move, trial[1] - gradient))
+        point, (value, gradient) = point + move, trial
+    return point
+
+
 def _marginals(
     scores: np.ndarray, transitions: np.ndarray, by_place: Sequence[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over all chains at once; ``by_place`` lists the items from second place on.
 
-    Returns each item's chance of ``True``, and that of each pair of its predecessor's and its
-    label.
+    Returns, for each item, the log of its chain's summed scores, its chance of ``True``, and the
+    chance of each pair of its predecessor's label and its own.
     """
     forward = np.column_stack([np.zeros_like(scores), scores])
     edges = transitions + forward[:, None, :]
@@ -99,4 +127,4 @@ def _marginals(
     total = np.logaddexp.reduce(forward + backward, axis=1)
     joint = np.roll(forward, 1, axis=0)[:, :, None] + edges + backward[:, None, :]
     pair_chance = np.exp(np.minimum(joint - total[:, None, None], 0))
-    return np.exp((forward + backward)[:, 1] - total), pair_chance
+    return total, np.exp((forward + backward)[:, 1] - total), pair_chance

@@ -48,6 +48,8 @@ class _Page:
         self._main_text: list[str] = []
 
     def render(self) -> tuple[str, str]:
+        if self._chance(0.15):
+            return self._scrap(), "\n".join(self._main_text)
         top = self._some(notice=0.3, header=0.7, menu=0.8, advert=0.4)
         column = self._article() + self._some(social=0.2, advert=0.2, comments=0.45, form=0.2)
         if self._style == "semantic" and self._chance(0.5):
@@ -80,7 +82,7 @@ class _Page:
     def _marked(self, part: str, html: str, obvious: bool = False) -> str:
         """Wrap a part in the page's style. One that is ``obvious`` from its text may go unnamed."""
         tag, *names = MARKUP[part]
-        if self._style == "opaque" or obvious and self._chance(0.35):
+        if self._style == "opaque" or obvious and self._chance(0.5):
             return f'<div class="x{self._random.randrange(99)}">{html}</div>'
         if self._style == "semantic" and tag and self._chance(0.3 if part == "advert" else 0.85):
             return f"<{tag}>{html}</{tag}>"
@@ -93,6 +95,16 @@ class _Page:
         shown = f'<a href="#">{first}</a>{space}{rest}' if linked else text
         return f"<{tag}>{shown}</{tag}>"
 
+    def _scrap(self) -> str:
+        """A page whose whole article is one block, or a few like ones, with no headline."""
+        tag = self._random.choice(("p", "div", "div", "span", "body", "td", "article", "main"))
+        count = self._random.choice((1, 2, 5)) if tag in ("p", "div") else 1
+        longest = self._random.choice((3, 20, 200))
+        blocks = "".join(self._kept(tag, self._sentence(1, longest)) for _ in range(count))
+        if tag in ("span", "div") and self._chance(0.5):
+            blocks = self._marked("content", blocks)
+        return self._some(menu=0.5) + blocks + self._some(footer=0.5 * (self._style != "opaque"))
+
     def _article(self) -> str:
         title = ""
         if self._chance(0.9):
@@ -103,7 +115,7 @@ class _Page:
         length = self._random.choice((3, 6, 12) if self._style == "opaque" else (0, 1, 2, 6, 14))
         passages = [self._kept(paragraph, self._sentence(1, 60 if length else 6))]
         passages += [self._passage(paragraph) for _ in range(length)]
-        inside = "" if self._style == "opaque" else self._some(social=0.2, comments=0.25, menu=0.1)
+        inside = "" if self._style == "opaque" else self._some(social=0.2, comments=0.25, menu=0.2)
         body = self._maybe_boxed("".join(passages)) + inside
         if title.startswith("<h1>") and self._style == "named" and self._chance(0.25):
             return f"<div>{title}{self._marked('content', body)}</div>"
@@ -159,7 +171,7 @@ class _Page:
         prose = self._random.choice(("<p>{} {}</p>", "{} {}")).format(phrase, self._sentence(2, 45))
         match part:
             case "menu":
-                html = self._links(2)
+                html = self._links(self._random.choice((2, 2, 8)))
             case "header":
                 tag = self._random.choice(("h1", "div", "div"))
                 html = f"<{tag}>{self._words(2, 3)}</{tag}>"

@@ -75,6 +75,13 @@ def test_odd_rows_and_a_crowd_that_is_not_paired_up(spark, monkeypatch):
     assert sum(verified) < 10 * len(crowd)
 
 
+def test_every_odd_row_gets_a_group(spark):
+    docs = [(1, None), (2, " "), (3, "a b"), (3, "a b"), (4, "A  B"), (None, "a b"), (None, None)]
+    expected = [(1, 0, 1), (2, 0, 2), (3, 1, 3), (3, 1, 3), (4, 1, 3)]
+    expected += [(None, 1, None), (None, 0, None)]
+    assert_rows(JaccardJoin().groups(table(spark, docs)), expected)
+
+
 def test_a_prefix_grows_over_rare_shingles_but_not_over_common_ones():
     holders = np.array([2] * 400 + [2] * 101 + [10_000] * 299)
     chosen = choose_matches(holders, np.array([0, 400]), np.array([400, 800]), np.full(2, 300), 8)

@@ -54,6 +54,11 @@ def test_layouts_that_the_model_never_saw(name):
     assert main_text(LAYOUTS[name], general_model()) == f"Harbour wall\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("page", ["Hello", "<p>Hello", "<div class=post>Hello", "<article>Hello"])
+def test_a_page_of_one_block_is_its_own_article(page):
+    assert main_text(page, general_model()) == "Hello"
+
+
 def test_held_out_accuracy():
     pages = labelled_pages(200, seed=1)
     assert np.mean([main_text(page, general_model()) == text for page, text in pages]) >= 0.95
