@@ -1,12 +1,14 @@
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pytest
 
 from civicgrid.operators.components import with_component
 from civicgrid.operators.outlines import cell_outlines
-from civicgrid.operators.paths import cut_graph, shortest_paths
+from civicgrid.operators.paths import BlockedGraph, cut_graph, shortest_paths
 from civicgrid.operators.roads import RoadNetwork
 from civicgrid.plans import roads, roads_sql
 from tests import brute_force
@@ -53,6 +55,23 @@ def test_nearest_source_crosses_blocks_and_breaks_ties(spark, tangle):
     assert_rows(paths(spark, *tangle, nearest_only=True), expected)
 
 
+def test_a_short_search_reads_only_nearby_blocks_and_frees_its_passes(spark, monkeypatch):
+    corridor = frame(spark, [(n, n + 1, 1, n) for n in range(1000)], EDGES)
+    read, seed_files, entered_by = [], [], BlockedGraph.entered_by
+
+    def counting(graph, seeds):
+        edges = entered_by(graph, seeds)
+        read.append(edges.count())
+        seed_files.append(seeds.inputFiles())
+        return edges
+
+    monkeypatch.setattr(BlockedGraph, "entered_by", counting)
+    start = frame(spark, [(0, 0)], "source bigint, node bigint")
+    assert shortest_paths(cut_graph(corridor, block_edges=10), start, budget=15).count() == 16
+    assert max(read) < 30
+    assert seed_files[0] and not any(os.path.exists(urlparse(f).path) for f in seed_files[0])
+
+
 def test_paths_without_edges(spark):
     assert_rows(paths(spark, [], [(1, 2)]), [(1, 2, 0)])
 

@@ -237,3 +237,22 @@ def test_wind_enrichment(spark, tmp_path, feed):
     enriched = feed(job, arrive, first, second, third)
     expected = [("early", 1.0), ("revised", None), ("late", 1.0)]
     assert_rows(enriched.select("notification_number", "wind_speed_m_sec"), expected)
+
+
+def test_a_wind_batch_opens_only_its_own_weeks(spark, tmp_path):
+    requests = Landing(spark, tmp_path, "service_requests")
+    cells = Landing(spark, tmp_path, "wind_sheets")
+    headers = frame(spark, [("s", 3, ["Date", "Hill", "Hill"])], "wind_sheets")
+
+    def deliver(month: int):
+        requests.add([request(str(month), f"2024-0{month}-01 01:30", official_suburb="HILL")])
+        cells.add([("s", 3 + month, [f"1/{month}/2024 1:00", "90", str(month)])])
+        return wind.enrich_with_wind(requests.stream, cells.stream, headers, str(tmp_path))
+
+    deliver(1)
+    # January's waiting rows are corrupted on purpose: a batch that opened them would fail.
+    january = list(tmp_path.glob("station_*/**/*.parquet"))
+    for file in january:
+        file.write_bytes(b"unreadable")
+    assert len(january) == 2
+    assert_rows(deliver(6).select("wind_speed_m_sec"), [(1.0,), (6.0,)])
