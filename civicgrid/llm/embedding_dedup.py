@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.llm.batches import list_array, unbundle
-from civicgrid.llm.partitioning import with_rank
+from civicgrid.llm.partitioning import group_by_part, with_rank
 from civicgrid.llm.vectors import is_usable, matrix_of, norms
 from civicgrid.operators.components import lowest_connected, with_component
 from civicgrid.operators.relational import lookup
@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 
 KEY_BITS = 63
 
+_DIAGONAL_STRIDE = 7919
+
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
@@ -86,8 +88,13 @@ class EmbeddingDedup:
         """Each distinct ``label`` and ``embedding`` with its ``n_links`` and ``component_id``."""
         threshold, block_rows = self.threshold, self.block_rows
         tiles = self._tiles(nodes, self._places(nodes, n_nodes))
+        # Tiles are numbered along their diagonals, so that every task gets its share of each kind.
+        blocks = n_nodes // block_rows + 1
+        parts = blocks * self.schedule(n_nodes)[1]
+        number = f"int((pass * {blocks} + low + (high - low) * {_DIAGONAL_STRIDE}) % {parts})"
+        numbered = tiles.withColumn("part", F.expr(number))
         found = materialise(
-            tiles.groupBy("pass", "low", "high", "dims").applyInArrow(
+            group_by_part(numbered, "part", parts, "pass", "low", "high", "dims").applyInArrow(
                 lambda tile: _compare_tile(tile, threshold, block_rows),
                 "node bigint, root bigint, links bigint",
             )
@@ -109,10 +116,8 @@ class EmbeddingDedup:
             return _projection_keys(embeddings, passes, seed)
 
         space = ["label", "dims"]
-        keyed = nodes.select("node", "first_id", *space, keys("embedding").alias("keys"))
-        per_pass = materialise(keyed).selectExpr(
-            "*", "posexplode(keys) AS (pass, key)"
-        ).drop("keys")
+        keyed = materialise(nodes.withColumn("keys", keys("embedding")).drop("embedding", "copies"))
+        per_pass = keyed.selectExpr("*", "posexplode(keys) AS (pass, key)").drop("keys")
         ranked = with_rank(per_pass, ["pass", *space, "key", "first_id"]).withColumns(
             {
                 "rank": F.col("rank") % max(n_nodes, 1),
@@ -121,9 +126,8 @@ class EmbeddingDedup:
         )
         run = ["pass", *space, "prefix"]
         runs = ranked.groupBy(*run).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        return lookup(
-            ranked, materialise(runs.where(f"last - first > {self.window}")), run
-        ).selectExpr(
+        long_runs = materialise(runs.where(f"last - first > {self.window}"))
+        return lookup(ranked, long_runs, run).selectExpr(
             "node",
             "pass",
             "rank",
