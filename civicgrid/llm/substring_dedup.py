@@ -31,7 +31,7 @@ from civicgrid.llm.batches import (
 )
 from civicgrid.llm.partitioning import group_by_part, parts_for_text
 from civicgrid.llm.words import SECOND_BASE, bucket_of, hash_words, rabin_karp
-from civicgrid.operators.relational import lookup
+from civicgrid.operators.relational import compute_once, lookup
 from civicgrid.session import ship_with_tasks
 from civicgrid.sources.store import materialise
 
@@ -67,7 +67,7 @@ def remove_repeated_passages(
         return pa.concat_arrays([pa.array(part, _CUT) for part in parts])
 
     affected_text = F.when(F.col("fingerprint").isNotNull(), F.col("row.text"))
-    edits = lookup(rows, repeats, ["doc_id"]).withColumn("cut", cut(affected_text, "fingerprint"))
+    edits = compute_once(lookup(rows, repeats, ["doc_id"]), cut=cut(affected_text, "fingerprint"))
     edited = (
         F.col("row")
         .withField("text", F.coalesce("cut.text", "row.text"))

@@ -7,7 +7,7 @@ from civicgrid.llm import jobs, jobs_sql
 from civicgrid.llm.substring_dedup import remove_repeated_passages
 from civicgrid.llm.words import FIRST_BASE, hash_words, rabin_karp
 from tests.llm.corpus import prose, table, words
-from tests.support import assert_matches_sql, assert_rows, data_dir, ordered, rows
+from tests.support import assert_matches_sql, assert_rows, data_dir, executed_plan, ordered, rows
 
 
 def kept_words(docs: list[tuple], window: int) -> list[tuple]:
@@ -58,6 +58,7 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     expected = [(1, docs[0][1], []), (2, " x\ty\n\nA b c z", spans), (3, None, [])]
     assert_rows(cut.select("doc_id", "text", "removed_spans"), expected)
     assert cut.columns == [*source.columns, "removed_spans", "n_removed"]
+    assert executed_plan(cut.where("n_removed > 0")).count("ArrowEvalPython") == 1
 
 
 def test_an_empty_table(spark):
