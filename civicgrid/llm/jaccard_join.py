@@ -3,8 +3,8 @@
 With shingles ordered from rare to common, a set of ``n`` that is similar to another shares one of
 its first ``n - ceil(t * n) + 1`` shingles with it, and that is where the two meet. With ``m - 1``
 more it shares ``m`` (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012). Every
-document picks the ``m`` of least estimated cost, and a pair is verified only if its lengthened
-prefixes match as often as the smaller ``m`` asks.
+document picks the ``m`` of least estimated cost. The lengthened prefixes are joined and each pair's
+matches counted, and only a pair with as many as the smaller ``m`` has its whole sets fetched.
 
 Grouping does not list the pairs within a group. Equal sets become one node. Each prefix shingle's
 most central holder then probes the others, which connects a crowd of near copies in linear work.
@@ -33,6 +33,8 @@ ship_with_tasks(__name__)
 PAIRS_PER_POSTING = 32
 # A shingle's holders are probed in slices of about this many, so that tasks can share a long list.
 SLICE_POSTINGS = 512
+# The leader of more holders than this needs one match only, as others may lead its other shingles.
+CROWD = 16
 
 _DOCUMENTS = (
     "doc_id bigint, text_key bigint, copies bigint, size bigint, set_key binary, matches int,"
@@ -120,14 +122,14 @@ class JaccardJoin:
         return materialise(homes.applyInArrow(describe, _DOCUMENTS))
 
     def _distinct_sets(self, documents: DataFrame) -> tuple[DataFrame, int]:
-        """One ``node`` per set that might link, with its shortest ``prefix``; and their sum."""
+        """One ``node`` per set that might link, with its lengthened ``prefix``; and their sum."""
         part, whole = self._ratio
         least_overlap = f"(size * {part} + {whole - 1}) div {whole}"
         sets = top_rows(documents.where("set_key IS NOT NULL"), ["set_key"], ["doc_id"], 1)
         nodes = sets.drop("text_key", "copies").selectExpr(
             "*",
             "monotonically_increasing_id() AS node",
-            f"int(size(shingles) - {least_overlap} + 1) AS prefix",
+            f"int(size(shingles) - {least_overlap} + matches) AS prefix",
         )
         return materialise_measured(nodes, F.sum("prefix"))
 
@@ -136,8 +138,7 @@ class JaccardJoin:
         postings = probes = _postings(sets.withColumn("component", F.col("node")))
         links, open_pairs = None, float("inf")
         while True:
-            leaders = top_rows(probes, ["shingle"], [F.expr("size / rest"), "doc_id"], 1)
-            found = materialise(self._verify(self._candidates(leaders, postings), sets))
+            found = materialise(self._verify(self._candidates(_leaders(probes), postings), sets))
             links = found if links is None else links.unionByName(found)
             connected = with_component(sets, "node", links)
             before, (postings, open_pairs) = open_pairs, self._open_postings(connected)
@@ -168,7 +169,7 @@ class JaccardJoin:
             )
             .where("holders > most")
         )
-        hopeful = self._reaches_threshold("rest", "size + least_size")
+        hopeful = self._reaches_threshold("least(rest + matches - 1, shared)", "size + least_size")
         entries = lookup(postings, contested, ["shingle"], "inner").where(hopeful)
         marked = entries.withColumn("outsider", F.expr("component != largest"))
         probes = F.sum(F.when(F.col("outsider"), F.col("holders").cast("double")))
@@ -183,24 +184,26 @@ class JaccardJoin:
         return self._candidates(probes, listed, once)
 
     def _candidates(self, probes: DataFrame, postings: DataFrame, only: str = "true") -> DataFrame:
-        """The pairs of nodes from different components that meet early enough to link.
+        """The pairs of nodes from different components whose prefixes match often enough.
 
-        From the first shingle that a linked pair shares, each set holds the whole overlap.
+        The overlap of a linked pair lies at or after its ``m``-th shared shingle, but for the
+        ``m - 1`` before that. Matches that come too late for this are not even counted.
         """
-        in_time = self._reaches_threshold("least(a.rest, b.rest)")
+        needed = "least(a.matches, b.matches)"
+        overlap = f"least(least(a.rest, b.rest) + {needed} - 1, a.shared, b.shared)"
+        in_time = self._reaches_threshold(overlap)
         meet = f"a.shingle <=> b.shingle AND a.component != b.component AND {only} AND {in_time}"
         met = probes.alias("a").join(postings.hint("merge").alias("b"), F.expr(meet))
-        pairs = met.selectExpr("least(a.node, b.node) AS src", "greatest(a.node, b.node) AS dst")
-        return pairs.distinct()
+        ends = F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")
+        counted = met.groupBy(*ends).agg(F.expr(f"count(*) >= min({needed}) AS enough"))
+        return counted.where("enough").drop("enough")
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        """The links among the candidates. Only those whose prefixes match are compared in full."""
-        whole = sets.select("node", F.struct("doc_id", "size", "prefix", "matches", "shingles"))
+        """The links among the candidates, whose sets are compared in full."""
+        whole = sets.select("node", F.struct("doc_id", "size", "shingles"))
         one_end = lookup(candidates, whole.toDF("src", "a"), ["src"], "inner")
         both_ends = lookup(one_end, whole.toDF("dst", "b"), ["dst"], "inner")
-        lengthened = (F.expr(f"slice({s}.shingles, 1, {s}.prefix + {s}.matches - 1)") for s in "ab")
-        matching = F.size(F.array_intersect(*lengthened)) >= F.least("a.matches", "b.matches")
-        overlap = F.when(matching, F.size(F.array_intersect("a.shingles", "b.shingles")))
+        overlap = F.size(F.array_intersect("a.shingles", "b.shingles"))
         counted = compute_once(both_ends, overlap=overlap.cast("bigint"))
         links = counted.where(self._reaches_threshold("overlap"))
         return links.selectExpr(
@@ -214,13 +217,21 @@ class JaccardJoin:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row per prefix ``shingle``, with the ``rest``: the set's shingles from there on."""
-    owner = ["node", "doc_id", "component", "size"]
+    """One row per prefix ``shingle``, with the ``rest`` of the ``shared`` ones from there on."""
+    owner = ["node", "doc_id", "component", "size", "matches"]
     prefixes = sets.selectExpr(
         *owner, "bigint(size(shingles)) shared", "slice(shingles, 1, prefix) own"
     )
     entries = prefixes.selectExpr("*", "posexplode(own) AS (position, shingle)")
-    return entries.selectExpr(*owner, "shingle", "shared - position AS rest")
+    return entries.selectExpr(*owner, "shingle", "shared", "shared - position AS rest")
+
+
+def _leaders(postings: DataFrame) -> DataFrame:
+    """For each shingle, the entry of the set in which it comes earliest."""
+    earliest = F.min_by(F.struct("*"), F.struct(F.expr("size / rest"), "doc_id"))
+    led = postings.groupBy("shingle").agg(earliest.alias("entry"), F.count("*").alias("count"))
+    matches = F.expr(f"if(count > {CROWD}, 1, entry.matches)")
+    return led.select(F.col("entry").withField("matches", matches).alias("entry")).select("entry.*")
 
 
 def _describe_sets(
@@ -255,12 +266,12 @@ def choose_matches(
     """For each set ``first:stop``, the cheapest number of prefix matches, up to ``most``.
 
     Every other holder of a prefix shingle is a hit, so at most one set per ``m`` hits can match
-    ``m`` times. Each set that is met costs a pass over the prefix, and each that matches one over
-    all.
+    ``m`` times. Each hit costs a row of the join, and each set that matches a pass over this one.
     """
     hits_before = offsets_of(holders - 1)
     matches = np.minimum(np.arange(1, most + 1), least_overlap[:, None])
     ends = (stop - least_overlap)[:, None] + matches
-    left = np.minimum.accumulate((hits_before[ends] - hits_before[first, None]) // matches, axis=1)
-    cost = left[:, :1] * (ends - first[:, None]) + left * (stop - first)[:, None]
+    hits = hits_before[ends] - hits_before[first, None]
+    left = np.minimum.accumulate(hits // matches, axis=1)
+    cost = hits + left * (stop - first)[:, None]
     return cost.argmin(axis=1) + 1

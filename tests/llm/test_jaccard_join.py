@@ -33,6 +33,19 @@ def tangle() -> list[tuple]:
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of pairs in each round of full comparisons, as the rounds happen."""
+    counts, verify = [], JaccardJoin._verify
+
+    def counting(join, candidates, sets):
+        counts.append(candidates.count())
+        return verify(join, candidates, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
 def test_groups_equal_brute_force_when_leaders_probe_repeatedly(spark, tangle, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", 0)
     monkeypatch.setattr(jaccard_join, "SLICE_POSTINGS", 5)
@@ -51,7 +64,19 @@ def test_pairs_equal_brute_force(spark, tangle):
     assert_rows(JaccardJoin(0.6, width=1).pairs(table(spark, tangle)), expected)
 
 
-def test_odd_rows_and_a_crowd_that_is_not_paired_up(spark, monkeypatch):
+def test_sets_that_share_one_rare_shingle_are_never_compared_in_full(spark, verified):
+    def shared_with_each_other(own: int) -> list[str]:
+        return [f"w{min(own, other)}-{max(own, other)}" for other in range(60) if other != own]
+
+    docs = [(n, " ".join(shared_with_each_other(n))) for n in range(60)]
+    base = prose(4, 80)
+    docs += [(60, " ".join(base)), (61, " ".join(base[5:]))]
+    found = JaccardJoin(width=1).groups(table(spark, docs)).drop("n_shingles")
+    assert_rows(found, [(n, min(n, 60)) for n in range(62)])
+    assert sum(verified) == 1
+
+
+def test_odd_rows_and_a_crowd_that_is_not_paired_up(spark, verified):
     base, long = prose(1, 300), prose(2, 30_000)
     crowd = [(1000 + n, " ".join([*base[:n], f"own{n}", *base[n + 1 :]])) for n in range(300)]
     odd = [
@@ -60,13 +85,6 @@ def test_odd_rows_and_a_crowd_that_is_not_paired_up(spark, monkeypatch):
     odd += [(8, "x"), (8, "x"), (9, "y"), (9, "z")]
     odd += [(10, " ".join(long)), (11, " ".join(long[5000:])), (12, " ".join(long[:15_000]))]
 
-    verified, verify = [], JaccardJoin._verify
-
-    def counting(join, candidates, sets):
-        verified.append(candidates.count())
-        return verify(join, candidates, sets)
-
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
     docs = table(spark, crowd + odd)
     kept = JaccardJoin().drop_near_duplicates(docs)
     assert kept.columns == docs.columns
