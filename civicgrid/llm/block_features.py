@@ -1,34 +1,18 @@
 """What the extractor sees of a leaf block: its ancestors, its place on the page and its text."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator, Sequence
 from itertools import accumulate, compress
 from typing import NamedTuple
 
 from civicgrid.llm.crf import Item
 from civicgrid.llm.html_blocks import Block, Element
+from civicgrid.llm.page_parts import parts_of_tag
 from civicgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Tags, roles and words of class names, by the part of a page that they tend to mark.
-PART_WORDS = {
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toc toolbar"
-    " topnav subnav tabs skip",
-    "header": "header",
-    "masthead": "masthead banner topbar logo branding",
-    "footer": "footer foot contentinfo copyright legal colophon",
-    "sidebar": "aside sidebar side rail widget widgets complementary related recommended popular"
-    " trending",
-    "notice": "cookie cookies consent gdpr notice alert dialog alertdialog modal popup overlay"
-    " disclaimer paywall",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
-    "form": "form search login signup subscribe subscription newsletter",
-    "comments": "comment comments commentlist reply replies respond responses discussion disqus",
-    "social": "share sharing social tags byline meta",
-    "content": "article main content post entry story prose",
-}
 # Wording that is typical of everything but the article.
 CUES = {
     "rights": r"©|\bcopyright\b|rights reserved|privacy policy|terms of (?:use|service)|impressum",
@@ -50,12 +34,9 @@ NO_LANDMARK, NAMED, MAIN, ARTICLE = range(4)
 N_STEPS = 3
 SAME_PARENT, NESTED, APART = range(N_STEPS)
 
-_PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _CUE = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in CUES.items()))
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names like these describe a state or a topic, not the element's part on the page.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|is|tag|category)[-_]\S+")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _LEAF_TAGS = _HEADINGS | {"p", "li", "pre", "dt", "dd", "ul", "ol", "dl", "blockquote"}
 
 
@@ -78,6 +59,7 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
     for block in compress(blocks, eligible):
         peers[block.element.parent, block.element.tag] += len(block.text) - block.link_chars
     running_chars = max(peers.total(), 1)
+    last_eligible = max(compress(range(len(blocks)), eligible), default=0)
 
     previous, section, section_stop = elements[0], "none", 0
     for at, block in enumerate(blocks):
@@ -105,6 +87,7 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
             f"story={side}",
             f"headline={'none' if headline is None else (at > headline) - (at < headline)}",
             f"title={element.tag == 'h1' and any(eligible[at + 1 : at + 2])}",
+            f"heads_nothing={element.tag in _SUBHEADINGS and at >= last_eligible}",
             f"links={links}",
             f"links_around={links_around}",
             f"cue={cue}",
@@ -125,10 +108,13 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> Ite
 
 def _contexts(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element, _Context]:
     wrappers, with_heading = _wrappers(blocks, elements), _holders(elements, _HEADINGS)
+    side_articles = _side_articles(blocks, elements)
     contexts = {elements[0]: _Context()}
     for element in elements[1:]:
         tags, parts, landmarks = contexts[element.parent]
-        own = _parts_named(element)
+        own = parts_of_tag(element.tag) | element.parts
+        if element in side_articles:
+            own.add("side_article")
         if element.tag == "article" or "article" in element.names.split():
             landmarks |= {ARTICLE}
         elif "main" in (element.tag, *element.names.split()):
@@ -146,10 +132,17 @@ def _contexts(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Elem
     return contexts
 
 
-def _parts_named(element: Element) -> set[str]:
-    names = "" if element.tag in ("html", "body") else element.names
-    words = _NAME_WORD.findall(_QUALIFIER.sub("", names)) if names else ()
-    return {_PART_OF[word] for word in (element.tag, *map(str.lower, words)) if word in _PART_OF}
+def _side_articles(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
+    """The comments and teasers: articles without a headline, where another has one and a body."""
+    nearest, tags = {None: None}, defaultdict(set)
+    for element in elements:
+        nearest[element] = element if element.tag == "article" else nearest[element.parent]
+    for block in blocks:
+        tags[nearest[block.element]].add(block.element.tag)
+    if not any(article and {"h1", "p"} <= own for article, own in tags.items()):
+        return set()
+    articles = {e for e in elements if e.tag == "article" and e.parts != {"content"}}
+    return articles - _holders(elements, {"h1"})
 
 
 def _holders(elements: Sequence[Element], tags: Container[str]) -> set[Element]:
@@ -164,14 +157,18 @@ def _holders(elements: Sequence[Element], tags: Container[str]) -> set[Element]:
 def _wrappers(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
     """The elements that hold the content whatever their names say, such as a form around the page.
 
-    They hold ``main``, an article with a headline, or a headline and most of the paragraphs.
+    They hold ``main``, an article with a headline, a headline and most of the paragraphs, or the
+    content and a sidebar as their columns.
     """
     paragraphs = [0, *accumulate(block.element.tag == "p" for block in blocks)]
     with_headline = _holders(elements, {"h1"})
     headed = [element for element in elements if element in with_headline]
     half = max(paragraphs[-1] / 2, 1)
     full = {e for e in headed if paragraphs[e.stop] - paragraphs[e.first] > half}
-    return full | _holders(headed, {"article"}) | _holders(elements, {"main"})
+    with_content = {e.parent for e in elements if e.parts == {"content"}}
+    with_sidebar = {e.parent for e in elements if "sidebar" in e.parts or e.tag == "aside"}
+    columned = {e for e in with_content & with_sidebar if "content" in e.parts}
+    return full | columned | _holders(headed, {"article"}) | _holders(elements, {"main"})
 
 
 def _content_zone(blocks: Sequence[Block], contexts: Sequence[_Context]) -> tuple[int, list[bool]]:

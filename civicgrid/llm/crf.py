@@ -75,9 +75,8 @@ class ChainModel:
         came_from = []
         for features, step in chain:
             from_off, from_on = self.transitions[step] if came_from else ((0, 0), (0, 0))
-            to_off, to_on = (
-                off + from_off[0], on + from_on[0]
-            ), (off + from_off[1], on + from_on[1])
+            to_off = off + from_off[0], on + from_on[0]
+            to_on = off + from_off[1], on + from_on[1]
             came_from.append((to_off[1] > to_off[0], to_on[1] > to_on[0]))
             off, on = max(to_off), max(to_on) + sum(self.weights.get(name, 0) for name in features)
         labels, label = [], on > off

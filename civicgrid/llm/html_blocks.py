@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from civicgrid.llm.page_parts import parts_named
 from civicgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,13 +32,23 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# Elements in which an inline tag is part of the running text, whatever its name.
+TEXT_TAGS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# A longer ``aria-label`` tells what an element says, not what it is.
+MAX_LABEL_WORDS = 2
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. It holds the page's blocks ``first`` to before ``stop``."""
+    """A block-level element. It holds the page's blocks ``first`` to before ``stop``.
+
+    ``parts`` are the parts of a page that its ``names`` point to.
+    """
 
     tag: str
     names: str
@@ -45,6 +56,7 @@ class Element:
     first: int
     stop: int = 0
     open_link: bool = False
+    parts: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -64,8 +76,22 @@ def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     return parser.blocks, parser.elements
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> str:
+    """What the page calls an element. Names on the whole page tell nothing about its parts."""
+    if tag in ("html", "body"):
+        return ""
+    names = [*map(attributes.get, NAMING_ATTRIBUTES), tag if "-" in tag else None]
+    label = attributes.get("aria-label")
+    if label and len(label.split()) <= MAX_LABEL_WORDS:
+        names.append(label)
+    return " ".join(filter(None, names))
+
+
 class _BlockParser(HTMLParser):
-    """Tracks only block-level elements, so inline tags that are left open do no harm."""
+    """Tracks only block-level elements, so inline tags that are left open do no harm.
+
+    An inline or custom element counts as one if it stands between blocks under a name like "ad".
+    """
 
     def __init__(self) -> None:
         super().__init__()
@@ -86,12 +112,14 @@ class _BlockParser(HTMLParser):
         if self._unshown or tag in UNSHOWN_TAGS or hidden and tag not in ("html", "body"):
             if tag not in VOID_TAGS:
                 self._unshown.append(tag)
-        elif tag in BLOCK_TAGS:
-            self._start_block(tag, " ".join(filter(None, map(values.get, ("class", "id", "role")))))
         elif tag == "a":
             self._current.open_link = "href" in values
         elif tag == "br":
             self._pieces.append(" ")
+        else:
+            names = _names(tag, values)
+            if tag in BLOCK_TAGS or self._open[tag] or self._stands_apart(names):
+                self._start_block(tag, names)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unshown:
@@ -127,6 +155,11 @@ class _BlockParser(HTMLParser):
         (hidden,) = self._unshown
         return tag in BLOCK_TAGS if hidden == "p" else tag == hidden and tag in IMPLIED_ENDS
 
+    def _stands_apart(self, names: str) -> bool:
+        if self._current.tag in TEXT_TAGS or not parts_named(names) - {"content"}:
+            return False
+        return all(map(str.isspace, reversed(self._pieces)))
+
     def _start_block(self, tag: str, names: str) -> None:
         self._flush()
         if self._current.tag == "p":
@@ -139,9 +172,9 @@ class _BlockParser(HTMLParser):
             if element.tag in closed:
                 self._close(element.tag)
         if tag not in VOID_TAGS:
-            parent = self._current
+            parent, parts = self._current, parts_named(names)
             self._current = Element(
-                tag, names, parent, len(self.blocks), open_link=parent.open_link
+                tag, names, parent, len(self.blocks), open_link=parent.open_link, parts=parts
             )
             self.elements.append(self._current)
             self._open[tag] += 1

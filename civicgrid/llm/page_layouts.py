@@ -51,7 +51,10 @@ class _Page:
         if self._chance(0.15):
             return self._scrap(), "\n".join(self._main_text)
         top = self._some(notice=0.3, header=0.7, menu=0.8, advert=0.4)
-        column = self._article() + self._some(social=0.2, advert=0.2, comments=0.45, form=0.2)
+        column = self._article()
+        if column.startswith("<article>") and "<h1>" in column and "<p>" in column:
+            column = self._with_side_articles(column)
+        column += self._some(social=0.2, advert=0.2, comments=0.45, form=0.2)
         if self._style == "semantic" and self._chance(0.5):
             column = f"<main>{column}</main>"
         columns = self._random.sample([column, self._some(sidebar=0.6)], 2)
@@ -122,6 +125,20 @@ class _Page:
         bare = self._style == "opaque" and self._chance(0.15)
         return title + body if bare else self._marked("content", title + body)
 
+    def _with_side_articles(self, article: str) -> str:
+        """Sometimes add comments or teasers that no name marks, in the article or after it."""
+        if self._chance(0.6):
+            return article
+        nested = self._chance(0.4)
+        tag = "article" if nested or self._chance(0.5) else "div"
+        title = f'<h3><a href="#">{self._words(2, 8)}</a></h3>' * self._chance(0.4)
+        texts = [self._sentence(3, 80) for _ in range(self._random.randint(1, 5))]
+        items = "".join(f"<{tag}>{title}<p>{text}</p></{tag}>" for text in texts)
+        section = f"<section>{f'<h2>{self._words(1, 4)}</h2>' * self._chance(0.6)}{items}</section>"
+        if nested:
+            return f"{article.removesuffix('</article>')}{section}</article>"
+        return article + section
+
     def _passage(self, paragraph: str) -> str:
         def several(tag: str, most_words: int) -> str:
             texts = [self._sentence(1, most_words) for _ in range(self._random.randint(2, 4))]

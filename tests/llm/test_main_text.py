@@ -46,11 +46,31 @@ LAYOUTS = {
     "headline apart": f"<h1>Harbour wall</h1><div class=content><p>{ONE}<p>{TWO}</div>{LINKS}",
     "only the headline named": STORY.replace("<h1>", "<h1 class=entry-title>"),
     "bare": STORY,
+    "comments as nested articles": f"""<article>{STORY}<section><h2>What readers think</h2>
+        <article><p>{RANT}</p></article><article><p>{RANT}</p></article></section></article>""",
+    "articles beside the article": f"""<main><article>{STORY}</article>
+        <article><h3><a href=/x>Fair opens</a></h3><p>{RANT}</p></article></main>""",
+    "body in an article of its own": f"""<article><h1>Harbour wall</h1>
+        <article><p>{ONE}</p><p>{TWO}</p></article></article>""",
+    "named body after a lead": f"""<article><h1>Harbour wall</h1><p>{ONE}</p>
+        <article class=story-body><p>{TWO}</p></article></article>""",
+    "names written as one word": f"""<div id=cookiebar><p>{RANT}</div><div id=maincontent>{STORY}
+        <div class=adbox><p>{RANT}</div><div id=usercomments><p>{RANT}</div></div>""",
+    "inline clutter": f"""<article>{STORY}<ins class=adsbygoogle>{RANT}</ins>
+        <span class=share><span>Tell</span> a friend</span></article>""",
+    "custom elements": f"""<main>{STORY}<amp-ad>{RANT}</amp-ad>
+        <comment-list><p>{RANT}</p></comment-list></main>""",
+    "labels and properties": f"""<main>{STORY}<div aria-label=Advertisement><p>{RANT}</div>
+        <div itemprop=comment><p>{RANT}</div></main>""",
+    "byline under a lesser headline": f"""<article><header><h2>Harbour wall</h2>
+        <div class=entry-meta>By our reporter</div></header><p>{ONE}<p>{TWO}</article>""",
+    "columns in one wrapper": f"""<div class=content-sidebar-wrap><div class=content>
+        {STORY.replace("h1", "h2")}</div><div class=sidebar><p>{RANT}</p></div></div>""",
 }
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
-def test_layouts_that_the_model_never_saw(name):
+def test_hand_written_layouts(name):
     assert main_text(LAYOUTS[name], general_model()) == f"Harbour wall\n{ONE}\n{TWO}"
 
 
@@ -80,12 +100,18 @@ def test_blocks_hold_only_visible_text():
     assert [block.text for block in parse_page(page)[0]] == ["A&B! cd e", "f", "g", "<h>"]
 
 
+def test_named_inline_elements_in_running_text_stay_in_their_block():
+    page = "<pre><span class=comment># a</span> b</pre><div>c <span class=tags>d</span> e</div>"
+    assert [block.text for block in parse_page(page)[0]] == ["# a b", "c d e"]
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(
         st.sampled_from(
             ["<![", "<!", "<", "&#", "x y.", "<a href=x>", "<div hidden>", "&#9999999;"]
         )
+        | st.sampled_from(["<span class=ad>", "</span>", "<img class=logo>", "<amp-ad>"])
         | st.from_regex(r"</?(p|li|ul|td|tr|h1|main|nav|svg|body|script|hr)/?>", fullmatch=True)
     )
 )
