@@ -35,6 +35,8 @@ PAIRS_PER_POSTING = 32
 SLICE_POSTINGS = 512
 # The leader of more holders than this needs one match only, as others may lead its other shingles.
 CROWD = 16
+# A prefix is lengthened only while none of its shingles has more holders than this.
+RARE_HOLDERS = 256
 
 _DOCUMENTS = (
     "doc_id bigint, text_key bigint, copies bigint, size bigint, set_key binary, matches int,"
@@ -267,6 +269,9 @@ def choose_matches(
 
     Every other holder of a prefix shingle is a hit, so at most one set per ``m`` hits can match
     ``m`` times. Each hit costs a row of the join, and each set that matches a pass over this one.
+
+    A prefix with a common shingle stays short. Its holders tend to be one crowd, which more matches
+    would not thin, and late matches would pair every near miss with all of them.
     """
     hits_before = offsets_of(holders - 1)
     matches = np.minimum(np.arange(1, most + 1), least_overlap[:, None])
@@ -274,4 +279,4 @@ def choose_matches(
     hits = hits_before[ends] - hits_before[first, None]
     left = np.minimum.accumulate(hits // matches, axis=1)
     cost = hits + left * (stop - first)[:, None]
-    return cost.argmin(axis=1) + 1
+    return np.where(holders[ends - 1] <= RARE_HOLDERS, cost, np.inf).argmin(axis=1) + 1

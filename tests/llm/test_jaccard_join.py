@@ -101,9 +101,9 @@ def test_every_odd_row_gets_a_group(spark):
 
 
 def test_a_prefix_grows_over_rare_shingles_but_not_over_common_ones():
-    holders = np.array([2] * 400 + [2] * 101 + [10_000] * 299)
-    chosen = choose_matches(holders, np.array([0, 400]), np.array([400, 800]), np.full(2, 300), 8)
-    assert chosen.tolist() == [8, 1]
+    holders = np.concatenate([[2] * rare + [10_000] * (400 - rare) for rare in (400, 104, 101, 90)])
+    first = np.arange(4) * 400
+    assert choose_matches(holders, first, first + 400, np.full(4, 300), 8).tolist() == [8, 4, 1, 1]
 
 
 def test_an_empty_table(spark):
