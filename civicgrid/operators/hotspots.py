@@ -3,14 +3,17 @@
 Cells are neighbours if their shapes have an exactly equal vertex.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.functions import shapes
 from civicgrid.functions.sphere import GLOBE, z_order
 from civicgrid.operators.components import with_component
 from civicgrid.operators.relational import lookup
-from civicgrid.sources.store import materialise
+from civicgrid.sources.store import materialise, materialise_measured
+
+# A corner of more outlines than this is a hub. Its outlines are summed up instead of being paired.
+HUB_OUTLINES = 32
 
 
 def getis_ord(cells: DataFrame, key: str, count: str) -> DataFrame:
@@ -23,20 +26,8 @@ def getis_ord(cells: DataFrame, key: str, count: str) -> DataFrame:
     size, mean, spread = cells.agg(F.count("*"), F.avg(count), F.stddev_pop(count)).first()
 
     # Copies of one outline meet their neighbours once, as a single weighted row.
-    outlines = (
-        cells.where("size(corners) > 0")
-        .groupBy("corners")
-        .agg(F.expr(f"struct(min({key}) AS id, count(*) AS cells, sum({count}) AS total) AS other"))
-        .withColumn("corner", F.explode("corners"))
-    )
-    local = (
-        outlines.select("corner", "corners")
-        .join(outlines.select("corner", "other").hint("merge"), "corner")
-        .select("corners", "other")
-        .distinct()
-        .groupBy("corners")
-        .agg(F.sum("other.cells").alias("weight"), F.sum("other.total").alias("total"))
-    )
+    sums = F.min(key).alias("id"), F.count("*").alias("weight"), F.sum(count).alias("total")
+    local = _neighbourhoods(cells.where("size(corners) > 0").groupBy("corners").agg(*sums))
 
     weight, total = F.coalesce("weight", F.lit(1)), F.coalesce("total", count)
     variance = F.try_divide(weight.cast("double") * (size - weight), F.lit(size - 1))
@@ -74,6 +65,44 @@ def busy_regions(cells: DataFrame, key: str, count: str, factor: float = 2.0) ->
     return lookup(members, regions, ["component"]).drop("component")
 
 
+def _neighbourhoods(outlines: DataFrame) -> DataFrame:
+    """Per outline, the ``weight`` and ``total`` of all that have one of its ``corners``."""
+    outlines = materialise(outlines)
+    touches = _at_each(outlines, "corners")
+    crowded = touches.groupBy("corner").count().where(f"count > {HUB_OUTLINES}")
+    hubs, n_hubs = materialise_measured(crowded.select("corner"))
+    if not n_hubs:
+        return _sum_touching(touches, "corners")
+
+    own_hubs = F.sort_array(F.collect_list("corner")).alias("hubs")
+    at_hubs = lookup(touches, hubs, ["corner"], "inner").groupBy("corners").agg(own_hubs)
+    marked = materialise(lookup(outlines, at_hubs, ["corners"]))
+    # Outlines with the same hubs have the same neighbours there, and so meet them as one row.
+    fans = marked.groupBy("hubs").agg(F.min("id").alias("id"), *_sums())
+    by_hub = lookup(
+        marked.select("corners", "hubs"), _sum_touching(_at_each(fans, "hubs"), "hubs"), ["hubs"]
+    )
+    elsewhere = lookup(_at_each(marked, "corners"), hubs, ["corner"], "left_anti")
+    others = _sum_touching(elsewhere, "corners", "arrays_overlap(a.hubs, b.hubs) IS NOT TRUE")
+    return others.unionByName(by_hub.drop("hubs")).groupBy("corners").agg(*_sums())
+
+
+def _at_each(rows: DataFrame, corners: str) -> DataFrame:
+    return rows.withColumn("corner", F.explode(corners))
+
+
+def _sum_touching(touches: DataFrame, owner: str, only: str = "true") -> DataFrame:
+    """Per ``owner``, the sums over the distinct owners that share a ``corner`` with it."""
+    theirs = touches.withColumn("other", F.struct("id", F.xxhash64(owner))).hint("merge")
+    met = touches.alias("a").join(theirs.alias("b"), F.expr(f"a.corner = b.corner AND {only}"))
+    once = met.select(f"a.{owner}", "b.other", "b.weight", "b.total").distinct()
+    return once.groupBy(owner).agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("weight", "total")]
+
+
 def _with_corners(cells: DataFrame, key: str, count: str) -> DataFrame:
     usable = cells.withColumn("shape", shapes.usable("shape"))
     corners = F.sort_array(F.array_distinct(shapes.vertices("shape")))

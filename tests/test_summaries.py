@@ -1,9 +1,10 @@
 import math
+import random
 from collections import defaultdict
 
 from civicgrid.operators import hotspots, reconcile, summaries
 from civicgrid.plans import indexing_sql, reports
-from tests.support import assert_rows, box, data_dir, frame, layer, rows, run_sql
+from tests.support import assert_rows, box, data_dir, frame, layer, ring, rows, run_sql
 
 
 def test_ties_go_to_the_first_category_and_null_can_win(spark):
@@ -41,6 +42,25 @@ def test_copies_of_a_cell_and_corner_contacts_are_neighbours(spark):
     assert_rows(scores, [(key, 2, 6, together) for key in range(3)] + alone)
 
 
+def test_fans_of_cells_at_one_corner_are_summed_without_being_paired(spark, monkeypatch):
+    draw, hubs = random.Random(0), [(0, 0), (9, 0)]
+    rim = [(x, y) for x in range(20) for y in range(1, 11)]
+    outlines = [draw.sample(hubs, draw.randrange(3)) + draw.sample(rim, 3) for _ in range(300)]
+    outlines += outlines[:5]
+    busiest, sum_touching = [], hotspots._sum_touching
+
+    def watched(touches, *arguments):
+        busiest.extend(count for _, count in touches.groupBy("corner").count().collect())
+        return sum_touching(touches, *arguments)
+
+    monkeypatch.setattr(hotspots, "_sum_touching", watched)
+    cells = layer(spark, [[[ring(*own, own[0])]] for own in outlines]).selectExpr("*", "id AS n")
+    scores = hotspots.getis_ord(cells, "id", "n").select("id", "neighbours", "local_n")
+    near = [[n for n, other in enumerate(outlines) if set(own) & set(other)] for own in outlines]
+    assert_rows(scores, [(n, len(own) - 1, sum(own)) for n, own in enumerate(near)])
+    assert max(busiest) <= hotspots.HUB_OUTLINES
+
+
 def test_reconciliation_matches_null_with_null_and_nan(spark):
     schema = "k string, v double"
     actual = frame(spark, [("a", None), (None, 0.0), ("", 1.0), ("d", 1.0)], schema)
