@@ -4,6 +4,7 @@ import json
 import os
 import zlib
 from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,9 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 16 << 20
 WORDS_PER_CALL = 128
 
+# Words that a byte-level pre-tokenizer leaves whole: Latin, Greek or Cyrillic letters only.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+$"
+
 _CUT_BETWEEN, _CUT_BEFORE = 1, 2
 
 
@@ -100,22 +104,43 @@ class DocumentEncoder:
         asked_for = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[asked_for.drop_null().to_numpy()] = pc.indices_nonzero(asked_for.is_valid())
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)])
+        new = np.flatnonzero(places < 0)
+        new_words = words.take(new).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(new_words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, mixed = words.take(new[is_plain]), words.take(new[~is_plain])
+        new_ids = self._tokenize_plain_words(plain), self._tokenize_words(mixed)
+        self._words = pa.concat_arrays([self._words, plain, mixed])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
+    def _tokenize_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """These need no splitting, so they go straight to the tokenizer's model."""
+        data, offsets = byte_view(words)
+        spelled = _byte_alphabet().take(data).tobytes().decode("utf-16-le")
+        each = (spelled[first:last] for first, last in pairwise(offsets.tolist()))
+        found = chain.from_iterable(map(self._tokenizer.model.tokenize, each))
+        return self._per_word(np.fromiter(map(attrgetter("id"), found), ID_TYPE), offsets)
+
     def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
         """Words that can stand side by side go in one call, and are parted again by their bytes."""
         data, offsets = byte_view(words)
         starts_call = ~self._safe_cuts(data)[offsets]
         starts_call[::WORDS_PER_CALL] = True
         ids, _ = self._tokenize(data, offsets[starts_call])
+        return self._per_word(ids, offsets)
+
+    def _per_word(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         return list_array(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
+def _byte_alphabet() -> np.ndarray:
+    """Each byte's character in a vocabulary: itself if printable, else the next one from 256 on."""
+    byte = np.arange(256)
+    printable = np.isin(byte, list(map(ord, ByteLevel.alphabet())))
+    return np.where(printable, byte, 255 + np.cumsum(~printable)).astype("<u2")
+
+
 def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text that each id of a byte-level vocabulary stands for."""
     by_id = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -132,7 +157,8 @@ def _cut_table(tokenizer: Tokenizer) -> np.ndarray | None:
         tokenizer.normalizer
         or not byte_level.items() <= splitter.items()
         or None in map(tokenizer.token_to_id, ByteLevel.alphabet())
-        or any(t.lstrip or t.rstrip or t.single_word or t.content[0].isalpha() for t in added)
+        or any(t.lstrip or t.rstrip or t.single_word for t in added)
+        or any(t.content == " " or t.content.removeprefix(" ")[0].isalpha() for t in added)
     ):
         return None
     byte = np.arange(256)

@@ -26,9 +26,13 @@ def encoder(spark):
 @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join)))
 def test_encoding_by_word_equals_the_tokenizer(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [
-        ids[a:b].tolist() for a, b in itertools.pairwise(offsets)
-    ] == list(map(token_ids, texts))
+    found = [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)]
+    assert found == list(map(token_ids, texts))
+
+
+def test_every_letter_of_a_plain_word_and_its_neighbours_get_the_tokenizers_ids(encoder):
+    text = " ".join(f"{chr(code)}a the{chr(code)}s {chr(code) * 3}" for code in range(0x500))
+    assert encoder.encode(pa.array([text]))[0].tolist() == token_ids(text)
 
 
 def test_a_full_cache_changes_no_ids(encoder, monkeypatch):
@@ -39,9 +43,8 @@ def test_a_full_cache_changes_no_ids(encoder, monkeypatch):
 
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     name, text = "word_bpe_49k.json", "Two  Words, more"
-    ids, _ = DocumentEncoder(
-        share_vocabulary(spark, vocabulary_file(name)), 7
-    ).encode(pa.array([text]))
+    encoder = DocumentEncoder(share_vocabulary(spark, vocabulary_file(name)), 7)
+    ids, _ = encoder.encode(pa.array([text]))
     assert ids.tolist() == [*tokenizer(name).encode(text, add_special_tokens=False).ids, 7]
 
 
