@@ -11,6 +11,10 @@ from civicgrid.sources.store import materialise, materialise_measured
 # Spark applies its broadcast limit to compressed files, which grow about this much when loaded.
 MEMORY_PER_FILE_BYTE = 8
 
+# A Bloom filter is a table of at most this many rows: a word's number and its 64 bits.
+MAX_FILTER_WORDS = 2**19
+FILTER_WORD_BYTES = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on the columns named ``on``, with null matching null; they appear once in the result.
@@ -29,6 +33,24 @@ def expand_to_groups(rows: DataFrame, sample: DataFrame, key: str) -> DataFrame:
     return lookup(rows, broadcast_if_small(sample.select(key).distinct()), [key], "left_semi")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row whose ``on`` columns occur in ``wanted``, and a few others, without a shuffle.
+
+    Use this before an exact join that keeps few of ``rows``; the columns must have the same types
+    on both sides. A Bloom filter of ``wanted`` is broadcast, no larger than the broadcast limit
+    however many keys there are. More keys only let more other rows pass.
+    """
+    words = min(broadcast_limit(rows.sparkSession) // FILTER_WORD_BYTES, MAX_FILTER_WORDS)
+    if words < 1:
+        return rows
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    word = f"pmod({digest}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58))
+    marks = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(marks.hint("broadcast"), marked, "left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -31,6 +31,10 @@ class KeyedTable:
     opens only the parts that it needs. Once a part has more than ``max_runs`` writes, its latest
     ones of like size are merged; a large old one is left alone until the changes have grown to
     match it.
+
+    A key's row is that of the latest version. With ``precedence`` it is the greatest in those
+    columns, whenever it was stored. A version may then repeat keys, and a writer need not look up
+    what the table holds: the other rows drop out when a part is read or merged.
     """
 
     spark: SparkSession
@@ -39,6 +43,7 @@ class KeyedTable:
     schema: StructType | str
     locality: Column
     max_runs: int = 8
+    precedence: Sequence[str] = ()
 
     def next_version(self) -> int:
         """The number after the latest complete version; 0 for a new table."""
@@ -57,11 +62,12 @@ class KeyedTable:
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version; only the parts that ``near`` touches."""
-        runs = self._runs(self.next_version() if before is None else before)
-        if near is not None and runs:
-            touched = {str(part) for (part,) in near.select(self._part).distinct().collect()}
-            runs = {part: runs[part] for part in touched & runs.keys()}
-        return self._current(runs.values()).drop("_version")
+        return self._current(self._parts(before, near)).drop("_version")
+
+    def candidates(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of :meth:`read` and the replaced ones not yet merged away; needs no shuffle."""
+        folders = (run.folder for runs in self._parts(before, near) for run in runs)
+        return self._scan(folders).drop("_version")
 
     @property
     def _part(self) -> Column:
@@ -71,6 +77,13 @@ class KeyedTable:
         noted = store.read_note(self.spark, self.path, before - 1) if before else {}
         return {part: [_Run(*run) for run in runs] for part, runs in noted.items()}
 
+    def _parts(self, before: int | None, near: DataFrame | None) -> list[list[_Run]]:
+        runs = self._runs(self.next_version() if before is None else before)
+        if near is not None and runs:
+            touched = {str(part) for (part,) in near.select(self._part).distinct().collect()}
+            runs = {part: runs[part] for part in touched & runs.keys()}
+        return list(runs.values())
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         fields = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
         reader = self.spark.read.schema(f"{fields}, _version int")
@@ -85,7 +98,13 @@ class KeyedTable:
         return [(str(part), _Run(f"{folder}/_part={part}", count)) for part, count in counts]
 
     def _current(self, parts: Iterable[Sequence[_Run]]) -> DataFrame:
-        """Each part's oldest run, which is its largest, overlaid with the later ones."""
+        """Each part's oldest run, which is its largest, overlaid with the later ones.
+
+        With a ``precedence`` any run may hold a key's row, so all are compared.
+        """
+        if self.precedence:
+            stored = self._scan(run.folder for runs in parts for run in runs)
+            return latest_rows(stored, self.keys, [*self.precedence, "_version"])
         oldest = self._scan(runs[0].folder for runs in parts)
         later = [run.folder for runs in parts for run in runs[1:]]
         if not later:

@@ -1,12 +1,14 @@
 """Match arriving requests with arriving wind readings, whichever comes first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicgrid.functions.text import canonical_name
 from civicgrid.functions.times import floor_hours, on_the_hour, week_number
 from civicgrid.operators import sheets
-from civicgrid.operators.relational import expand_to_groups, lookup
+from civicgrid.operators.relational import expand_to_groups, lookup, prefilter
 from civicgrid.sources import store
 from civicgrid.sources.keyed_table import KeyedTable
 from civicgrid.streaming.runner import run_stream
@@ -33,7 +35,8 @@ def enrich_with_wind(
 
     A stream-stream join would pair every request with every correction of its hour and hold both
     sides in state for ever. Here both wait in stored tables, with one reading per station and hour.
-    They are kept by week, and a batch opens only the weeks of its own hours.
+    They are kept by week, and a batch opens only the weeks of its own hours. A reading is shuffled
+    once, to be stored, and after that only if a request may want its hour.
     """
     spark = requests.sparkSession
     layouts = store.materialise(sheets.all_stations(headers))
@@ -46,25 +49,30 @@ def enrich_with_wind(
     )
     new_requests = expand_to_groups(new_requests, stations, "station")
 
-    def by_week(name: str, keys: list[str], schema: str, time: str = "date_time") -> KeyedTable:
-        return KeyedTable(spark, f"{output_dir}/{name}", keys, schema, week_number(time))
+    def by_week(
+        name: str, keys: list[str], schema: str, time: str = "date_time", order: Sequence[str] = ()
+    ) -> KeyedTable:
+        path = f"{output_dir}/{name}"
+        return KeyedTable(spark, path, keys, schema, week_number(time), precedence=order)
 
     waiting = by_week("station_requests", REQUEST_KEY, new_requests.schema.toDDL())
-    wind = by_week("station_hours", HOUR_KEY, new_readings.schema.toDDL())
+    wind = by_week("station_hours", HOUR_KEY, new_readings.schema.toDDL(), order=sheets.SHEET_ORDER)
     enriched = by_week("requests_with_wind", REQUEST_KEY, ENRICHED_SCHEMA, "creation_hour")
 
     def match(batch: DataFrame, batch_no: int) -> None:
         batch, is_request = store.materialise(batch), F.col("notification_number").isNotNull()
         asked = batch.where(is_request).select(*new_requests.columns)
         heard = batch.where(~is_request).select(*new_readings.columns)
-        known = wind.read(before=batch_no, near=batch).join(batch, HOUR_KEY, "left_semi")
-        current = store.materialise(sheets.corrected(heard.unionByName(known)))
-        revised = waiting.read(before=batch_no, near=heard).join(heard, HOUR_KEY, "left_semi")
-        matched = lookup(asked.unionByName(revised), current, HOUR_KEY, "inner").selectExpr(
+        earlier = waiting.read(before=batch_no, near=heard)
+        revised = earlier.join(prefilter(heard, earlier, HOUR_KEY), HOUR_KEY, "left_semi")
+        affected = store.materialise(asked.unionByName(revised))
+        known = wind.candidates(before=batch_no, near=affected)
+        current = sheets.corrected(prefilter(heard.unionByName(known), affected, HOUR_KEY))
+        matched = lookup(affected, current, HOUR_KEY, "inner").selectExpr(
             "notification_number", "station", "date_time AS creation_hour", *sheets.WIND_COLUMNS
         )
         waiting.upsert(asked, batch_no)
-        wind.upsert(current.join(heard, HOUR_KEY, "left_semi"), batch_no)
+        wind.upsert(heard, batch_no)
         enriched.upsert(matched, batch_no)
 
     arrivals = new_requests.unionByName(new_readings, allowMissingColumns=True)

@@ -126,3 +126,19 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result`` and count the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicgrid.operators import overlay, proximity
 from civicgrid.operators.containment import index_polygons
-from civicgrid.operators.relational import broadcast_limit, latest_rows, lookup
+from civicgrid.operators.relational import broadcast_limit, latest_rows, lookup, prefilter
 from civicgrid.plans import catchment, indexing, release, wind
 from civicgrid.sources.keyed_table import KeyedTable
 from civicgrid.streaming.runner import accumulate
@@ -52,6 +52,15 @@ def test_a_hot_place_is_split_and_a_large_layer_not_broadcast(spark, large_clust
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("limit, most_others", [("1m", 10), ("4k", 1000), ("-1", 19_800)])
+def test_a_prefilter_of_any_size_keeps_every_wanted_row(spark, configure, limit, most_others):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 7, 0) AS a", "string(id div 7) AS b")
+    passed = {row.id for row in prefilter(rows, rows.where("id % 100 = 0"), ["a", "b"]).collect()}
+    wanted = set(range(0, 20_000, 100))
+    assert wanted <= passed and len(passed - wanted) <= most_others
+
+
 def largest_task_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

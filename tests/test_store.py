@@ -65,6 +65,21 @@ def test_later_versions_replace_rows_across_merges(spark, tmp_path):
     assert_rows(table.read(), states[-1].items())
 
 
+def test_precedence_outweighs_the_order_of_versions_across_merges(spark, tmp_path):
+    schema = "k string, rank int, v int"
+    table = KeyedTable(
+        spark, f"{tmp_path}/t", ["k"], schema, F.lit(0), max_runs=2, precedence=["rank"]
+    )
+    first, second = [("a", 9, None), ("a", 1, 1), (None, 1, 1)], [("a", 5, 2), (None, 2, 2)]
+    for number, rows in enumerate([first, second, [("a", 7, 3), (None, 2, 3)]]):
+        table.upsert(frame(spark, rows, schema), number)
+    assert_rows(table.read(before=1), [("a", 9, None), (None, 1, 1)])
+    assert_rows(table.read(before=2), [("a", 9, None), (None, 2, 2)])
+    assert_rows(table.candidates(before=2), first + second)
+    for merged in (table.read(), table.candidates()):
+        assert_rows(merged, [("a", 9, None), (None, 2, 3)])
+
+
 def test_a_small_change_reads_one_part_and_never_rewrites_the_bulk(spark, tmp_path, monkeypatch):
     table = KeyedTable(
         spark, f"{tmp_path}/t", ["id"], "id bigint", F.expr("id div 1000"), max_runs=2

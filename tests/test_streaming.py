@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from civicgrid.operators.containment import index_polygons
 from civicgrid.sources import store
+from civicgrid.sources.keyed_table import KeyedTable
 from civicgrid.sources.tables import SCHEMAS, watch_table
 from civicgrid.streaming import arrivals, updates, wind
 from tests.support import (
@@ -26,6 +27,7 @@ from tests.support import (
     frame,
     layer,
     request,
+    shuffled_rows,
     utc,
     version,
 )
@@ -256,3 +258,30 @@ def test_a_wind_batch_opens_only_its_own_weeks(spark, tmp_path):
         file.write_bytes(b"unreadable")
     assert len(january) == 2
     assert_rows(deliver(6).select("wind_speed_m_sec"), [(1.0,), (6.0,)])
+
+
+def test_matching_shuffles_only_the_readings_that_requests_want(spark, tmp_path, monkeypatch):
+    requests = Landing(spark, tmp_path, "service_requests")
+    cells = Landing(spark, tmp_path, "wind_sheets")
+    names = [f"Hill {n // 2}" for n in range(200)]
+    headers = frame(spark, [(sheet, 3, ["Date", *names]) for sheet in "abc"], "wind_sheets")
+    materialise, upsert, shuffled = store.materialise, KeyedTable.upsert, []
+
+    def counted(rows):
+        shuffled.append(shuffled_rows(rows))
+        return rows
+
+    def deliver(sheet: str, speed: int):
+        requests.add([request(sheet, f"2024-01-01 0{speed}:30", official_suburb="Hill 7")])
+        values = ["90", str(speed)] * 100
+        cells.add([(sheet, 4 + hour, [f"1/1/2024 {hour}:00", *values]) for hour in range(24)])
+        enriched = wind.enrich_with_wind(requests.stream, cells.stream, headers, str(tmp_path))
+        return enriched.select("notification_number", "wind_speed_m_sec")
+
+    deliver("b", 2)
+    monkeypatch.setattr(store, "materialise", lambda rows: materialise(counted(rows)))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda self, rows, n: upsert(self, counted(rows), n))
+    assert_rows(deliver("a", 1), [("a", 2.0), ("b", 2.0)])
+    assert_rows(deliver("c", 3), [("a", 3.0), ("b", 3.0), ("c", 3.0)])
+    # Each delivery holds 2,400 readings.
+    assert 0 < sum(shuffled) < 100
